@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+MONTH_NAMES = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
+
 
 def as_date(day: date | str) -> date:
     return date.fromisoformat(day) if isinstance(day, str) else day
@@ -17,9 +20,9 @@ def date_literal(day: date | str) -> Column:
     return F.expr(f"DATE '{as_date(day).isoformat()}'")
 
 
-def midnight(day: date | str) -> Column:
-    """The first instant of a day, as a local time."""
-    return F.expr(f"TIMESTAMP_NTZ '{as_date(day).isoformat()} 00:00:00'")
+def time_literal(time: datetime | date | str) -> Column:
+    """A local time; a day stands for its first instant."""
+    return F.expr(f"TIMESTAMP_NTZ '{datetime.fromisoformat(str(time))}'")
 
 
 @dataclass(frozen=True)
@@ -35,6 +38,15 @@ class Period:
         if self.end < self.start:
             raise ValueError(f"the end date {self.end} precedes the start date {self.start}")
 
+    @classmethod
+    def of_months(cls, day: date, offset: int, months: int) -> Period:
+        """So many whole calendar months, of which the first is `offset` months after that of `day`."""
+        return cls(add_months(day, offset), add_months(day, offset + months) - timedelta(days=1))
+
+    @classmethod
+    def covering(cls, periods: Collection[Period]) -> Period:
+        return cls(min(period.start for period in periods), max(period.end for period in periods))
+
     @property
     def days(self) -> int:
         return (self.end - self.start).days + 1
@@ -51,7 +63,7 @@ class Period:
     def has_time(self, column: str) -> Column:
         """Whether a time falls on one of the days; the last day counts up to its end."""
         time = F.col(column)
-        return (time >= midnight(self.start)) & (time < midnight(self.end + timedelta(days=1)))
+        return (time >= time_literal(self.start)) & (time < time_literal(self.end + timedelta(days=1)))
 
     def days_before(self, days: int) -> Period:
         return Period(self.start - timedelta(days=days), self.start - timedelta(days=1))
@@ -60,11 +72,17 @@ class Period:
         return Period(self.end + timedelta(days=1), self.end + timedelta(days=days))
 
 
-def add_months(first_of_month: date, months: int) -> date:
-    index = first_of_month.year * 12 + first_of_month.month - 1 + months
+def add_months(day: date, months: int) -> date:
+    """The first day of the month that is so many months after that of `day`."""
+    index = day.year * 12 + day.month - 1 + months
     return date(index // 12, index % 12 + 1, 1)
 
 
+def month_label(day: date) -> str:
+    """A month as the score tables name it, such as '2022Nov', whatever the machine's language."""
+    return f"{day.year}{MONTH_NAMES[day.month - 1]}"
+
+
 def day_of(column: Column | str) -> Column:
     return (F.col(column) if isinstance(column, str) else column).cast("date")
 

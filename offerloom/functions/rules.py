@@ -5,6 +5,8 @@ A condition is a Column or a Spark SQL expression. One that evaluates to null do
 
 from __future__ import annotations
 
+import functools
+import operator
 from collections.abc import Iterable, Mapping
 from typing import Any, NamedTuple
 
@@ -30,6 +32,14 @@ def holds(when: Condition) -> Column:
     return condition(when).eqNullSafe(True)
 
 
+def all_of(conditions: Iterable[Column]) -> Column:
+    return functools.reduce(operator.and_, conditions, F.lit(True))
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    return functools.reduce(operator.or_, conditions, F.lit(False))
+
+
 def first_match(rules: Iterable[tuple[Any, Condition]], otherwise: Any = None) -> Column:
     """The label of the first rule that holds. Labels may be values or Columns."""
     chain = None
@@ -52,3 +62,8 @@ def flag(when: Condition) -> Column:
 def yes_no(when: Condition) -> Column:
     """'Y' where the condition holds, else 'N'."""
     return F.when(condition(when), "Y").otherwise("N")
+
+
+def named(**columns: Column | str) -> list[Column]:
+    """Columns or SQL expressions under the given names, for `select` and `agg`."""
+    return [condition(column).alias(name) for name, column in columns.items()]

@@ -3,24 +3,18 @@
 from __future__ import annotations
 
 import functools
-import operator
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from offerloom.functions.rules import all_of
+
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 * 2**20
 
 
-def all_of(conditions: Iterable[Column]) -> Column:
-    return functools.reduce(operator.and_, conditions, F.lit(True))
-
-
-def any_of(conditions: Iterable[Column]) -> Column:
-    return functools.reduce(operator.or_, conditions, F.lit(False))
-
-
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name; a column that a frame lacks is null there."""
     return functools.reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
@@ -32,15 +26,35 @@ def join_on(
     """An inner, left, semi or anti equi-join whose hot keys adaptive execution can split.
 
     Spark splits a skewed partition only if both sides come straight from the join's own shuffles.
-    A side that was just grouped by the same key skips its shuffle, and the hot key then lands in
-    one task. Comparing null-safely makes the join partition on keys of its own, which avoids that.
-    Null keys match nothing unless `match_nulls` is set.
+    A side that was just grouped or joined by the same key skips its shuffle, and the hot key then
+    lands in one task. A hash of the keys, particular to this join, is therefore matched as well.
+    Where both sides are unique on the keys, use a plain join, which saves that shuffle.
     """
-    if not match_nulls:
-        other = other.where(all_of(F.col(key).isNotNull() for key in keys))
     renamed = {key: f"_other_{key}" for key in keys}
-    same_key = all_of(F.col(key).eqNullSafe(F.col(theirs)) for key, theirs in renamed.items())
-    return rows.join(other.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+    salt = F.lit(",".join(other.columns))
+    same_hash = F.xxhash64(salt, *keys) == F.xxhash64(salt, *renamed.values())
+    same_keys = [
+        F.equal_null(key, theirs) if match_nulls else F.col(key) == F.col(theirs) for key, theirs in renamed.items()
+    ]
+    return rows.join(other.withColumnsRenamed(renamed), all_of([same_hash, *same_keys]), how).drop(*renamed.values())
+
+
+def left_join_repeating(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left join in which `other` may hold a hot key.
+
+    Spark never splits the right side of a left join. It does split both sides of an inner join,
+    so the matched and the unmatched rows are found separately.
+    """
+    unmatched = join_on(rows, other.select(*keys).distinct(), keys, "left_anti")
+    return stack([join_on(rows, other, keys), unmatched])
+
+
+def collect_if_small(frame: DataFrame, max_rows: int = BROADCAST_ROWS) -> pa.Table | None:
+    """All rows of the frame, or None if they are too many or too large to hold in one place."""
+    # Arrow rejects a null struct whose fields are declared as never null.
+    nullable = [F.col(field.name).cast(field.dataType) for field in frame.schema.toNullable()]
+    head = frame.select(*nullable).limit(max_rows + 1).toArrow()
+    return head if head.num_rows <= max_rows and head.nbytes <= BROADCAST_BYTES else None
 
 
 def broadcast_if_small(frame: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -48,7 +62,5 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = BROADCAST_ROWS) -> Data
 
     A larger one is returned as it came, and joins with it shuffle as usual.
     """
-    head = frame.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows or head.nbytes > BROADCAST_BYTES:
-        return frame
-    return F.broadcast(frame.sparkSession.createDataFrame(head, frame.schema))
+    rows, schema = collect_if_small(frame, max_rows), frame.schema.toNullable()
+    return frame if rows is None else F.broadcast(frame.sparkSession.createDataFrame(rows, schema))

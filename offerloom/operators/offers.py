@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.money import or_zero, up_to_multiple
-from offerloom.functions.rules import first_match, translate
-from offerloom.operators.joins import any_of
+from offerloom.functions.rules import any_of, first_match, translate
+from offerloom.operators.joins import join_on, left_join_repeating
 from offerloom.operators.spend import Purchases, quarterly_spend, window_spend
 from offerloom.sources.schemas import ACCOUNT
 
@@ -87,14 +87,14 @@ def with_scores(accounts: DataFrame, scores: DataFrame) -> DataFrame:
     """Add the four scores, null where missing or not a number. An account scored twice gets two rows."""
     # Spark orders NaN above every number, so it would pass every cut-off.
     usable = [F.nanvl(score, F.lit(None)).alias(score) for score in SCORE_COLUMNS]
-    return accounts.join(scores.select(ACCOUNT, *usable), ACCOUNT, "left")
+    return left_join_repeating(accounts, scores.select(ACCOUNT, *usable), [ACCOUNT])
 
 
 def assign_offers(accounts: DataFrame, transactions: DataFrame, scores: DataFrame, offers: Offers) -> DataFrame:
     """Add `measured_spend` (null without purchases), `spend`, the scores and the columns of `with_tiers`."""
     summarise, measure = SPEND_MEASURES[offers.measure]
     spend = summarise(transactions, offers.purchases).select(ACCOUNT, F.col(measure).alias("measured_spend"))
-    measured = accounts.join(spend, ACCOUNT, "left").withColumn("spend", or_zero("measured_spend"))
+    measured = join_on(accounts, spend, [ACCOUNT], "left").withColumn("spend", or_zero("measured_spend"))
     return with_tiers(with_scores(measured, offers.scores.of(scores)), offers)
 
 

@@ -7,53 +7,65 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from offerloom.operators.joins import broadcast_if_small, join_on
 from offerloom.sources.scratch import materialize
 
 # `monotonically_increasing_id` keeps the partition in its upper bits and the row in these lower ones.
 ROW_BITS = 33
 
 
-def _sorted_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """Rows cut into consecutive `_slice`s of the order, with a zero-based `_row` within each.
+def _sliced(rows: DataFrame, order: Sequence[Column | str], within: Sequence[str], weight: Column) -> DataFrame:
+    """Rows cut into consecutive `_slice`s of the order, each row with its `_position` in its group.
 
-    The cut points come from a sample, so the result is stored: every reader must see the same cut.
+    `_size` is the group's number of rows, `_weight` its total weight and `_weight_before` that of
+    its earlier slices. The cut points come from a sample, so the slices are stored: both readers
+    must see the same cut. The windows run over one row per group and shuffle partition.
     """
-    numbered = (
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
+    slices = materialize(
+        rows.repartitionByRange(*within, *order)
+        .sortWithinPartitions(*within, *order)
         .withColumn("_row", F.monotonically_increasing_id())
-        .selectExpr("* EXCEPT (_row)", f"shiftright(_row, {ROW_BITS}) AS _slice", f"_row % {2**ROW_BITS} AS _row")
+    ).withColumn("_slice", F.shiftright("_row", ROW_BITS))
+    group = Window.partitionBy("_group")
+    offsets = (
+        slices.groupBy(*within, "_slice")
+        .agg(F.min("_row").alias("_first"), F.count("*").alias("_rows"), F.sum(weight).alias("_sum"))
+        .withColumn("_group", F.struct(F.isnull("_slice"), *within))
+        .select(
+            *within,
+            "_slice",
+            (F.sum("_rows").over(group.orderBy("_slice")) - F.col("_rows") - F.col("_first") + 1).alias("_offset"),
+            (F.sum("_sum").over(group.orderBy("_slice")) - F.col("_sum")).alias("_weight_before"),
+            F.sum("_rows").over(group).alias("_size"),
+            F.sum("_sum").over(group).alias("_weight"),
+        )
     )
-    return materialize(numbered)
+    placed = join_on(slices, broadcast_if_small(offsets), [*within, "_slice"], match_nulls=True)
+    return placed.withColumn("_position", F.col("_row") + F.col("_offset"))
 
 
-def _with_offsets(slices: DataFrame, weight: str | None = None) -> DataFrame:
-    """Add what all earlier slices hold: `_rows_before`, and `_weight_before` for a weight.
+def with_position(
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    into: str = "position",
+    *,
+    within: Sequence[str] = (),
+    size_into: str | None = None,
+) -> DataFrame:
+    """Number the rows of each `within` group from 1; `size_into` names a column for the group's size.
 
-    The table that is summed and broadcast here has one row per shuffle partition.
+    `order` must not have large ties, since equal rows stay in one task (see `number_copies`).
     """
-    earlier = Window.partitionBy(F.lit(0)).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    totals = {"_rows_before": F.count("*"), **({"_weight_before": F.sum(weight)} if weight else {})}
-    offsets = (
-        slices.groupBy("_slice")
-        .agg(*[total.alias(name) for name, total in totals.items()])
-        .withColumns({name: F.coalesce(F.sum(name).over(earlier), F.lit(0)) for name in totals})
-    )
-    return slices.join(F.broadcast(offsets), "_slice")
-
-
-def with_position(rows: DataFrame, order: Sequence[Column | str], into: str = "position") -> DataFrame:
-    """Number all rows from 1 in `order`, which must not have large ties (see `number_copies`)."""
-    return _with_offsets(_sorted_slices(rows, order)).select(
-        *rows.columns, F.expr("_rows_before + _row + 1").alias(into)
-    )
+    sizes = [F.col("_size").alias(size_into)] if size_into else []
+    return _sliced(rows, order, within, F.lit(1)).select(*rows.columns, F.col("_position").alias(into), *sizes)
 
 
-def with_running_total(rows: DataFrame, order: Sequence[Column | str], weight: str, into: str) -> DataFrame:
-    """Add `position` from 1 in `order`, and as `into` the sum of `weight` up to and including each row."""
-    within_slice = Window.partitionBy("_slice").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
-    return _with_offsets(_sorted_slices(rows, order), weight).select(
+def with_running_total(rows: DataFrame, order: Sequence[Column | str], weight: str) -> DataFrame:
+    """Add `position` from 1 in `order`, the `running_total` of `weight` up to each row, and its `total`."""
+    so_far = Window.partitionBy("_slice").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
+    return _sliced(rows, order, (), F.col(weight)).select(
         *rows.columns,
-        F.expr("_rows_before + _row + 1").alias("position"),
-        (F.col("_weight_before") + F.sum(weight).over(within_slice)).alias(into),
+        F.col("_position").alias("position"),
+        (F.col("_weight_before") + F.sum(weight).over(so_far)).alias("running_total"),
+        F.col("_weight").alias("total"),
     )

@@ -8,9 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.functions.rules import first_match
+from offerloom.functions.rules import any_of, first_match
 from offerloom.functions.text import TEST_MARKER
-from offerloom.operators.joins import any_of
 from offerloom.operators.ordering import with_position
 from offerloom.operators.sampling import DEFAULT_SEED, ticket
 from offerloom.sources.schemas import CUSTOMER

@@ -6,7 +6,7 @@ with a third of all transactions costs no more than any other.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from offerloom.functions.dates import Period, date_literal, month_key, months_since
 from offerloom.functions.money import average, sum_where
-from offerloom.functions.rules import first_match, flag, translate
+from offerloom.functions.rules import first_match, flag, named, translate
 from offerloom.sources.schemas import ACCOUNT
 
 # Transaction types of the card ledger.
@@ -29,6 +29,10 @@ INTERNATIONAL = "crm_intl_flag = 1"
 MONTHS_PER_MASK = 64
 
 
+def is_type(*kinds: str) -> Column:
+    return F.col("crm_tran_type").isin(*kinds)
+
+
 @dataclass(frozen=True)
 class Purchases:
     """Which ordinary purchases count: those of a period and some ledgers, or of any if left out."""
@@ -38,7 +42,7 @@ class Purchases:
     positive_only: bool = True
 
     def of(self, transactions: DataFrame) -> DataFrame:
-        rows = transactions.where(F.col("crm_tran_type") == PURCHASE)
+        rows = transactions.where(is_type(PURCHASE))
         if self.positive_only:
             rows = rows.where("crm_amt_net > 0")
         if self.period:
@@ -54,6 +58,15 @@ def each_once(transactions: DataFrame, *columns: str) -> DataFrame:
     return transactions.where(F.col(ACCOUNT).isNotNull()).select("txn_id", ACCOUNT, *columns).distinct()
 
 
+def in_periods(rows: DataFrame, day: str, periods: Mapping[str, Period], into: str) -> DataFrame:
+    """Each row once for every period that has its `day`, named in `into`, with `period_start` and `period_end`."""
+    options = [
+        F.struct(F.lit(name).alias(into), *named(period_start=date_literal(p.start), period_end=date_literal(p.end)))
+        for name, p in periods.items()
+    ]
+    return rows.select("*", F.inline(F.array(*options))).where(f"{day} BETWEEN period_start AND period_end")
+
+
 def active_months(period: Period, when: Column | None = None) -> Column:
     """Aggregate: how many calendar months of the period have a row (for which `when` holds).
 

@@ -7,7 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerloom.operators.joins import all_of, join_on
+from offerloom.functions.rules import all_of
+from offerloom.operators.joins import join_on
 
 
 def frequencies(rows: DataFrame, *columns: str, into: str = "n") -> DataFrame:
@@ -53,6 +54,33 @@ def contingency_table(
     )
 
 
+def overlap_table(rows: DataFrame, member: str, side: Sequence[str]) -> DataFrame:
+    """For every two sides `a` and `b`: their distinct members `size_a` and `size_b`, and those `shared`.
+
+    Members are never joined with each other. They are counted per combination of sides that they
+    are on, and the matrix is filled from those few counts.
+    """
+    memberships = rows.groupBy(member).agg(F.sort_array(F.collect_set(F.struct(*side))).alias("sides"))
+    patterns = frequencies(memberships, "sides")
+    # A pattern of all sides that nobody has gives the empty cells their rows.
+    nobody = patterns.select(F.explode("sides")).agg(F.collect_set("col").alias("sides"), F.lit(0).alias("n"))
+    own_size = F.max(F.when(F.col("a") == F.col("b"), F.col("shared")))
+    return (
+        patterns.unionByName(nobody)
+        .withColumn("a", F.explode("sides"))
+        .withColumn("b", F.explode("sides"))
+        .groupBy("a", "b")
+        .agg(F.sum("n").alias("shared"))
+        .withColumns({f"size_{each}": own_size.over(Window.partitionBy(each)) for each in ("a", "b")})
+    )
+
+
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """Each key's first row. Spark cuts every key down before the shuffle, so a hot one does no harm."""
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+
+
 def repeated_keys(rows: DataFrame, *key: str, **facts: Column) -> DataFrame:
     """Each key that occurs more than once, with its `dupe_count` and any further aggregates."""
     aggregates = [F.count("*").alias("dupe_count"), *[fact.alias(name) for name, fact in facts.items()]]

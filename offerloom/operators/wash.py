@@ -8,27 +8,29 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerloom.functions.rules import Rule, first_match, flag, holds
-from offerloom.operators.joins import all_of, join_on
+from offerloom.functions.rules import Rule, all_of, first_match, flag, holds
+from offerloom.operators.joins import join_on
 from offerloom.operators.spend import Purchases
 from offerloom.sources.schemas import ACCOUNT
 
 MIN_OPEN_TO_BUY = 300
+OPT_INS = ("acma_optin", "spamhaus_optin")
 BOTH_OPT_INS = "acma_optin = 'I' AND spamhaus_optin = 'I'"
-CARD_COLUMNS = ("top_dealer_name", "crm_otb_amt", "statuscurr", "crm_mob", "beco_grade")
 
 
 @dataclass(frozen=True)
 class Wash:
     """Who is considered for a campaign, and the exclusions in the order in which they are reported.
 
-    Conditions may use any column of `audience_base`, and `non_transactor` if `activity` says which
-    purchases make a transactor. Rows that fail `consent` are not considered at all.
+    Conditions may use the account's details and consent with their flags, the `card_columns` of its
+    card, and `non_transactor` if `activity` says which purchases make a transactor. Rows that fail
+    `consent` are not considered at all.
     """
 
     products: tuple[str, ...]
     exclusions: tuple[Rule, ...]
     passed_label: str = "Total Passed Wash"
+    card_columns: tuple[str, ...] = ()
     consent: str | None = None
     activity: Purchases | None = None
     min_open_to_buy: int = MIN_OPEN_TO_BUY
@@ -76,8 +78,8 @@ def audience_base(
     number of times, comes last and in a join that can be split.
     """
     accounts = flagged_details(details.where(F.col("crm_product").isin(*wash.products)), wash.min_open_to_buy)
-    if card is not None:
-        accounts = accounts.join(card.select(ACCOUNT, *CARD_COLUMNS), ACCOUNT, "left")
+    if wash.card_columns:
+        accounts = accounts.join(card.select(ACCOUNT, *wash.card_columns), ACCOUNT, "left")
     if wash.activity:
         accounts = with_non_transactor(accounts, wash.activity.of(transactions))
     base = join_on(accounts, flagged_consent(eligibility), [ACCOUNT])
@@ -98,6 +100,11 @@ def with_dropout_flag(base: DataFrame, wash: Wash) -> DataFrame:
     )
 
 
+def has_passed(wash: Wash) -> Column:
+    """Whether a `dropout_flag` is the label for passing."""
+    return ~F.col("dropout_flag").isin([rule.label for rule in wash.exclusions])
+
+
 def count_waterfall(labelled: DataFrame, by: str = "crm_product") -> DataFrame:
     """Rows per `dropout_flag` with a running total in rule order, and one total row for each `by` value."""
     group = Window.partitionBy(by)

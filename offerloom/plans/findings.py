@@ -7,30 +7,21 @@ long layout: the `check`, the `subject` it is about as JSON, and a count `n`.
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from collections.abc import Mapping
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.operators.joins import stack
+from offerloom.session import side_by_side
 from offerloom.sources.scratch import output_location
-from offerloom.sources.tables import output_table
+from offerloom.sources.tables import Check, output_table
 
 LOGGED_PER_CHECK = 25
 
 log = logging.getLogger(__name__)
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
-    """Run independent steps at the same time, so that their Spark jobs share the cluster."""
-    with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-        return [step.result() for step in running]
-
-
 def record_findings(spark: SparkSession, target: str | None, table: str, checks: Mapping[str, DataFrame]) -> DataFrame:
     """Store each check's rows, whose last column is the count and whose others are the subject."""
     findings = stack(
@@ -50,13 +41,18 @@ def record_findings(spark: SparkSession, target: str | None, table: str, checks:
 
 
 def publish(
-    spark: SparkSession, target: str | None, table: str, rows: DataFrame, checks: Mapping[str, DataFrame]
+    spark: SparkSession,
+    target: str | None,
+    table: str,
+    rows: DataFrame,
+    findings: Mapping[str, DataFrame],
+    check: Check | None = None,
 ) -> DataFrame:
-    """Replace a table and its findings, and return the table as stored."""
+    """Replace a table and its findings, and return the table as stored. `check` may veto it by raising."""
     target = output_location(spark, target)
     stored, _ = side_by_side(
         spark,
-        lambda: output_table(spark, target, table).replace(rows),
-        lambda: record_findings(spark, target, table, checks),
+        lambda: output_table(spark, target, table).replace(rows, check=check),
+        lambda: record_findings(spark, target, table, findings),
     )
     return stored

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
+import uuid
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -9,8 +13,8 @@ class Files:
     """The Hadoop file system that holds `location`."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._hadoop = spark._jvm.org.apache.hadoop
-        self._path = self._hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(str(location)).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -23,19 +27,13 @@ class Files:
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._path(folder)))
 
     def read_text(self, path: str) -> str:
-        stream = self._fs.open(self._path(path))
-        try:
-            return bytes(self._hadoop.io.IOUtils.readFullyToByteArray(stream)).decode()
-        finally:
-            stream.close()
+        with contextlib.closing(self._fs.open(self._path(path))) as stream:
+            return bytes(self._jvm.org.apache.hadoop.io.IOUtils.readFullyToByteArray(stream)).decode()
 
     def write_text(self, path: str, text: str) -> None:
         """Write a new file; an existing one is an error."""
-        stream = self._fs.create(self._path(path), False)
-        try:
+        with contextlib.closing(self._fs.create(self._path(path), False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
 
     def rename(self, old: str, new: str) -> None:
         """Give a file or folder a name that is not yet taken."""
@@ -46,9 +44,22 @@ class Files:
         if not self._fs.rename(self._path(old), destination):
             raise OSError(f"could not rename {old} to {new}")
 
-    def make_temporary_folder(self, folder: str) -> None:
-        """Create a folder that goes when the application ends; an existing one is an error."""
-        if self.exists(folder):
-            raise FileExistsError(folder)
-        self._fs.mkdirs(self._path(folder))
+    def application_folder(self, parent: str) -> str:
+        """Make a new folder that goes when the application ends."""
+        folder = self._new_folder(f"{parent}/offerloom")
         self._fs.deleteOnExit(self._path(folder))
+        return folder
+
+    @contextlib.contextmanager
+    def staging_folder(self, parent: str) -> Iterator[str]:
+        """Make a new folder that Spark's readers ignore. What is not renamed out of it goes with it."""
+        folder = self._new_folder(f"{parent}/_staging")
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)
+
+    def _new_folder(self, prefix: str) -> str:
+        folder = f"{prefix}-{uuid.uuid4().hex}"
+        self._fs.mkdirs(self._path(folder))
+        return folder

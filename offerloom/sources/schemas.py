@@ -18,12 +18,12 @@ ACCOUNT = "cust_acct_appl_id"
 CUSTOMER = "customer_id"
 
 
-def _columns(**types: T.DataType) -> T.StructType:
+def columns(**types: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, kind) for name, kind in types.items()])
 
 
 SCHEMAS = {
-    "account_card": _columns(
+    "account_card": columns(
         cust_acct_appl_id=TEXT,
         customer_master_id=TEXT,
         clv_customer_id=TEXT,
@@ -42,7 +42,7 @@ SCHEMAS = {
         crm_mob=INT,
         beco_grade=TEXT,
     ),
-    "account_details": _columns(
+    "account_details": columns(
         cust_acct_appl_id=TEXT,
         crm_product=TEXT,
         crm_product_variant=TEXT,
@@ -54,7 +54,7 @@ SCHEMAS = {
         curr_bal_amt=MONEY,
         stmt_pref_flag=TEXT,
     ),
-    "account_eligibility": _columns(
+    "account_eligibility": columns(
         cust_acct_appl_id=TEXT,
         marketable_cards_flag=TEXT,
         marketable_emob_flag=TEXT,
@@ -64,7 +64,7 @@ SCHEMAS = {
         spamhaus_optin=TEXT,
         email_optout=TEXT,
     ),
-    "card_txn": _columns(
+    "card_txn": columns(
         txn_id=BIGINT,
         cust_acct_appl_id=TEXT,
         orgnbr=INT,
@@ -78,16 +78,16 @@ SCHEMAS = {
         crm_mobilewallet_type=TEXT,
         load_dt=TIME,
     ),
-    "mobile_wallet": _columns(
+    "mobile_wallet": columns(
         cust_acct_appl_id=TEXT,
         source_system=TEXT,
         active_status=TEXT,
         wallet_type=TEXT,
         provision_date=TIME,
     ),
-    "account_link": _columns(account_number=TEXT, event_date=TIME, linking_type=TEXT),
-    "service_case": _columns(long_account=TEXT, source_system=TEXT, action_code=TEXT, create_dt=TIME),
-    "propensity_score": _columns(
+    "account_link": columns(account_number=TEXT, event_date=TIME, linking_type=TEXT),
+    "service_case": columns(long_account=TEXT, source_system=TEXT, action_code=TEXT, create_dt=TIME),
+    "propensity_score": columns(
         cust_acct_appl_id=TEXT,
         score_model=TEXT,
         crm_product=TEXT,
@@ -97,7 +97,7 @@ SCHEMAS = {
         y_sch_more_over_500=DOUBLE,
         y_sch_less=DOUBLE,
     ),
-    "launch_state": _columns(
+    "launch_state": columns(
         campaign_id=BIGINT,
         campaign_name=TEXT,
         marketing_strategy=TEXT,
@@ -106,7 +106,7 @@ SCHEMAS = {
         launch_type=TEXT,
         launch_completed_dt=TIME,
     ),
-    "email_event": _columns(
+    "email_event": columns(
         customer_id=TEXT,
         campaign_id=BIGINT,
         event_type=TEXT,
@@ -115,7 +115,7 @@ SCHEMAS = {
         offer_category=TEXT,
         event_stored_dt=TIME,
     ),
-    "contact_history": _columns(
+    "contact_history": columns(
         customer_id=TEXT,
         channel=TEXT,
         campaign_id=BIGINT,
@@ -130,7 +130,7 @@ SCHEMAS = {
         marketing_strategy=TEXT,
         marketing_program=TEXT,
     ),
-    "campaign_attribute": _columns(
+    "campaign_attribute": columns(
         customer_id=TEXT,
         campaign_code=TEXT,
         crm_product=TEXT,

@@ -25,16 +25,19 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def output_location(spark: SparkSession, target: str | None) -> str:
-    """Where a job writes: `target`, or for a trial run without one a new place in the shared folder."""
-    return str(target) if target else f"{shared_folder(spark)}/offerloom-output-{uuid.uuid4().hex}"
-
-
 @functools.cache
 def _application_folder(spark: SparkSession, shared: str) -> str:
-    folder = f"{shared}/offerloom-scratch-{uuid.uuid4().hex}"
-    Files(spark, folder).make_temporary_folder(folder)
-    return folder
+    return Files(spark, shared).application_folder(shared)
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder. What is written there lasts as long as the application."""
+    return f"{_application_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+
+
+def output_location(spark: SparkSession, target: str | None) -> str:
+    """Where a job writes: `target`, or a scratch path for a trial run without one."""
+    return str(target) if target else scratch_path(spark)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -44,6 +47,6 @@ def materialize(frame: DataFrame) -> DataFrame:
     need, and the planner knows the true size when it chooses a join.
     """
     spark = frame.sparkSession
-    path = f"{_application_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    path = scratch_path(spark)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)

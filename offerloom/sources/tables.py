@@ -1,14 +1,12 @@
 """Output tables that a stopped job never leaves half written.
 
-Spark's own overwrite removes the old files before the new ones exist. Here every write goes to a
-new Parquet folder under `<table>/data`, and becomes visible only when a small numbered file under
-`<table>/versions` names it. Nothing is deleted: `obsolete_folders` tells a retention job what it
-may remove. A table has one writer at a time.
+Spark's own overwrite removes the old files before the new ones exist, and its append can be
+repeated by a restart. Here rows go to a new Parquet folder, and one rename makes them visible.
+Nothing that was once visible is deleted. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
-import functools
 import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -18,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from offerloom.operators.joins import join_on
+from offerloom.operators.joins import join_on, stack
 from offerloom.sources.files import Files
 from offerloom.sources.scratch import materialize, output_location
 from offerloom.sources.warehouse import catalog_name
@@ -26,10 +24,14 @@ from offerloom.sources.warehouse import catalog_name
 MAX_PENDING_UPSERTS = 16
 
 Check = Callable[[DataFrame], None]
+Notes = Mapping[str, Any]
 
 
 class StoredTable:
-    """A Parquet table that is replaced as a whole or upserted by key."""
+    """A Parquet table that is replaced as a whole or upserted by key.
+
+    Its rows are in the folders under `data` that the last numbered file under `versions` names.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -37,75 +39,92 @@ class StoredTable:
         self._files = Files(spark, self.path)
 
     def exists(self) -> bool:
-        return self._current() is not None
+        return bool(self._current())
 
-    def notes(self) -> dict[str, Any]:
+    def notes(self) -> Notes:
         """What the latest write recorded about itself, in the same step as its rows."""
-        return (self._current() or {}).get("notes", {})
+        return self._current().get("notes", {})
 
     def read(self) -> DataFrame:
         version = self._current()
-        if version is None:
+        if not version:
             raise FileNotFoundError(f"no table has been written to {self.path}")
         return self._rows(version)
 
-    def replace(
-        self, rows: DataFrame, notes: Mapping[str, Any] | None = None, check: Check | None = None
-    ) -> DataFrame:
-        """Make `rows` the whole table and return it as stored.
+    def replace(self, rows: DataFrame, notes: Notes | None = None, check: Check | None = None) -> DataFrame:
+        """Make `rows` the whole table and return them as stored.
 
         `check` sees the written rows before anyone else does, and keeps the old table by raising.
         """
-        return self._write(self._current(), rows, [], [], notes, check)
+        return self._write(rows, [], [], notes, check)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], notes: Mapping[str, Any] | None = None) -> DataFrame:
-        """Insert or overwrite `rows`, which are unique on `key`, and return the table.
+    def upsert(self, rows: DataFrame, key: Sequence[str], notes: Notes | None = None) -> DataFrame:
+        """Insert or overwrite `rows`, which are unique on `key`, and return them as stored.
 
         Only `rows` are written; readers lay them over the older ones. Once `MAX_PENDING_UPSERTS`
         such layers have piled up they are folded into one.
         """
-        before = self._current()
-        table = self._write(before, rows, before["folders"] if before else [], key, notes, None)
-        if before and len(before["folders"]) >= MAX_PENDING_UPSERTS:
-            return self.replace(table, notes)
-        return table
+        older = self._current().get("folders", [])
+        written = self._write(rows, older, key, notes, None)
+        if len(older) >= MAX_PENDING_UPSERTS:
+            self.replace(self.read(), notes)
+        return written
+
+    def merge(
+        self, rows: DataFrame, key: Sequence[str], combine: Callable[[DataFrame], DataFrame], notes: Notes | None = None
+    ) -> DataFrame:
+        """Upsert `rows`, each combined with the stored row of its key, and return what was written.
+
+        `combine` reduces a frame of stored and new rows to one row per key.
+        """
+        if self.exists():
+            rows = materialize(rows)
+            stored = self._rows(self._current(), among=rows.select(*key))
+            rows = combine(stored.unionByName(rows)).to(rows.schema)
+        return self.upsert(rows, key, notes)
 
     def obsolete_folders(self) -> list[str]:
-        """Data folders of older versions and of stopped writes. Ask while no job is writing."""
-        in_use = set((self._current() or {}).get("folders", []))
+        """Folders of older versions and stopped writes, for a retention job. Ask while nothing is writing."""
+        in_use = self._current().get("folders", [])
         return [f"{self.path}/data/{name}" for name in self._files.names(f"{self.path}/data") if name not in in_use]
 
-    def _current(self) -> dict[str, Any] | None:
+    def _current(self) -> dict[str, Any]:
         names = [name for name in self._files.names(f"{self.path}/versions") if name.endswith(".json")]
-        return json.loads(self._files.read_text(f"{self.path}/versions/{names[-1]}")) if names else None
+        return json.loads(self._files.read_text(f"{self.path}/versions/{names[-1]}")) if names else {}
 
-    def _write(self, before, rows, kept_folders, key, notes, check) -> DataFrame:
-        folder = uuid.uuid4().hex
+    def _write(
+        self, rows: DataFrame, older: Sequence[str], key: Sequence[str], notes: Notes | None, check: Check | None
+    ) -> DataFrame:
+        number, folder = self._current().get("number", 0) + 1, uuid.uuid4().hex
         rows.write.parquet(f"{self.path}/data/{folder}")
+        written = self._folder(folder, rows.schema)
+        if check:
+            check(written)
         version = {
-            "number": before["number"] + 1 if before else 1,
-            "folders": [*kept_folders, folder],
+            "number": number,
+            "folders": [*older, folder],
             "key": list(key),
             "notes": dict(notes or {}),
-            "schema": rows.schema.jsonValue(),
+            "schema": written.schema.jsonValue(),
         }
-        table = self._rows(version)
-        if check:
-            check(table)
         draft = f"{self.path}/versions/{folder}.draft"
         self._files.write_text(draft, json.dumps(version))
-        self._files.rename(draft, f"{self.path}/versions/{version['number']:012d}.json")
-        return table
-
-    def _rows(self, version: Mapping[str, Any]) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(version["schema"]))
-        base, *layers = [reader.parquet(f"{self.path}/data/{folder}") for folder in version["folders"]]
+        self._files.rename(draft, f"{self.path}/versions/{number:012d}.json")
+        return written
+
+    def _folder(self, name: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.path}/data/{name}")
+
+    def _rows(self, version: Mapping[str, Any], among: DataFrame | None = None) -> DataFrame:
+        """The current rows, or only those whose keys are `among` the given ones."""
+        folders = [self._folder(name, StructType.fromJson(version["schema"])) for name in version["folders"]]
+        if among is not None:
+            folders = [join_on(rows, among, among.columns, "left_semi", match_nulls=True) for rows in folders]
+        base, *layers = folders
         if not layers:
             return base
         key = version["key"]
-        changes = functools.reduce(
-            DataFrame.unionByName, [layer.withColumn("_layer", F.lit(age)) for age, layer in enumerate(layers)]
-        )
+        changes = stack(layer.withColumn("_layer", F.lit(age)) for age, layer in enumerate(layers))
         untouched = join_on(base, changes.select(*key), key, "left_anti", match_nulls=True)
         if len(layers) > 1:
             newest_first = Window.partitionBy(*key).orderBy(F.desc("_layer"))
@@ -113,6 +132,37 @@ class StoredTable:
         return untouched.unionByName(changes.drop("_layer"))
 
 
+class AppendedTable:
+    """An ordinary Parquet table partitioned by `load`, to which each numbered load is added once."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+        self.spark = spark
+        self.path = str(path)
+        self.schema = schema
+        self._files = Files(spark, self.path)
+
+    def append(self, rows: DataFrame, load: int) -> DataFrame:
+        """Add `rows` unless that load is already there, and return the load as stored."""
+        if not self._files.exists(self._partition(load)):
+            with self._files.staging_folder(self.path) as staging:
+                rows.write.parquet(f"{staging}/rows")
+                self.adopt(f"{staging}/rows", load)
+        return self.spark.read.schema(self.schema).parquet(self._partition(load))
+
+    def adopt(self, folder: str, load: int) -> None:
+        """Take over a folder of Parquet files as that load, unless it is already there."""
+        if not self._files.exists(self._partition(load)):
+            self._files.rename(folder, self._partition(load))
+
+    def read(self) -> DataFrame:
+        if not self._files.exists(self.path):
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+
+    def _partition(self, load: int) -> str:
+        return f"{self.path}/load={load}"
+
+
 class CatalogTable:
     """A table in Spark's catalog. Replacing it is as atomic as that catalog makes it."""
 
@@ -134,11 +184,20 @@ class CatalogTable:
         return self.read()
 
 
-def stored_table(spark: SparkSession, folder: str | None, name: str) -> StoredTable:
-    """The table `name` in a folder, for jobs that upsert."""
-    if folder and catalog_name(folder, name):
-        raise ValueError(f"{name} is upserted and needs a folder as its target, not {folder}")
-    return StoredTable(spark, f"{output_location(spark, folder)}/{name}")
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
+
+
+def output_folder(spark: SparkSession, target: str | None) -> str:
+    """The `output_location` of a job that cannot write to a catalog: an upsert, a stream or an extract."""
+    if target and catalog_name(target, ""):
+        raise ValueError(f"this job needs a folder as its target, not {target}")
+    return output_location(spark, target)
+
+
+def stored_table(spark: SparkSession, target: str | None, name: str) -> StoredTable:
+    """The table `name` in the folder `target`."""
+    return StoredTable(spark, f"{output_folder(spark, target)}/{name}")
 
 
 def output_table(spark: SparkSession, target: str | None, name: str) -> StoredTable | CatalogTable:

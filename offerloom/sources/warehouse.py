@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from offerloom.sources.schemas import SCHEMAS
 
@@ -37,11 +38,24 @@ def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[table]).parquet(f"{source}/{table}.parquet")
 
 
+def read_tables(spark: SparkSession, source: str, *tables: str) -> list[DataFrame]:
+    return [read_table(spark, source, table) for table in tables]
+
+
+def register_views(spark: SparkSession, source: str) -> None:
+    """Make every warehouse table a temporary view of its own name, for `spark.sql`."""
+    for table in SCHEMAS:
+        read_table(spark, source, table).createOrReplaceTempView(table)
+
+
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    reader = spark.readStream.options(**KEEP_OLD_FILES)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_table(spark: SparkSession, source: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """One warehouse table as a stream that delivers each of its files once, oldest first."""
-    reader = spark.readStream.options(**KEEP_OLD_FILES)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark, files_per_batch)
     if name := catalog_name(source, table):
         return reader.table(name).to(SCHEMAS[table])
     # A plain path must be a folder; as a pattern it may also match a single file.

@@ -1,15 +1,14 @@
 """The SQL statements of what the jobs return, for testing them against another engine.
 
-A statement is the `<name>.sql` file beside the job's code, in DuckDB's dialect. Its first line may
-be `-- builds on: a, b`, naming other statements that it reads like tables.
+A statement is the `<name>.sql` file beside the job's code, in DuckDB's dialect. In it, `{other}`
+stands for the result of the statement of that name. They are written to be obvious, not to scale.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
-BUILDS_ON = "-- builds on:"
-
 
 def statement_files() -> dict[str, Path]:
     return {path.stem: path for path in sorted(Path(__file__).parent.rglob("*.sql"))}
@@ -18,9 +17,4 @@ def statement_files() -> dict[str, Path]:
 def statement(name: str) -> str:
     """The named statement as one query over the warehouse tables."""
     text = statement_files()[name].read_text(encoding="utf-8")
-    heading, _, body = text.partition("\n")
-    if not heading.startswith(BUILDS_ON):
-        return text
-    inputs = [other.strip() for other in heading.removeprefix(BUILDS_ON).split(",")]
-    named = ",\n".join(f"{other} AS (\n{statement(other)})" for other in inputs)
-    return f"WITH {named}\nSELECT * FROM (\n{body})\n"
+    return re.sub(r"\{([a-z_]+)\}", lambda other: f"(\n{statement(other[1])})", text)

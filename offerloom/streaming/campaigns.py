@@ -1,0 +1,171 @@
+"""Streams that follow the members of a running campaign or journey."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from offerloom.campaigns import GOLDEN, GOLDEN_REPORT, ONBOARDING, RUN_DATE
+from offerloom.functions.dates import day_of
+from offerloom.functions.money import sum_where
+from offerloom.functions.rules import named
+from offerloom.operators.engagement import report_members
+from offerloom.operators.joins import join_on
+from offerloom.operators.merging import Totals
+from offerloom.operators.onboarding import first_transaction, new_accounts
+from offerloom.operators.spend import FINANCED_PURCHASE, PURCHASE, REPAYMENT, Purchases, is_type
+from offerloom.operators.summaries import frequencies
+from offerloom.sources.schemas import ACCOUNT, CUSTOMER, MONEY_TOTAL
+from offerloom.sources.tables import output_folder, stored_table
+from offerloom.sources.warehouse import read_table, stream_table
+from offerloom.streaming.batches import EventLog, for_each_batch, merge_batches
+
+POSTING = ("txn_id", ACCOUNT, "trandate", "crm_amt_net", "load_dt")
+
+FIRST_SPEND = Totals(
+    [ACCOUNT],
+    {
+        "first_sch_dt": F.min,
+        "sch_day": F.min,
+        "freq_sch": F.sum,
+        "amount_sch": F.sum,
+        "first_rf_dt": F.min,
+        "first_repay_dt": F.min,
+    },
+)
+
+
+def _progress(days: DataFrame) -> DataFrame:
+    """From members' spend per day to their progress, which keeps the campaign's few `days` for the next batch."""
+    member = [CUSTOMER, "threshold"]
+    totals = named(spend=F.sum("spend").cast(MONEY_TOTAL), txn_cnt="sum(txn_cnt)")
+    return (
+        days.groupBy(CUSTOMER, "trandate")
+        .agg(F.min("threshold").alias("threshold"), *totals)
+        .withColumns(
+            {
+                "threshold": F.min("threshold").over(Window.partitionBy(CUSTOMER)),
+                "so_far": F.sum("spend").over(Window.partitionBy(CUSTOMER).orderBy("trandate")),
+            }
+        )
+        .groupBy(*member)
+        .agg(
+            *totals,
+            *named(
+                remaining=F.expr("greatest(threshold - sum(spend), 0)").cast(MONEY_TOTAL),
+                qualified_dt="min(if(so_far >= threshold, trandate, NULL))",
+                days="collect_list(struct(trandate, spend, txn_cnt))",
+            ),
+        )
+    )
+
+
+def stream_offer_progress(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Keep each treated member's spend against their threshold, and the day on which it was reached.
+
+    Purchases count on the day they were made, so a late posting can move that day back.
+    """
+    table = stored_table(spark, target, "offer_progress")
+    purchases = Purchases(GOLDEN.period).of(stream_table(spark, source, "card_txn", files_per_batch)).select(*POSTING)
+    log = EventLog(purchases, table.path, "load_dt")
+
+    def summarise(batch: DataFrame, number: int) -> DataFrame:
+        thresholds = (
+            read_table(spark, source, "campaign_attribute")
+            .where((F.col("campaign_code") == GOLDEN.campaign_id) & (F.col("control_group") == "N"))
+            .groupBy(CUSTOMER)
+            .agg(F.min("threshold").alias("threshold"))
+            .dropna()
+        )
+        days = (
+            log.add(batch, number)
+            .groupBy(F.col(ACCOUNT).alias(CUSTOMER), "trandate")
+            .agg(*named(spend="sum(crm_amt_net)", txn_cnt="count(*)"))
+        )
+        return _progress(days.join(thresholds, CUSTOMER))
+
+    def combine(rows: DataFrame) -> DataFrame:
+        return _progress(rows.select(CUSTOMER, "threshold", F.inline("days")))
+
+    return merge_batches(purchases, table, [CUSTOMER], summarise, combine, every).drop("days")
+
+
+def stream_onboarding_spend(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Keep each new account's purchases so far, and the days of its first purchase, financing and repayment."""
+    table = stored_table(spark, target, "onboarding_spend")
+    postings = (
+        stream_table(spark, source, "card_txn", files_per_batch)
+        .where(is_type(PURCHASE, FINANCED_PURCHASE, REPAYMENT))
+        .select(*POSTING, "crm_tran_type")
+    )
+    log = EventLog(postings, table.path, "load_dt")
+
+    def summarise(batch: DataFrame, number: int) -> DataFrame:
+        card = read_table(spark, source, "account_card")
+        accounts = new_accounts(card, ONBOARDING, RUN_DATE).select(ACCOUNT, "open_dt")
+        return (
+            log.add(join_on(batch, accounts, [ACCOUNT], "left_semi"), number)
+            .groupBy(ACCOUNT)
+            .agg(
+                *named(
+                    first_sch_dt=first_transaction(PURCHASE),
+                    freq_sch=F.count_if(is_type(PURCHASE)),
+                    amount_sch=sum_where(is_type(PURCHASE)),
+                    first_rf_dt=first_transaction(FINANCED_PURCHASE),
+                    first_repay_dt=first_transaction(REPAYMENT),
+                )
+            )
+            .join(accounts, ACCOUNT)
+            .withColumn("sch_day", F.datediff("first_sch_dt", "open_dt"))
+            .select(ACCOUNT, *FIRST_SPEND.figures)
+        )
+
+    return merge_batches(postings, table, FIRST_SPEND.key, summarise, FIRST_SPEND, every)
+
+
+def stream_campaign_activations(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Keep the number of treated members who first activated the offer, per day, channel and sub-segment.
+
+    An earlier activation that arrives late moves its customer to another day. So each customer's
+    first activation is stored, and the few counts are taken anew from that table.
+    """
+    report, target = GOLDEN_REPORT, output_folder(spark, target)
+    table, firsts = stored_table(spark, target, "daily_activations"), stored_table(spark, target, "first_activations")
+    activations = (
+        stream_table(spark, source, "contact_history", files_per_batch)
+        .where((F.col("marketing_program") == report.program.name) & report.period.has_time("first_activated_dt"))
+        .groupBy(CUSTOMER)
+        .agg(F.min(F.struct("first_activated_dt", "channel")).alias("first"))
+        .select(CUSTOMER, day_of("first.first_activated_dt").alias("activation_dt"), "first.channel")
+    )
+
+    def recount(changed: DataFrame, _: int) -> None:
+        firsts.upsert(changed, [CUSTOMER])
+        members = report_members(read_table(spark, source, "campaign_attribute"), report)
+        treated = members.where("control_group = 'N'").select(CUSTOMER, "subseg").distinct()
+        activated = firsts.read().join(treated, CUSTOMER)
+        table.replace(frequencies(activated, "activation_dt", "channel", "subseg", into="customers"))
+
+    for_each_batch(activations, recount, table.path, every)
+    return table.read()

@@ -1,0 +1,164 @@
+"""Streams over the mailing platform's events."""
+
+from __future__ import annotations
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from offerloom.functions.dates import day_of, seconds_between
+from offerloom.functions.rules import named
+from offerloom.functions.text import is_recipient
+from offerloom.operators.asof import with_next_time
+from offerloom.operators.joins import join_on
+from offerloom.operators.merging import Totals
+from offerloom.operators.summaries import frequencies
+from offerloom.sources.schemas import CUSTOMER
+from offerloom.sources.tables import AppendedTable, output_folder, stored_table
+from offerloom.sources.warehouse import stream_table
+from offerloom.streaming.batches import EventLog, for_each_batch, merge_batches
+
+CAPTURED = "event_captured_dt"
+RECIPIENT = [CUSTOMER, "campaign_id"]
+
+DAILY_COUNTS = Totals(["event_dt", "campaign_id", "event_type"], {"n": F.sum})
+
+
+def stream_first_touch(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Keep the first and the latest time of each customer's every kind of event per campaign."""
+    table, key = stored_table(spark, target, "first_touch"), [*RECIPIENT, "event_type"]
+    touches = (
+        stream_table(spark, source, "email_event", files_per_batch)
+        .dropna(subset=["campaign_id", CAPTURED])
+        .where(is_recipient())
+        .groupBy(*key)
+        .agg(*named(first_dt=F.min(CAPTURED), last_dt=F.max(CAPTURED)))
+    )
+    for_each_batch(touches, lambda changed, _: table.upsert(changed, key), table.path, every)
+    return table.read()
+
+
+def stream_daily_email_counts(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    late_after_hours: int = 168,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Keep daily counts of each campaign's events, a redelivered event counting once.
+
+    An event stored over a week after it happened would change a figure that was already reported.
+    It goes to the table `late_email_events` instead.
+    """
+    target = output_folder(spark, target)
+    table = stored_table(spark, target, "daily_email_counts")
+    events = stream_table(spark, source, "email_event", files_per_batch).dropna(subset=["campaign_id", CAPTURED])
+    identity = [*RECIPIENT, "event_type", CAPTURED, "offer_name"]
+    seen = EventLog(events.select(*identity), table.path, CAPTURED)
+    late_events = AppendedTable(spark, f"{target}/late_email_events", events.schema)
+    is_late = F.col("event_stored_dt") > F.col(CAPTURED) + timedelta(hours=late_after_hours)
+
+    def count(batch: DataFrame, number: int) -> DataFrame:
+        late_events.append(batch.where(is_late), number)
+        fresh = seen.add(batch.where(~is_late).select(*identity), number)
+        return frequencies(fresh.withColumn("event_dt", day_of(CAPTURED)), *DAILY_COUNTS.key)
+
+    return merge_batches(events, table, DAILY_COUNTS.key, count, DAILY_COUNTS, every)
+
+
+def stream_send_to_open(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    within_hours: int = 72,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Keep every send paired with its first open within three days. Those without one are due a reminder.
+
+    An open may arrive before its send or long after it, so a batch pairs anew the nearby sends of
+    every recipient that it has an event for.
+    """
+    table, reach = stored_table(spark, target, "send_to_open"), timedelta(hours=within_hours)
+    events = (
+        stream_table(spark, source, "email_event", files_per_batch)
+        .where("event_type IN ('sent', 'open')")
+        .select(*RECIPIENT, "event_type", CAPTURED)
+        .dropna()
+    )
+    log = EventLog(events, table.path, CAPTURED)
+
+    def pair(batch: DataFrame, number: int) -> None:
+        fresh = log.add(batch, number)
+
+        def nearby(event_type: str, margin: timedelta, time: str) -> DataFrame:
+            rows = fresh
+            if number > 0:
+                rows = join_on(log.around(fresh, margin), fresh.select(*RECIPIENT).distinct(), RECIPIENT, "left_semi")
+            return rows.where(F.col("event_type") == event_type).select(*RECIPIENT, F.col(CAPTURED).alias(time))
+
+        sends, opens = nearby("sent", reach, "sent_dt"), nearby("open", 2 * reach, "opened_dt")
+        pairs = with_next_time(sends, "sent_dt", opens, "opened_dt", RECIPIENT, reach)
+        timed = pairs.withColumn("seconds_to_open", seconds_between(F.col("sent_dt"), F.col("opened_dt")))
+        table.upsert(timed, [*RECIPIENT, "sent_dt"])
+
+    for_each_batch(events, pair, table.path, every)
+    return table.read()
+
+
+def _earliest_strikes(rows: DataFrame, bounces: int) -> DataFrame:
+    """Per customer, as `strikes`, the first few different times of each kind among the rows' `strikes`."""
+    place = F.row_number().over(Window.partitionBy(CUSTOMER, "strike.kind").orderBy("strike.time"))
+    return (
+        rows.select(CUSTOMER, F.explode("strikes").alias("strike"))
+        .distinct()
+        .withColumn("place", place)
+        .where(F.col("place") <= bounces)
+        .groupBy(CUSTOMER)
+        .agg(F.sort_array(F.collect_list("strike")).alias("strikes"))
+    )
+
+
+def stream_suppression_list(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    bounces: int = 2,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+) -> DataFrame:
+    """Keep the do-not-mail list: customers from their first opt-out or their second bounce, whichever is earlier."""
+    target = output_folder(spark, target)
+    table, watched = stored_table(spark, target, "suppression_list"), stored_table(spark, target, "suppression_strikes")
+    events = (
+        stream_table(spark, source, "email_event", files_per_batch)
+        .where("event_type IN ('opt_out', 'bounce')")
+        .dropna(subset=[CUSTOMER, CAPTURED])
+        .select(CUSTOMER, F.array(F.struct(*named(kind="event_type", time=CAPTURED))).alias("strikes"))
+    )
+    opted_out = F.expr("try_element_at(filter(strikes, strike -> strike.kind = 'opt_out'), 1).time")
+    bounced = F.expr(f"try_element_at(filter(strikes, strike -> strike.kind = 'bounce'), {bounces}).time")
+    since = F.least(opted_out, bounced)
+
+    def earliest(rows: DataFrame) -> DataFrame:
+        return _earliest_strikes(rows, bounces)
+
+    def suppress(batch: DataFrame, _: int) -> None:
+        changed = watched.merge(earliest(batch), [CUSTOMER], earliest)
+        reason = F.when(since == opted_out, "opt_out").otherwise("bounce")
+        table.upsert(changed.select(CUSTOMER, *named(suppressed_dt=since, reason=reason)).dropna(), [CUSTOMER])
+
+    for_each_batch(events, suppress, table.path, every)
+    return table.read()
