@@ -176,11 +176,12 @@ FIRST_ONBOARDING_EMAIL = date(2023, 8, 10)
 
 # The actions of the onboarding email log under their dashboard labels. In a link's name an
 # underscore stands for any one character, since the templates separate the words in various ways.
+EMAIL_SENT = "1. Email Sent"
 APP_CLICK = "31. Get the App Click"
 WALLET_CLICK = "33. Digital Wallet Page Click"
 PAY_BILL_CLICK = "35. Pay Bill Click"
 ONBOARDING_ACTIONS = (
-    Rule("1. Email Sent", "event_type = 'sent'"),
+    Rule(EMAIL_SENT, "event_type = 'sent'"),
     Rule("2. Email Unique Open", "event_type = 'open'"),
     Rule("30. Unique Click", "event_type = 'click'"),
     Rule(APP_CLICK, "event_type = 'click' AND offer_name LIKE 'Get_the_app%'"),

@@ -84,7 +84,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "describe":
         print(inspect.getdoc(JOBS[options.job]))
         for name, each in _settings(JOBS[options.job]).items():
-            print(f"  --set {name}={'(required)' if each.default is each.empty else json.dumps(each.default, default=str)}")
+            default = "(required)" if each.default is each.empty else json.dumps(each.default, default=str)
+            print(f"  --set {name}={default}")
         return
     try:
         settings = read_settings(JOBS[options.job], options.set) if options.command == "run" else {}

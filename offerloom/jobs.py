@@ -3,7 +3,7 @@
 from offerloom.models import propensity, response, segments
 from offerloom.plans.audiences import marketable, publication, splits, targeting
 from offerloom.plans.engagement import dashboards, reports
-from offerloom.plans.measurement import accounting, lift
+from offerloom.plans.measurement import accounting, lift, outcomes, planning
 from offerloom.plans.onboarding import analyses, daily
 from offerloom.plans.operations import daily_run, loads, outbox, release
 from offerloom.plans.signoff import integrity, volumes
@@ -16,6 +16,8 @@ SUBJECTS = {
         publication.travel_audience,
         publication.rate_audience,
         publication.configured_campaign_audience,
+        marketable.wash_flags,
+        marketable.marketable_base,
         marketable.golden_wash,
         marketable.travel_wash,
         marketable.rate_wash,
@@ -27,10 +29,13 @@ SUBJECTS = {
         targeting.golden_offers,
         targeting.travel_offers,
         targeting.threshold_limit_audit,
+        targeting.travel_limit_audit,
+        targeting.travel_tier_profile,
         targeting.propensity_ranking,
         splits.stratified_control_group,
         splits.hash_control_group,
         splits.seed_rows,
+        splits.seed_coverage,
         splits.audience_top_up,
     ),
     "Spend": (
@@ -48,6 +53,7 @@ SUBJECTS = {
         volumes.threshold_band_table,
         volumes.threshold_band_shares,
         volumes.lead_counts,
+        volumes.consent_flag_check,
         volumes.optin_reconciliation,
         integrity.duplicate_customers,
         integrity.audience_value_checks,
@@ -65,6 +71,8 @@ SUBJECTS = {
         analyses.approved_merchant_coverage,
         analyses.onboarding_task_mix,
         analyses.onboarding_cohort_curves,
+        analyses.onboarding_holdout_lift,
+        analyses.onboarding_email_funnel,
         analyses.onboarding_welcome_timing,
         analyses.onboarding_click_followthrough,
     ),
@@ -79,15 +87,21 @@ SUBJECTS = {
         dashboards.days_to_activation_curve,
         dashboards.treatment_dropoff,
         dashboards.email_campaign_rates,
+        dashboards.contact_pressure,
         dashboards.approx_campaign_reach,
     ),
     "Measurement": (
         lift.campaign_lift,
+        lift.arm_lift,
         lift.lift_bootstrap_interval,
-        lift.member_spend_windows,
+        outcomes.member_spend_windows,
+        outcomes.member_outcomes,
         lift.control_balance,
         lift.baseline_adjusted_lift,
         lift.control_reweighting,
+        planning.control_size_plan,
+        planning.threshold_attainment,
+        planning.reward_return,
         accounting.reward_cost,
         accounting.control_contamination,
         accounting.sends_after_optout,

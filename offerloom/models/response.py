@@ -49,7 +49,7 @@ def offer_activation_model(
     """
     target = output_location(spark, target)
     treated = read_table(spark, source, "campaign_attribute").where("control_group = 'N'")
-    members = member_arms(treated, activated="offer_activated_flag = 'Y'")
+    members = member_arms(treated, activated=F.max(flag("offer_activated_flag = 'Y'")))
     earlier, new = _earlier_and_new(spark, source, members, campaign)
     scored = with_chances(new, FEATURES, fit_classifier(earlier, FEATURES, "activated", 2, PENALTY), "chances")
     rows = scored.select(CUSTOMER, "activated", F.col("chances")[1].alias("probability"))
@@ -76,7 +76,7 @@ def offer_uplift_model(
     between the two. The lift observed in each predicted half is stored as `offer_uplift_halves`.
     """
     target = output_location(spark, target)
-    members = member_arms(read_table(spark, source, "campaign_attribute"), spent="spend_or_not_flag = 'Y'")
+    members = member_arms(read_table(spark, source, "campaign_attribute"), spent=F.max(flag("spend_or_not_flag = 'Y'")))
     earlier, scored = _earlier_and_new(spark, source, members.where("arm != 'unclear'"), campaign)
     arms = ("treated", "control")
     fit = functools.partial(fit_classifier, features=FEATURES, label="spent", classes=2, penalty=PENALTY)
@@ -93,6 +93,5 @@ def _lift_by_half(predictions: DataFrame) -> DataFrame:
     ranked = with_position(predictions, [F.desc("uplift"), CUSTOMER], size_into="members").select(
         *named(half="if(2 * position <= members, 'upper', 'lower')", treated="treated = 1", spent="spent")
     )
-    return compare_groups(ranked, ["half"], "spent").selectExpr(
-        "half", "n_treated", "n_control", "mean_treated - mean_control AS observed_lift"
-    )
+    halves = compare_groups(ranked, ["half"], "spent")
+    return halves.selectExpr("half", "n_treated", "n_control", "lift AS observed_lift", "std_error")

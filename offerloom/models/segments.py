@@ -10,8 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.functions.rules import named
-from offerloom.operators.copies import shuffle_width
-from offerloom.operators.joins import broadcast_if_small, collect_if_small
+from offerloom.operators.joins import broadcast_if_small, collect_if_small, shuffle_width
 from offerloom.operators.sampling import DEFAULT_SEED
 from offerloom.operators.spend import Purchases, each_once
 from offerloom.operators.summaries import frequencies
@@ -56,15 +55,18 @@ def _with_segment(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
     points = profiles.withColumn("features", array_to_vector("profile"))
     # The starting centres are sampled by position, so the rows get one fixed arrangement.
     width = min(shuffle_width(points), accounts // ACCOUNTS_PER_TASK + 1)
-    arranged = points.repartition(width, ACCOUNT).sortWithinPartitions(ACCOUNT)
+    arranged = points.repartition(width, ACCOUNT).sortWithinPartitions(ACCOUNT).persist()
     learners = [
         KMeans(k=segments, seed=seed + attempt, initSteps=segments, maxIter=100, predictionCol="segment")
         for attempt in range(ATTEMPTS)
     ]
-    models = side_by_side(points.sparkSession, *[functools.partial(learner.fit, arranged) for learner in learners])
-    # Equal solutions differ in the last digits of their cost, which must not decide between them.
-    best = min(models, key=lambda model: round(model.summary.trainingCost / accounts, 9))
-    return best.transform(points).drop("features")
+    try:
+        models = side_by_side(points.sparkSession, *[functools.partial(learner.fit, arranged) for learner in learners])
+        # Equal solutions differ in the last digits of their cost, which must not decide between them.
+        best = min(models, key=lambda model: round(model.summary.trainingCost / accounts, 9))
+        return materialize(best.transform(arranged).drop("features"))
+    finally:
+        arranged.unpersist()
 
 
 def spender_segments(

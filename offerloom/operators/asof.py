@@ -25,8 +25,11 @@ def with_next_time(
     key and clock hour, so that a very busy key is spread over many tasks. For the rows that find
     nothing in their own hour, a first pass over one row per key and hour supplies the next one.
     """
-    events = stack([rows.withColumn("_time", F.col(time)), others.select(*key, other_time, F.col(other_time).alias("_time"))])
-    events = events.withColumn("_hour", _hour("_time"))
+    events = (
+        stack([rows, others.select(*key, other_time)])
+        .withColumn("_time", F.coalesce(time, other_time))
+        .withColumn("_hour", _hour("_time"))
+    )
     later_hours = Window.partitionBy(*key).orderBy(F.desc("_hour")).rowsBetween(Window.unboundedPreceding, -1)
     from_later_hours = (
         events.groupBy(*key, "_hour")

@@ -14,7 +14,7 @@ from offerloom.functions.rules import Rule, first_match
 from offerloom.operators.copies import number_copies
 from offerloom.operators.offers import Offers, limit_flag
 from offerloom.operators.sampling import DEFAULT_SEED, Share, draw_shares, exact_share, with_control_group
-from offerloom.operators.seeds import SPEND_OFFER_SEEDS, SeedSet
+from offerloom.operators.seeds import SPEND_OFFER_SEEDS, SeedSet, make_seeds
 from offerloom.operators.wash import OPT_INS, Wash
 from offerloom.sources.schemas import ACCOUNT, CUSTOMER
 
@@ -158,3 +158,9 @@ def lay_out(members: DataFrame, audience: Audience) -> DataFrame:
     return members.select(
         *[column if column in own else F.lit(texts.get(column, "")).alias(column) for column in audience.layout]
     )
+
+
+def published_rows(members: DataFrame, audience: Audience) -> DataFrame:
+    """What the mailing platform gets: the members in the audience's layout, and test rows copied from them."""
+    rows = lay_out(members, audience)
+    return rows.unionByName(make_seeds(rows, audience.seed_cell, audience.seed_sets, audience.seed).drop("seed_set"))

@@ -1,4 +1,4 @@
-"""Telling identical rows apart, so that they can be drawn and ranked like any others."""
+"""Identical rows, which are shuffled and joined as one row with a count and written out again afterwards."""
 
 from __future__ import annotations
 
@@ -6,26 +6,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 COPY = "_copy"
-COPIES_PER_TASK = 100_000
+COPIES = "_copies"
+COPIES_PER_SLICE = 100_000
 
 
-def shuffle_width(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Each different row once, with its number of `_copies`."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias(COPIES))
 
 
-def number_copies(rows: DataFrame, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
-    """Add `_copy`, which counts from 1 among identical rows and so makes every row unique.
-
-    The result does not depend on the order of the input. Copies are counted before the shuffle
-    and generated again after it; a row with very many is spread over tasks in slices.
-    """
-    columns = rows.columns
-    counted = rows.groupBy(*columns).agg(F.count("*").alias("_copies"))
-    few = counted.where(F.col("_copies") <= copies_per_task).selectExpr(*columns, "1L AS _first", "_copies AS _last")
-    many = (
-        counted.where(F.col("_copies") > copies_per_task)
-        .selectExpr("*", f"explode(sequence(1L, _copies, {copies_per_task}L)) AS _first")
-        .repartition(shuffle_width(rows), *columns, "_first")
-        .selectExpr(*columns, "_first", f"least(_copies, _first + {copies_per_task - 1}) AS _last")
+def expand_copies(counted: DataFrame, copies_per_slice: int = COPIES_PER_SLICE) -> DataFrame:
+    """Each row `_copies` times, with `_copy` counting from 1. Very many copies are dealt to tasks in slices."""
+    columns = [column for column in counted.columns if column != COPIES]
+    last = f"least({COPIES}, _first + {copies_per_slice - 1})"
+    return (
+        counted.selectExpr("*", f"explode(sequence(1L, {COPIES}, {copies_per_slice}L)) AS _first")
+        .repartition(*columns, "_first")
+        .selectExpr(*columns, f"explode(sequence(_first, {last})) AS {COPY}")
     )
-    return few.unionByName(many).selectExpr(*columns, f"explode(sequence(_first, _last)) AS {COPY}")
+
+
+def number_copies(rows: DataFrame) -> DataFrame:
+    """Add `_copy`, which makes every row unique, so that identical rows can be drawn and ranked like any others."""
+    return expand_copies(count_copies(rows))

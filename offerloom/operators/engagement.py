@@ -57,8 +57,11 @@ class Program:
     strategy: str
     name: str
 
+    def matches(self) -> Column:
+        return (F.col("marketing_strategy") == self.strategy) & (F.col("marketing_program") == self.name)
+
     def of(self, rows: DataFrame) -> DataFrame:
-        return rows.where((F.col("marketing_strategy") == self.strategy) & (F.col("marketing_program") == self.name))
+        return rows.where(self.matches())
 
 
 @dataclass(frozen=True)

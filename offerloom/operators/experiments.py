@@ -9,47 +9,60 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.functions.rules import Condition, first_match, flag, holds, named
+from offerloom.functions.rules import first_match, holds, named
 from offerloom.functions.text import is_member
-from offerloom.operators.copies import shuffle_width
+from offerloom.operators.joins import shuffle_width
 from offerloom.operators.sampling import ticket
 from offerloom.sources.schemas import CUSTOMER
 
 GROUPS = {"treated": True, "control": False}
+GROUP_FIGURES = ("n_treated", "n_control", "mean_treated", "mean_control")
 
-# A resampling task gets the different amounts of one range this wide, so never more than this many.
+# Amounts are resampled in slices, each of every STRIPES-th cent of one range. That bounds the size of a
+# slice, and deals the crowded range of small amounts out to several tasks.
 CENTS_PER_SLICE = 50_000
+STRIPES = 17
 DRAWS_AT_ONCE = 2_000_000
 
 
-def member_arms(attributes: DataFrame, **outcomes: Condition) -> DataFrame:
+def member_arms(attributes: DataFrame, **figures: Column) -> DataFrame:
     """Each real member once per campaign, in the `arm` 'treated' or 'control', or 'unclear' if their rows differ.
 
-    Each outcome becomes a column: 1 if its condition holds for any of the member's rows, else 0.
+    `figures` are further aggregates over the member's rows.
     """
 
     def always(status: str) -> Column:
         return F.bool_and(holds(F.col("control_group") == status))
 
     arm = first_match([("control", always("Y")), ("treated", always("N"))], "unclear")
-    figures = {name: F.max(flag(when)) for name, when in outcomes.items()}
     return attributes.where(is_member()).groupBy("campaign_code", CUSTOMER).agg(*named(arm=arm, **figures))
 
 
+def distinct_results(attributes: DataFrame) -> DataFrame:
+    """The reported results of real members in either group, repeats removed, with `treated` true or false."""
+    grouped = attributes.where(is_member() & F.col("control_group").isin("N", "Y")).distinct()
+    return grouped.withColumn("treated", F.col("control_group") == "N")
+
+
 def _of_group(treated: bool, column: str) -> Column:
     return F.when(F.col("treated") == treated, F.col(column).cast("double"))
 
 
 def compare_groups(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """`n_`, `mean_` and sample `variance_` of the non-null values, each for `treated` and `control`."""
+    """`n_`, `mean_` and sample `variance_` of the non-null values, each for `treated` and `control`.
+
+    `lift` is the difference of the two means, and `std_error` its standard error.
+    """
     figures = {"n": F.count, "mean": F.avg, "variance": F.var_samp}
-    return rows.groupBy(*by).agg(
+    groups = rows.groupBy(*by).agg(
         *[
             aggregate(_of_group(treated, value)).alias(f"{figure}_{group}")
             for figure, aggregate in figures.items()
             for group, treated in GROUPS.items()
         ]
     )
+    std_error = "sqrt(try_divide(variance_treated, n_treated) + try_divide(variance_control, n_control))"
+    return groups.select("*", *named(lift="mean_treated - mean_control", std_error=std_error))
 
 
 def covariate_adjusted_lift(rows: DataFrame, by: Sequence[str], outcome: str, covariate: str) -> DataFrame:
@@ -110,11 +123,12 @@ def bootstrap_lift(rows: DataFrame, by: str, amount: str, resamples: int, seed:
         figures = [numbers, np.concatenate(sizes), np.concatenate(totals)]
         return pa.table([*group.columns, *figures], names=[by, "treated", "resample", "n", "cents"])
 
+    stripe = f"pmod(cents, {STRIPES})"
     amounts = (
         rows.where(F.col(amount).isNotNull())
         .groupBy(by, "treated", (F.col(amount) * 100).cast("bigint").alias("cents"))
         .agg(F.count("*").alias("n"))
-        .withColumn("slice", F.floor(F.col("cents") / CENTS_PER_SLICE))
+        .withColumn("slice", F.expr(f"floor(cents / {STRIPES * CENTS_PER_SLICE}) * {STRIPES} + {stripe}"))
         .withColumn("ticket", ticket([by, "treated", "slice"], seed, "bootstrap"))
     )
     layout = f"{by} {dict(rows.dtypes)[by]}, treated boolean, resample bigint, n bigint, cents double"

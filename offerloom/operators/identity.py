@@ -37,7 +37,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """For the links `a`-`b`: every `node` that is linked to another, and a `root` common to its component."""
     steps = []
     for step in itertools.count():
-        links = materialize(links.where("a != b").select(F.least("a", "b"), F.greatest("a", "b")).toDF("a", "b").distinct())
+        links = materialize(links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
         if links.isEmpty():
             break
         steps.append(materialize(_merge_neighbours(links, step)))

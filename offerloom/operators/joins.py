@@ -6,13 +6,14 @@ import functools
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.rules import all_of
 
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 * 2**20
+FILTER_VALUES = 1_000
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -20,6 +21,10 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
 
 
+def shuffle_width(frame: DataFrame) -> int:
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def join_on(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", *, match_nulls: bool = False
 ) -> DataFrame:
@@ -31,7 +36,7 @@ def join_on(
     Where both sides are unique on the keys, use a plain join, which saves that shuffle.
     """
     renamed = {key: f"_other_{key}" for key in keys}
-    salt = F.lit(",".join(other.columns))
+    salt = F.lit(",".join(rows.columns))
     same_hash = F.xxhash64(salt, *keys) == F.xxhash64(salt, *renamed.values())
     same_keys = [
         F.equal_null(key, theirs) if match_nulls else F.col(key) == F.col(theirs) for key, theirs in renamed.items()
@@ -43,10 +48,12 @@ def left_join_repeating(rows: DataFrame, other: DataFrame, keys: Sequence[str])
     """A left join in which `other` may hold a hot key.
 
     Spark never splits the right side of a left join. It does split both sides of an inner join,
-    so the matched and the unmatched rows are found separately.
+    so the matched and the unmatched rows are found separately, from one shuffle of `rows`.
     """
-    unmatched = join_on(rows, other.select(*keys).distinct(), keys, "left_anti")
-    return stack([join_on(rows, other, keys), unmatched])
+    # With plain equality only the inner join would filter out null keys, and the two could not share that shuffle.
+    keyed = other.dropna(subset=list(keys))
+    unmatched = join_on(rows, keyed.select(*keys).distinct(), keys, "left_anti", match_nulls=True)
+    return stack([join_on(rows, keyed, keys, match_nulls=True), unmatched])
 
 
 def collect_if_small(frame: DataFrame, max_rows: int = BROADCAST_ROWS) -> pa.Table | None:
@@ -64,3 +71,12 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = BROADCAST_ROWS) -> Data
     """
     rows, schema = collect_if_small(frame, max_rows), frame.schema.toNullable()
     return frame if rows is None else F.broadcast(frame.sparkSession.createDataFrame(rows, schema))
+
+
+def scan_filter(wanted: DataFrame, column: str, max_values: int = FILTER_VALUES) -> Column:
+    """A condition that holds for every value of `wanted`'s column, by which Parquet can skip the other values.
+
+    It only saves reading: if those values are too many, it holds for all rows.
+    """
+    values = collect_if_small(wanted.select(column).dropna().distinct(), max_values)
+    return F.lit(True) if values is None else F.col(column).isin(values[column].to_pylist()) | F.isnull(column)

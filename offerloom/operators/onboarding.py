@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from offerloom.functions.dates import date_literal, day_of
 from offerloom.functions.rules import flag, named, yes_no
 from offerloom.functions.text import account_suffix, without_country
-from offerloom.operators.joins import left_join_repeating
+from offerloom.operators.copies import COPIES, count_copies, expand_copies
 from offerloom.operators.sampling import standing_holdout
 from offerloom.operators.spend import CASH_ADVANCE, FINANCED_PURCHASE, PURCHASE, REPAYMENT, is_type
 from offerloom.sources.schemas import ACCOUNT
@@ -129,13 +129,15 @@ def journey_audience(
         .distinct()
         .select(ACCOUNT, F.lit(True).alias("provisioned"))
     )
+    consent = eligibility.select(ACCOUNT, "marketable_emob_flag", "serviceable_flag", "dns_digital_flag")
     known = (
         with_progress(accounts, transactions, journey)
         .join(details.select(ACCOUNT, "stmt_pref_flag"), ACCOUNT, "left")
         .join(provisioned, ACCOUNT, "left")
+        .join(count_copies(consent), ACCOUNT, "left")
+        .fillna({COPIES: 1})
     )
-    consent = eligibility.select(ACCOUNT, "marketable_emob_flag", "serviceable_flag", "dns_digital_flag")
-    return left_join_repeating(known, consent, [ACCOUNT]).select(
+    return expand_copies(known).select(
         *accounts.columns,
         yes_no("provisioned").alias("mobile_provisioned_flag"),
         "stmt_pref_flag",

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerloom.operators.joins import broadcast_if_small, join_on
+from offerloom.operators.joins import broadcast_if_small, collect_if_small, join_on
 from offerloom.sources.scratch import materialize
 
 # `monotonically_increasing_id` keeps the partition in its upper bits and the row in these lower ones.
 ROW_BITS = 33
+SHORT_LIST = 10_000
 
 
 def _sliced(rows: DataFrame, order: Sequence[Column | str], within: Sequence[str], weight: Column) -> DataFrame:
@@ -60,6 +62,16 @@ def with_position(
     return _sliced(rows, order, within, F.lit(1)).select(*rows.columns, F.col("_position").alias(into), *sizes)
 
 
+def number_short_list(rows: DataFrame, columns: Sequence[str], into: str, max_rows: int = SHORT_LIST) -> DataFrame:
+    """`with_position` by ascending `columns`, nulls last, in fewer Spark jobs if the rows do prove to be few."""
+    table = collect_if_small(rows, max_rows)
+    if table is None:
+        return with_position(rows, [F.asc_nulls_last(column) for column in columns], into)
+    ordered = table.sort_by([(column, "ascending") for column in columns])
+    numbered = ordered.append_column(into, pa.array(range(1, len(table) + 1), pa.int64()))
+    return rows.sparkSession.createDataFrame(numbered, rows.schema.toNullable().add(into, "long"))
+
+
 def with_running_total(rows: DataFrame, order: Sequence[Column | str], weight: str) -> DataFrame:
     """Add `position` from 1 in `order`, the `running_total` of `weight` up to each row, and its `total`."""
     so_far = Window.partitionBy("_slice").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)

@@ -15,7 +15,13 @@ from offerloom.sources.scratch import materialize
 
 
 def rake(
-    cells: DataFrame, factors: Sequence[str], *, size: str, goal: str, passes: int, max_local_cells: int = BROADCAST_ROWS
+    cells: DataFrame,
+    factors: Sequence[str],
+    *,
+    size: str,
+    goal: str,
+    passes: int,
+    max_local_cells: int = BROADCAST_ROWS,
 ) -> DataFrame:
     """Add the `weight` of each sampled row to `cells`, which count both samples per combination of factors.
 

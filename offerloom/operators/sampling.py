@@ -93,6 +93,7 @@ def _last_places(placed: DataFrame, shares: Sequence[Share], bucket_bits: int) -
     rank = F.col("_before") + F.row_number().over(Window.partitionBy("_stratum", "_bucket").orderBy("_place"))
     return (
         bucketed.join(broadcast_if_small(boundaries), ["_stratum", "_bucket"])
+        .repartition("_stratum")
         .withColumn("_rank", rank)
         .groupBy("_stratum", "_size")
         .agg(*[F.expr(f"max(if(_rank = _ends[{i}], _place, NULL)) AS _last_{i}") for i in range(len(shares))])

@@ -8,9 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.functions.rules import any_of, first_match
+from offerloom.functions.rules import any_of, translate
 from offerloom.functions.text import TEST_MARKER
-from offerloom.operators.ordering import with_position
+from offerloom.operators.ordering import number_short_list
 from offerloom.operators.sampling import DEFAULT_SEED, ticket
 from offerloom.sources.schemas import CUSTOMER
 
@@ -72,10 +72,11 @@ def make_seeds(
         (F.col("seed_set") == number) & (F.col("_rows") >= each.min_rows) & (treated | F.lit(each.with_controls))
         for number, each in numbered
     )
-    flags = {
-        name: first_match(((each.flags.get(name, "N"), treated & (F.col("seed_set") == n)) for n, each in numbered), "N")
-        for name in dict.fromkeys(name for each in sets for name in each.flags)
-    }
+
+    def flag(name: str) -> Column:
+        by_set = translate("seed_set", {number: each.flags.get(name, "N") for number, each in numbered})
+        return F.when(treated, by_set).otherwise("N")
+
     picked = (
         audience.groupBy(*group)
         .agg(F.count("*").alias("_rows"), F.array(*map(pick, sets)).alias("_picks"))
@@ -83,8 +84,7 @@ def make_seeds(
         .selectExpr("col.*", "pos + 1 AS seed_set", "_rows")
         .where(wanted)
         .drop("_rows")
-        .withColumns(flags)
+        .withColumns({name: flag(name) for name in dict.fromkeys(name for each in sets for name in each.flags)})
     )
     test_id = F.concat_ws("_", F.lit(TEST_MARKER), F.coalesce("crm_product", F.lit("NA")), F.lit("SEED"), "_n")
-    order = [F.asc_nulls_last(column) for column in ("seed_set", *group)]
-    return with_position(picked, order, "_n").withColumn(CUSTOMER, test_id).drop("_n")
+    return number_short_list(picked, ["seed_set", *group], "_n").withColumn(CUSTOMER, test_id).drop("_n")

@@ -129,6 +129,29 @@ def quarterly_spend(
     )
 
 
+def campaign_spend(
+    transactions: DataFrame, periods: Mapping[str, Period], days_before: int, days_after: Sequence[int]
+) -> DataFrame:
+    """Per `campaign_code` and account, the purchases before its period, during it and up to so many days after."""
+    spans = {
+        code: Period(period.days_before(days_before).start, period.days_after(max(days_after)).end)
+        for code, period in periods.items()
+    }
+    purchases = each_once(Purchases(Period.covering(spans.values())).of(transactions), "trandate", "crm_amt_net")
+    days_left = F.datediff(F.date_sub("period_end", max(days_after)), "trandate")
+    started = F.datediff("trandate", "period_start") >= days_before
+    windows = {
+        "before_amt": ~started,
+        "during_amt": started & (days_left >= 0),
+        **{f"after{days}_amt": days_left.between(-days, -1) for days in days_after},
+    }
+    return (
+        in_periods(purchases, "trandate", spans, "campaign_code")
+        .groupBy("campaign_code", ACCOUNT)
+        .agg(*[sum_where(window).alias(name) for name, window in windows.items()])
+    )
+
+
 def purchase_features(transactions: DataFrame, purchases: Purchases) -> DataFrame:
     """Each purchase with its month, its age at the end of the period, and labels for how it was made."""
     end = purchases.period.end

@@ -7,8 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerloom.functions.rules import all_of
-from offerloom.operators.joins import join_on
+from offerloom.operators.joins import join_on, stack
 
 
 def frequencies(rows: DataFrame, *columns: str, into: str = "n") -> DataFrame:
@@ -36,24 +35,27 @@ def contingency_table(
     The rows are aggregated once. The grid is built from that aggregate and has the result's size.
     """
     counts = counts or {"n": F.count("*")}
-    cells = (
-        rows.groupBy(*within, *factors)
-        .agg(*[count.alias(name) for name, count in counts.items()])
-        .withColumn("_table", F.lit(0))
-    )
-    table_key = [*within, "_table"]
-    levels = cells.groupBy(*table_key).agg(*[F.collect_set(factor).alias(factor) for factor in factors])
-    grid = levels
+    cells = rows.groupBy(*within, *factors).agg(*[count.alias(name) for name, count in counts.items()])
+    # Both uses of the cells keep all their columns and rows, so Spark computes them only once.
+    levels = [F.collect_set(factor).alias(factor) for factor in factors]
+    grid = cells.groupBy(*within).agg(*levels, *[(F.max(name) * 0).alias(name) for name in counts])
     for factor in factors:
         grid = grid.withColumn(factor, F.explode(factor))
-    filled = cells.where(all_of(F.col(factor).isNotNull() for factor in factors))
     return (
-        grid.unionByName(filled, allowMissingColumns=True)
+        stack([grid.withColumn("_in_grid", F.lit(True)), cells])
         .groupBy(*within, *factors)
-        .agg(*[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts])
+        .agg(F.bool_or("_in_grid").alias("_in_grid"), *[F.sum(name).alias(name) for name in counts])
+        .where("_in_grid")
+        .drop("_in_grid")
     )
 
 
+def flat_table(rows: DataFrame, down: Sequence[str], across: str, levels: Sequence[str]) -> DataFrame:
+    """A contingency table laid out for reading, with a column `<across>_<level>` for each of these levels."""
+    counts = {f"{across}_{level}".lower(): F.count_if(F.col(across) == level) for level in levels}
+    return contingency_table(rows, down, counts=counts)
+
+
 def overlap_table(rows: DataFrame, member: str, side: Sequence[str]) -> DataFrame:
     """For every two sides `a` and `b`: their distinct members `size_a` and `size_b`, and those `shared`.
 

@@ -17,6 +17,12 @@ MIN_OPEN_TO_BUY = 300
 OPT_INS = ("acma_optin", "spamhaus_optin")
 BOTH_OPT_INS = "acma_optin = 'I' AND spamhaus_optin = 'I'"
 
+CONSENT_FLAGS = {
+    "not_marketable": "marketable_cards_flag != 'Y' OR dns_digital_flag != 'I'",
+    "spam_ineligible": "spamhaus_optin = 'I' AND acma_optin IS NULL",
+    "optin_eligible": BOTH_OPT_INS,
+}
+
 
 @dataclass(frozen=True)
 class Wash:
@@ -50,13 +56,7 @@ def flagged_details(details: DataFrame, min_open_to_buy: int = MIN_OPEN_TO_BUY)
 
 def flagged_consent(eligibility: DataFrame) -> DataFrame:
     """The consent feed with the 0/1 flags that follow from it."""
-    return eligibility.withColumns(
-        {
-            "not_marketable": flag("marketable_cards_flag != 'Y' OR dns_digital_flag != 'I'"),
-            "spam_ineligible": flag("spamhaus_optin = 'I' AND acma_optin IS NULL"),
-            "optin_eligible": flag(BOTH_OPT_INS),
-        }
-    )
+    return eligibility.withColumns({name: flag(when) for name, when in CONSENT_FLAGS.items()})
 
 
 def with_non_transactor(accounts: DataFrame, purchases: DataFrame) -> DataFrame:

@@ -53,6 +53,17 @@ def _store_wash(spark: SparkSession, target: str | None, table: str, rows: DataF
     return stored
 
 
+def wash_flags(spark: SparkSession, source: str) -> DataFrame:
+    """Each shopping-card account with a 0/1 flag for every exclusion, to look up all that keeps it from a mailing."""
+    return _base(spark, source, GOLDEN.wash).select(ACCOUNT, "crm_product", "creditlimit", "crm_otb_amt", *WASH_FLAGS)
+
+
+def marketable_base(spark: SparkSession, source: str) -> DataFrame:
+    """The shopping-card accounts that may be mailed, with their contact details and opt-ins."""
+    columns = [ACCOUNT, "crm_product", "crm_product_variant", "first_name", "emailaddress", *OPT_INS, "crm_otb_amt"]
+    return marketable_accounts(spark, source, GOLDEN.wash).select(*columns)
+
+
 def golden_wash(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Label each shopping-card account with the first exclusion that applies to it, or as passed."""
     columns = [ACCOUNT, "crm_product", "crm_product_variant", "top_dealer_name", "creditlimit", "crm_otb_amt"]

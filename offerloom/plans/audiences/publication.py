@@ -12,17 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.campaigns import GOLDEN, RATE, TRAVEL
 from offerloom.functions.dates import Period
-from offerloom.operators.audience import Audience, draw_members, lay_out, list_candidates, with_an_offer
+from offerloom.operators.audience import Audience, draw_members, list_candidates, published_rows, with_an_offer
 from offerloom.operators.sampling import DEFAULT_SEED, Share
-from offerloom.operators.seeds import is_seed, make_seeds
+from offerloom.operators.seeds import is_seed
 from offerloom.operators.summaries import frequencies, repeated_keys, require_same_row_count
 from offerloom.operators.wash import OPT_INS
 from offerloom.plans.audiences.marketable import waterfall
 from offerloom.plans.audiences.specification import parse_audience
 from offerloom.plans.audiences.targeting import segmented_accounts
-from offerloom.plans.findings import publish
+from offerloom.plans.findings import record_findings
+from offerloom.session import side_by_side
 from offerloom.sources.schemas import ACCOUNT
-from offerloom.sources.scratch import materialize
+from offerloom.sources.scratch import materialize, output_location
+from offerloom.sources.tables import output_table
+from offerloom.sources.warehouse import verify_schemas
 
 EXAMPLE_SPECIFICATION = "winter_campaign.toml"
 
@@ -33,11 +36,29 @@ def publish_audience(spark: SparkSession, source: str, audience: Audience, targe
     The old table stays if the draws did not keep every row. The figures for signing the audience
     off are stored beside it as findings.
     """
-    candidates = materialize(list_candidates(segmented_accounts(spark, source, audience), audience))
-    offered = with_an_offer(candidates)
-    members = draw_members(candidates, audience)
-    rows = lay_out(members, audience)
-    test_rows = make_seeds(rows, audience.seed_cell, audience.seed_sets, audience.seed).select(*rows.columns)
+    target, table = output_location(spark, target), f"{audience.campaign_id}_audience"
+    # A consent column that went missing would read as null, and a null excludes nobody.
+    candidates, _ = side_by_side(
+        spark,
+        lambda: materialize(list_candidates(segmented_accounts(spark, source, audience), audience)),
+        lambda: verify_schemas(spark, source, "account_eligibility"),
+    )
+    offered, members = with_an_offer(candidates), draw_members(candidates, audience)
+
+    def kept_every_row(written: DataFrame) -> None:
+        require_same_row_count(offered, written.where(~is_seed()), "the control split")
+
+    stored, _ = side_by_side(
+        spark,
+        lambda: output_table(spark, target, table).replace(published_rows(members, audience), check=kept_every_row),
+        lambda: record_findings(spark, target, table, _findings(spark, source, audience, offered, members)),
+    )
+    return stored.where(~is_seed())
+
+
+def _findings(
+    spark: SparkSession, source: str, audience: Audience, offered: DataFrame, members: DataFrame
+) -> dict[str, DataFrame]:
     findings = {
         "waterfall": waterfall(spark, source, audience.wash).drop("running_total"),
         "members": frequencies(members, "crm_product", "subseg", "seg", "control_group"),
@@ -47,12 +68,7 @@ def publish_audience(spark: SparkSession, source: str, audience: Audience, targe
     if "creditlimit_flag" in offered.columns:
         too_high = offered.where("creditlimit_flag IS NOT NULL")
         findings["threshold too high"] = frequencies(too_high, "subseg", "creditlimit_flag")
-
-    def kept_every_row(written: DataFrame) -> None:
-        require_same_row_count(offered, written.where(~is_seed()), "the control split")
-
-    table = f"{audience.campaign_id}_audience"
-    return publish(spark, target, table, rows.unionByName(test_rows), findings, kept_every_row).where(~is_seed())
+    return findings
 
 
 def _rerun(audience: Audience, products: Sequence[str], start: date | str, end: date | str, **changes) -> Audience:

@@ -12,6 +12,7 @@ FROM account_details d
 JOIN account_eligibility e USING (cust_acct_appl_id)
 LEFT JOIN account_card c USING (cust_acct_appl_id)
 LEFT JOIN (
-    SELECT DISTINCT cust_acct_appl_id FROM card_txn WHERE crm_tran_type = 'SCH' AND orgnbr = 330 AND year(trandate) = 2023
+    SELECT DISTINCT cust_acct_appl_id FROM card_txn
+    WHERE crm_tran_type = 'SCH' AND orgnbr = 330 AND year(trandate) = 2023
 ) t USING (cust_acct_appl_id)
 WHERE d.crm_product = 'ROAM' AND e.dns_digital_flag = 'I' AND e.email_optout = 'I'

@@ -14,7 +14,7 @@ from offerloom.operators.audience import CELL, Arms, Audience
 from offerloom.operators.joins import join_on
 from offerloom.operators.sampling import DEFAULT_SEED, Share, holdout_bucket, with_control_group
 from offerloom.operators.seeds import make_seeds
-from offerloom.operators.summaries import require_same_row_count
+from offerloom.operators.summaries import flat_table, require_same_row_count
 from offerloom.plans.audiences.targeting import segmented_accounts
 from offerloom.sources.schemas import ACCOUNT, CUSTOMER
 from offerloom.sources.scratch import materialize
@@ -59,6 +59,12 @@ def seed_rows(
     return make_seeds(members, CELL, seed=seed).selectExpr(CUSTOMER, "seed_set", f"* EXCEPT ({CUSTOMER}, seed_set)")
 
 
+def seed_coverage(spark: SparkSession, source: str, *, campaign: str = GOLDEN.campaign_id) -> DataFrame:
+    """Test recipients by control group and by the two flags that change an email, to see that none goes unproofed."""
+    seeds = seed_rows(spark, source, campaign=campaign)
+    return flat_table(seeds, ["control_group", "offer_activated_flag"], "spend_qualified_flag", ["N", "Y"])
+
+
 def add_newcomers(table: StoredTable, eligible: DataFrame, audience: Audience, arms: Arms, seed: int) -> None:
     """Insert the `eligible` customers that the table lacks, with arms and controls drawn among themselves."""
     known = table.read().select(CUSTOMER).distinct()

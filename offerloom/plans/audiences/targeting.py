@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.campaigns import GOLDEN, TRAVEL
+from offerloom.functions.rules import named
 from offerloom.operators.audience import Audience, Grades, with_an_offer
 from offerloom.operators.copies import COPY, number_copies
 from offerloom.operators.offers import assign_offers, limit_flag, with_scores
 from offerloom.operators.ordering import with_position
-from offerloom.operators.summaries import contingency_table
+from offerloom.operators.summaries import contingency_table, value_range
 from offerloom.plans.audiences.marketable import marketable_accounts
 from offerloom.sources.schemas import ACCOUNT
 from offerloom.sources.warehouse import read_table, read_tables
@@ -54,13 +55,39 @@ def travel_offers(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def threshold_limit_audit(spark: SparkSession, source: str) -> DataFrame:
-    """Count per tier the thresholds that, before capping, ask for more than the credit limit or the cap."""
-    offered = with_an_offer(segmented_accounts(spark, source, GOLDEN))
-    flagged = offered.withColumn("creditlimit_flag", limit_flag(GOLDEN.segments.cap))
+def _limit_audit(spark: SparkSession, source: str, audience: Audience) -> DataFrame:
+    offered = with_an_offer(segmented_accounts(spark, source, audience))
+    flagged = offered.withColumn("creditlimit_flag", limit_flag(audience.segments.cap))
     return contingency_table(flagged, ["subseg", "creditlimit_flag"])
 
 
+def threshold_limit_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Count per tier the shopping-card thresholds that, before capping, exceed the credit limit or the cap."""
+    return _limit_audit(spark, source, GOLDEN)
+
+
+def travel_limit_audit(spark: SparkSession, source: str) -> DataFrame:
+    """Count per tier the travel-card thresholds that, before capping, exceed the credit limit or the cap."""
+    return _limit_audit(spark, source, TRAVEL)
+
+
+def travel_tier_profile(spark: SparkSession, source: str, *, headroom: int = 1000) -> DataFrame:
+    """Size up each travel tier before the draw: who can be mailed, who has `headroom` to spend, and the ranges."""
+    return (
+        segmented_accounts(spark, source, TRAVEL)
+        .groupBy("subseg", "offer")
+        .agg(
+            *named(
+                accounts="count(*)",
+                with_optins="sum(optin_eligible)",
+                with_headroom=F.count_if(F.col("crm_otb_amt") >= headroom),
+            ),
+            *value_range("threshold", "threshold"),
+            *value_range("crm_otb_amt", "otb"),
+        )
+    )
+
+
 def propensity_ranking(spark: SparkSession, source: str) -> DataFrame:
     """Rank the whole marketable base by its scores, so that a limited budget can be spent from the top."""
     scored = with_scores(marketable_accounts(spark, source, GOLDEN.wash).select(ACCOUNT), golden_scores(spark, source))

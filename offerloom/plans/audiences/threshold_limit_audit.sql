@@ -11,6 +11,9 @@ WITH flagged AS (
     GROUP BY ALL
 )
 SELECT subseg, creditlimit_flag, coalesce(n, 0) AS n
-FROM (SELECT DISTINCT subseg, unnest((SELECT list(DISTINCT creditlimit_flag) FROM flagged)) AS creditlimit_flag FROM flagged)
+FROM (
+    SELECT DISTINCT subseg, unnest((SELECT list(DISTINCT creditlimit_flag) FROM flagged)) AS creditlimit_flag
+    FROM flagged
+)
 LEFT JOIN flagged USING (subseg, creditlimit_flag)
 WHERE creditlimit_flag IS NOT NULL

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offerloom.campaigns import GOLDEN_REPORT, REPORTS
-from offerloom.functions.dates import month_number, month_text
+from offerloom.functions.dates import day_of, month_number, month_text
 from offerloom.functions.rules import first_match, named
 from offerloom.functions.text import is_recipient
 from offerloom.operators.engagement import WINDOW, Report, actions_in_window, labels_of, report_actions, report_members
@@ -121,6 +121,26 @@ def email_campaign_rates(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def contact_pressure(spark: SparkSession, source: str) -> DataFrame:
+    """How often customers opt out in a week in which so many campaigns mailed them, for setting a frequency cap.
+
+    Weeks run from Monday to Sunday.
+    """
+    day = day_of("event_captured_dt")
+    return (
+        read_table(spark, source, "email_event")
+        .where(is_recipient() & F.col("event_type").isin("sent", "opt_out") & day.isNotNull())
+        .select(CUSTOMER, F.date_sub(day, F.weekday(day)).alias("week"), "campaign_id", "event_type")
+        .distinct()
+        .groupBy(CUSTOMER, "week")
+        .agg(*named(campaigns="count_if(event_type = 'sent')", opted_out="bool_or(event_type = 'opt_out')"))
+        .where("campaigns > 0")
+        .groupBy("campaigns")
+        .agg(*named(customer_weeks="count(*)", opt_outs="count_if(opted_out)"))
+        .withColumn("opt_out_rate", F.expr("opt_outs / customer_weeks"))
+    )
+
+
 def approx_campaign_reach(spark: SparkSession, source: str) -> DataFrame:
     """Events and estimated distinct customers per event type, campaign and month; a null one stands for all.
 

@@ -11,7 +11,12 @@ WITH names (campaign_code, subsegment, threshold_name) AS (
         ('rate', 'IF3', 'INTEREST FREE 3 MONTHS TILL 11JUN'),
         ('rate', 'IF6', 'INTEREST FREE 6 MONTHS TILL 11SEP')
 )
-SELECT campaign_code, subsegment, offer, threshold_name, count(*) OVER (PARTITION BY campaign_code, subsegment) AS offers
-FROM (SELECT DISTINCT campaign_code, if(campaign_code = 'rate', seg, subseg) AS subsegment, offer FROM campaign_attribute)
+SELECT
+    campaign_code, subsegment, offer, threshold_name,
+    count(*) OVER (PARTITION BY campaign_code, subsegment) AS offers
+FROM (
+    SELECT DISTINCT campaign_code, if(campaign_code = 'rate', seg, subseg) AS subsegment, offer
+    FROM campaign_attribute
+)
 LEFT JOIN names USING (campaign_code, subsegment)
 WHERE campaign_code IN ('golden', 'travel', 'rate')

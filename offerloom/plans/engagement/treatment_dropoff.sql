@@ -3,7 +3,8 @@ outcomes AS (
     SELECT DISTINCT
         customer_id, crm_product,
         CASE
-            WHEN customer_id IN (SELECT customer_id FROM contacts WHERE strftime(sent_dt, '%Y%m') = '202311') THEN 'sent'
+            WHEN customer_id IN (SELECT customer_id FROM contacts WHERE strftime(sent_dt, '%Y%m') = '202311')
+                THEN 'sent'
             WHEN customer_id IN (SELECT customer_id FROM contacts WHERE strftime(skipped_dt, '%Y%m') = '202311')
                 THEN 'skipped'
             WHEN customer_id IN (

@@ -5,45 +5,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerloom.campaigns import CAMPAIGN_PERIODS, GOLDEN_REPORT
-from offerloom.functions.dates import Period
-from offerloom.functions.money import or_zero, sum_where
+from offerloom.campaigns import GOLDEN_REPORT
 from offerloom.functions.rules import named
-from offerloom.functions.text import is_member
 from offerloom.operators.engagement import SPEND_RESULTS
-from offerloom.operators.experiments import bootstrap_lift, compare_groups, covariate_adjusted_lift, member_arms
+from offerloom.operators.experiments import (
+    GROUP_FIGURES,
+    bootstrap_lift,
+    compare_groups,
+    covariate_adjusted_lift,
+    distinct_results,
+)
 from offerloom.operators.joins import join_on
 from offerloom.operators.raking import rake
 from offerloom.operators.sampling import DEFAULT_SEED
-from offerloom.operators.spend import Purchases, each_once, in_periods
+from offerloom.plans.measurement.outcomes import member_spend_windows
 from offerloom.sources.schemas import ACCOUNT, CUSTOMER
-from offerloom.sources.warehouse import read_table, read_tables
-
-BASELINE_DAYS = 90
-FOLLOW_UP_DAYS = (30, 60, 90)
-GROUP_FIGURES = ("n_treated", "n_control", "mean_treated", "mean_control")
+from offerloom.sources.warehouse import read_table
 
 
 def _distinct_results(spark: SparkSession, source: str) -> DataFrame:
-    """The reported results of real members in either group, repeats removed, with `treated` true or false."""
-    results = read_table(spark, source, "campaign_attribute")
-    grouped = results.where(is_member() & F.col("control_group").isin("N", "Y")).distinct()
-    return grouped.withColumn("treated", F.col("control_group") == "N")
+    return distinct_results(read_table(spark, source, "campaign_attribute"))
+
+
+def _lift_by(results: DataFrame, group: str) -> DataFrame:
+    key = ["campaign_code", group]
+    amounts = results.unpivot([*key, "treated"], list(SPEND_RESULTS), "metric", "amount")
+    return compare_groups(amounts, [*key, "metric"], "amount").selectExpr(
+        *key, "metric", *GROUP_FIGURES, "lift", "lift * n_treated AS incremental_spend", "std_error"
+    )
 
 
 def campaign_lift(spark: SparkSession, source: str) -> DataFrame:
     """Treated minus control spend per sub-segment, in the campaign and 30, 60 and 90 days on, with standard errors."""
-    key = ["campaign_code", "subseg", "metric"]
-    amounts = _distinct_results(spark, source).unpivot([*key[:2], "treated"], list(SPEND_RESULTS), "metric", "amount")
-    return compare_groups(amounts, key, "amount").select(
-        *key,
-        *GROUP_FIGURES,
-        *named(
-            lift="mean_treated - mean_control",
-            incremental_spend="(mean_treated - mean_control) * n_treated",
-            std_error="sqrt(try_divide(variance_treated, n_treated) + try_divide(variance_control, n_control))",
-        ),
-    )
+    return _lift_by(_distinct_results(spark, source), "subseg")
+
+
+def arm_lift(spark: SparkSession, source: str) -> DataFrame:
+    """Treated minus control spend per arm, which says which version of an offer to run again."""
+    return _lift_by(_distinct_results(spark, source), "seg")
 
 
 def lift_bootstrap_interval(
@@ -53,35 +52,9 @@ def lift_bootstrap_interval(
     return bootstrap_lift(_distinct_results(spark, source), "campaign_code", "spending_post30days", resamples, seed)
 
 
-def member_spend_windows(spark: SparkSession, source: str) -> DataFrame:
-    """Each member's purchases according to the ledger: before, during and after their campaign."""
-    attributes, transactions = read_tables(spark, source, "campaign_attribute", "card_txn")
-    spans = {
-        code: Period(period.days_before(BASELINE_DAYS).start, period.days_after(max(FOLLOW_UP_DAYS)).end)
-        for code, period in CAMPAIGN_PERIODS.items()
-    }
-    purchases = each_once(Purchases(Period.covering(spans.values())).of(transactions), "trandate", "crm_amt_net")
-    days_left = F.datediff(F.date_sub("period_end", max(FOLLOW_UP_DAYS)), "trandate")
-    started = F.datediff("trandate", "period_start") >= BASELINE_DAYS
-    windows = {
-        "before_amt": ~started,
-        "during_amt": started & (days_left >= 0),
-        **{f"after{days}_amt": days_left.between(-days, -1) for days in FOLLOW_UP_DAYS},
-    }
-    spend = (
-        in_periods(purchases, "trandate", spans, "campaign_code")
-        .groupBy("campaign_code", F.col(ACCOUNT).alias(CUSTOMER))
-        .agg(*[sum_where(window).alias(name) for name, window in windows.items()])
-    )
-    return (
-        member_arms(attributes.where(F.col("campaign_code").isin(*spans)))
-        .join(spend, ["campaign_code", CUSTOMER], "left")
-        .select("campaign_code", CUSTOMER, "arm", *[or_zero(name).alias(name) for name in windows])
-    )
-
-
 def _comparable_members(spark: SparkSession, source: str) -> DataFrame:
-    return member_spend_windows(spark, source).where("arm != 'unclear'").withColumn("treated", F.col("arm") == "treated")
+    members = member_spend_windows(spark, source).where("arm != 'unclear'")
+    return members.withColumn("treated", F.col("arm") == "treated")
 
 
 def control_balance(spark: SparkSession, source: str) -> DataFrame:

@@ -6,11 +6,12 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offerloom.campaigns import (
     APP_CLICK,
+    EMAIL_SENT,
     ONBOARDING,
     ONBOARDING_ACTIONS,
     ONBOARDING_PROGRAM,
@@ -19,11 +20,13 @@ from offerloom.campaigns import (
     WALLET_CLICK,
 )
 from offerloom.functions.dates import day_of, month_number, month_text
-from offerloom.functions.rules import first_match, holds, named, translate
+from offerloom.functions.rules import first_match, flag, holds, named, translate
 from offerloom.functions.text import without_country
+from offerloom.operators.experiments import compare_groups
 from offerloom.operators.joins import broadcast_if_small, join_on
 from offerloom.operators.onboarding import MILESTONES, with_progress
 from offerloom.operators.ordering import with_running_total
+from offerloom.operators.sampling import standing_holdout
 from offerloom.operators.summaries import frequencies, share_within
 from offerloom.plans.onboarding.daily import (
     milestones_of,
@@ -125,9 +128,43 @@ def onboarding_click_followthrough(spark: SparkSession, source: str, *, days: in
     )
     done_on = translate("table_from", {link: F.col(MILESTONES[task]) for link, task in LINK_TASKS.items()})
     lag = F.datediff(done_on, "clicked_on")
+    done = {"done_before": F.count_if(lag < 0), "done_in_week": F.count_if(lag.between(0, days))}
     return (
         first_clicks.join(_earliest_milestones(spark, source, RUN_DATE), ACCOUNT)
         .groupBy("table_from", "crm_product")
-        .agg(*named(clickers="count(*)", done_before=F.count_if(lag < 0), done_in_week=F.count_if(lag.between(0, days))))
+        .agg(*named(clickers="count(*)", **done))
         .withColumn("rate", F.expr("try_divide(done_in_week, clickers - done_before)"))
     )
+
+
+def onboarding_holdout_lift(
+    spark: SparkSession, source: str, *, run_date: date | str = RUN_DATE, days: int = ONBOARDING.program_days
+) -> DataFrame:
+    """What the journey adds: the share of mailed and of held-out accounts that reach each milestone during it.
+
+    Only accounts that have been open for all of those `days` count.
+    """
+    reached = {name: flag(F.col(f"{name}_day") <= days) for name in MILESTONES}
+    accounts = (
+        _earliest_milestones(spark, source, run_date)
+        .where(F.col("days_on_book") >= days)
+        .select(*named(treated=standing_holdout(ACCOUNT, ONBOARDING.holdout_percent) == "N", **reached))
+        .unpivot("treated", list(MILESTONES), "milestone", "reached")
+    )
+    rates = named(treated_rate="mean_treated", control_rate="mean_control")
+    compared = compare_groups(accounts, ["milestone"], "reached")
+    return compared.select("milestone", "n_treated", "n_control", *rates, "lift", "std_error")
+
+
+def onboarding_email_funnel(spark: SparkSession, source: str) -> DataFrame:
+    """For each email of the journey, the customers who took each action, and their rate among those it was sent to."""
+    steps = broadcast_if_small(onboarding_campaigns(spark, source).drop("campaign_name").distinct())
+    touches = onboarding_touches(read_table(spark, source, "email_event"), steps, ONBOARDING_ACTIONS)
+    sent = F.max(F.when(F.col("table_from") == EMAIL_SENT, F.col("customers")).otherwise(0))
+    return (
+        join_on(touches, steps, ["campaign_id"])
+        .groupBy("campaign_group", "table_from")
+        .agg(F.count_distinct(CUSTOMER).alias("customers"))
+        .withColumn("sent", sent.over(Window.partitionBy("campaign_group")))
+        .withColumn("rate", F.try_divide("customers", "sent"))
+    )

@@ -1,6 +1,7 @@
 SELECT
     *,
-    coalesce(originating_merchant IN ('Brindlewick', 'Quorvale', 'Oakenmere', 'Lumavox', 'Vexley''s'), false) AS approved,
+    coalesce(originating_merchant IN ('Brindlewick', 'Quorvale', 'Oakenmere', 'Lumavox', 'Vexley''s'), false)
+        AS approved,
     row_number() OVER largest_first AS position,
     accounts / sum(accounts) OVER () AS share,
     sum(accounts) OVER largest_first / sum(accounts) OVER () AS cumulative_share

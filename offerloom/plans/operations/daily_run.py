@@ -6,7 +6,7 @@ import functools
 import graphlib
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,14 +63,26 @@ def daily_model_run(
     target: str | None = None,
     *,
     run_date: date | str = RUN_DATE,
-    models: Sequence[Model] = DAILY_MODELS,
+    archive: Sequence[str] = (),
 ) -> DataFrame:
-    """Rebuild every model that is not tagged 'archive', and return each table's rows and customers.
+    """Rebuild the six daily tables, and return each one's rows and customers.
+
+    The models named in `archive` are tagged so for this run: they are skipped and keep their tables.
+    """
+    if unknown := set(archive) - {model.name for model in DAILY_MODELS}:
+        raise ValueError(f"there are no such models to archive: {sorted(unknown)}")
+    models = [replace(model, tags=(ARCHIVE,)) if model.name in archive else model for model in DAILY_MODELS]
+    return run_models(spark, source, output_location(spark, target), models, run_date)
+
+
+def run_models(
+    spark: SparkSession, source: str, target: str, models: Sequence[Model], run_date: date | str
+) -> DataFrame:
+    """Rebuild each model that is not tagged 'archive' after those it needs, and count what the tables hold.
 
     A failure stops the models that need that one, but no others, and is raised at the end. Each
     table is replaced as a whole, so after a stop or a failure the run can simply be started again.
     """
-    target = output_location(spark, target)
     active = {model.name: model for model in models if ARCHIVE not in model.tags}
     if unknown := {name for model in active.values() for name in model.needs} - {model.name for model in models}:
         raise ValueError(f"unknown models are needed: {sorted(unknown)}")
@@ -92,7 +104,8 @@ def daily_model_run(
         order.done(*ready)
     if failures:
         raise ExceptionGroup(f"not rebuilt: {', '.join(sorted(failures))}", list(failures.values()))
-    return stack([no_rows(spark, SUMMARY), *[_summary(spark, target, model) for model in active.values()]])
+    stored = [model for model in models if output_table(spark, target, model.name).exists()]
+    return stack([no_rows(spark, SUMMARY), *[_summary(spark, target, model) for model in stored]])
 
 
 def _summary(spark: SparkSession, target: str, model: Model) -> DataFrame:

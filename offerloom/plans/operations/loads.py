@@ -117,7 +117,8 @@ def monthly_spend_upsert(
 
     What has arrived since the last run is merged in loads that end at each of the `cuts`, then the rest.
     """
-    table, transactions = stored_table(spark, target, "monthly_spend"), read_table(spark, source, "card_txn")
+    table = stored_table(spark, target, "monthly_spend", sorted_by="tran_year_mth")
+    transactions = read_table(spark, source, "card_txn")
     latest = transactions.agg(F.max("load_dt")).first()[0] or datetime(1970, 1, 1)
     ends = [end for cut in cuts if (end := datetime.fromisoformat(str(cut))) <= latest]
     for until in [*sorted(ends), latest + timedelta(microseconds=1)]:
@@ -141,7 +142,7 @@ def contact_history_upsert(
     a customer or campaign go to the table `contacts_set_aside`.
     """
     target, contacts = output_folder(spark, target), read_table(spark, source, "contact_history")
-    table = stored_table(spark, target, "contacts")
+    table = stored_table(spark, target, "contacts", sorted_by="campaign_id")
     set_aside = AppendedTable(spark, f"{target}/contacts_set_aside", contacts.schema)
     early = holds(F.col("sent_dt") < time_literal(cut))
     for number, delivery in enumerate([contacts.where(early), contacts.where(~early)]):

@@ -26,6 +26,9 @@ class Registration:
     table: str
     origin: str
 
+    def __str__(self) -> str:
+        return f"{self.schema}/{self.table}={self.origin}"
+
     @classmethod
     def of(cls, entry: Registration | str) -> Registration:
         """An entry as it is, or from its short form 'schema/table=origin'."""

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,10 +9,9 @@ from offerloom.functions.rules import named
 from offerloom.functions.text import account_suffix, is_recipient
 from offerloom.operators.joins import stack
 from offerloom.operators.summaries import frequencies
-from offerloom.session import side_by_side
 from offerloom.sources.schemas import ACCOUNT, CUSTOMER
 from offerloom.sources.tables import output_table
-from offerloom.sources.warehouse import read_table, verify_schema
+from offerloom.sources.warehouse import read_table, verify_schemas
 
 # The column that holds the account id in each table.
 ID_COLUMNS = {
@@ -30,18 +27,26 @@ ID_COLUMNS = {
     "contact_history": CUSTOMER,
     "campaign_attribute": CUSTOMER,
 }
-# Where rows that agree in these columns agree in all, the others need not be shuffled to find repeats.
-TELLING_COLUMNS = {"card_txn": ("txn_id", ACCOUNT)}
+# Tables whose rows are copies exactly if they agree in a serial number.
+SERIAL_NUMBERS = {"card_txn": "txn_id"}
 
 
-def _rows_per_id(spark: SparkSession, source: str, table: str) -> DataFrame:
-    rows, column = read_table(spark, source, table), ID_COLUMNS[table]
+def _ids(rows: DataFrame, table: str) -> DataFrame:
+    column = ID_COLUMNS[table]
     account = account_suffix(column) if column == "long_account" else F.col(column)
-    return (
-        frequencies(rows, *TELLING_COLUMNS.get(table, rows.columns), into="copies")
-        .groupBy(account.alias("id"))
-        .agg(*named(table_name=F.lit(table), n="sum(copies)", repeats="sum(copies - 1)"))
-    )
+    return rows.select(F.lit(table).alias("table_name"), account.alias("id"))
+
+
+def _different_rows(rows: DataFrame, table: str) -> DataFrame:
+    """Rows whose `different` adds up to the table's number of different rows."""
+    if table in SERIAL_NUMBERS:
+        # As the bits of a mask, 64 neighbouring serial numbers are shuffled as one row.
+        serial = SERIAL_NUMBERS[table]
+        mask = F.expr(f"bit_or(shiftleft(1L, int({serial} & 63)))")
+        counted = rows.groupBy(F.shiftright(serial, 6)).agg(F.bit_count(mask).alias("different"))
+    else:
+        counted = rows.distinct().withColumn("different", F.lit(1))
+    return counted.select(F.lit(table).alias("table_name"), "different")
 
 
 def release_checks(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
@@ -49,19 +54,21 @@ def release_checks(spark: SparkSession, source: str, target: str | None = None)
 
     Those are only reported. A missing column or a wrong type raises `SchemaMismatch`.
     """
-    side_by_side(spark, *[functools.partial(verify_schema, spark, source, table) for table in ID_COLUMNS])
-    accounts = read_table(spark, source, "account_details").select(*named(id=ACCOUNT, known="true"))
-    ids = stack(_rows_per_id(spark, source, table) for table in ID_COLUMNS).join(accounts, "id", "left")
-    empty_tables = spark.range(1).select(F.explode(F.lit(list(ID_COLUMNS))).alias("table_name"))
+    verify_schemas(spark, source, *ID_COLUMNS)
+    tables = {table: read_table(spark, source, table) for table in ID_COLUMNS}
+    accounts = tables["account_details"].select(*named(id=ACCOUNT, known="true"))
+    ids = frequencies(stack(_ids(rows, table) for table, rows in tables.items()), "table_name", "id")
+    different = [_different_rows(rows, table) for table, rows in tables.items()]
+    empty_tables = spark.range(1).select(F.explode(F.lit(list(tables))).alias("table_name"))
     figures = {
         "row_count": F.col("n"),
         "null_ids": F.when(F.isnull("id"), F.col("n")),
         "test_ids": F.when(~is_recipient("id"), F.col("n")),
         "unknown_ids": F.when(is_recipient("id") & F.isnull("known"), F.col("n")),
-        "repeated_rows": F.col("repeats"),
+        "repeated_rows": F.coalesce("n", -F.col("different")),
     }
     results = (
-        stack([ids, empty_tables])
+        stack([ids.join(accounts, "id", "left"), *different, empty_tables])
         .groupBy("table_name")
         .agg(*[F.zeroifnull(F.sum(rows)).alias(name) for name, rows in figures.items()])
         .withColumn("passed", F.expr("null_ids + unknown_ids + repeated_rows = 0"))

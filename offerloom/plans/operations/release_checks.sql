@@ -1,7 +1,8 @@
 WITH listed (table_name, id, copy) AS (
     SELECT 'account_card', cust_acct_appl_id, row_number() OVER (PARTITION BY t) FROM account_card t
     UNION ALL SELECT 'account_details', cust_acct_appl_id, row_number() OVER (PARTITION BY t) FROM account_details t
-    UNION ALL SELECT 'account_eligibility', cust_acct_appl_id, row_number() OVER (PARTITION BY t) FROM account_eligibility t
+    UNION ALL SELECT 'account_eligibility', cust_acct_appl_id, row_number() OVER (PARTITION BY t)
+        FROM account_eligibility t
     UNION ALL SELECT 'card_txn', cust_acct_appl_id, row_number() OVER (PARTITION BY t) FROM card_txn t
     UNION ALL SELECT 'mobile_wallet', cust_acct_appl_id, row_number() OVER (PARTITION BY t) FROM mobile_wallet t
     UNION ALL SELECT 'account_link', account_number, row_number() OVER (PARTITION BY t) FROM account_link t

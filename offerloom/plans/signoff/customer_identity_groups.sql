@@ -17,5 +17,6 @@ SELECT
     count(DISTINCT other) AS group_size,
     count(DISTINCT control_group) = 2 AS mixed_holdout
 FROM reached
-LEFT JOIN (FROM campaign_attribute WHERE campaign_code = 'golden' AND control_group IN ('Y', 'N')) ON customer_id = other
+LEFT JOIN (FROM campaign_attribute WHERE campaign_code = 'golden' AND control_group IN ('Y', 'N'))
+    ON customer_id = other
 GROUP BY account

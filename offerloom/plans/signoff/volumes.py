@@ -10,7 +10,7 @@ from offerloom.functions.rules import flag, named
 from offerloom.functions.text import with_thousands
 from offerloom.operators.offers import THRESHOLD_BANDS, threshold_band
 from offerloom.operators.summaries import contingency_table, frequencies, share_within
-from offerloom.operators.wash import BOTH_OPT_INS, OPT_INS
+from offerloom.operators.wash import BOTH_OPT_INS, CONSENT_FLAGS, OPT_INS, flagged_consent
 from offerloom.sources.schemas import ACCOUNT, CUSTOMER
 from offerloom.sources.warehouse import read_table, read_tables
 
@@ -70,3 +70,10 @@ def optin_reconciliation(spark: SparkSession, source: str, *, campaign: str = TR
         .agg(F.expr("sum(listings * coalesce(consents, 1))").alias("num"))
         .withColumns({"num_leads": with_thousands("num"), "optin_eligible": flag(BOTH_OPT_INS)})
     )
+
+
+def consent_flag_check(spark: SparkSession, source: str) -> DataFrame:
+    """Each combination of consent values in the feed beside the flags that it gets, to catch a misread value."""
+    eligibility = read_table(spark, source, "account_eligibility")
+    answers = ["marketable_cards_flag", "dns_digital_flag", *OPT_INS]
+    return flagged_consent(frequencies(eligibility, *answers)).select(*answers, *CONSENT_FLAGS, "n")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-import functools
+import contextlib
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ from offerloom.sources.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_application_folders: dict[tuple[str, str], str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may do without one."""
@@ -25,14 +28,17 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@functools.cache
-def _application_folder(spark: SparkSession, shared: str) -> str:
-    return Files(spark, shared).application_folder(shared)
+def _application_folder(spark: SparkSession) -> str:
+    shared = shared_folder(spark)
+    key = (spark.sparkContext.applicationId, shared)
+    if key not in _application_folders:
+        _application_folders[key] = Files(spark, shared).application_folder(shared)
+    return _application_folders[key]
 
 
 def scratch_path(spark: SparkSession) -> str:
     """An unused path in the shared folder. What is written there lasts as long as the application."""
-    return f"{_application_folder(spark, shared_folder(spark))}/{uuid.uuid4().hex}"
+    return f"{_application_folder(spark)}/{uuid.uuid4().hex}"
 
 
 def output_location(spark: SparkSession, target: str | None) -> str:
@@ -46,7 +52,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     Parquet is used instead of `checkpoint()` because later steps then read only the columns they
     need, and the planner knows the true size when it chooses a join.
     """
-    spark = frame.sparkSession
-    path = scratch_path(spark)
+    return _written(frame, scratch_path(frame.sparkSession))
+
+
+@contextlib.contextmanager
+def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """`materialize` for the length of a `with` block, so that a stream's batches leave nothing behind."""
+    folder = _application_folder(frame.sparkSession)
+    with Files(frame.sparkSession, folder).staging_folder(folder) as staging:
+        yield _written(frame, f"{staging}/rows")
+
+
+def _written(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -12,13 +12,14 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from offerloom.operators.joins import join_on, stack
+from offerloom.operators.joins import join_on, scan_filter, stack
+from offerloom.operators.summaries import first_per_key
 from offerloom.sources.files import Files
-from offerloom.sources.scratch import materialize, output_location
+from offerloom.sources.scratch import materialized, output_location
 from offerloom.sources.warehouse import catalog_name
 
 MAX_PENDING_UPSERTS = 16
@@ -31,11 +32,14 @@ class StoredTable:
     """A Parquet table that is replaced as a whole or upserted by key.
 
     Its rows are in the folders under `data` that the last numbered file under `versions` names.
+    `sorted_by` is a key column of which a merge brings few values, such as a month. Files are sorted
+    by it, and a merge reads only the stored rows that have those values.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, sorted_by: str | None = None):
         self.spark = spark
         self.path = str(path)
+        self._sorted_by = sorted_by
         self._files = Files(spark, self.path)
 
     def exists(self) -> bool:
@@ -49,7 +53,12 @@ class StoredTable:
         version = self._current()
         if not version:
             raise FileNotFoundError(f"no table has been written to {self.path}")
-        return self._rows(version)
+        base, *layers = self._folders(version)
+        if not layers:
+            return base
+        changes = _newest(layers, version["key"])
+        untouched = join_on(base, stack(layers).select(*version["key"]), version["key"], "left_anti", match_nulls=True)
+        return untouched.unionByName(changes)
 
     def replace(self, rows: DataFrame, notes: Notes | None = None, check: Check | None = None) -> DataFrame:
         """Make `rows` the whole table and return them as stored.
@@ -77,11 +86,12 @@ class StoredTable:
 
         `combine` reduces a frame of stored and new rows to one row per key.
         """
-        if self.exists():
-            rows = materialize(rows)
-            stored = self._rows(self._current(), among=rows.select(*key))
-            rows = combine(stored.unionByName(rows)).to(rows.schema)
-        return self.upsert(rows, key, notes)
+        if not self.exists():
+            return self.upsert(rows, key, notes)
+        with materialized(rows) as new:
+            nearby = scan_filter(new, self._sorted_by) if self._sorted_by else F.lit(True)
+            stored = _newest([folder.where(nearby) for folder in self._folders(self._current())], key, among=new)
+            return self.upsert(combine(stored.unionByName(new)).to(new.schema), key, notes)
 
     def obsolete_folders(self) -> list[str]:
         """Folders of older versions and stopped writes, for a retention job. Ask while nothing is writing."""
@@ -96,7 +106,8 @@ class StoredTable:
         self, rows: DataFrame, older: Sequence[str], key: Sequence[str], notes: Notes | None, check: Check | None
     ) -> DataFrame:
         number, folder = self._current().get("number", 0) + 1, uuid.uuid4().hex
-        rows.write.parquet(f"{self.path}/data/{folder}")
+        ordered = rows.sortWithinPartitions(self._sorted_by) if self._sorted_by else rows
+        ordered.write.parquet(f"{self.path}/data/{folder}")
         written = self._folder(folder, rows.schema)
         if check:
             check(written)
@@ -115,21 +126,16 @@ class StoredTable:
     def _folder(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.path}/data/{name}")
 
-    def _rows(self, version: Mapping[str, Any], among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those whose keys are `among` the given ones."""
-        folders = [self._folder(name, StructType.fromJson(version["schema"])) for name in version["folders"]]
-        if among is not None:
-            folders = [join_on(rows, among, among.columns, "left_semi", match_nulls=True) for rows in folders]
-        base, *layers = folders
-        if not layers:
-            return base
-        key = version["key"]
-        changes = stack(layer.withColumn("_layer", F.lit(age)) for age, layer in enumerate(layers))
-        untouched = join_on(base, changes.select(*key), key, "left_anti", match_nulls=True)
-        if len(layers) > 1:
-            newest_first = Window.partitionBy(*key).orderBy(F.desc("_layer"))
-            changes = changes.withColumn("_layer", F.row_number().over(newest_first)).where("_layer = 1")
-        return untouched.unionByName(changes.drop("_layer"))
+    def _folders(self, version: Mapping[str, Any]) -> list[DataFrame]:
+        return [self._folder(name, StructType.fromJson(version["schema"])) for name in version["folders"]]
+
+
+def _newest(layers: Sequence[DataFrame], key: Sequence[str], among: DataFrame | None = None) -> DataFrame:
+    """For each key, or only for those `among` the given rows, its row in the last layer that has it."""
+    rows = stack(layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers))
+    if among is not None:
+        rows = join_on(rows, among.select(*key), key, "left_semi", match_nulls=True)
+    return (first_per_key(rows, key, [F.desc("_layer")]) if len(layers) > 1 else rows).drop("_layer")
 
 
 class AppendedTable:
@@ -178,8 +184,9 @@ class CatalogTable:
 
     def replace(self, rows: DataFrame, check: Check | None = None) -> DataFrame:
         if check:
-            rows = materialize(rows)
-            check(rows)
+            with materialized(rows) as draft:
+                check(draft)
+                return self.replace(draft)
         rows.write.mode("overwrite").saveAsTable(self.name)
         return self.read()
 
@@ -195,9 +202,9 @@ def output_folder(spark: SparkSession, target: str | None) -> str:
     return output_location(spark, target)
 
 
-def stored_table(spark: SparkSession, target: str | None, name: str) -> StoredTable:
+def stored_table(spark: SparkSession, target: str | None, name: str, sorted_by: str | None = None) -> StoredTable:
     """The table `name` in the folder `target`."""
-    return StoredTable(spark, f"{output_folder(spark, target)}/{name}")
+    return StoredTable(spark, f"{output_folder(spark, target)}/{name}", sorted_by)
 
 
 def output_table(spark: SparkSession, target: str | None, name: str) -> StoredTable | CatalogTable:

@@ -6,11 +6,14 @@ table, or `catalog:<database>` for tables registered in Spark's catalog.
 
 from __future__ import annotations
 
+import functools
 import re
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from offerloom.session import side_by_side
 from offerloom.sources.schemas import SCHEMAS
 
 CATALOG_PREFIX = "catalog:"
@@ -63,15 +66,27 @@ def stream_table(spark: SparkSession, source: str, table: str, files_per_batch:
     return reader.schema(SCHEMAS[table]).parquet(f"{folder}/{{{table}}}.parquet")
 
 
-def verify_schema(spark: SparkSession, source: str, table: str) -> None:
-    """Raise `SchemaMismatch` unless the stored table has every declared column and type."""
+def verify_schemas(spark: SparkSession, source: str, *tables: str) -> None:
+    """Raise `SchemaMismatch` unless each table has all its declared columns and types, or no files yet.
+
+    Reading alone would not notice a missing column: Parquet gives null for it.
+    """
+    found = side_by_side(spark, *[functools.partial(_schema_problems, spark, source, table) for table in tables])
+    if problems := [problem for of_table in found for problem in of_table]:
+        raise SchemaMismatch("; ".join(problems))
+
+
+def _schema_problems(spark: SparkSession, source: str, table: str) -> list[str]:
     name = catalog_name(source, table)
-    stored = spark.table(name) if name else spark.read.parquet(f"{source}/{table}.parquet")
+    try:
+        stored = spark.table(name) if name else spark.read.parquet(f"{source}/{table}.parquet")
+    except AnalysisException as failure:
+        if failure.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return []
+        raise
     found = {column.lower(): kind for column, kind in stored.dtypes}
-    problems = [
-        f"{field.name} is {found.get(field.name, 'missing')}, declared {field.dataType.simpleString()}"
+    return [
+        f"{table}.{field.name} is {found.get(field.name, 'missing')}, declared {field.dataType.simpleString()}"
         for field in SCHEMAS[table]
         if found.get(field.name) != field.dataType.simpleString()
     ]
-    if problems:
-        raise SchemaMismatch(f"{table}: {'; '.join(problems)}")

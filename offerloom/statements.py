@@ -1,15 +1,18 @@
 """The SQL statements of what the jobs return, for testing them against another engine.
 
 A statement is the `<name>.sql` file beside the job's code, in DuckDB's dialect. In it, `{other}`
-stands for the result of the statement of that name. They are written to be obvious, not to scale.
+stands for the result of the statement of that name, which may be a step that several jobs share.
+They are written to be obvious, not to scale.
 """
 
 from __future__ import annotations
 
+import functools
 import re
 from pathlib import Path
 
 
+@functools.cache
 def statement_files() -> dict[str, Path]:
     return {path.stem: path for path in sorted(Path(__file__).parent.rglob("*.sql"))}
 

@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.functions.dates import time_literal
-from offerloom.operators.joins import join_on
-from offerloom.sources.scratch import materialize
-from offerloom.sources.tables import AppendedTable, StoredTable
+from offerloom.functions.dates import day_of
+from offerloom.operators.joins import join_on, scan_filter
+from offerloom.sources.scratch import materialized
+from offerloom.sources.tables import AppendedTable, StoredTable, no_rows
 
 Store = Callable[[DataFrame, int], None]
 
+# Spark numbers its batches from 0. This one has no rows, and makes a table exist before any have arrived.
+OPENING_BATCH = -1
+
 
 def for_each_batch(stream: DataFrame, store: Store, folder: str, every: str | None = None) -> None:
     """Call `store` with each batch's new or changed rows and its number, resuming from `<folder>/checkpoint`.
@@ -26,10 +29,18 @@ def for_each_batch(stream: DataFrame, store: Store, folder: str, every: str | No
     writer.foreachBatch(store).start().awaitTermination()
 
 
+def keep_current(stream: DataFrame, table: StoredTable, store: Store, every: str | None = None) -> DataFrame:
+    """Let `store` bring the table up to date with each batch, and return the table."""
+    for_each_batch(stream, store, table.path, every)
+    if not table.exists():
+        store(no_rows(table.spark, stream.schema), OPENING_BATCH)
+    return table.read()
+
+
 def merge_batches(
     stream: DataFrame,
     table: StoredTable,
-    key: list[str],
+    key: Sequence[str],
     summarise: Callable[[DataFrame, int], DataFrame],
     combine: Callable[[DataFrame], DataFrame],
     every: str | None = None,
@@ -40,37 +51,39 @@ def merge_batches(
     """
 
     def store(batch: DataFrame, number: int) -> None:
-        if number > table.notes().get("batch", -1):
+        if not table.exists() or number > table.notes()["batch"]:
             table.merge(summarise(batch, number), key, combine, {"batch": number})
 
-    for_each_batch(stream, store, table.path, every)
-    return table.read()
+    return keep_current(stream, table, store, every)
 
 
 class EventLog:
     """Every different row that a stream has delivered, so that a redelivered one can be recognised.
 
-    `time` is a column that is never null and roughly follows arrival. Parquet's statistics on it
-    let a batch skip all of the log but the stretch that it can match.
+    `time` is a column that is never null and roughly follows arrival. The log is sorted by its day,
+    so a batch reads only the days that it can match. The day is stored as a column of its own
+    because Spark does not push filters on zoneless times down to Parquet.
     """
 
     def __init__(self, stream: DataFrame, folder: str, time: str):
-        self._table = AppendedTable(stream.sparkSession, f"{folder}/events", stream.schema)
-        self._time = time
+        self._time = F.col(time)
+        self._table = AppendedTable(stream.sparkSession, f"{folder}/events", self._dated(stream).schema)
 
     def add(self, batch: DataFrame, number: int) -> DataFrame:
         """Log the rows that no earlier batch had, and return them. A replayed batch gets the same ones."""
-        rows = batch.distinct()
-        if number > 0:
-            rows = materialize(rows)
-            rows = join_on(rows, self.around(rows), rows.columns, "left_anti", match_nulls=True)
-        return self._table.append(rows, number)
+        if number <= 0:
+            return self._append(batch.distinct(), number)
+        with materialized(batch.distinct()) as rows:
+            return self._append(join_on(rows, self.around(rows), rows.columns, "left_anti", match_nulls=True), number)
 
     def around(self, rows: DataFrame, margin: timedelta = timedelta()) -> DataFrame:
-        """The logged rows from `margin` before the earliest of `rows` to `margin` after the latest."""
-        first, last = rows.agg(F.min(self._time), F.max(self._time)).first()
-        if first is None:
-            return self._table.read().limit(0)
-        return self._table.read().where(
-            F.col(self._time).between(time_literal(first) - margin, time_literal(last) + margin)
-        )
+        """A part of the log that holds everything within `margin` of any of these rows."""
+        days = F.sequence(day_of(self._time - margin), day_of(self._time + margin))
+        wanted = scan_filter(rows.select(F.explode(days).alias("log_day")), "log_day")
+        return self._table.read().where(wanted).drop("log_day")
+
+    def _dated(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("log_day", day_of(self._time))
+
+    def _append(self, rows: DataFrame, number: int) -> DataFrame:
+        return self._table.append(self._dated(rows).sortWithinPartitions("log_day"), number).drop("log_day")

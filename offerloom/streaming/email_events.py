@@ -17,11 +17,12 @@ from offerloom.operators.summaries import frequencies
 from offerloom.sources.schemas import CUSTOMER
 from offerloom.sources.tables import AppendedTable, output_folder, stored_table
 from offerloom.sources.warehouse import stream_table
-from offerloom.streaming.batches import EventLog, for_each_batch, merge_batches
+from offerloom.streaming.batches import EventLog, keep_current, merge_batches
 
 CAPTURED = "event_captured_dt"
 RECIPIENT = [CUSTOMER, "campaign_id"]
 
+TOUCHES = Totals([*RECIPIENT, "event_type"], {"first_dt": F.min, "last_dt": F.max})
 DAILY_COUNTS = Totals(["event_dt", "campaign_id", "event_type"], {"n": F.sum})
 
 
@@ -34,16 +35,14 @@ def stream_first_touch(
     every: str | None = None,
 ) -> DataFrame:
     """Keep the first and the latest time of each customer's every kind of event per campaign."""
-    table, key = stored_table(spark, target, "first_touch"), [*RECIPIENT, "event_type"]
+    table = stored_table(spark, target, "first_touch", sorted_by="campaign_id")
     touches = (
         stream_table(spark, source, "email_event", files_per_batch)
         .dropna(subset=["campaign_id", CAPTURED])
         .where(is_recipient())
-        .groupBy(*key)
-        .agg(*named(first_dt=F.min(CAPTURED), last_dt=F.max(CAPTURED)))
+        .select(*TOUCHES.key, *named(first_dt=CAPTURED, last_dt=CAPTURED))
     )
-    for_each_batch(touches, lambda changed, _: table.upsert(changed, key), table.path, every)
-    return table.read()
+    return merge_batches(touches, table, TOUCHES.key, lambda batch, _: TOUCHES(batch), TOUCHES, every)
 
 
 def stream_daily_email_counts(
@@ -61,7 +60,7 @@ def stream_daily_email_counts(
     It goes to the table `late_email_events` instead.
     """
     target = output_folder(spark, target)
-    table = stored_table(spark, target, "daily_email_counts")
+    table = stored_table(spark, target, "daily_email_counts", sorted_by="event_dt")
     events = stream_table(spark, source, "email_event", files_per_batch).dropna(subset=["campaign_id", CAPTURED])
     identity = [*RECIPIENT, "event_type", CAPTURED, "offer_name"]
     seen = EventLog(events.select(*identity), table.path, CAPTURED)
@@ -108,13 +107,14 @@ def stream_send_to_open(
                 rows = join_on(log.around(fresh, margin), fresh.select(*RECIPIENT).distinct(), RECIPIENT, "left_semi")
             return rows.where(F.col("event_type") == event_type).select(*RECIPIENT, F.col(CAPTURED).alias(time))
 
-        sends, opens = nearby("sent", reach, "sent_dt"), nearby("open", 2 * reach, "opened_dt")
+        sends = nearby("sent", reach, "sent_dt")
+        # The log is read by whole days, so those sends can lie up to a day further out.
+        opens = nearby("open", 2 * reach + timedelta(days=1), "opened_dt")
         pairs = with_next_time(sends, "sent_dt", opens, "opened_dt", RECIPIENT, reach)
         timed = pairs.withColumn("seconds_to_open", seconds_between(F.col("sent_dt"), F.col("opened_dt")))
         table.upsert(timed, [*RECIPIENT, "sent_dt"])
 
-    for_each_batch(events, pair, table.path, every)
-    return table.read()
+    return keep_current(events, table, pair, every)
 
 
 def _earliest_strikes(rows: DataFrame, bounces: int) -> DataFrame:
@@ -160,5 +160,4 @@ def stream_suppression_list(
         reason = F.when(since == opted_out, "opt_out").otherwise("bounce")
         table.upsert(changed.select(CUSTOMER, *named(suppressed_dt=since, reason=reason)).dropna(), [CUSTOMER])
 
-    for_each_batch(events, suppress, table.path, every)
-    return table.read()
+    return keep_current(events, table, suppress, every)

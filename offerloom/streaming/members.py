@@ -18,7 +18,7 @@ from offerloom.operators.summaries import frequencies
 from offerloom.sources.schemas import ACCOUNT, CUSTOMER, MONEY_TOTAL
 from offerloom.sources.tables import output_folder, stored_table
 from offerloom.sources.warehouse import read_table, stream_table
-from offerloom.streaming.batches import EventLog, for_each_batch, merge_batches
+from offerloom.streaming.batches import EventLog, keep_current, merge_batches
 
 POSTING = ("txn_id", ACCOUNT, "trandate", "crm_amt_net", "load_dt")
 
@@ -167,5 +167,4 @@ def stream_campaign_activations(
         activated = firsts.read().join(treated, CUSTOMER)
         table.replace(frequencies(activated, "activation_dt", "channel", "subseg", into="customers"))
 
-    for_each_batch(activations, recount, table.path, every)
-    return table.read()
+    return keep_current(activations, table, recount, every)

@@ -1,4 +1,7 @@
-SELECT customer_id, least(opted_out, bounced) AS suppressed_dt, if(suppressed_dt = opted_out, 'opt_out', 'bounce') AS reason
+SELECT
+    customer_id,
+    least(opted_out, bounced) AS suppressed_dt,
+    if(suppressed_dt = opted_out, 'opt_out', 'bounce') AS reason
 FROM (
     SELECT
         customer_id,
