@@ -13,10 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from offerloom.jobs import JOBS, SUBJECTS
 from offerloom.session import build_session
-from offerloom.sources.tables import output_table
+from offerloom.sources.files import Files
+from offerloom.sources.tables import output_table, stored_table
 from offerloom.sources.warehouse import register_views
 
 
+class UsageError(ValueError):
+    """A command line cannot be carried out as it stands."""
+
+
 def _settings(job: Callable) -> dict[str, inspect.Parameter]:
     parameters = inspect.signature(job).parameters
     return {name: each for name, each in parameters.items() if each.kind is each.KEYWORD_ONLY}
@@ -35,13 +40,13 @@ def read_settings(job: Callable, assignments: Sequence[str]) -> dict[str, Any]:
     for assignment in assignments:
         name, assigned, text = assignment.partition("=")
         if not assigned or name not in known:
-            raise ValueError(f"{assignment!r} sets none of the settings of {job.__name__}: {', '.join(known)}")
+            raise UsageError(f"{assignment!r} sets none of the settings of {job.__name__}: {', '.join(known)}")
         value = _value(text)
         # One value where a list is wanted would otherwise be taken letter by letter.
         wants_list = str(known[name].annotation).startswith("Sequence") and not isinstance(value, list)
         values[name] = [value] if wants_list else value
     if missing := [name for name, each in known.items() if each.default is each.empty and name not in values]:
-        raise ValueError(f"{job.__name__} needs --set for {', '.join(missing)}")
+        raise UsageError(f"{job.__name__} needs --set for {', '.join(missing)}")
     return values
 
 
@@ -54,52 +59,78 @@ def run_job(spark: SparkSession, name: str, source: str, target: str | None = No
     return output_table(spark, target, name).replace(rows) if target else rows
 
 
+def _list(options: argparse.Namespace) -> None:
+    for subject, jobs in SUBJECTS.items():
+        print(subject, *[f"  {job.__name__:32}{inspect.getdoc(job).splitlines()[0]}" for job in jobs], sep="\n")
+
+
+def _describe(options: argparse.Namespace) -> None:
+    print(inspect.getdoc(JOBS[options.job]))
+    for name, each in _settings(JOBS[options.job]).items():
+        default = "(required)" if each.default is each.empty else json.dumps(each.default, default=str)
+        print(f"  --set {name}={default}")
+
+
+def _run(options: argparse.Namespace) -> DataFrame:
+    settings = read_settings(JOBS[options.job], options.set)
+    return run_job(build_session(master=options.master), options.job, options.source, options.target, **settings)
+
+
+def _sql(options: argparse.Namespace) -> DataFrame:
+    if options.table and not options.target:
+        raise UsageError("--table needs the --target that holds it")
+    spark = build_session(master=options.master)
+    register_views(spark, options.source)
+    for table in options.table:
+        output_table(spark, options.target, table).read().createOrReplaceTempView(table)
+    return spark.sql(options.query)
+
+
+def _obsolete(options: argparse.Namespace) -> None:
+    spark = build_session(master=options.master)
+    for name in Files(spark, options.target).names(options.target):
+        table = stored_table(spark, options.target, name)
+        for folder in table.obsolete_folders() if table.exists() else []:
+            print(folder)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="offerloom", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the jobs")
-    describe = commands.add_parser("describe", help="show what a job does and its settings")
-    run = commands.add_parser("run", help="run a job")
-    sql = commands.add_parser("sql", help="run a Spark SQL query over the warehouse and published tables")
-    for command in (describe, run):
-        command.add_argument("job", choices=JOBS, metavar="JOB")
+    commands = parser.add_subparsers(required=True)
+
+    def command(name: str, action: Callable, purpose: str) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=purpose)
+        added.set_defaults(action=action)
+        return added
+
+    command("list", _list, "list the jobs")
+    describe = command("describe", _describe, "show what a job does and its settings")
+    run = command("run", _run, "run a job")
+    sql = command("sql", _sql, "run a Spark SQL query over the warehouse and published tables")
+    obsolete = command("obsolete", _obsolete, "list the folders of replaced table versions, for a retention job")
+    for each in (describe, run):
+        each.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a setting of the job")
     sql.add_argument("query")
     sql.add_argument("--table", action="append", default=[], help="a table in the target that the query reads")
-    for command in (run, sql):
-        command.add_argument("--source", required=True, help="the warehouse: a folder, or catalog:DATABASE")
-        command.add_argument("--target", help="where tables are written; without it a run keeps nothing")
-        command.add_argument("--master", help="a Spark master, if not that of spark-submit")
-        command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
+    obsolete.add_argument("--target", required=True, help="the folder that holds the tables")
+    for each in (run, sql):
+        each.add_argument("--source", required=True, help="the warehouse: a folder, or catalog:DATABASE")
+        each.add_argument("--target", help="where tables are written; without it a run keeps nothing")
+        each.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
+    for each in (run, sql, obsolete):
+        each.add_argument("--master", help="a Spark master, if not that of spark-submit")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
-    if options.command == "list":
-        for subject, jobs in SUBJECTS.items():
-            print(subject, *[f"  {job.__name__:32}{inspect.getdoc(job).splitlines()[0]}" for job in jobs], sep="\n")
-        return
-    if options.command == "describe":
-        print(inspect.getdoc(JOBS[options.job]))
-        for name, each in _settings(JOBS[options.job]).items():
-            default = "(required)" if each.default is each.empty else json.dumps(each.default, default=str)
-            print(f"  --set {name}={default}")
-        return
-    try:
-        settings = read_settings(JOBS[options.job], options.set) if options.command == "run" else {}
-    except ValueError as problem:
-        parser.error(str(problem))
     logging.basicConfig(format="%(message)s")
     logging.getLogger("offerloom").setLevel(logging.INFO)
-    spark = build_session(master=options.master)
-    if options.command == "run":
-        result = run_job(spark, options.job, options.source, options.target, **settings)
-    else:
-        register_views(spark, options.source)
-        for table in options.table:
-            output_table(spark, options.target, table).read().createOrReplaceTempView(table)
-        result = spark.sql(options.query)
-    if options.show:
+    try:
+        result = options.action(options)
+    except UsageError as problem:
+        parser.error(str(problem))
+    if result is not None and options.show:
         result.show(options.show, truncate=False)

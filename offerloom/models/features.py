@@ -107,3 +107,13 @@ def email_history(events: DataFrame, cuts: Mapping[str, date]) -> DataFrame:
         .groupBy("cut", ACCOUNT)
         .agg(*named(campaigns="count(*)", campaigns_opened="count_if(opened)", campaigns_clicked="count_if(clicked)"))
     )
+
+
+def with_history(rows: DataFrame, history: DataFrame) -> DataFrame:
+    """Add each cut and account's history, with zeros where there is none.
+
+    An account without a row must look exactly like one whose row holds only an outcome. Otherwise
+    the difference between null and 0 would tell a model that it spent after the cut.
+    """
+    key = ["cut", ACCOUNT]
+    return rows.join(history, key, "left").fillna(0, history.drop(*key).columns)

@@ -19,6 +19,7 @@ from offerloom.models.features import (
     TREND_FEATURES,
     purchase_history,
     with_cut_day,
+    with_history,
 )
 from offerloom.sources.schemas import ACCOUNT
 from offerloom.sources.scratch import materialize
@@ -39,7 +40,7 @@ def _examples(card: DataFrame, transactions: DataFrame, cuts: dict[str, date]) -
     rise = F.col("later_spend") - F.col("quarter_spend")
     outcome = first_match(enumerate([or_zero("later_spend") == 0, rise <= 0, rise <= LARGE_RISE, rise > LARGE_RISE]))
     history = purchase_history(transactions, cuts, HORIZON_MONTHS)
-    return accounts.join(history, ["cut", ACCOUNT], "left").withColumn("outcome", outcome)
+    return with_history(accounts, history).withColumn("outcome", outcome)
 
 
 def spend_propensity_model(

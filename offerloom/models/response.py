@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 from offerloom.campaigns import CAMPAIGN_PERIODS, RATE
 from offerloom.functions.rules import flag, named
 from offerloom.models.classifier import fit_classifier, with_chances
-from offerloom.models.features import ACTIVITY_FEATURES, DIGITAL_FEATURES, email_history, purchase_history, with_cut_day
+from offerloom.models.features import (
+    ACTIVITY_FEATURES,
+    DIGITAL_FEATURES,
+    email_history,
+    purchase_history,
+    with_cut_day,
+    with_history,
+)
 from offerloom.operators.experiments import compare_groups, member_arms
 from offerloom.operators.ordering import with_position
 from offerloom.session import side_by_side
@@ -30,10 +37,9 @@ def _earlier_and_new(spark: SparkSession, source: str, members: DataFrame, campa
     cuts = {code: period.start for code, period in CAMPAIGN_PERIODS.items() if period.end < start or code == campaign}
     card, transactions, events = read_tables(spark, source, "account_card", "card_txn", "email_event")
     keyed = members.withColumnsRenamed({"campaign_code": "cut", CUSTOMER: ACCOUNT}).where(F.col("cut").isin(*cuts))
+    spenders = with_history(with_cut_day(keyed, cuts), purchase_history(transactions, cuts).drop("later_spend"))
     examples = materialize(
-        with_cut_day(keyed, cuts)
-        .join(purchase_history(transactions, cuts).drop("later_spend"), ["cut", ACCOUNT], "left")
-        .join(email_history(events, cuts), ["cut", ACCOUNT], "left")
+        with_history(spenders, email_history(events, cuts))
         .join(card.select(ACCOUNT, "mobileapp_link_flag"), ACCOUNT, "left")
         .withColumnRenamed(ACCOUNT, CUSTOMER)
     )

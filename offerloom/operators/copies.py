@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 COPY = "_copy"
 COPIES = "_copies"
-COPIES_PER_SLICE = 100_000
+COPIES_PER_SLICE = 10_000
 
 
 def count_copies(rows: DataFrame) -> DataFrame:

@@ -57,8 +57,9 @@ def approx_frequent_merchants(spark: SparkSession, source: str, *, min_share: fl
         purchases.select("crm_merchant", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE).alias("part"))
         .groupBy("part")
         .agg(*named(sketch=f"approx_top_k_accumulate(crm_merchant, {TRACKED_MERCHANTS})", rows="count(*)"))
+        # Grouped, so that no purchases give no row: Spark cannot combine zero sketches.
+        .groupBy(F.lit("all"))
         .agg(*named(sketch=f"approx_top_k_combine(sketch, {TRACKED_MERCHANTS})", total_purchases="sum(rows)"))
-        .where("total_purchases > 0")
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {most})) AS (crm_merchant, purchases)", "total_purchases")
         .where(F.col("purchases") / F.col("total_purchases") >= min_share)
     )

@@ -27,6 +27,8 @@ DIALECT = {
 READING = {
     **DIALECT,
     "multiLine": True,
+    # Left unset, this is the NUL character, which is then dropped from quoted values.
+    "charToEscapeQuoteEscaping": '"',
     # Compare the header with the schema, and stop at a malformed row instead of blanking it.
     "enforceSchema": False,
     "mode": "FAILFAST",

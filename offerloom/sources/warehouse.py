@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from offerloom.session import side_by_side
+from offerloom.sources.files import Files
 from offerloom.sources.schemas import SCHEMAS
 
 CATALOG_PREFIX = "catalog:"
@@ -61,6 +62,8 @@ def stream_table(spark: SparkSession, source: str, table: str, files_per_batch:
     reader = file_stream(spark, files_per_batch)
     if name := catalog_name(source, table):
         return reader.table(name).to(SCHEMAS[table])
+    if not Files(spark, source).exists(f"{source}/{table}.parquet"):
+        raise FileNotFoundError(f"{source} has no table {table}")
     # A plain path must be a folder; as a pattern it may also match a single file.
     folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(source))
     return reader.schema(SCHEMAS[table]).parquet(f"{folder}/{{{table}}}.parquet")

@@ -21,7 +21,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving, so that any conversion of the zoneless times shows.
         "spark.sql.session.timeZone": "Australia/Sydney",
     }
-    session = build_session("offerloom tests", "local[*]", settings)
+    # As on a cluster, a failed task is tried again.
+    session = build_session("offerloom tests", "local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -47,6 +48,15 @@ def messy(tmp_path_factory) -> str:
     return Warehouse(tmp_path_factory.mktemp("messy")).add(**messy_tables())
 
 
+@pytest.fixture(scope="session")
+def reordered(tmp_path_factory) -> str:
+    """The rows of `messy` backwards, and dealt out to three files per table."""
+    warehouse = Warehouse(tmp_path_factory.mktemp("reordered"))
+    for first in (-1, -2, -3):
+        warehouse.add(**{table: rows[first::-3] for table, rows in messy_tables().items()})
+    return warehouse.path
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     return Warehouse(tmp_path_factory.mktemp("empty")).add()

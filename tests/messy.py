@@ -7,6 +7,7 @@ copies, and a few bookkeeping columns are never null. One account has a third of
 
 from __future__ import annotations
 
+import functools
 import random
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
@@ -94,7 +95,7 @@ def _card(dice: Dice, account: str) -> dict:
         "crm_product": dice.mostly(PRODUCTS, "STORE", "shop"),
         "crm_product_variant": dice.mostly(["Classic", "Plus"], ""),
         "application_channel": dice.mostly(["Merchant", "Merchant", "Phone"], "merchant"),
-        "top_dealer_name": dice.mostly(DEALERS, *AWKWARD_TEXTS),
+        "top_dealer_name": dice.mostly([*DEALERS, *DEALERS[:2] * 2], *AWKWARD_TEXTS),
         "mobileapp_link_flag": dice.flag(["Y", "N"]),
         "crm_otb_amt": dice.amount(),
         "crm_card_activation_flag": dice.mostly([0, 1], 2),
@@ -254,6 +255,7 @@ def _member(dice: Dice) -> dict:
     }
 
 
+@functools.cache
 def messy_tables(seed: int = 1) -> dict[str, list[dict]]:
     """The rows of every source table, in no particular order."""
     dice = Dice(seed)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import contextlib
+import io
 import itertools
+import json
 import math
 import os
 from collections import Counter
@@ -12,14 +14,17 @@ from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 from typing import Any
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from offerloom.sources.schemas import DATE, MONEY, SCHEMAS, TIME
+from offerloom.sources.tables import output_table
 from offerloom.statements import statement
 
 Record = Mapping[str, Any]
@@ -40,10 +45,11 @@ class Warehouse:
         """Add rows and return the folder. Missing columns are null; dates, times and amounts may be text."""
         for table, records in tables.items():
             arrival = next(self._arrivals)
-            file = f"{self.path}/{table}.parquet/{arrival:05d}.parquet"
+            draft = Path(self.path, "draft")
             typed = [_typed(table, record) for record in records]
-            pq.write_table(pa.Table.from_pylist(typed, to_arrow_schema(SCHEMAS[table])), file)
-            os.utime(file, (arrival, arrival))
+            pq.write_table(pa.Table.from_pylist(typed, to_arrow_schema(SCHEMAS[table])), draft)
+            os.utime(draft, (arrival, arrival))
+            draft.rename(f"{self.path}/{table}.parquet/{arrival:05d}.parquet")
         return self.path
 
 
@@ -134,3 +140,38 @@ def configured(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[Non
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextlib.contextmanager
+def stopping_at(owner: Any, method: str, call: int = 1, *, after: bool = False) -> Iterator[None]:
+    """Expect the block to die at that call of a method: just before it, or just `after` it has done its work."""
+    original, calls = getattr(owner, method), itertools.count(1)
+
+    def dying(*arguments: Any, **settings: Any) -> Any:
+        if next(calls) != call:
+            return original(*arguments, **settings)
+        if after:
+            original(*arguments, **settings)
+        raise Stopped("stopped on purpose")
+
+    with mock.patch.object(owner, method, dying), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
+def findings(spark: SparkSession, target: str, table: str, check: str) -> dict[tuple, int]:
+    """The count of each subject that a job reported under one check."""
+    rows = output_table(spark, target, f"{table}_findings").read().collect()
+    return {tuple(json.loads(row.subject).values()): row.n for row in rows if row.check == check}
+
+
+def executed_plan(rows: DataFrame) -> str:
+    """The physical plan that Spark ends up with, having adapted it while running."""
+    with configured(rows.sparkSession, {"spark.sql.maxMetadataStringLength": 10_000}):
+        rows.collect()
+        with contextlib.redirect_stdout(io.StringIO()) as printed:
+            rows.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]

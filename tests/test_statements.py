@@ -1,19 +1,23 @@
 """Every job with an exact result returns what DuckDB makes of its SQL statement."""
 
+import functools
+
 import pytest
 
 from offerloom.jobs import JOBS
+from offerloom.session import side_by_side
 from offerloom.statements import statement, statement_files
 from tests.support import assert_same_rows, sql_result
 
 
-@pytest.mark.parametrize("data", ["sample", "messy", "empty"])
 @pytest.mark.parametrize("name", [name for name in statement_files() if name in JOBS])
-def test_job_returns_what_its_statement_says(spark, request, name, data):
-    source = request.getfixturevalue(data)
-    expected = sql_result(source, statement(name))
-    assert len(expected) or data == "empty"
-    assert_same_rows(JOBS[name](spark, source), expected)
+def test_job_returns_what_its_statement_says(spark, name, sample, messy, empty):
+    def compare(source):
+        expected = sql_result(source, statement(name))
+        assert len(expected) or source == empty
+        assert_same_rows(JOBS[name](spark, source), expected)
+
+    side_by_side(spark, *[functools.partial(compare, source) for source in (sample, messy, empty)])
 
 
 def test_every_statement_belongs_to_a_job_or_to_another_statement():
