@@ -113,7 +113,7 @@ RATE = Audience(
         card_columns=("beco_grade",),
     ),
     segments=Grades(excluded=("CR4", "CR5")),
-    arms=Arms(drawn={"IR": 0.5, "IF3": 0.5}, otherwise="IF6"),
+    arms=Arms(drawn={"IR": 0.5, "IF3": 0.5}, strata=("crm_product",), otherwise="IF6"),
     control_share=0.1,
     control_strata=("seg",),
     seed_cell=("seg",),

@@ -27,11 +27,15 @@ def _settings(job: Callable) -> dict[str, inspect.Parameter]:
     return {name: each for name, each in parameters.items() if each.kind is each.KEYWORD_ONLY}
 
 
-def _value(text: str) -> Any:
+def _value(text: str, kind: str) -> Any:
+    if "str" in kind.split(" | "):
+        return None if text == "null" and "None" in kind else text
     try:
-        return json.loads(text)
+        value = json.loads(text)
     except json.JSONDecodeError:
-        return text
+        value = text
+    # One value where a list is wanted would otherwise be taken letter by letter.
+    return [value] if kind.startswith("Sequence") and not isinstance(value, list) else value
 
 
 def read_settings(job: Callable, assignments: Sequence[str]) -> dict[str, Any]:
@@ -41,10 +45,7 @@ def read_settings(job: Callable, assignments: Sequence[str]) -> dict[str, Any]:
         name, assigned, text = assignment.partition("=")
         if not assigned or name not in known:
             raise UsageError(f"{assignment!r} sets none of the settings of {job.__name__}: {', '.join(known)}")
-        value = _value(text)
-        # One value where a list is wanted would otherwise be taken letter by letter.
-        wants_list = str(known[name].annotation).startswith("Sequence") and not isinstance(value, list)
-        values[name] = [value] if wants_list else value
+        values[name] = _value(text, str(known[name].annotation))
     if missing := [name for name, each in known.items() if each.default is each.empty and name not in values]:
         raise UsageError(f"{job.__name__} needs --set for {', '.join(missing)}")
     return values

@@ -80,6 +80,7 @@ SUBJECTS = {
         reports.golden_campaign_report,
         reports.travel_campaign_report,
         reports.rate_campaign_report,
+        reports.campaign_report,
         reports.engagement_long,
         reports.travel_launches,
         reports.segment_labels,

@@ -67,6 +67,8 @@ def purchase_history(transactions: DataFrame, cuts: Mapping[str, date], outcome_
     """Per `cut` and account, the purchases of the year and of the three months before.
 
     `later_spend` is an outcome and no feature: the spend of `outcome_months` calendar months from the cut on.
+    Redelivered rows are removed only for that outcome's sake. They hardly move a feature, and
+    removing them shuffles every purchase.
     """
     periods = {
         name: Period(_history(day).start, max(day, add_months(day, outcome_months)) - timedelta(days=1))
@@ -74,7 +76,8 @@ def purchase_history(transactions: DataFrame, cuts: Mapping[str, date], outcome_
     }
     purchases = Purchases(Period.covering(periods.values())).of(transactions)
     marked = purchases.withColumn("by_wallet", F.isnotnull("crm_mobilewallet_type"))
-    placed = in_periods(each_once(marked, "trandate", "crm_amt_net", "by_wallet"), "trandate", periods, "cut")
+    counted = each_once(marked, "trandate", "crm_amt_net", "by_wallet") if outcome_months else marked
+    placed = in_periods(counted, "trandate", periods, "cut")
     earlier = F.col("trandate") < F.col("cut_day")
     recent = earlier & (F.col("trandate") >= F.add_months("cut_day", -3))
     amount = F.when(earlier, F.col("crm_amt_net"))

@@ -78,5 +78,6 @@ def scan_filter(wanted: DataFrame, column: str, max_values: int = FILTER_VALUES)
 
     It only saves reading: if those values are too many, it holds for all rows.
     """
-    values = collect_if_small(wanted.select(column).dropna().distinct(), max_values)
+    # The values travel as text, since Python's dates cannot hold every date that Spark's can.
+    values = collect_if_small(wanted.select(F.col(column).cast("string")).dropna().distinct(), max_values)
     return F.lit(True) if values is None else F.col(column).isin(values[column].to_pylist()) | F.isnull(column)

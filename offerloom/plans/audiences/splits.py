@@ -11,7 +11,6 @@ from offerloom.campaigns import GOLDEN, RATE
 from offerloom.functions.rules import yes_no
 from offerloom.functions.text import is_member
 from offerloom.operators.audience import CELL, Arms, Audience
-from offerloom.operators.joins import join_on
 from offerloom.operators.sampling import DEFAULT_SEED, Share, holdout_bucket, with_control_group
 from offerloom.operators.seeds import make_seeds
 from offerloom.operators.summaries import flat_table, require_same_row_count
@@ -22,7 +21,7 @@ from offerloom.sources.tables import StoredTable, stored_table
 from offerloom.sources.warehouse import read_table
 
 # Late joiners are too few for independent draws to come out near the planned sizes.
-TOP_UP_ARMS = Arms(drawn={"IR": 0.5, "IF3": 0.25}, otherwise="IF6", exact=True)
+TOP_UP_ARMS = Arms(drawn={"IR": 0.5, "IF3": 0.25}, strata=("crm_product",), otherwise="IF6", exact=True)
 
 
 def stratified_control_group(
@@ -66,14 +65,17 @@ def seed_coverage(spark: SparkSession, source: str, *, campaign: str = GOLDEN.ca
 
 
 def add_newcomers(table: StoredTable, eligible: DataFrame, audience: Audience, arms: Arms, seed: int) -> None:
-    """Insert the `eligible` customers that the table lacks, with arms and controls drawn among themselves."""
-    known = table.read().select(CUSTOMER).distinct()
-    newcomers = materialize(join_on(eligible.distinct(), known, [CUSTOMER], "left_anti"))
+    """Insert the `eligible` customers that the table lacks, with arms and controls drawn among themselves.
+
+    Beside the id, `eligible` has only the columns of the strata, with one value per customer.
+    """
+    stored = table.read()
+    newcomers = materialize(eligible.distinct().join(stored.select(CUSTOMER).distinct(), CUSTOMER, "left_anti"))
     in_arms = arms.by_draws(arms.by_rules(newcomers.withColumn("origin", F.lit("added"))), [CUSTOMER], seed)
     added = with_control_group(
         in_arms, audience.control_share, strata=audience.control_strata, identity=[CUSTOMER], seed=seed
     )
-    table.upsert(added, [CUSTOMER])
+    table.upsert(added.select(*stored.columns), [CUSTOMER])
 
 
 def audience_top_up(
@@ -91,6 +93,6 @@ def audience_top_up(
             .select(CUSTOMER, F.lit("kept").alias("origin"), "seg", "control_group")
             .distinct()
         )
-    eligible = segmented_accounts(spark, source, RATE).select(F.col(ACCOUNT).alias(CUSTOMER))
+    eligible = segmented_accounts(spark, source, RATE).select(F.col(ACCOUNT).alias(CUSTOMER), "crm_product")
     add_newcomers(table, eligible, RATE, TOP_UP_ARMS, seed)
     return table.read()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import replace
 from datetime import date
 
@@ -104,3 +105,27 @@ def rate_campaign_report(
     """Rebuild the interest-rate report by arm: each member with their actions on contacts sent in the dates."""
     report = replace(RATE_REPORT, program=Program(strategy, program), period=Period(start, end))
     return publish_report(spark, source, report, target)
+
+
+def campaign_report(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    *,
+    campaign: str,
+    strategy: str,
+    program: str,
+    start: date | str,
+    end: date | str,
+    subsegment: str = "subseg",
+    threshold_names: Mapping[str, str] | None = None,
+    campaign_group: str | None = None,
+) -> DataFrame:
+    """Rebuild the report of any other campaign: its members with their actions on the program's contacts.
+
+    Contacts count if they were sent from `start` to `end`, or with a `campaign_group` if their campaign
+    was last launched then. `threshold_names` gives the printed label of each value of `subsegment`.
+    """
+    labels = threshold_names or {}
+    report = Report(campaign, Program(strategy, program), Period(start, end), labels, subsegment, campaign_group)
+    return publish_report(spark, source, report, target)

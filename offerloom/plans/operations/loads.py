@@ -32,6 +32,7 @@ MONTHLY_SPEND = Totals(
     [ACCOUNT, "tran_year_mth"], {"txn_amt": F.sum, "txn_cnt": F.sum, "intl_amt": F.sum, "last_load_dt": F.max}
 )
 FIRST_ACTIONS = Totals([CUSTOMER, "campaign_id", "channel"], dict.fromkeys(ACTION_TIMES, F.min))
+HAS_CONTACT_KEY = "customer_id IS NOT NULL AND campaign_id IS NOT NULL"
 
 
 def feed_tables(spark: SparkSession, target: str) -> dict[str, AppendedTable]:
@@ -116,6 +117,7 @@ def monthly_spend_upsert(
     """Bring the table of monthly purchases per account up to date; a late posting restates its own month.
 
     What has arrived since the last run is merged in loads that end at each of the `cuts`, then the rest.
+    The next run starts after the latest load time seen, so run this only once a load is complete.
     """
     table = stored_table(spark, target, "monthly_spend", sorted_by="tran_year_mth")
     transactions = read_table(spark, source, "card_txn")
@@ -126,11 +128,9 @@ def monthly_spend_upsert(
     return table.read()
 
 
-def merge_contacts(table: StoredTable, set_aside: AppendedTable, delivery: DataFrame, number: int) -> None:
-    """Merge a numbered delivery, keeping each action's earliest time. Doing it twice changes nothing."""
-    keyed = F.col(CUSTOMER).isNotNull() & F.col("campaign_id").isNotNull()
-    set_aside.append(delivery.where(~keyed), number)
-    table.merge(FIRST_ACTIONS(delivery.where(keyed)), FIRST_ACTIONS.key, FIRST_ACTIONS)
+def merge_contacts(table: StoredTable, delivery: DataFrame) -> None:
+    """Merge a delivery's keyed contacts, keeping each action's earliest time. Doing it twice changes nothing."""
+    table.merge(FIRST_ACTIONS(delivery.where(HAS_CONTACT_KEY)), FIRST_ACTIONS.key, FIRST_ACTIONS)
 
 
 def contact_history_upsert(
@@ -142,9 +142,9 @@ def contact_history_upsert(
     a customer or campaign go to the table `contacts_set_aside`.
     """
     target, contacts = output_folder(spark, target), read_table(spark, source, "contact_history")
+    stored_table(spark, target, "contacts_set_aside").replace(contacts.where(~F.expr(HAS_CONTACT_KEY)))
     table = stored_table(spark, target, "contacts", sorted_by="campaign_id")
-    set_aside = AppendedTable(spark, f"{target}/contacts_set_aside", contacts.schema)
     early = holds(F.col("sent_dt") < time_literal(cut))
-    for number, delivery in enumerate([contacts.where(early), contacts.where(~early)]):
-        merge_contacts(table, set_aside, delivery, number)
+    for delivery in (contacts.where(early), contacts.where(~early)):
+        merge_contacts(table, delivery)
     return table.read()

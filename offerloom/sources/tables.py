@@ -40,6 +40,7 @@ class StoredTable:
         self.spark = spark
         self.path = str(path)
         self._sorted_by = sorted_by
+        self._version: dict[str, Any] = {}
         self._files = Files(spark, self.path)
 
     def exists(self) -> bool:
@@ -99,8 +100,16 @@ class StoredTable:
         return [f"{self.path}/data/{name}" for name in self._files.names(f"{self.path}/data") if name not in in_use]
 
     def _current(self) -> dict[str, Any]:
-        names = [name for name in self._files.names(f"{self.path}/versions") if name.endswith(".json")]
-        return json.loads(self._files.read_text(f"{self.path}/versions/{names[-1]}")) if names else {}
+        """The latest version. A stream makes very many, so they are listed once and then followed by number."""
+        if not self._version:
+            names = [name for name in self._files.names(f"{self.path}/versions") if name.endswith(".json")]
+            self._version = json.loads(self._files.read_text(f"{self.path}/versions/{names[-1]}")) if names else {}
+        while self._version and self._files.exists(newer := self._version_file(self._version["number"] + 1)):
+            self._version = json.loads(self._files.read_text(newer))
+        return self._version
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/versions/{number:012d}.json"
 
     def _write(
         self, rows: DataFrame, older: Sequence[str], key: Sequence[str], notes: Notes | None, check: Check | None
@@ -120,7 +129,7 @@ class StoredTable:
         }
         draft = f"{self.path}/versions/{folder}.draft"
         self._files.write_text(draft, json.dumps(version))
-        self._files.rename(draft, f"{self.path}/versions/{number:012d}.json")
+        self._files.rename(draft, self._version_file(number))
         return written
 
     def _folder(self, name: str, schema: StructType) -> DataFrame:

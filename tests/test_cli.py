@@ -50,6 +50,8 @@ def test_settings_are_json_or_plain_text():
     assignments = ['products=["SHOP", "FLEX"]', "start=2024-01-01", "control_share=1/3", "seed=7"]
     expected = {"products": ["SHOP", "FLEX"], "start": "2024-01-01", "control_share": "1/3", "seed": 7}
     assert cli.read_settings(JOBS["golden_audience"], assignments) == expected
+    assert cli.read_settings(JOBS["seed_rows"], ["campaign=2024"]) == {"campaign": "2024"}
+    assert cli.read_settings(JOBS["onboarding_flag_changes"], ["first_run_date=null"]) == {"first_run_date": None}
 
 
 @pytest.mark.parametrize("arguments", [["no_such_job"], ["trailing_spend", "--set", "colour=red"], ["load_email_feed"]])

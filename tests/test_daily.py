@@ -6,7 +6,7 @@ from unittest import mock
 import pytest
 
 from offerloom.campaigns import HIGH, LOW
-from offerloom.plans.engagement.reports import golden_campaign_report, travel_campaign_report
+from offerloom.plans.engagement.reports import campaign_report, golden_campaign_report, travel_campaign_report
 from offerloom.plans.onboarding.daily import (
     onboarding_audience,
     onboarding_email_log,
@@ -118,6 +118,20 @@ def test_the_travel_report_goes_by_launches_and_so_keeps_skipped_contacts(spark,
     assert findings(spark, target, "travel_campaign_report", "campaign with several names") == {(1,): 2}
 
 
+def test_a_new_campaign_is_reported_from_settings_alone(spark, warehouse, target):
+    window = {"campaign_start_date": "2024-07-15", "campaign_end_date": "2024-08-31"}
+    program = {"marketing_strategy": "SpendGet", "marketing_program": "Winter24"}
+    source = warehouse.add(
+        campaign_attribute=[{CUSTOMER: "a", "campaign_code": "winter", "seg": "POINTS", **window}],
+        contact_history=[{CUSTOMER: "a", "channel": "email", "sent_dt": "2024-07-17", **program}],
+    )
+    settings = {"strategy": "SpendGet", "program": "Winter24", "start": "2024-07-15", "end": "2024-07-31"}
+    labels = {"subsegment": "seg", "threshold_names": {"POINTS": "Double points"}}
+    campaign_report(spark, source, target, campaign="winter", **settings, **labels)
+    report = output_table(spark, target, "winter_campaign_report").read()
+    assert tuples(report, "days_to_action", "threshold_name") == [(2, "Double points")]
+
+
 def test_a_restarted_daily_run_ends_with_the_tables_of_a_clean_one(spark, messy, target):
     with mock.patch("offerloom.plans.onboarding.daily.journey_audience", side_effect=Stopped):
         with pytest.raises(ExceptionGroup, match="not rebuilt: onboarding_audience, onboarding_milestones") as failure:

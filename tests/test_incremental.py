@@ -88,6 +88,14 @@ def test_an_early_event_does_not_unpair_a_send_at_the_edge_of_its_reach(spark, w
     assert tuples(pairs, "seconds_to_open") == [(45 * 60,)]
 
 
+def test_placeholder_dates_in_a_later_batch_are_handled_like_any_other(spark, warehouse, target):
+    for kind in ("sent", "open"):
+        event = {CUSTOMER: "a", "campaign_id": 1, "event_type": kind}
+        warehouse.add(email_event=records("event_captured_dt", ["0001-01-01"], ["9999-12-31"], **event))
+    pairs = stream_send_to_open(spark, warehouse.path, target, files_per_batch=1)
+    assert tuples(pairs, "seconds_to_open") == [(0,), (0,)]
+
+
 def test_events_stored_over_a_week_late_are_set_aside(spark, messy, target):
     stream_daily_email_counts(spark, messy, target)
     dated = [row for row in messy_tables()["email_event"] if row["campaign_id"] and row["event_captured_dt"]]
@@ -114,7 +122,7 @@ def test_contacts_merge_to_the_same_table_when_deliveries_are_repeated(spark, me
     assert_as_stated(contact_history_upsert(spark, messy, target), messy, "contact_history_upsert")
     keyless = [row for row in messy_tables()["contact_history"] if None in (row[CUSTOMER], row["campaign_id"])]
     columns = SCHEMAS["contact_history"].names
-    assert tuples(spark.read.parquet(f"{target}/contacts_set_aside"), *columns) == tuples(keyless, *columns)
+    assert tuples(stored_table(spark, target, "contacts_set_aside").read()) == tuples(keyless, *columns)
 
 
 def test_each_feed_row_lands_once_in_its_table_or_in_quarantine(spark, messy, target, tmp_path):
