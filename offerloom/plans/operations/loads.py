@@ -65,10 +65,10 @@ def load_email_feed(
     tables, files = feed_tables(spark, target), Files(spark, target)
 
     def load(events: DataFrame, number: int) -> None:
-        judged = with_outcome(events, read_table(spark, source, "launch_state"))
+        screened = with_outcome(events, read_table(spark, source, "launch_state"))
         destination = F.when(F.col("outcome") == "loaded", F.col("event_type")).otherwise(QUARANTINE)
         with files.staging_folder(target) as staging:
-            judged.withColumn("destination", destination).write.partitionBy("destination").parquet(f"{staging}/rows")
+            screened.withColumn("destination", destination).write.partitionBy("destination").parquet(f"{staging}/rows")
             for name, table in tables.items():
                 if files.exists(part := f"{staging}/rows/destination={name}"):
                     table.adopt(part, number)

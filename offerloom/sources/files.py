@@ -20,6 +20,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self.exists(path) and self._fs.getFileStatus(self._path(path)).isFile()
+
     def names(self, folder: str) -> list[str]:
         """Sorted names of a folder's entries; none if it does not exist."""
         if not self.exists(folder):

@@ -7,7 +7,6 @@ table, or `catalog:<database>` for tables registered in Spark's catalog.
 from __future__ import annotations
 
 import functools
-import re
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -36,10 +35,10 @@ def catalog_name(location: str, table: str) -> str | None:
 
 
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """One warehouse table."""
-    if name := catalog_name(source, table):
-        return spark.table(name).to(SCHEMAS[table])
-    return spark.read.schema(SCHEMAS[table]).parquet(f"{source}/{table}.parquet")
+    """One warehouse table, with its declared columns in their order however it is partitioned."""
+    name, schema = catalog_name(source, table), SCHEMAS[table]
+    rows = spark.table(name) if name else spark.read.schema(schema).parquet(f"{source}/{table}.parquet")
+    return rows.to(schema)
 
 
 def read_tables(spark: SparkSession, source: str, *tables: str) -> list[DataFrame]:
@@ -59,14 +58,13 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
 
 def stream_table(spark: SparkSession, source: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """One warehouse table as a stream that delivers each of its files once, oldest first."""
-    reader = file_stream(spark, files_per_batch)
+    reader, schema, path = file_stream(spark, files_per_batch), SCHEMAS[table], f"{source}/{table}.parquet"
     if name := catalog_name(source, table):
-        return reader.table(name).to(SCHEMAS[table])
-    if not Files(spark, source).exists(f"{source}/{table}.parquet"):
-        raise FileNotFoundError(f"{source} has no table {table}")
-    # A plain path must be a folder; as a pattern it may also match a single file.
-    folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", str(source))
-    return reader.schema(SCHEMAS[table]).parquet(f"{folder}/{{{table}}}.parquet")
+        return reader.table(name).to(schema)
+    if Files(spark, source).is_file(path):
+        # A stream's path must be a folder or a pattern, so a single file is named by a pattern that only it matches.
+        path = f"{source}/{{{table}}}.parquet"
+    return reader.schema(schema).parquet(path).to(schema)
 
 
 def verify_schemas(spark: SparkSession, source: str, *tables: str) -> None:

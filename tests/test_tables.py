@@ -6,6 +6,7 @@ from unittest import mock
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from offerloom.operators.merging import Totals
@@ -16,7 +17,8 @@ from offerloom.sources.files import Files
 from offerloom.sources.scratch import CHECKPOINT_SETTING, materialize, materialized, shared_folder
 from offerloom.sources.tables import AppendedTable, StoredTable, output_table, stored_table
 from offerloom.sources.warehouse import SchemaMismatch, read_table, stream_table
-from tests.support import Stopped, assert_as_stated, lookup, stopping_at, tuples
+from offerloom.streaming.email_events import stream_first_touch
+from tests.support import Stopped, assert_as_stated, assert_same_rows, lookup, stopping_at, tuples
 
 SUMS = Totals(["key"], {"n": F.sum})
 
@@ -92,8 +94,16 @@ def test_a_missing_column_or_a_wrong_type_stops_the_release(spark, warehouse):
         release_checks(spark, warehouse.path)
 
 
+def test_a_partitioned_table_gives_the_same_rows_in_a_batch_and_in_a_stream(spark, messy, tmp_path):
+    events = read_table(spark, messy, "email_event")
+    filed = events.withColumn("stored_year", F.year("event_stored_dt"))
+    filed.write.partitionBy("stored_year", "event_type").parquet(f"{tmp_path}/email_event.parquet")
+    assert_as_stated(stream_first_touch(spark, str(tmp_path), files_per_batch=4), messy, "stream_first_touch")
+    assert_same_rows(read_table(spark, str(tmp_path), "email_event"), events)
+
+
 def test_a_stream_from_a_mistyped_source_is_an_error(spark, tmp_path):
-    with pytest.raises(FileNotFoundError):
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         stream_table(spark, str(tmp_path), "email_event")
 
 
