@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.functions.rules import any_of, translate
+from offerloom.functions.rules import named, translate
 from offerloom.functions.text import TEST_MARKER
 from offerloom.operators.ordering import number_short_list
 from offerloom.operators.sampling import DEFAULT_SEED, ticket
@@ -51,40 +52,51 @@ def is_seed() -> Column:
     return F.col(CUSTOMER).rlike(rf"(?s)\A{TEST_MARKER}_.*_SEED_[0-9]+\z")
 
 
+def _picks(audience: DataFrame, group: Sequence[str], sets: Sequence[SeedSet], seed: int) -> DataFrame:
+    """One row per group and `seed_set`, without its id, beside the group's number of `_rows`.
+
+    The id is not copied, so rows that differ only in it are first reduced to their best ticket in each draw.
+    """
+    copied = [column for column in audience.columns if column != CUSTOMER]
+    tickets = {f"_ticket_{n}": F.max(ticket(["_row"], seed, f"seed {each.draw}")) for n, each in enumerate(sets)}
+
+    def pick(seed_set: SeedSet, luck: str) -> Column:
+        preference = [F.col(seed_set.highest).alias("_highest")] if seed_set.highest else []
+        return F.max(F.struct(*preference, luck, F.struct(*copied).alias("row")))["row"]
+
+    return (
+        audience.withColumn("_row", F.xxhash64(*audience.columns))
+        .groupBy(*copied)
+        .agg(*named(_rows="count(*)", **tickets))
+        .groupBy(*group)
+        .agg(*named(_rows="sum(_rows)", _picks=F.array(*map(pick, sets, tickets))))
+        .select("_rows", F.posexplode("_picks"))
+        .selectExpr("col.*", "pos + 1 AS seed_set", "_rows")
+    )
+
+
 def make_seeds(
     audience: DataFrame, cell: Sequence[str], sets: Sequence[SeedSet] = SPEND_OFFER_SEEDS, seed: int = DEFAULT_SEED
 ) -> DataFrame:
     """The audience's columns and `seed_set` for each test row, with ids 'TEST_<product>_SEED_<n>'.
 
-    n follows the set, then the cell's columns, then `control_group`. All sets are picked in one
-    aggregation, so a large cell is reduced before the shuffle like any other.
+    n follows the set, then the cell's columns, then `control_group`.
     """
-    columns, group = audience.columns, [*cell, "control_group"]
+    group, treated = [*cell, "control_group"], F.col("control_group") == "N"
 
-    def pick(seed_set: SeedSet) -> Column:
-        preference = [F.col(seed_set.highest).alias("_highest")] if seed_set.highest else []
-        luck = ticket(columns, seed, f"seed {seed_set.draw}").alias("_ticket")
-        return F.max(F.struct(*preference, luck, F.struct(*columns).alias("row")))["row"]
-
-    numbered = list(enumerate(sets, 1))
-    treated = F.col("control_group") == "N"
-    wanted = any_of(
-        (F.col("seed_set") == number) & (F.col("_rows") >= each.min_rows) & (treated | F.lit(each.with_controls))
-        for number, each in numbered
-    )
-
-    def flag(name: str) -> Column:
-        by_set = translate("seed_set", {number: each.flags.get(name, "N") for number, each in numbered})
-        return F.when(treated, by_set).otherwise("N")
+    def per_set(values: Iterable[Any]) -> Column:
+        return translate("seed_set", dict(enumerate(values, 1)))
 
+    flags = {
+        name: F.when(treated, per_set(each.flags.get(name, "N") for each in sets)).otherwise("N")
+        for name in dict.fromkeys(name for each in sets for name in each.flags)
+    }
     picked = (
-        audience.groupBy(*group)
-        .agg(F.count("*").alias("_rows"), F.array(*map(pick, sets)).alias("_picks"))
-        .select("_rows", F.posexplode("_picks"))
-        .selectExpr("col.*", "pos + 1 AS seed_set", "_rows")
-        .where(wanted)
+        _picks(audience, group, sets, seed)
+        .where(F.col("_rows") >= per_set(each.min_rows for each in sets))
+        .where(treated | per_set(each.with_controls for each in sets))
         .drop("_rows")
-        .withColumns({name: flag(name) for name in dict.fromkeys(name for each in sets for name in each.flags)})
+        .withColumns(flags)
     )
     test_id = F.concat_ws("_", F.lit(TEST_MARKER), F.coalesce("crm_product", F.lit("NA")), F.lit("SEED"), "_n")
-    return number_short_list(picked, ["seed_set", *group], "_n").withColumn(CUSTOMER, test_id).drop("_n")
+    return number_short_list(picked, ["seed_set", *group], "_n").select(test_id.alias(CUSTOMER), *picked.columns)

@@ -113,9 +113,9 @@ def _same(ours: Any, theirs: Any) -> bool:
     return ours == theirs
 
 
-def assert_same_rows(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Equal column names and equal rows, repeats included. Only floating-point values may differ, by 1e-9."""
-    assert actual.columns == expected.schema.names
+    assert actual.schema.names == expected.schema.names
     found, wanted = tuples(actual), tuples(expected)
     assert len(found) == len(wanted)
     for ours, theirs in zip(found, wanted):

@@ -1,23 +1,40 @@
 """Every job with an exact result returns what DuckDB makes of its SQL statement."""
 
-import functools
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from offerloom.jobs import JOBS
-from offerloom.session import side_by_side
 from offerloom.statements import statement, statement_files
 from tests.support import assert_same_rows, sql_result
 
+JOBS_AT_ONCE = 6
 
-@pytest.mark.parametrize("name", [name for name in statement_files() if name in JOBS])
-def test_job_returns_what_its_statement_says(spark, name, sample, messy, empty):
-    def compare(source):
-        expected = sql_result(source, statement(name))
-        assert len(expected) or source == empty
-        assert_same_rows(JOBS[name](spark, source), expected)
 
-    side_by_side(spark, *[functools.partial(compare, source) for source in (sample, messy, empty)])
+@pytest.fixture(scope="module")
+def sources(sample, messy, empty):
+    return {"sample": sample, "messy": messy, "empty": empty}
+
+
+@pytest.fixture(scope="module")
+def results(spark, sources, request):
+    """The coming result of every selected case. One small job leaves most cores idle, so several run at once."""
+
+    def run(name, data):
+        return JOBS[name](spark, sources[data]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    pool = ThreadPoolExecutor(JOBS_AT_ONCE)
+    yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("data", ["sample", "messy", "empty"])
+@pytest.mark.parametrize("name", [name for name in statement_files() if name in JOBS])
+def test_job_returns_what_its_statement_says(results, sources, name, data):
+    expected = sql_result(sources[data], statement(name))
+    assert len(expected) or data == "empty"
+    assert_same_rows(results[name, data].result(), expected)
 
 
 def test_every_statement_belongs_to_a_job_or_to_another_statement():
