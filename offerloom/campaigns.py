@@ -164,6 +164,7 @@ RATE_REPORT = Report(
 )
 
 REPORTS = (GOLDEN_REPORT, TRAVEL_REPORT, RATE_REPORT)
+CAMPAIGN_REPORTS = {report.campaign_code: report for report in REPORTS}
 
 ONBOARDING = Journey(
     launch_date=date(2023, 8, 7),

@@ -32,6 +32,7 @@ def _sliced(rows: DataFrame, order: Sequence[Column | str], within: Sequence[str
     offsets = (
         slices.groupBy(*within, "_slice")
         .agg(F.min("_row").alias("_first"), F.count("*").alias("_rows"), F.sum(weight).alias("_sum"))
+        # Never a constant, so that Spark does not warn of a window over a whole table when `within` is empty.
         .withColumn("_group", F.struct(F.isnull("_slice"), *within))
         .select(
             *within,

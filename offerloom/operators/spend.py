@@ -7,7 +7,8 @@ with a third of all transactions costs no more than any other.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,6 +42,9 @@ class Purchases:
     ledgers: tuple[int, ...] = ()
     positive_only: bool = True
 
+    def during(self, start: date | str, end: date | str) -> Purchases:
+        return replace(self, period=Period(start, end))
+
     def of(self, transactions: DataFrame) -> DataFrame:
         rows = transactions.where(is_type(PURCHASE))
         if self.positive_only:

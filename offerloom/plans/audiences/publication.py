@@ -71,11 +71,6 @@ def _findings(
     return findings
 
 
-def _rerun(audience: Audience, products: Sequence[str], start: date | str, end: date | str, **changes) -> Audience:
-    wash = replace(audience.wash, products=tuple(products))
-    return replace(audience, wash=wash, period=Period(start, end), **changes)
-
-
 def golden_audience(
     spark: SparkSession,
     source: str,
@@ -85,16 +80,35 @@ def golden_audience(
     start: date | str = GOLDEN.period.start,
     end: date | str = GOLDEN.period.end,
     expiry: date | str = GOLDEN.expiry,
+    spend_start: date | str = GOLDEN.segments.purchases.period.start,
+    spend_end: date | str = GOLDEN.segments.purchases.period.end,
+    score_month: str = GOLDEN.segments.scores.month,
+    cap_at_limit: bool = GOLDEN.segments.cap_at_limit,
     arm_share: Share = GOLDEN.arms.drawn["SCH"],
     control_share: Share = GOLDEN.control_share,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Publish the shopping-card spend-and-get audience, with personal thresholds and a control group per tier.
 
+    Tiers follow the spend from `spend_start` to `spend_end` and the scores of `score_month`.
     `arm_share` of each product is drawn for the general offer; the rest get their retail partner's.
     """
-    arms = replace(GOLDEN.arms, drawn={"SCH": arm_share})
-    audience = _rerun(GOLDEN, products, start, end, expiry=expiry, arms=arms, control_share=control_share, seed=seed)
+    offers = replace(
+        GOLDEN.segments,
+        purchases=GOLDEN.segments.purchases.during(spend_start, spend_end),
+        scores=replace(GOLDEN.segments.scores, month=score_month),
+        cap_at_limit=cap_at_limit,
+    )
+    audience = replace(
+        GOLDEN,
+        period=Period(start, end),
+        expiry=expiry,
+        wash=replace(GOLDEN.wash, products=tuple(products)),
+        segments=offers,
+        arms=replace(GOLDEN.arms, drawn={"SCH": arm_share}),
+        control_share=control_share,
+        seed=seed,
+    )
     return publish_audience(spark, source, audience, target)
 
 
@@ -107,11 +121,26 @@ def travel_audience(
     start: date | str = TRAVEL.period.start,
     end: date | str = TRAVEL.period.end,
     expiry: date | str = TRAVEL.expiry,
+    spend_start: date | str = TRAVEL.segments.purchases.period.start,
+    spend_end: date | str = TRAVEL.segments.purchases.period.end,
+    cap_at_limit: bool = TRAVEL.segments.cap_at_limit,
     control_share: Share = TRAVEL.control_share,
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
-    """Publish the travel-card audience, with thresholds on spend abroad and a control group per tier."""
-    audience = _rerun(TRAVEL, [product], start, end, expiry=expiry, control_share=control_share, seed=seed)
+    """Publish the travel-card audience, with thresholds on spend abroad and a control group per tier.
+
+    Tiers follow the spend abroad from `spend_start` to `spend_end`, and the travel model's scores.
+    """
+    purchases = TRAVEL.segments.purchases.during(spend_start, spend_end)
+    audience = replace(
+        TRAVEL,
+        period=Period(start, end),
+        expiry=expiry,
+        wash=replace(TRAVEL.wash, products=(product,)),
+        segments=replace(TRAVEL.segments, purchases=purchases, cap_at_limit=cap_at_limit),
+        control_share=control_share,
+        seed=seed,
+    )
     return publish_audience(spark, source, audience, target)
 
 
@@ -124,6 +153,8 @@ def rate_audience(
     start: date | str = RATE.period.start,
     end: date | str = RATE.period.end,
     expiry: date | str = RATE.expiry,
+    spend_start: date | str = RATE.wash.activity.period.start,
+    spend_end: date | str = RATE.wash.activity.period.end,
     low_rate_share: Share = RATE.arms.drawn["IR"],
     three_month_share: Share = RATE.arms.drawn["IF3"],
     control_share: Share = RATE.control_share,
@@ -131,11 +162,19 @@ def rate_audience(
 ) -> DataFrame:
     """Publish the interest-rate audience of low-risk transactors, in three arms with a control group each.
 
-    `low_rate_share` get the low rate. A second draw over everyone picks `three_month_share`; of the
-    others, those get three interest-free months and the rest six.
+    A transactor made a purchase from `spend_start` to `spend_end`. `low_rate_share` of them get the
+    low rate. A second draw over everyone picks `three_month_share`; of the others, those get three
+    interest-free months and the rest six.
     """
-    arms = replace(RATE.arms, drawn={"IR": low_rate_share, "IF3": three_month_share})
-    audience = _rerun(RATE, [product], start, end, expiry=expiry, arms=arms, control_share=control_share, seed=seed)
+    audience = replace(
+        RATE,
+        period=Period(start, end),
+        expiry=expiry,
+        wash=replace(RATE.wash, products=(product,), activity=RATE.wash.activity.during(spend_start, spend_end)),
+        arms=replace(RATE.arms, drawn={"IR": low_rate_share, "IF3": three_month_share}),
+        control_share=control_share,
+        seed=seed,
+    )
     return publish_audience(spark, source, audience, target)
 
 

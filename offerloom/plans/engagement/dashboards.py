@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offerloom.campaigns import GOLDEN_REPORT, REPORTS
+from offerloom.campaigns import CAMPAIGN_PERIODS, CAMPAIGN_REPORTS, GOLDEN, REPORTS
 from offerloom.functions.dates import day_of, month_number, month_text
 from offerloom.functions.rules import first_match, named
 from offerloom.functions.text import is_recipient
@@ -60,17 +60,17 @@ def campaign_funnel(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def days_to_activation_curve(spark: SparkSession, source: str) -> DataFrame:
-    """Spend-and-get activations on each day since the start and so far, per sub-segment, for timing reminders."""
+def days_to_activation_curve(spark: SparkSession, source: str, *, campaign: str = GOLDEN.campaign_id) -> DataFrame:
+    """A campaign's activations on each day since the start and so far, per sub-segment, for timing reminders."""
     activated_after = F.when(F.col("table_from").isin(labels_of("first_activated_dt")), F.col("days_to_action"))
     customers = (
-        _treated_actions(spark, source, [GOLDEN_REPORT])
+        _treated_actions(spark, source, [CAMPAIGN_REPORTS[campaign]])
         .groupBy("subsegment", CUSTOMER)
         .agg(F.min(activated_after).alias("first_day"))
     )
     return (
         frequencies(customers, "subsegment", "first_day")
-        .withColumn("days_to_action", F.explode(F.sequence(F.lit(0), F.lit(GOLDEN_REPORT.period.days - 1))))
+        .withColumn("days_to_action", F.explode(F.sequence(F.lit(0), F.lit(CAMPAIGN_PERIODS[campaign].days - 1))))
         .groupBy("subsegment", "days_to_action")
         .agg(
             *named(
@@ -84,9 +84,9 @@ def days_to_activation_curve(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def treatment_dropoff(spark: SparkSession, source: str) -> DataFrame:
-    """Why treated spend-and-get members never got the campaign, and so are missing from its report."""
-    report = GOLDEN_REPORT
+def treatment_dropoff(spark: SparkSession, source: str, *, campaign: str = GOLDEN.campaign_id) -> DataFrame:
+    """Why treated members never got their campaign, and so are missing from its report."""
+    report = CAMPAIGN_REPORTS[campaign]
     members, contacts, eligibility = read_tables(
         spark, source, "campaign_attribute", "contact_history", "account_eligibility"
     )

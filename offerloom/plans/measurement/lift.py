@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerloom.campaigns import GOLDEN_REPORT
+from offerloom.campaigns import CAMPAIGN_REPORTS, GOLDEN
 from offerloom.functions.rules import named
 from offerloom.operators.engagement import SPEND_RESULTS
 from offerloom.operators.experiments import (
@@ -71,12 +71,14 @@ def baseline_adjusted_lift(spark: SparkSession, source: str) -> DataFrame:
     return covariate_adjusted_lift(_comparable_members(spark, source), ["campaign_code"], "during_amt", "before_amt")
 
 
-def control_reweighting(spark: SparkSession, source: str, *, passes: int = 50) -> DataFrame:
-    """Weights that make the spend-and-get controls resemble the treated members who were really reached.
+def control_reweighting(
+    spark: SparkSession, source: str, *, campaign: str = GOLDEN.campaign_id, passes: int = 50
+) -> DataFrame:
+    """Weights that make a campaign's controls resemble the treated members who were really reached.
 
     The mailer's opt-in filters thin out the treated side only, so an unweighted comparison is biased.
     """
-    report, factors = GOLDEN_REPORT, ["crm_product", "crm_product_variant", "subseg"]
+    report, factors = CAMPAIGN_REPORTS[campaign], ["crm_product", "crm_product_variant", "subseg"]
     recipients = (
         read_table(spark, source, "contact_history")
         .where((F.col("marketing_program") == report.program.name) & F.col("sent_dt").isNotNull())

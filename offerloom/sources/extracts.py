@@ -48,7 +48,7 @@ def _verify(source: DataFrame, extract: DataFrame, path: str) -> int:
     # A hash skips nulls, so where they stand is hashed too.
     checksum = F.hash(*source.columns, *[F.isnull(column) for column in source.columns])
     sides = stack(
-        rows.select(F.lit(side).alias("side"), checksum.cast("decimal(10,0)").alias("checksum"))
+        rows.select(F.lit(side).alias("side"), checksum.cast("decimal(20,0)").alias("checksum"))
         for side, rows in {"source": source, "extract": extract}.items()
     )
     totals = sides.groupBy("side").agg(F.count("*"), F.sum("checksum"))

@@ -23,6 +23,8 @@ def columns(**types: T.DataType) -> T.StructType:
 
 
 SCHEMAS = {
+    # The card snapshot, one row per account. `crm_otb_amt` is what is open to buy, `crm_mob` the months
+    # on book, `ach_flag` direct debit, and `beco_grade` the risk grade from CR1 (best) to CR5.
     "account_card": columns(
         cust_acct_appl_id=TEXT,
         customer_master_id=TEXT,
@@ -42,6 +44,7 @@ SCHEMAS = {
         crm_mob=INT,
         beco_grade=TEXT,
     ),
+    # Contact details and credit limit, one row per account.
     "account_details": columns(
         cust_acct_appl_id=TEXT,
         crm_product=TEXT,
@@ -54,6 +57,7 @@ SCHEMAS = {
         curr_bal_amt=MONEY,
         stmt_pref_flag=TEXT,
     ),
+    # The consent feed, which may repeat an account. In the opt-in columns 'I' allows mail and 'O' forbids it.
     "account_eligibility": columns(
         cust_acct_appl_id=TEXT,
         marketable_cards_flag=TEXT,
@@ -64,6 +68,7 @@ SCHEMAS = {
         spamhaus_optin=TEXT,
         email_optout=TEXT,
     ),
+    # Posted transactions of all ledgers (`orgnbr`). Rows with one `txn_id` are redelivered copies.
     "card_txn": columns(
         txn_id=BIGINT,
         cust_acct_appl_id=TEXT,
@@ -78,6 +83,7 @@ SCHEMAS = {
         crm_mobilewallet_type=TEXT,
         load_dt=TIME,
     ),
+    # Cards added to phone wallets, from two card systems.
     "mobile_wallet": columns(
         cust_acct_appl_id=TEXT,
         source_system=TEXT,
@@ -85,8 +91,11 @@ SCHEMAS = {
         wallet_type=TEXT,
         provision_date=TIME,
     ),
+    # Attempts to link an account to the mobile app.
     "account_link": columns(account_number=TEXT, event_date=TIME, linking_type=TEXT),
+    # Customer service cases, from two case systems. `long_account` ends with the account id.
     "service_case": columns(long_account=TEXT, source_system=TEXT, action_code=TEXT, create_dt=TIME),
+    # Monthly model scores: the chances of no purchases, of up to or over 500 more, and of less.
     "propensity_score": columns(
         cust_acct_appl_id=TEXT,
         score_model=TEXT,
@@ -97,6 +106,7 @@ SCHEMAS = {
         y_sch_more_over_500=DOUBLE,
         y_sch_less=DOUBLE,
     ),
+    # The mailing platform's launches. A campaign may have many, under several names.
     "launch_state": columns(
         campaign_id=BIGINT,
         campaign_name=TEXT,
@@ -106,6 +116,7 @@ SCHEMAS = {
         launch_type=TEXT,
         launch_completed_dt=TIME,
     ),
+    # Raw email events, with the time at which each happened (captured) and arrived (stored).
     "email_event": columns(
         customer_id=TEXT,
         campaign_id=BIGINT,
@@ -115,6 +126,7 @@ SCHEMAS = {
         offer_category=TEXT,
         event_stored_dt=TIME,
     ),
+    # One row per email or SMS contact, with a time for each action that followed.
     "contact_history": columns(
         customer_id=TEXT,
         channel=TEXT,
@@ -130,6 +142,7 @@ SCHEMAS = {
         marketing_strategy=TEXT,
         marketing_program=TEXT,
     ),
+    # Members and results of past campaigns, as an outside system reports them.
     "campaign_attribute": columns(
         customer_id=TEXT,
         campaign_code=TEXT,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offerloom.campaigns import GOLDEN, GOLDEN_REPORT, ONBOARDING, RUN_DATE
+from offerloom.campaigns import CAMPAIGN_PERIODS, CAMPAIGN_REPORTS, GOLDEN, ONBOARDING, RUN_DATE
 from offerloom.functions.dates import day_of
 from offerloom.functions.money import sum_where
 from offerloom.functions.rules import named
@@ -65,6 +65,7 @@ def stream_offer_progress(
     source: str,
     target: str | None = None,
     *,
+    campaign: str = GOLDEN.campaign_id,
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
@@ -72,14 +73,15 @@ def stream_offer_progress(
 
     Purchases count on the day they were made, so a late posting can move that day back.
     """
-    table = stored_table(spark, target, "offer_progress")
-    purchases = Purchases(GOLDEN.period).of(stream_table(spark, source, "card_txn", files_per_batch)).select(*POSTING)
+    table = stored_table(spark, target, f"{campaign}_offer_progress")
+    postings = stream_table(spark, source, "card_txn", files_per_batch)
+    purchases = Purchases(CAMPAIGN_PERIODS[campaign]).of(postings).select(*POSTING)
     log = EventLog(purchases, table.path, "load_dt")
 
     def summarise(batch: DataFrame, number: int) -> DataFrame:
         thresholds = (
             read_table(spark, source, "campaign_attribute")
-            .where((F.col("campaign_code") == GOLDEN.campaign_id) & (F.col("control_group") == "N"))
+            .where((F.col("campaign_code") == campaign) & (F.col("control_group") == "N"))
             .groupBy(CUSTOMER)
             .agg(F.min("threshold").alias("threshold"))
             .dropna()
@@ -105,7 +107,10 @@ def stream_onboarding_spend(
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
-    """Keep each new account's purchases so far, and the days of its first purchase, financing and repayment."""
+    """Keep each new account's purchases so far, and the days of its first purchase, financing and repayment.
+
+    Refresh the card snapshot first: postings of an account that it lacks when they arrive are not counted.
+    """
     table = stored_table(spark, target, "onboarding_spend")
     postings = (
         stream_table(spark, source, "card_txn", files_per_batch)
@@ -142,6 +147,7 @@ def stream_campaign_activations(
     source: str,
     target: str | None = None,
     *,
+    campaign: str = GOLDEN.campaign_id,
     files_per_batch: int | None = None,
     every: str | None = None,
 ) -> DataFrame:
@@ -150,11 +156,11 @@ def stream_campaign_activations(
     An earlier activation that arrives late moves its customer to another day. So each customer's
     first activation is stored, and the few counts are taken anew from that table.
     """
-    report, target = GOLDEN_REPORT, output_folder(spark, target)
-    table, firsts = stored_table(spark, target, "daily_activations"), stored_table(spark, target, "first_activations")
+    report, period, target = CAMPAIGN_REPORTS[campaign], CAMPAIGN_PERIODS[campaign], output_folder(spark, target)
+    table, firsts = (stored_table(spark, target, f"{campaign}_{kind}_activations") for kind in ("daily", "first"))
     activations = (
         stream_table(spark, source, "contact_history", files_per_batch)
-        .where((F.col("marketing_program") == report.program.name) & report.period.has_time("first_activated_dt"))
+        .where((F.col("marketing_program") == report.program.name) & period.has_time("first_activated_dt"))
         .groupBy(CUSTOMER)
         .agg(F.min(F.struct("first_activated_dt", "channel")).alias("first"))
         .select(CUSTOMER, day_of("first.first_activated_dt").alias("activation_dt"), "first.channel")

@@ -73,6 +73,16 @@ def test_a_late_posting_moves_the_qualifying_day_back(spark, warehouse, target):
     assert progress_after(3, "2023-11-01", 40) == [(160, 0, date(2023, 11, 10))]
 
 
+def test_two_campaigns_are_followed_separately_in_one_target(spark, warehouse, target):
+    purchase = {ACCOUNT: "a", "crm_tran_type": "SCH", "load_dt": "2024-01-10"}
+    source = warehouse.add(
+        campaign_attribute=[MEMBER, {**MEMBER, "campaign_code": "travel", "threshold": 500}],
+        card_txn=records("txn_id trandate crm_amt_net", (1, "2023-07-04", 70), (2, "2023-11-01", 20), **purchase),
+    )
+    for campaign, remaining in {"golden": 80, "travel": 430}.items():
+        assert tuples(stream_offer_progress(spark, source, target, campaign=campaign), "remaining") == [(remaining,)]
+
+
 def test_an_earlier_activation_leaves_no_empty_row_behind(spark, warehouse, target):
     warehouse.add(campaign_attribute=[MEMBER])
     for day, channel in [(date(2023, 11, 9), "email"), (date(2023, 11, 3), "sms")]:

@@ -8,6 +8,7 @@ import pytest
 from offerloom.campaigns import GOLDEN, HIGH, INACTIVE, LOW, MEDIUM, TRAVEL
 from offerloom.operators.offers import SCORE_COLUMNS, Tier, with_scores, with_tiers
 from offerloom.plans.audiences.marketable import golden_wash, rate_wash, waterfall_counts
+from offerloom.plans.audiences.publication import golden_audience
 from offerloom.plans.spend.measures import quarterly_international_spend, trailing_spend
 from offerloom.sources.schemas import ACCOUNT
 from tests.support import findings, lookup, records, tuples
@@ -152,6 +153,15 @@ def test_the_credit_limit_caps_a_threshold_only_on_request(spark):
     assert tiers(spark, careful, ["300"], limit=None)["300"][1] == 800
 
 
+def test_the_campaign_can_be_run_again_on_later_spend_and_scores(spark, warehouse):
+    purchases(warehouse, "trandate crm_amt_net", ("2023-05-01", 5000), ("2024-05-01", 250), orgnbr=160)
+    score = {ACCOUNT: "b", "score_model": "shop", "crm_product": "SHOP", "y_sch_more_over_500": 0.9}
+    warehouse.add(propensity_score=[{**score, "year_month": "2024Jun"}])
+    later = {"spend_start": "2024-01-01", "spend_end": "2024-06-30", "score_month": "2024Jun"}
+    members = golden_audience(spark, accounts(warehouse, {"a": {}, "b": {}}), cap_at_limit=True, **later)
+    assert lookup(members, "customer_id", "subseg", "threshold") == {"a": (LOW, 800), "b": (HIGH, 1000)}
+
+
 def test_a_tier_with_an_offer_needs_a_threshold():
     with pytest.raises(ValueError, match="uplift or a flat"):
         Tier("top", "true", offer="100")
