@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.functions.rules import named
-from offerloom.operators.joins import broadcast_if_small, collect_if_small, shuffle_width
+from offerloom.operators.joins import broadcast_if_small, collect_if_small
 from offerloom.operators.sampling import DEFAULT_SEED
 from offerloom.operators.spend import Purchases, each_once
 from offerloom.operators.summaries import frequencies
@@ -54,10 +54,11 @@ def _with_segment(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
         return profiles.withColumn("segment", F.lit(0))
     points = profiles.withColumn("features", array_to_vector("profile"))
     # The starting centres are sampled by position, so the rows get one fixed arrangement.
-    width = min(shuffle_width(points), accounts // ACCOUNTS_PER_TASK + 1)
+    width = min(int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")), accounts // ACCOUNTS_PER_TASK + 1)
     arranged = points.repartition(width, ACCOUNT).sortWithinPartitions(ACCOUNT).persist()
+    # Spark's block solver fails when there are fewer different points than segments.
     learners = [
-        KMeans(k=segments, seed=seed + attempt, initSteps=segments, maxIter=100, predictionCol="segment")
+        KMeans(k=segments, seed=seed + attempt, initSteps=segments, maxIter=100, solver="row", predictionCol="segment")
         for attempt in range(ATTEMPTS)
     ]
     try:

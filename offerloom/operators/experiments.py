@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from offerloom.functions.rules import first_match, holds, named
 from offerloom.functions.text import is_member
-from offerloom.operators.joins import shuffle_width
 from offerloom.operators.sampling import ticket
 from offerloom.sources.schemas import CUSTOMER
 
@@ -45,7 +44,12 @@ def distinct_results(attributes: DataFrame) -> DataFrame:
 
 
 def _of_group(treated: bool, column: str) -> Column:
-    return F.when(F.col("treated") == treated, F.col(column).cast("double"))
+    return F.when(F.col("treated") == treated, F.col(column))
+
+
+def _mean(values: Column) -> Column:
+    """Aggregate: amounts are added up exactly, so that their mean does not depend on the order of rows."""
+    return F.try_divide(F.sum(values).cast("double"), F.count(values))
 
 
 def compare_groups(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
@@ -53,7 +57,7 @@ def compare_groups(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
 
     `lift` is the difference of the two means, and `std_error` its standard error.
     """
-    figures = {"n": F.count, "mean": F.avg, "variance": F.var_samp}
+    figures = {"n": F.count, "mean": _mean, "variance": F.var_samp}
     groups = rows.groupBy(*by).agg(
         *[
             aggregate(_of_group(treated, value)).alias(f"{figure}_{group}")
@@ -75,7 +79,7 @@ def covariate_adjusted_lift(rows: DataFrame, by: Sequence[str], outcome: str, co
     def moments(treated: bool) -> Column:
         x, y = _of_group(treated, covariate), _of_group(treated, outcome)
         return F.struct(
-            *named(n=F.count(y), x=F.avg(x), y=F.avg(y), xx=F.var_samp(x), xy=F.covar_samp(x, y), yy=F.var_samp(y))
+            *named(n=F.count(y), x=_mean(x), y=_mean(y), xx=F.var_samp(x), xy=F.covar_samp(x, y), yy=F.var_samp(y))
         )
 
     def squared_error(group: str) -> Column:
@@ -132,9 +136,11 @@ def bootstrap_lift(rows: DataFrame, by: str, amount: str, resamples: int, seed:
         .withColumn("ticket", ticket([by, "treated", "slice"], seed, "bootstrap"))
     )
     layout = f"{by} {dict(rows.dtypes)[by]}, treated boolean, resample bigint, n bigint, cents double"
+    # The slices are few bytes but much work, so adaptive execution must not merge them into one task.
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, STRIPES)
     ends = F.percentile(F.expr("if(resample > 0, lift, NULL)"), [(1 - level) / 2, (1 + level) / 2])
     return (
-        amounts.repartition(shuffle_width(rows), by, "treated", "slice")
+        amounts.repartition(tasks, by, "treated", "slice")
         .groupBy(by, "treated", "slice")
         .applyInArrow(resample, layout)
         .groupBy(by, "resample")

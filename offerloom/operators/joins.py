@@ -21,10 +21,6 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), frames)
 
 
-def shuffle_width(frame: DataFrame) -> int:
-    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def join_on(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner", *, match_nulls: bool = False
 ) -> DataFrame:

@@ -79,7 +79,7 @@ def load_email_feed(
 
 
 def apply_spend_load(table: StoredTable, transactions: DataFrame, until: datetime) -> None:
-    """Add the purchases that were loaded since the table's last load and before `until`.
+    """Add the purchases that were loaded after the table's last load, up to and including `until`.
 
     The table records its loads in the same step as their rows, so none is ever added twice. A
     redelivered row has the load time of its original, which puts both in the same load.
@@ -89,8 +89,8 @@ def apply_spend_load(table: StoredTable, transactions: DataFrame, until: datetim
         since = datetime.fromisoformat(loads[-1])
         if until <= since:
             return
-        transactions = transactions.where(F.col("load_dt") >= time_literal(since))
-    loaded = transactions.where((F.col("load_dt") < time_literal(until)) & F.col("trandate").isNotNull())
+        transactions = transactions.where(F.col("load_dt") > time_literal(since))
+    loaded = transactions.where((F.col("load_dt") <= time_literal(until)) & F.col("trandate").isNotNull())
     months = (
         each_once(Purchases().of(loaded), "trandate", "crm_amt_net", "crm_intl_flag", "load_dt")
         .groupBy(ACCOUNT, month_number("trandate").alias("tran_year_mth"))
@@ -116,14 +116,14 @@ def monthly_spend_upsert(
 ) -> DataFrame:
     """Bring the table of monthly purchases per account up to date; a late posting restates its own month.
 
-    What has arrived since the last run is merged in loads that end at each of the `cuts`, then the rest.
+    What has arrived since the last run is merged in loads that end before each of the `cuts`, then the rest.
     The next run starts after the latest load time seen, so run this only once a load is complete.
     """
     table = stored_table(spark, target, "monthly_spend", sorted_by="tran_year_mth")
     transactions = read_table(spark, source, "card_txn")
     latest = transactions.agg(F.max("load_dt")).first()[0] or datetime(1970, 1, 1)
-    ends = [end for cut in cuts if (end := datetime.fromisoformat(str(cut))) <= latest]
-    for until in [*sorted(ends), latest + timedelta(microseconds=1)]:
+    ends = [datetime.fromisoformat(str(cut)) - timedelta(microseconds=1) for cut in cuts]
+    for until in [*sorted(end for end in ends if end < latest), latest]:
         apply_spend_load(table, transactions, until)
     return table.read()
 

@@ -137,12 +137,13 @@ def test_one_seed_gives_the_same_segments_from_reordered_purchases(spark, messy,
     assert lookup(results[0], ACCOUNT, "segment") == lookup(results[1], ACCOUNT, "segment")
 
 
-@pytest.mark.parametrize("kinds", ["a" * 200 + "bcd", "aab"])
-def test_rare_profiles_get_segments_of_their_own(spark, warehouse, kinds):
-    postings = [(number, str(number), group) for number, group in enumerate(kinds)]
+@pytest.mark.parametrize("baskets", [["a"] * 200 + ["b", "c", "d"], ["ab", "ab", "aaab"], ["ab", "ab"]])
+def test_each_of_up_to_four_different_profiles_gets_its_own_segment_however_rare(spark, warehouse, baskets):
+    bought = [(str(account), group) for account, basket in enumerate(baskets) for group in basket]
+    postings = [(number, *purchase) for number, purchase in enumerate(bought)]
     warehouse.add(card_txn=records(f"txn_id {ACCOUNT} mcc_group", *postings, crm_tran_type="SCH", crm_amt_net=1))
     found = set(tuples(spender_segments(spark, warehouse.path, min_purchases=1), "segment", "distance"))
-    assert [distance for _, distance in found] == [0] * len(set(kinds))
+    assert [distance for _, distance in found] == [0] * len(set(baskets))
 
 
 def test_a_member_is_scored_even_with_nothing_to_learn_from(spark, warehouse):
