@@ -163,4 +163,5 @@ def lay_out(members: DataFrame, audience: Audience) -> DataFrame:
 def published_rows(members: DataFrame, audience: Audience) -> DataFrame:
     """What the mailing platform gets: the members in the audience's layout, and test rows copied from them."""
     rows = lay_out(members, audience)
-    return rows.unionByName(make_seeds(rows, audience.seed_cell, audience.seed_sets, audience.seed).drop("seed_set"))
+    seeds = make_seeds(rows, audience.seed_cell, audience.seed_sets, audience.seed)
+    return rows.unionByName(seeds.select(*rows.columns))

@@ -16,7 +16,10 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": "4",
+        "spark.default.parallelism": "2",
         "spark.driver.memory": "6g",
+        # The tables are so small that optimising the JVM's code would take longer than running it.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         # A zone with daylight saving, so that any conversion of the zoneless times shows.
         "spark.sql.session.timeZone": "Australia/Sydney",

@@ -25,7 +25,7 @@ from offerloom.sources.schemas import ACCOUNT, CUSTOMER
 from offerloom.sources.tables import StoredTable, output_table
 from offerloom.sources.warehouse import SchemaMismatch
 from tests.messy import ACCOUNTS, messy_tables
-from tests.support import findings, stated, stopping_at, tally, tuples
+from tests.support import findings, sql_result, stated, stopping_at, tally, tuples
 
 FLAGS = ("offer_activated_flag", "spend_qualified_flag")
 DATES = ("expiry_date", "campaign_start_date", "campaign_end_date")
@@ -196,6 +196,37 @@ def test_a_campaign_can_be_built_from_its_specification_alone(spark, published):
     assert_spend_offer_seeds(members, seeds, CELL)
 
 
+def test_a_specification_may_segment_by_a_column_and_choose_its_own_layout(spark, messy, target, tmp_path):
+    layout = [CUSTOMER, "first_name", "crm_product", "seg", "subseg", "control_group", "channel"]
+    file = tmp_path / "spring.toml"
+    file.write_text(f"""
+        campaign_id = "spring"
+        period = {{ start = 2024-09-01, end = 2024-09-30 }}
+        expiry = 2024-09-02
+        control_share = 0.5
+        layout = {layout}
+        fixed = {{ channel = "SMS" }}
+        seed_cell = ["seg"]
+        seed_sets = [{{ draw = "any", flags = {{ offer_activated_flag = "Y" }} }}]
+        wash = {{ products = ["ROAM"], exclusions = [], card_columns = ["beco_grade"] }}
+        segments = {{ column = "beco_grade" }}
+        arms = {{ otherwise = "ALL" }}
+    """)
+    assert configured_campaign_audience(spark, messy, target, specification=str(file)).columns == layout
+    members, seeds = stored(spark, target, "spring")
+    expected = sql_result(
+        messy,
+        f"""
+        SELECT {ACCOUNT}, first_name, beco_grade, 'SMS'
+        FROM account_details d JOIN account_eligibility USING ({ACCOUNT}) JOIN account_card USING ({ACCOUNT})
+        WHERE d.crm_product = 'ROAM' AND beco_grade IS NOT NULL
+        """,
+    )
+    assert tuples(members, CUSTOMER, "first_name", "subseg", "channel") == tuples(expected)
+    assert_share(members, ["subseg"], "control_group", "Y", 1, 2)
+    assert tuples(seeds, CUSTOMER, "control_group") == [("TEST_ROAM_SEED_1", "N")]
+
+
 @pytest.mark.parametrize(
     "old, new",
     [

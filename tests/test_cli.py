@@ -1,4 +1,5 @@
 import logging
+from pathlib import Path
 
 import pytest
 
@@ -27,6 +28,11 @@ def test_every_job_is_listed_and_described(run):
     assert '--set start="2024-02-26"' in run("describe", "rate_audience")
 
 
+def test_the_catalogue_has_every_job():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name in JOBS if f"**`{name}`**" not in catalogue] == []
+
+
 def test_a_result_is_stored_under_its_name_and_can_be_queried(spark, run, messy, target):
     run("run", "trailing_spend", "--source", messy, "--target", target, "--set", "ledgers=450", "--show", "0")
     ledgers = tally(output_table(spark, target, "trailing_spend").read(), "orgnbr")
