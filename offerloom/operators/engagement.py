@@ -180,7 +180,10 @@ def attribute_actions(attributes: DataFrame, actions: DataFrame, report: Report)
     active = actions.select(CUSTOMER).distinct()
     untouched = join_on(members.where("control_group = 'Y'"), active, [CUSTOMER], "left_anti")
     labels = broadcast_if_small(label_segments(attributes, [report]).select("subsegment", "threshold_name"))
-    return join_on(stack([actions_in_window(members, actions), untouched]), labels, ["subsegment"], "left").select(
+    # A campaign's contacts lie together in the history. A broadcast join would leave all work to the few tasks
+    # that scan them.
+    paired = actions_in_window(members.hint("merge"), actions)
+    return join_on(stack([paired, untouched]), labels, ["subsegment"], "left").select(
         *actions.columns,
         "subsegment",
         "offer",
