@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from offerloom.operators.joins import stack
 from offerloom.session import side_by_side
 from offerloom.sources.scratch import output_location
-from offerloom.sources.tables import Check, output_table
+from offerloom.sources.tables import output_table
 
 LOGGED_PER_CHECK = 25
 
@@ -41,18 +41,13 @@ def record_findings(spark: SparkSession, target: str | None, table: str, checks:
 
 
 def publish(
-    spark: SparkSession,
-    target: str | None,
-    table: str,
-    rows: DataFrame,
-    findings: Mapping[str, DataFrame],
-    check: Check | None = None,
+    spark: SparkSession, target: str | None, table: str, rows: DataFrame, findings: Mapping[str, DataFrame]
 ) -> DataFrame:
-    """Replace a table and its findings, and return the table as stored. `check` may veto it by raising."""
+    """Replace a table and its findings, and return the table as stored."""
     target = output_location(spark, target)
     stored, _ = side_by_side(
         spark,
-        lambda: output_table(spark, target, table).replace(rows, check=check),
+        lambda: output_table(spark, target, table).replace(rows),
         lambda: record_findings(spark, target, table, findings),
     )
     return stored
