@@ -16,21 +16,26 @@ from offerloom.operators.joins import join_on, stack
 from offerloom.sources.scratch import materialize
 
 
-def _renamed(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
+def replace_by_root(rows: DataFrame, column: str, mapping: DataFrame) -> DataFrame:
     """Replace each `node` of the mapping by its `root` in one column."""
     moved = join_on(rows, mapping.toDF(column, "_root"), [column], "left")
     return moved.withColumn(column, F.coalesce("_root", column)).drop("_root")
 
 
 def _merge_neighbours(links: DataFrame, step: int) -> DataFrame:
-    """Send every node to the first among itself and its neighbours, in a random order new to this step."""
+    """Send every node to the first among itself and its neighbours, in a random order new to this step.
+
+    A node with one link goes where its neighbour goes instead, so a star of any size takes one step.
+    """
 
     def place(node: str) -> Column:
         return F.struct(F.xxhash64(F.lit(step), node).alias("ticket"), F.col(node).alias("node"))
 
-    first = F.least(place("a"), place("b"))
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"), first.alias("first"))
-    return ends.groupBy("node").agg(F.min("first")["node"].alias("root"))
+    ends = links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
+    first = F.min(F.least(place("node"), place("neighbour")))["node"]
+    guide = F.when(F.count("*") == 1, F.min("neighbour")).otherwise(F.col("node"))
+    choices = ends.groupBy("node").agg(first.alias("root"), guide.alias("guide"))
+    return join_on(choices.drop("root"), choices.selectExpr("node AS guide", "root"), ["guide"]).select("node", "root")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -41,10 +46,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         if links.isEmpty():
             break
         steps.append(materialize(_merge_neighbours(links, step)))
-        links = _renamed(_renamed(links, "a", steps[-1]), "b", steps[-1])
+        links = replace_by_root(replace_by_root(links, "a", steps[-1]), "b", steps[-1])
     roots = links.toDF("node", "root")
     for mapping in reversed(steps):
-        roots = _renamed(mapping, "root", roots)
+        roots = replace_by_root(mapping, "root", roots)
     return roots
 
 
@@ -61,8 +66,8 @@ def with_identity_group(rows: DataFrame, key: str, first_id: str, second_id: str
     pairs = ids.select("a", "b").dropna()
     # Nearly all second ids go with one first id. Replacing them by it leaves few links to follow.
     anchors = materialize(pairs.groupBy("b").agg(F.min("a").alias("a")))
-    roots = connected_components(_renamed(pairs, "b", anchors))
-    anchored = _renamed(ids.where("a IS NULL"), "b", anchors)
+    roots = connected_components(replace_by_root(pairs, "b", anchors))
+    anchored = replace_by_root(ids.where("a IS NULL"), "b", anchors)
     labels = stack([ids.where("a IS NOT NULL"), anchored])
     labelled = labels.select(key, F.coalesce("a", "b", F.concat(F.lit("0:"), key)).alias(into))
-    return materialize(_renamed(labelled, into, roots))
+    return materialize(replace_by_root(labelled, into, roots))

@@ -20,6 +20,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """The path in full, with its scheme, as libraries other than Hadoop need it."""
+        return self._fs.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def is_file(self, path: str) -> bool:
         return self.exists(path) and self._fs.getFileStatus(self._path(path)).isFile()
 
