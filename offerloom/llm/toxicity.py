@@ -213,7 +213,8 @@ def train_toxicity(
         harmless = _telling_features(examples, max_features)
         numbers = {feature: number for number, feature in enumerate(harmless)}
         rows, penalty = _toxic_rows(examples, numbers), _swap_penalty(examples, numbers, identity_terms)
-    *weights, bias = _fit(rows, np.array(list(harmless.values())) + sparsity, penalty, fairness).tolist()
+    # Over the bias, half the squared change is about the divergence between a harmless sentence's two predictions.
+    *weights, bias = _fit(rows, np.array(list(harmless.values())) + sparsity, penalty, fairness / _MIN_BIAS).tolist()
     return ToxicityModel(_MIN_BIAS + bias, {feature: weight for feature, weight in zip(numbers, weights) if weight})
 
 
