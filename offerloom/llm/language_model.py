@@ -231,8 +231,10 @@ def train_language_model(
         vocabulary, frequencies = count_words(spelt)
         blocks = stored(with_word_ids(spelt, vocabulary, frequencies.words))
     shards = max(math.ceil(frequencies.tokens / shard_tokens), shuffle_partitions(spark))
-    # The word of rank r has at most 1 / r of the tokens, so one that is not spread fills under an eighth of a shard.
-    layout = Layout(files.uri(location), list(discounts), shards, min(8 * shards, MAX_SPREAD_WORDS, frequencies.words))
+    # A word that is not spread fills at most an eighth of a shard.
+    frequent = np.count_nonzero(frequencies.counts > frequencies.tokens / shards / 8)
+    spread_words = min(int(frequencies.first_ids[frequent]), MAX_SPREAD_WORDS)
+    layout = Layout(files.uri(location), list(discounts), shards, spread_words)
     model = LanguageModel(layout, vocabulary, frequencies, _write_shards(blocks, layout, frequencies))
     if folder:
         _keep(model, location)
