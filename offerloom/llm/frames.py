@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import contextlib
+import operator
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from offerloom.llm.expressions import scan
 from offerloom.session import configured
 from offerloom.sources.scratch import materialize, materialized
 
@@ -52,15 +54,15 @@ def with_total_before(
     """
     amount = F.col(weight) if weight else F.lit(1)
     part = F.floor(ticket * shuffle_partitions(rows.sparkSession))
-    # The group is never a constant, or Spark would warn of a window over a whole table.
-    group = F.struct(F.isnan(ticket).alias("_none"), *within)
-    sliced = rows.withColumn("_slice", F.struct(group.alias("group"), part.alias("part")))
-    over_slices = Window.partitionBy("_slice.group").orderBy("_slice.part")
-    before = (
-        sliced.groupBy("_slice")
-        .agg(F.sum(amount).alias("_total"))
-        .select("_slice", (F.sum("_total").over(over_slices) - F.col("_total")).alias("_before"))
-    )
+    sliced = rows.withColumn("_slice", F.struct(*within, part.alias("_part")))
+    totals = sliced.groupBy("_slice").agg(F.sum(amount).alias("_total"))
+    in_order = F.sort_array(F.collect_list(F.struct("_slice", "_total"))).alias("_slices")
+    groups = totals.groupBy(*(F.col("_slice")[name] for name in within)).agg(in_order)
+
+    def offset(entry: Column, end: Column) -> Column:
+        return F.struct(entry["_slice"].alias("_slice"), (end - entry["_total"]).alias("_before"))
+
+    before = groups.select(F.inline(F.zip_with("_slices", scan(F.col("_slices._total"), operator.add), offset)))
     inside = Window.partitionBy("_slice").orderBy(ticket, *ties).rowsBetween(Window.unboundedPreceding, 0)
     total = F.col("_before") + F.sum(amount).over(inside) - amount
     return sliced.join(before, "_slice").select(*rows.columns, total.alias(into))
