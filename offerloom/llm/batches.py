@@ -24,6 +24,8 @@ def bounded_slices(batches: Batches, *columns: str, max_bytes: int = SLICE_BYTES
             stop = max(start + 1, int(np.searchsorted(ends, used + max_bytes, "right")))
             yield batch.slice(start, stop - start)
             start = stop
+        # Arrow's allocator would otherwise keep its high-water mark for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
 
 
 def each_row(batches: Batches) -> Iterator[dict[str, Any]]:

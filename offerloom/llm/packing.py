@@ -9,10 +9,8 @@ best-fit pass over the whole corpus, whatever the number of tasks.
 from __future__ import annotations
 
 import itertools
-import os
-import re
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from pathlib import Path
 from typing import NamedTuple
 
@@ -20,44 +18,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
-from tokenizers.pre_tokenizers import ByteLevel
 
 from offerloom.llm.batches import Batches, bounded_slices
 from offerloom.llm.expressions import document_id, quotient, text_of, uniform
 from offerloom.llm.frames import stored, with_total_before
+from offerloom.llm.tokenizing import Encoder, merge_ranks
 
 SEQUENCE_TOKENS = 2048
 BROADCAST_PLACEMENTS = 500_000
-
-# The tokenizer needs about a hundred times the memory of the text that it is given.
-STRETCH_CHARS = 100_000
-_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
-
-
-def _load_tokenizer(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.encode_special_tokens = True
-    return tokenizer
-
-
-def _stretches(text: str) -> Iterator[str]:
-    """The text in parts that end just before a lone space, where a byte-level tokenizer splits it anyway."""
-    start = 0
-    while gap := _BETWEEN_WORDS.search(text, start + STRETCH_CHARS):
-        yield text[start : gap.start()]
-        start = gap.start()
-    yield text[start:]
-
-
-def _token_ids(tokenizer: Tokenizer, text: str, end_id: int) -> np.ndarray:
-    splitter = tokenizer.pre_tokenizer
-    separable = tokenizer.normalizer is None and isinstance(splitter, ByteLevel) and splitter.use_regex
-    parts = _stretches(text) if separable else [text]
-    ids = (tokenizer.encode_batch_fast([part], add_special_tokens=False)[0].ids for part in parts)
-    return np.concatenate([np.array(part, "<u4") for part in itertools.chain(ids, [[end_id]])])
+# The more text is encoded together, the smaller the share of its words that are distinct.
+ENCODED_BYTES = 8 * 2**20
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -68,18 +38,18 @@ def tokenize_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity:
     is `end_id` alone, and the name of a special token in a text is ordinary text. Every row counts,
     also a repeated one or one without an id. Other columns are dropped.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    tokenizer = docs.sparkSession.sparkContext.broadcast((definition, merge_ranks(definition)))
     names = ["doc_id", "piece", "start", "length", "ids"]
     schema = pa.schema(zip(names, [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]))
 
     def cut(batches: Batches) -> Batches:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = None
-        for batch in bounded_slices(batches, "text"):
-            tokenizer = tokenizer or _load_tokenizer(definition.value)
-            rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                ids = _token_ids(tokenizer, text, end_id)
+        encoder = None
+        for batch in bounded_slices(batches, "text", max_bytes=ENCODED_BYTES):
+            encoder = encoder or Encoder(*tokenizer.value)
+            (all_ids, offsets), rows = encoder.encode(batch["text"]), []
+            for doc_id, (first, last) in zip(batch["doc_id"].to_pylist(), itertools.pairwise(offsets)):
+                ids = np.append(all_ids[first:last], end_id).astype("<u4")
                 edges = [0, *reversed(range(len(ids), 0, -capacity))]
                 for piece, (start, end) in enumerate(itertools.pairwise(edges)):
                     rows.append((doc_id, piece, start, end - start, ids[start:end].tobytes()))
