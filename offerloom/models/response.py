@@ -60,7 +60,8 @@ def offer_activation_model(
     scored = with_chances(new, FEATURES, fit_classifier(earlier, FEATURES, "activated", 2, PENALTY), "chances")
     rows = scored.select(CUSTOMER, "activated", F.col("chances")[1].alias("probability"))
     predictions = output_table(spark, target, "offer_activation").replace(rows)
-    area = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="activated").evaluate(predictions)
+    unbinned = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol="activated", numBins=0)
+    area = unbinned.evaluate(predictions)
     quality = predictions.agg(
         *named(
             members="count(*)",

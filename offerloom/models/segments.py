@@ -5,12 +5,13 @@ from __future__ import annotations
 import functools
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from offerloom.functions.rules import named
-from offerloom.operators.joins import broadcast_if_small, collect_if_small
+from offerloom.operators.joins import broadcast_if_small, join_on
+from offerloom.operators.ordering import with_position
 from offerloom.operators.sampling import DEFAULT_SEED
 from offerloom.operators.spend import Purchases, each_once
 from offerloom.operators.summaries import frequencies
@@ -20,39 +21,33 @@ from offerloom.sources.scratch import materialize
 from offerloom.sources.tables import output_table
 from offerloom.sources.warehouse import read_table
 
-# Merchant category codes have four digits, so there cannot be more groups of them than this.
-MAX_MERCHANT_GROUPS = 10_000
 ACCOUNTS_PER_TASK = 50_000
 ATTEMPTS = 3
 
 
-def _profiles(transactions: DataFrame, min_purchases: int) -> tuple[DataFrame, list[str]]:
-    """Each account's `purchases` and `profile`, their shares in the merchant groups; and those groups."""
+def _shares(transactions: DataFrame, min_purchases: int) -> DataFrame:
+    """Each account's `share` of its `purchases` in every merchant group where it made any."""
     purchases = each_once(Purchases().of(transactions).where("mcc_group IS NOT NULL"), "mcc_group")
-    accounts = materialize(
-        frequencies(purchases, ACCOUNT, "mcc_group")
-        .groupBy(ACCOUNT)
-        .agg(*named(purchases="sum(n)", counts="map_from_entries(collect_list(struct(mcc_group, n)))"))
-        .where(F.col("purchases") >= min_purchases)
-    )
-    found = collect_if_small(accounts.select(F.explode(F.map_keys("counts"))).distinct(), MAX_MERCHANT_GROUPS)
-    if found is None:
-        raise ValueError(f"mcc_group has over {MAX_MERCHANT_GROUPS} values, so it does not hold merchant groups")
-    groups = sorted(found.column(0).to_pylist())
-    shares = F.transform(_names(groups), lambda group: F.zeroifnull(F.col("counts")[group]) / F.col("purchases"))
-    return accounts.select(ACCOUNT, "purchases", shares.alias("profile")), groups
+    counts = frequencies(purchases, ACCOUNT, "mcc_group")
+    totals = counts.groupBy(ACCOUNT).agg(F.sum("n").alias("purchases")).where(F.col("purchases") >= min_purchases)
+    return join_on(counts, totals, [ACCOUNT]).selectExpr(ACCOUNT, "purchases", "mcc_group", "n / purchases AS share")
 
 
-def _names(groups: list[str]) -> Column:
-    return F.lit(groups).cast("array<string>")
+def _profiles(shares: DataFrame) -> DataFrame:
+    """Each account's shares as the sparse vector `features`, over however many groups there are."""
+    groups = with_position(shares.select("mcc_group").distinct(), ["mcc_group"], size_into="groups")
+    entries = F.expr("sort_array(collect_list(struct(int(position - 1) AS index, share)))").alias("entries")
+    # This is how Spark stores a sparse vector, so no user function is needed to make one.
+    sparse = "struct(0Y AS type, int(groups) AS size, entries.index AS indices, entries.share AS values) AS features"
+    rows = join_on(shares, groups, ["mcc_group"]).groupBy(ACCOUNT, "groups").agg(entries).selectExpr(ACCOUNT, sparse)
+    return materialize(rows, rows.select(ACCOUNT).schema.add("features", VectorUDT()))
 
 
-def _with_segment(profiles: DataFrame, segments: int, seed: int) -> DataFrame:
-    """Add `segment` from the best of a few k-means runs, each of which may end in a poor local optimum."""
-    accounts = profiles.count()
+def _segments_of(points: DataFrame, segments: int, seed: int) -> DataFrame:
+    """Each account's `segment`, from the best of a few k-means runs, each of which may end in a poor local optimum."""
+    accounts = points.count()
     if not accounts:
-        return profiles.withColumn("segment", F.lit(0))
-    points = profiles.withColumn("features", array_to_vector("profile"))
+        return points.select(ACCOUNT, F.lit(0).alias("segment"))
     # The starting centres are sampled by position, so the rows get one fixed arrangement.
     width = min(int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")), accounts // ACCOUNTS_PER_TASK + 1)
     arranged = points.repartition(width, ACCOUNT).sortWithinPartitions(ACCOUNT).persist()
@@ -81,16 +76,22 @@ def spender_segments(
 ) -> DataFrame:
     """Cluster accounts by their mix of merchant groups; `distance` says how untypical each is of its segment.
 
-    Each segment's size and mean share per merchant group are stored as `spender_segment_profiles`.
+    Each segment's size and mean share of every group that it buys in are stored as `spender_segment_profiles`.
     """
-    profiles, groups = _profiles(read_table(spark, source, "card_txn"), min_purchases)
-    assigned = _with_segment(profiles, segments, seed)
+    shares = materialize(_shares(read_table(spark, source, "card_txn"), min_purchases))
+    assigned = _segments_of(_profiles(shares), segments, seed)
+    placed, key = join_on(shares, assigned, [ACCOUNT]), ["segment", "mcc_group"]
+    sizes = broadcast_if_small(frequencies(assigned, "segment", into="accounts"))
+    sums = placed.groupBy(*key).agg(F.sum("share").alias("total")).join(sizes, "segment")
     means = output_table(spark, target, "spender_segment_profiles").replace(
-        assigned.select("segment", F.inline(F.arrays_zip(_names(groups).alias("mcc_group"), "profile")))
-        .groupBy("segment", "mcc_group")
-        .agg(*named(accounts="count(*)", mean_share="avg(profile)"))
+        sums.selectExpr(*key, "accounts", "total / accounts AS mean_share")
+    )
+    # A group where the account never buys adds its squared mean. So all are added, and the account's own taken off.
+    lengths = broadcast_if_small(means.groupBy("segment").agg(*named(whole="sum(mean_share * mean_share)")))
+    return (
+        join_on(placed, means, key)
+        .groupBy(ACCOUNT, "purchases", "segment")
+        .agg(*named(apart="sum(pow(share - mean_share, 2))", own="sum(mean_share * mean_share)"))
+        .join(lengths, "segment")
+        .selectExpr(ACCOUNT, "purchases", "segment", "apart + greatest(whole - own, 0) AS distance")
     )
-    centres = means.groupBy("segment").agg(*named(centre="sort_array(collect_list(struct(mcc_group, mean_share)))"))
-    distance = "aggregate(zip_with(profile, centre.mean_share, (own, mean) -> pow(own - mean, 2)), 0D, (a, b) -> a + b)"
-    placed = assigned.join(broadcast_if_small(centres), "segment")
-    return placed.select(ACCOUNT, "purchases", "segment", *named(distance=distance))

@@ -2,54 +2,43 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.operators.joins import BROADCAST_ROWS, collect_if_small, join_on
+from offerloom.operators.joins import join_on
 from offerloom.sources.scratch import materialize
 
+# A pass that changes no weight by more than this share of it only repeats rounding errors.
+SETTLED = 1e-14
 
-def rake(
-    cells: DataFrame,
-    factors: Sequence[str],
-    *,
-    size: str,
-    goal: str,
-    passes: int,
-    max_local_cells: int = BROADCAST_ROWS,
-) -> DataFrame:
+
+def _weighted(cells: DataFrame, multipliers: Mapping[str, DataFrame], into: str = "weight") -> DataFrame:
+    """Add the product of the multipliers of each cell's factor values."""
+    cells = cells.withColumn(into, F.lit(1.0))
+    for factor, values in multipliers.items():
+        joined = join_on(cells, values, [factor], match_nulls=True)
+        cells = joined.withColumn(into, F.col(into) * F.col("_multiplier")).drop("_multiplier")
+    return cells
+
+
+def rake(cells: DataFrame, factors: Sequence[str], *, size: str, goal: str, passes: int) -> DataFrame:
     """Add the `weight` of each sampled row to `cells`, which count both samples per combination of factors.
 
     Weights start at 1. A pass takes the factors in order and scales each value's weighted `size` to
     its `goal`; weights that sum to 0 stay 0. Null is a value.
 
-    The rows were reduced to cells beforehand. A few cells are fitted in memory, since every scaling
-    would otherwise be a Spark job of its own; more than `max_local_cells` are fitted on the cluster.
+    The cells are stored once. A weight is the product of one multiplier per factor value, and a step
+    writes only one factor's multipliers. Passes that could no longer change anything are skipped.
     """
-    cells = cells.withColumn("weight", F.lit(1.0))
-    table = collect_if_small(cells, max_local_cells)
-    if table is not None:
-        weights = _fit_weights(table, factors, size, goal, passes)
-        fitted = table.drop_columns("weight").append_column("weight", pa.array(weights))
-        return cells.sparkSession.createDataFrame(fitted, cells.schema)
-    columns = cells.columns
-    for factor in list(factors) * passes:
-        cells = materialize(cells)
-        scale = F.zeroifnull(F.try_divide(F.sum(goal), F.sum(F.col("weight") * F.col(size))))
-        scaled = join_on(cells, cells.groupBy(factor).agg(scale.alias("_scale")), [factor], match_nulls=True)
-        cells = scaled.withColumn("weight", F.col("weight") * F.col("_scale")).select(*columns)
-    return cells
-
-
-def _fit_weights(cells: pa.Table, factors: Sequence[str], size: str, goal: str, passes: int) -> np.ndarray:
-    levels = [pc.index_in(cells[factor], cells[factor].unique()).to_numpy() for factor in factors]
-    sizes, goals, weights = cells[size].to_numpy(), cells[goal].to_numpy(), np.ones(len(cells))
-    for level in levels * passes:
-        have, want = np.bincount(level, weights * sizes), np.bincount(level, goals)
-        weights *= np.divide(want, have, out=np.zeros(len(have)), where=have > 0)[level]
-    return weights
+    cells, multipliers = materialize(cells), {}
+    multiplier = F.zeroifnull(F.try_divide(F.sum(goal), F.sum(F.col("weight") * F.col(size)))).alias("_multiplier")
+    for _ in range(passes):
+        before = _weighted(cells, multipliers, "_before")
+        for factor in factors:
+            multipliers.pop(factor, None)
+            multipliers[factor] = materialize(_weighted(cells, multipliers).groupBy(factor).agg(multiplier))
+        if _weighted(before, multipliers).where(f"abs(weight - _before) > {SETTLED} * weight").isEmpty():
+            break
+    return _weighted(cells, multipliers)

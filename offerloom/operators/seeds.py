@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from offerloom.functions.rules import named, translate
 from offerloom.functions.text import TEST_MARKER
-from offerloom.operators.ordering import number_short_list
+from offerloom.operators.joins import stack
+from offerloom.operators.ordering import with_position
 from offerloom.operators.sampling import DEFAULT_SEED, ticket
+from offerloom.operators.summaries import frequencies
 from offerloom.sources.schemas import CUSTOMER
 
 
@@ -99,4 +101,20 @@ def make_seeds(
         .withColumns(flags)
     )
     test_id = F.concat_ws("_", F.lit(TEST_MARKER), F.coalesce("crm_product", F.lit("NA")), F.lit("SEED"), "_n")
-    return number_short_list(picked, ["seed_set", *group], "_n").select(test_id.alias(CUSTOMER), *picked.columns)
+    numbered = with_position(picked, [F.asc_nulls_last(column) for column in ("seed_set", *group)], "_n")
+    return numbered.select(test_id.alias(CUSTOMER), *picked.columns)
+
+
+def audit_seeds(published: DataFrame, cell: Sequence[str], sets: Sequence[SeedSet]) -> DataFrame:
+    """Per cell, control group and flags: the test rows that a published audience is `due`, and those `found` in it."""
+    group, treated = [*cell, "control_group"], F.col("control_group") == "N"
+    flags = [name for name in published.columns if any(name in each.flags for each in sets)]
+
+    def owed(each: SeedSet) -> Column:
+        values = [F.when(treated, each.flags.get(name, "N")).otherwise("N").alias(name) for name in flags]
+        applies = (F.col("n") >= each.min_rows) & (treated | F.lit(each.with_controls))
+        return F.struct(*values, applies.alias("due"))
+
+    due = frequencies(published.where(~is_seed()), *group).select(*group, F.inline(F.array(*map(owed, sets))))
+    found = published.where(is_seed()).select(*group, *flags, F.lit(True).alias("found"))
+    return stack([due.where("due"), found]).groupBy(*group, *flags).agg(*named(due="count(due)", found="count(found)"))

@@ -39,8 +39,9 @@ def contingency_table(
     # Both uses of the cells keep all their columns and rows, so Spark computes them only once.
     levels = [F.collect_set(factor).alias(factor) for factor in factors]
     grid = cells.groupBy(*within).agg(*levels, *[(F.max(name) * 0).alias(name) for name in counts])
-    for factor in factors:
-        grid = grid.withColumn(factor, F.explode(factor))
+    for done, factor in enumerate(factors):
+        # Dealt out anew before each further factor, so that no task expands a whole grid.
+        grid = (grid.repartition(*within, *factors[:done]) if done else grid).withColumn(factor, F.explode(factor))
     return (
         stack([grid.withColumn("_in_grid", F.lit(True)), cells])
         .groupBy(*within, *factors)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date
 
@@ -25,8 +26,10 @@ NO_SPEND_TIER = 4
 
 # A percentile is off by at most one position in this many.
 QUANTILE_ACCURACY = 10_000
-# A merchant's count is at most 3.5 / TRACKED_MERCHANTS of all purchases too high, and never too low.
-TRACKED_MERCHANTS = 10_000
+# A sketch of k names counts at most 3.5 / k of all purchases too many, and never too few. With this many
+# names for each merchant that could qualify, that is 7% of the share asked for.
+TRACKED_PER_QUALIFIER = 50
+LARGEST_SKETCH = 1_000_000
 SKETCHES_PER_MERGE = 1_000
 
 
@@ -48,20 +51,27 @@ def approx_spend_quantiles(
 def approx_frequent_merchants(spark: SparkSession, source: str, *, min_share: float = 0.005) -> DataFrame:
     """The merchants with at least `min_share` of all purchases, as candidates for partner offers.
 
-    Merchant names are free text with a very long tail, so each task keeps a sketch of fixed size
-    instead of a count per name. A merchant just short of the share may be reported too.
+    Merchant names are free text with a very long tail, so each task keeps a sketch sized by the share
+    instead of a count per name. A merchant just short of the share may be reported too. A share too
+    small for Spark's largest sketch is counted exactly.
     """
-    most = min(TRACKED_MERCHANTS, int(2 / min_share))
+    if not 0 < min_share <= 1:
+        raise ValueError(f"min_share must be above 0 and at most 1, not {min_share}")
+    tracked, most = math.ceil(TRACKED_PER_QUALIFIER / min_share), math.ceil(2 / min_share)
+    qualifies = F.col("purchases") / F.col("total_purchases") >= min_share
     purchases = Purchases().of(read_table(spark, source, "card_txn")).where("crm_merchant IS NOT NULL")
+    if tracked > LARGEST_SKETCH:
+        counts = frequencies(purchases, "crm_merchant", into="purchases")
+        return counts.withColumn("total_purchases", F.lit(purchases.count() or None).cast("long")).where(qualifies)
     return (
         purchases.select("crm_merchant", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE).alias("part"))
         .groupBy("part")
-        .agg(*named(sketch=f"approx_top_k_accumulate(crm_merchant, {TRACKED_MERCHANTS})", rows="count(*)"))
+        .agg(*named(sketch=f"approx_top_k_accumulate(crm_merchant, {tracked})", rows="count(*)"))
         # Grouped, so that no purchases give no row: Spark cannot combine zero sketches.
         .groupBy(F.lit("all"))
-        .agg(*named(sketch=f"approx_top_k_combine(sketch, {TRACKED_MERCHANTS})", total_purchases="sum(rows)"))
+        .agg(*named(sketch=f"approx_top_k_combine(sketch, {tracked})", total_purchases="sum(rows)"))
         .selectExpr(f"inline(approx_top_k_estimate(sketch, {most})) AS (crm_merchant, purchases)", "total_purchases")
-        .where(F.col("purchases") / F.col("total_purchases") >= min_share)
+        .where(qualifies)
     )
 
 

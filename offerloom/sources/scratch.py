@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from offerloom.sources.files import Files
 
@@ -46,13 +47,13 @@ def output_location(spark: SparkSession, target: str | None) -> str:
     return str(target) if target else scratch_path(spark)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
-    """Compute `frame` once and return it without its lineage.
+def materialize(frame: DataFrame, read_as: StructType | None = None) -> DataFrame:
+    """Compute `frame` once and return it without its lineage, if need be `read_as` other types of the same layout.
 
     Parquet is used instead of `checkpoint()` because later steps then read only the columns they
     need, and the planner knows the true size when it chooses a join.
     """
-    return _written(frame, scratch_path(frame.sparkSession))
+    return _written(frame, scratch_path(frame.sparkSession), read_as)
 
 
 @contextlib.contextmanager
@@ -63,6 +64,6 @@ def materialized(frame: DataFrame) -> Iterator[DataFrame]:
         yield _written(frame, f"{staging}/rows")
 
 
-def _written(frame: DataFrame, path: str) -> DataFrame:
+def _written(frame: DataFrame, path: str, read_as: StructType | None = None) -> DataFrame:
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return frame.sparkSession.read.schema(read_as or frame.schema).parquet(path)

@@ -11,11 +11,13 @@ import pytest
 from offerloom.operators.raking import rake
 from offerloom.plans.engagement.dashboards import approx_campaign_reach
 from offerloom.plans.measurement.lift import control_reweighting, lift_bootstrap_interval
-from offerloom.plans.spend.distributions import TRACKED_MERCHANTS, approx_frequent_merchants, approx_spend_quantiles
+from offerloom.plans.spend.distributions import approx_frequent_merchants, approx_spend_quantiles
 from offerloom.sources.schemas import CUSTOMER
 from tests.messy import messy_tables
 from tests.support import assert_same_rows, lookup, records, sql_result, stated, tally, tuples
 
+# The size of the merchants' sketch at the default share.
+TRACKED_MERCHANTS = 10_000
 FACTORS = ("crm_product", "crm_product_variant", "subseg")
 
 EXACT_REACH = """
@@ -119,12 +121,20 @@ def test_control_weights_equal_fifty_passes_done_by_hand(spark, messy):
     assert {row[:3]: row[3:] for row in tuples(control_reweighting(spark, messy))} == expected
 
 
-def test_too_many_cells_for_memory_are_fitted_on_the_cluster_to_the_same_weights(spark):
-    rows = [("a", "x", 3, 10), ("a", None, 1, 7), (None, "x", 2, 1), ("b", "x", 4, 0), ("c", None, 0, 5)]
+def test_margins_that_never_agree_are_raked_for_all_fifty_passes(spark):
+    rows = [("a", "x", 3, 0), ("a", None, 1, 7), (None, "x", 2, 1), ("b", "x", 4, 0), ("c", "y", 0, 5)]
     cells = spark.createDataFrame(rows, "f string, g string, size bigint, goal bigint")
-    fitted = rake(cells, ["f", "g"], size="size", goal="goal", passes=2, max_local_cells=1)
-    expected = raked({row[:2]: row[2] for row in rows}, {row[:2]: row[3] for row in rows}, 2)
-    assert {(f, g): weight for f, g, weight in tuples(fitted, "f", "g", "weight")} == pytest.approx(expected)
+    fitted = rake(cells, ["f", "g"], size="size", goal="goal", passes=50)
+    sizes, goals = ({row[:2]: row[column] for row in rows} for column in (2, 3))
+    weights = {(f, g): weight for f, g, weight in tuples(fitted, "f", "g", "weight")}
+    assert pytest.approx(raked(sizes, goals, 49)) != weights == pytest.approx(raked(sizes, goals, 50))
+
+
+@pytest.mark.parametrize("min_share", [5e-5, 1e-6])
+def test_a_small_share_reports_every_merchant_that_has_it(spark, warehouse, min_share):
+    purchases = [{"crm_merchant": str(number), "crm_tran_type": "SCH", "crm_amt_net": 1} for number in range(11_000)]
+    found = approx_frequent_merchants(spark, warehouse.add(card_txn=purchases), min_share=min_share)
+    assert tally(found, "purchases", "total_purchases") == {(1, 11_000): 11_000}
 
 
 @pytest.mark.parametrize(

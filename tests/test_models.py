@@ -146,6 +146,13 @@ def test_each_of_up_to_four_different_profiles_gets_its_own_segment_however_rare
     assert [distance for _, distance in found] == [0] * len(set(baskets))
 
 
+def test_segments_are_found_among_any_number_of_merchant_groups(spark, warehouse):
+    postings = [(number, str(number % 8), f"group {number // 2}") for number in range(24_000)]
+    warehouse.add(card_txn=records(f"txn_id {ACCOUNT} mcc_group", *postings, crm_tran_type="SCH", crm_amt_net=1))
+    segments = [segment for _, segment in tuples(spender_segments(spark, warehouse.path), ACCOUNT, "segment")]
+    assert segments[::2] == segments[1::2] and sorted(segments[::2]) == [0, 1, 2, 3]
+
+
 def test_a_member_is_scored_even_with_nothing_to_learn_from(spark, warehouse):
     source = warehouse.add(campaign_attribute=[{CUSTOMER: "a", "campaign_code": "rate", "control_group": "N"}])
     assert tuples(offer_activation_model(spark, source)) == [("a", 0, 0.5)]

@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from offerloom.operators.asof import with_next_time
 from offerloom.operators.identity import connected_components, with_identity_group
-from offerloom.operators.joins import collect_if_small, join_on, left_join_repeating, scan_filter, stack
+from offerloom.operators.joins import collect_if_small, join_on, left_join_repeating, stack
 from offerloom.operators.merging import changed_rows
-from offerloom.operators.ordering import number_short_list, with_position, with_running_total
+from offerloom.operators.ordering import with_position, with_running_total
 from offerloom.operators.summaries import RowCountChanged, contingency_table, flat_table, require_same_row_count
-from tests.support import assert_same_rows, configured, lookup, tuples
+from offerloom.session import configured
+from tests.support import assert_same_rows, lookup, tuples
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": False}
 
@@ -51,12 +52,6 @@ def test_rows_are_collected_only_within_the_limits_of_number_and_size(spark):
     assert collect_if_small(spark.range(40).selectExpr("repeat('x', 1000000) AS text")) is None
 
 
-def test_a_scan_filter_never_loses_a_wanted_value(sides):
-    rows, other = sides
-    assert tuples(rows.where(scan_filter(other, "key")), "ours") == [(1,), (1,), (3,)]
-    assert rows.where(scan_filter(other, "key", max_values=1)).count() == 5
-
-
 def test_positions_run_through_each_group_across_partitions(spark):
     dice = random.Random(1)
     rows = [(dice.choice(["a", "a", "b", None]), dice.randrange(20), number) for number in range(2000)]
@@ -76,11 +71,10 @@ def test_a_running_total_carries_over_from_partition_to_partition(spark):
     assert totals == {n: (n + 1, n * (n + 1) // 2, 124750) for n in range(500)}
 
 
-@pytest.mark.parametrize("max_rows", [100, 2])
-def test_a_list_is_numbered_by_code_point_with_nulls_last_whatever_its_length(spark, max_rows):
+def test_a_list_is_numbered_by_code_point_with_nulls_last(spark):
     names = ["", "B", "a", "é", "～", "😀", None]
     rows = spark.createDataFrame([(1, name) for name in reversed(names)], "kind int, name string")
-    numbered = number_short_list(rows, ["kind", "name"], "n", max_rows)
+    numbered = with_position(rows, ["kind", rows["name"].asc_nulls_last()], "n")
     assert lookup(numbered, "n", "name") == dict(enumerate(names, 1))
 
 
