@@ -52,10 +52,10 @@ def _mean(values: Column) -> Column:
     return F.try_divide(F.sum(values).cast("double"), F.count(values))
 
 
-def compare_groups(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+def compare_groups(rows: DataFrame, by: Sequence[str], value: str, *further: Column) -> DataFrame:
     """`n_`, `mean_` and sample `variance_` of the non-null values, each for `treated` and `control`.
 
-    `lift` is the difference of the two means, and `std_error` its standard error.
+    `lift` is the difference of the two means, and `std_error` its standard error. `further` are more aggregates.
     """
     figures = {"n": F.count, "mean": _mean, "variance": F.var_samp}
     groups = rows.groupBy(*by).agg(
@@ -63,7 +63,8 @@ def compare_groups(rows: DataFrame, by: Sequence[str], value: str) -> DataFrame:
             aggregate(_of_group(treated, value)).alias(f"{figure}_{group}")
             for figure, aggregate in figures.items()
             for group, treated in GROUPS.items()
-        ]
+        ],
+        *further,
     )
     std_error = "sqrt(try_divide(variance_treated, n_treated) + try_divide(variance_control, n_control))"
     return groups.select("*", *named(lift="mean_treated - mean_control", std_error=std_error))

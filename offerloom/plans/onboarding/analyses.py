@@ -19,14 +19,13 @@ from offerloom.campaigns import (
     RUN_DATE,
     WALLET_CLICK,
 )
-from offerloom.functions.dates import day_of, month_number, month_text
+from offerloom.functions.dates import date_literal, day_of, month_number, month_text
 from offerloom.functions.rules import first_match, flag, holds, named, translate
 from offerloom.functions.text import without_country
-from offerloom.operators.experiments import compare_groups
+from offerloom.operators.experiments import compare_groups, member_arms
 from offerloom.operators.joins import broadcast_if_small, join_on
 from offerloom.operators.onboarding import MILESTONES, with_progress
 from offerloom.operators.ordering import with_running_total
-from offerloom.operators.sampling import standing_holdout
 from offerloom.operators.summaries import frequencies, share_within
 from offerloom.plans.onboarding.daily import (
     milestones_of,
@@ -140,31 +139,47 @@ def onboarding_click_followthrough(spark: SparkSession, source: str, *, days: in
 def onboarding_holdout_lift(
     spark: SparkSession, source: str, *, run_date: date | str = RUN_DATE, days: int = ONBOARDING.program_days
 ) -> DataFrame:
-    """What the journey adds: the share of mailed and of held-out accounts that reach each milestone during it.
+    """What the journey adds: the share of treated and of held-out accounts that reach each milestone during it.
 
-    Only accounts that have been open for all of those `days` count.
+    The groups are those that the mailer applied, and the result says how many of each it really mailed.
+    Accounts whose planned emails disagree about the group, or that have been open for under `days`, are left
+    out. If no control went unmailed there is nothing to compare with, and `lift` is null.
     """
+    journey = read_table(spark, source, "onboarding_contact").withColumn("campaign_code", F.lit("onboarding"))
+    was_sent = F.bool_or(holds(day_of("sent_dt") <= date_literal(run_date)))
+    groups = member_arms(journey, mailed=was_sent).where("arm != 'unclear'").withColumnRenamed(CUSTOMER, ACCOUNT)
     reached = {name: flag(F.col(f"{name}_day") <= days) for name in MILESTONES}
     accounts = (
         _earliest_milestones(spark, source, run_date)
         .where(F.col("days_on_book") >= days)
-        .select(*named(treated=standing_holdout(ACCOUNT, ONBOARDING.holdout_percent) == "N", **reached))
-        .unpivot("treated", list(MILESTONES), "milestone", "reached")
+        .join(groups, ACCOUNT)
+        .select("mailed", *named(treated="arm = 'treated'", **reached))
+        .unpivot(["treated", "mailed"], list(MILESTONES), "milestone", "reached")
+    )
+    mailed = named(mailed_treated="count_if(mailed AND treated)", mailed_control="count_if(mailed AND NOT treated)")
+    return compare_groups(accounts, ["milestone"], "reached", *mailed).selectExpr(
+        *("milestone", "n_treated", "n_control", "mailed_treated", "mailed_control"),
+        *("mean_treated AS treated_rate", "mean_control AS control_rate"),
+        *(f"if(mailed_control < n_control, {figure}, NULL) AS {figure}" for figure in ("lift", "std_error")),
     )
-    rates = named(treated_rate="mean_treated", control_rate="mean_control")
-    compared = compare_groups(accounts, ["milestone"], "reached")
-    return compared.select("milestone", "n_treated", "n_control", *rates, "lift", "std_error")
 
 
 def onboarding_email_funnel(spark: SparkSession, source: str) -> DataFrame:
-    """For each email of the journey, the customers who took each action, and their rate among those it was sent to."""
+    """For each email of the journey, the recipients who took each action, and their rate among all it was sent to.
+
+    Customers with the action but no send, such as nearly all who were skipped, are counted apart as `without_send`.
+    """
     steps = broadcast_if_small(onboarding_campaigns(spark, source).drop("campaign_name").distinct())
     touches = onboarding_touches(read_table(spark, source, "email_event"), steps, ONBOARDING_ACTIONS)
     sent = F.max(F.when(F.col("table_from") == EMAIL_SENT, F.col("customers")).otherwise(0))
+    got_it = F.array_contains("actions", EMAIL_SENT)
     return (
         join_on(touches, steps, ["campaign_id"])
+        .groupBy("campaign_group", CUSTOMER)
+        .agg(F.collect_set("table_from").alias("actions"))
+        .withColumn("table_from", F.explode("actions"))
         .groupBy("campaign_group", "table_from")
-        .agg(F.count_distinct(CUSTOMER).alias("customers"))
+        .agg(*named(customers=F.count_if(got_it), without_send=F.count_if(~got_it)))
         .withColumn("sent", sent.over(Window.partitionBy("campaign_group")))
         .withColumn("rate", F.try_divide("customers", "sent"))
     )

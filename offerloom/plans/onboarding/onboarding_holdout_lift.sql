@@ -1,5 +1,14 @@
-WITH accounts AS (
-    SELECT cust_acct_appl_id, control_group = 'Treatment' AS treated, milestone, max(if(day <= 60, 1, 0)) AS reached
+WITH arms AS (
+    SELECT
+        customer_id AS cust_acct_appl_id,
+        min(control_group) = 'N' AS treated,
+        count(*) FILTER (sent_dt < TIMESTAMP '2024-07-01') > 0 AS mailed
+    FROM onboarding_contact
+    WHERE NOT starts_with(customer_id, 'TEST')
+    GROUP BY customer_id
+    HAVING count(*) IN (count(*) FILTER (control_group = 'N'), count(*) FILTER (control_group = 'Y'))
+), accounts AS (
+    SELECT cust_acct_appl_id, milestone, max(if(day <= 60, 1, 0)) AS reached
     FROM (
         SELECT
             *,
@@ -14,10 +23,14 @@ SELECT
     milestone,
     count(*) FILTER (treated) AS n_treated,
     count(*) FILTER (NOT treated) AS n_control,
+    count(*) FILTER (treated AND mailed) AS mailed_treated,
+    count(*) FILTER (NOT treated AND mailed) AS mailed_control,
     avg(reached) FILTER (treated) AS treated_rate,
     avg(reached) FILTER (NOT treated) AS control_rate,
-    treated_rate - control_rate AS lift,
-    sqrt(var_samp(reached) FILTER (treated) / n_treated + var_samp(reached) FILTER (NOT treated) / n_control)
-        AS std_error
+    CASE WHEN mailed_control < n_control THEN treated_rate - control_rate END AS lift,
+    CASE WHEN mailed_control < n_control THEN
+        sqrt(var_samp(reached) FILTER (treated) / n_treated + var_samp(reached) FILTER (NOT treated) / n_control)
+    END AS std_error
 FROM accounts
+JOIN arms USING (cust_acct_appl_id)
 GROUP BY milestone

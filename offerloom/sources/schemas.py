@@ -165,4 +165,13 @@ SCHEMAS = {
         email_opened_flag=TEXT,
         offer_qualified_flag=TEXT,
     ),
+    # Each planned onboarding email, with the holdout as the mailer applied it. `sent_dt` is null if it was not sent.
+    "onboarding_contact": columns(
+        contact_id=BIGINT,
+        customer_id=TEXT,
+        campaign_id=BIGINT,
+        control_group=TEXT,
+        planned_dt=TIME,
+        sent_dt=TIME,
+    ),
 }

@@ -255,6 +255,17 @@ def _member(dice: Dice) -> dict:
     }
 
 
+def _planned_email(dice: Dice, number: int) -> dict:
+    return {
+        "contact_id": number,
+        "customer_id": dice.busy_account(),
+        "campaign_id": dice.mostly([1, 2]),
+        "control_group": dice.flag(["N", "N", "Y"]),
+        "planned_dt": dice.mostly(dice.time()),
+        "sent_dt": dice.choice([dice.time(), None]),
+    }
+
+
 @functools.cache
 def messy_tables(seed: int = 1) -> dict[str, list[dict]]:
     """The rows of every source table, in no particular order."""
@@ -272,4 +283,5 @@ def messy_tables(seed: int = 1) -> dict[str, list[dict]]:
         "email_event": dice.rows(4000, _email),
         "contact_history": dice.rows(1200, _contact),
         "campaign_attribute": dice.rows(700, _member),
+        "onboarding_contact": dice.with_copies([_planned_email(dice, number) for number in range(400)]),
     }
