@@ -21,9 +21,16 @@ from offerloom.operators.wash import Wash
 # The day that daily jobs run for unless they are given another.
 RUN_DATE = date(2024, 6, 30)
 
-# Ledger numbers of the shopping cards and of the travel card.
-SHOPPING_LEDGERS = (160, 161, 450, 550)
-TRAVEL_LEDGERS = (330,)
+# The ledgers that each product posts to, and the model that scores its accounts. Store cards have none.
+PRODUCT_LEDGERS = {"SHOP": (160, 161), "FLEX": (550,), "FLEXNZ": (450,), "ROAM": (330,), "STORE": (700,)}
+SCORE_MODELS = {"SHOP": "shop", "FLEX": "flex", "FLEXNZ": "flex", "ROAM": "roam"}
+SHOPPING_LEDGERS = (*PRODUCT_LEDGERS["SHOP"], *PRODUCT_LEDGERS["FLEXNZ"], *PRODUCT_LEDGERS["FLEX"])
+TRAVEL_LEDGERS = PRODUCT_LEDGERS["ROAM"]
+
+# On this product, the retail partner's offer depends on the dealer who signed the account up.
+DEALER_PRODUCT = "FLEXNZ"
+DEALER_ARMS = {"LEAD": "RP_NZ_LEAD", "OTHER": "RP_NZ_OTHER"}
+IS_LEAD_DEALER = "top_dealer_name IN ('Brindlewick', 'NZ Brindlewick')"
 
 # The exclusions that open every waterfall, under the labels that its charts show.
 STANDARD_EXCLUSIONS = (
@@ -41,7 +48,6 @@ INACTIVE = "4.SCH_INACTIVE"
 GOLDEN = Audience(
     campaign_id="golden",
     period=Period("2023-11-01", "2023-11-30"),
-    expiry="2023-11-02",
     wash=Wash(
         products=("SHOP", "FLEX", "FLEXNZ"),
         exclusions=(
@@ -66,11 +72,10 @@ GOLDEN = Audience(
         drawn={"SCH": 0.5},
         strata=("crm_product",),
         rules=(
-            Rule("RP_SHOP", "crm_product = 'SHOP'"),
-            Rule("RP_FLEX", "crm_product = 'FLEX'"),
-            Rule("RP_NZ_LEAD", "top_dealer_name IN ('Brindlewick', 'NZ Brindlewick')"),
+            *(Rule(f"RP_{name}", f"crm_product = '{name}'") for name in SCORE_MODELS if name != DEALER_PRODUCT),
+            Rule(DEALER_ARMS["LEAD"], IS_LEAD_DEALER),
         ),
-        otherwise="RP_NZ_OTHER",
+        otherwise=DEALER_ARMS["OTHER"],
     ),
     control_share=0.1,
 )
@@ -78,7 +83,6 @@ GOLDEN = Audience(
 TRAVEL = Audience(
     campaign_id="travel",
     period=Period("2023-07-04", "2023-09-30"),
-    expiry="2023-07-05",
     wash=Wash(
         products=("ROAM",),
         exclusions=(*STANDARD_EXCLUSIONS, Rule("4.OTB-LESSTHAN-300-EXCL", "low_otb = 1")),
@@ -104,7 +108,6 @@ TRAVEL = Audience(
 RATE = Audience(
     campaign_id="rate",
     period=Period("2024-02-26", "2024-03-25"),
-    expiry="2024-02-27",
     wash=Wash(
         products=("ROAM",),
         consent="dns_digital_flag = 'I' AND email_optout = 'I'",
@@ -119,10 +122,11 @@ RATE = Audience(
     seed_cell=("seg",),
     seed_sets=ACTIVATION_SEEDS,
     layout=RATE_OFFER_LAYOUT,
-    fixed={"crm_product_variant": "", "channel": "EDM"},
+    fixed={"crm_product_variant": "", "threshold": "", "offer": "", "channel": "EDM"},
 )
 
 AUDIENCES = (GOLDEN, TRAVEL, RATE)
+CAMPAIGN_AUDIENCES = {audience.campaign_id: audience for audience in AUDIENCES}
 CAMPAIGN_PERIODS = {audience.campaign_id: audience.period for audience in AUDIENCES}
 
 # Each report's `threshold_names` are the texts that dashboards print for its sub-segments.

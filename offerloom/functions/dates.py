@@ -87,6 +87,11 @@ def day_of(column: Column | str) -> Column:
     return (F.col(column) if isinstance(column, str) else column).cast("date")
 
 
+def day_number(column: Column | str) -> Column:
+    """Days since 1970-01-01."""
+    return F.unix_date(day_of(column))
+
+
 def month_number(column: Column | str) -> Column:
     """Year and month as the number YYYYMM, which is cheaper to group by than its text."""
     return F.year(column) * 100 + F.month(column)

@@ -6,7 +6,7 @@ from offerloom.plans.engagement import dashboards, reports
 from offerloom.plans.measurement import accounting, lift, outcomes, planning
 from offerloom.plans.onboarding import analyses, daily
 from offerloom.plans.operations import daily_run, loads, outbox, release
-from offerloom.plans.signoff import integrity, volumes
+from offerloom.plans.signoff import integrity, launch, volumes
 from offerloom.plans.spend import distributions, measures
 from offerloom.streaming import email_events, members
 
@@ -49,6 +49,8 @@ SUBJECTS = {
         distributions.score_decile_response,
     ),
     "Sign-off": (
+        launch.audience_signoff,
+        launch.dealer_arm_check,
         volumes.audience_contingency,
         volumes.threshold_band_table,
         volumes.threshold_band_shares,
@@ -110,6 +112,7 @@ SUBJECTS = {
     ),
     "Operations": (
         daily_run.daily_model_run,
+        daily_run.configured_campaign_report,
         outbox.dated_csv_extract,
         outbox.resend_extract,
         loads.load_email_feed,

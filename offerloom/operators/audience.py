@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -94,13 +94,12 @@ class Arms:
 class Audience:
     """Everything that decides who is in a campaign and what they are offered.
 
-    `fixed` gives columns one text for all members. Columns of the `layout` that nothing fills are
-    published as empty texts, for the mailing platform to fill in.
+    The audience's `expiry` is the day after the start unless it is given. `fixed` gives columns one text for
+    all members. The `mailer_columns` are published as empty texts, for the mailing platform to fill in.
     """
 
     campaign_id: str
     period: Period
-    expiry: date | str
     wash: Wash
     segments: Offers | Grades
     arms: Arms
@@ -110,10 +109,17 @@ class Audience:
     seed_sets: tuple[SeedSet, ...] = SPEND_OFFER_SEEDS
     layout: tuple[str, ...] = SPEND_OFFER_LAYOUT
     fixed: Mapping[str, str] = field(default_factory=dict)
+    mailer_columns: tuple[str, ...] = ("offer_activated_flag", "spend_qualified_flag")
+    expiry: date | str | None = None
     seed: int = DEFAULT_SEED
 
+    @property
+    def expiry_date(self) -> date:
+        return as_date(self.expiry) if self.expiry else self.period.start + timedelta(days=1)
+
     def __post_init__(self):
-        object.__setattr__(self, "expiry", as_date(self.expiry))
+        if self.expiry_date < self.period.start:
+            raise ValueError(f"the expiry date {self.expiry_date} precedes the start date {self.period.start}")
         for share in (self.control_share, *self.arms.drawn.values()):
             exact_share(share)
 
@@ -133,31 +139,35 @@ def with_an_offer(candidates: DataFrame) -> DataFrame:
     return candidates.where("offer IS NOT NULL") if "offer" in candidates.columns else candidates
 
 
+def draw_arms(candidates: DataFrame, arms: Arms, seed: int) -> DataFrame:
+    """All candidates with their final `seg`, also those who get no offer."""
+    return arms.by_draws(candidates, candidates.columns, seed)
+
+
 def draw_members(candidates: DataFrame, audience: Audience) -> DataFrame:
     """Draw the arms among all candidates, then the control group among those who get an offer."""
-    identity = candidates.columns
     return with_control_group(
-        with_an_offer(audience.arms.by_draws(candidates, identity, audience.seed)),
+        with_an_offer(draw_arms(candidates, audience.arms, audience.seed)),
         audience.control_share,
         strata=audience.control_strata,
-        identity=identity,
+        identity=candidates.columns,
         seed=audience.seed,
     )
 
 
 def lay_out(members: DataFrame, audience: Audience) -> DataFrame:
-    """The members with the columns of the audience's layout."""
-    days = (audience.expiry, audience.period.start, audience.period.end)
+    """The members with the columns of the audience's layout. A column that nothing fills is refused."""
+    days = (audience.expiry_date, audience.period.start, audience.period.end)
     texts = {
+        **dict.fromkeys(audience.mailer_columns, ""),
         "campaign_id": audience.campaign_id,
         **{column: day.isoformat() for column, day in zip(DATES, days)},
         **audience.fixed,
     }
     members = members.withColumnRenamed(ACCOUNT, CUSTOMER)
-    own = set(members.columns) - set(texts)
-    return members.select(
-        *[column if column in own else F.lit(texts.get(column, "")).alias(column) for column in audience.layout]
-    )
+    if unknown := [column for column in audience.layout if column not in (*texts, *members.columns)]:
+        raise ValueError(f"the layout's columns {unknown} are not the account's, nor `fixed`, nor `mailer_columns`")
+    return members.select(*[F.lit(texts[name]).alias(name) if name in texts else name for name in audience.layout])
 
 
 def published_rows(members: DataFrame, audience: Audience) -> DataFrame:

@@ -170,20 +170,24 @@ def actions_in_window(members: DataFrame, actions: DataFrame, keys: Sequence[str
     )
 
 
+def members_with_actions(members: DataFrame, actions: DataFrame) -> DataFrame:
+    """`actions_in_window`, and the controls who have no action at all."""
+    active = actions.select(CUSTOMER).distinct()
+    untouched = join_on(members.where("control_group = 'Y'"), active, [CUSTOMER], "left_anti")
+    # A campaign's contacts lie together in the history. A broadcast join would leave all work to the few tasks
+    # that scan them.
+    return stack([actions_in_window(members.hint("merge"), actions), untouched])
+
+
 def attribute_actions(attributes: DataFrame, actions: DataFrame, report: Report) -> DataFrame:
     """The campaign report: members with their actions in the window, and controls without any action.
 
     Treated members without an action never got the campaign and are left out. A sub-segment with
     several offers repeats its rows once per offer, which the report job lists among its findings.
     """
-    members = report_members(attributes, report)
-    active = actions.select(CUSTOMER).distinct()
-    untouched = join_on(members.where("control_group = 'Y'"), active, [CUSTOMER], "left_anti")
+    rows = members_with_actions(report_members(attributes, report), actions)
     labels = broadcast_if_small(label_segments(attributes, [report]).select("subsegment", "threshold_name"))
-    # A campaign's contacts lie together in the history. A broadcast join would leave all work to the few tasks
-    # that scan them.
-    paired = actions_in_window(members.hint("merge"), actions)
-    return join_on(stack([paired, untouched]), labels, ["subsegment"], "left").select(
+    return join_on(rows, labels, ["subsegment"], "left").select(
         *actions.columns,
         "subsegment",
         "offer",

@@ -6,14 +6,13 @@ import functools
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from offerloom.functions.rules import all_of
 
 BROADCAST_ROWS = 100_000
 BROADCAST_BYTES = 32 * 2**20
-FILTER_VALUES = 1_000
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
@@ -53,11 +52,12 @@ def left_join_repeating(rows: DataFrame, other: DataFrame, keys: Sequence[str])
 
 
 def collect_if_small(frame: DataFrame, max_rows: int = BROADCAST_ROWS) -> pa.Table | None:
-    """All rows of the frame, or None if they are too many or too large to hold in one place."""
+    """All rows of the frame, or None if they are too many or too large. That is settled before any is fetched."""
     # Arrow rejects a null struct whose fields are declared as never null.
-    nullable = [F.col(field.name).cast(field.dataType) for field in frame.schema.toNullable()]
-    head = frame.select(*nullable).limit(max_rows + 1).toArrow()
-    return head if head.num_rows <= max_rows and head.nbytes <= BROADCAST_BYTES else None
+    head = frame.limit(max_rows + 1).select(F.struct("*").cast(frame.schema.toNullable()).alias("row"))
+    fits = (F.count("*") <= max_rows) & (F.zeroifnull(F.sum(F.octet_length(F.to_json("row")))) <= BROADCAST_BYTES)
+    (rows,) = head.select(F.when(fits, F.collect_list("row"))).toArrow().column(0)
+    return pa.Table.from_struct_array(rows.values) if rows.is_valid else None
 
 
 def broadcast_if_small(frame: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -67,13 +67,3 @@ def broadcast_if_small(frame: DataFrame, max_rows: int = BROADCAST_ROWS) -> Data
     """
     rows, schema = collect_if_small(frame, max_rows), frame.schema.toNullable()
     return frame if rows is None else F.broadcast(frame.sparkSession.createDataFrame(rows, schema))
-
-
-def scan_filter(wanted: DataFrame, column: str, max_values: int = FILTER_VALUES) -> Column:
-    """A condition that holds for every value of `wanted`'s column, by which Parquet can skip the other values.
-
-    It only saves reading: if those values are too many, it holds for all rows.
-    """
-    # The values travel as text, since Python's dates cannot hold every date that Spark's can.
-    values = collect_if_small(wanted.select(F.col(column).cast("string")).dropna().distinct(), max_values)
-    return F.lit(True) if values is None else F.col(column).isin(values[column].to_pylist()) | F.isnull(column)

@@ -2,32 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 from importlib import resources
 from pathlib import Path
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from offerloom.campaigns import GOLDEN, RATE, TRAVEL
+from offerloom.campaigns import GOLDEN, PRODUCT_LEDGERS, RATE, SCORE_MODELS, TRAVEL
 from offerloom.functions.dates import Period
 from offerloom.operators.audience import Audience, draw_members, list_candidates, published_rows, with_an_offer
 from offerloom.operators.sampling import DEFAULT_SEED, Share
 from offerloom.operators.seeds import is_seed
+from offerloom.operators.spend import Purchases
 from offerloom.operators.summaries import frequencies, repeated_keys, require_same_row_count
-from offerloom.operators.wash import OPT_INS
-from offerloom.plans.audiences.marketable import waterfall
+from offerloom.operators.wash import OPT_INS, count_waterfall, has_passed
+from offerloom.plans.audiences.marketable import washed_accounts
 from offerloom.plans.audiences.specification import parse_audience
-from offerloom.plans.audiences.targeting import segmented_accounts
+from offerloom.plans.audiences.targeting import with_segments
 from offerloom.plans.findings import record_findings
 from offerloom.session import side_by_side
+from offerloom.sources.audiences import AUDIENCE_SUFFIX
 from offerloom.sources.schemas import ACCOUNT
 from offerloom.sources.scratch import materialize, output_location
 from offerloom.sources.tables import output_table
-from offerloom.sources.warehouse import verify_schemas
 
-EXAMPLE_SPECIFICATION = "winter_campaign.toml"
+EXAMPLE_SPECIFICATION = "boost_campaign.toml"
+
+
+def candidates_of(spark: SparkSession, source: str, audience: Audience) -> tuple[DataFrame, DataFrame]:
+    """The labelled wash and the candidates for the draws. Both are stored, so each source table is read once."""
+    washed = materialize(washed_accounts(spark, source, audience.wash))
+    segmented = with_segments(spark, source, washed.where(has_passed(audience.wash)), audience)
+    return washed, materialize(list_candidates(segmented, audience))
 
 
 def publish_audience(spark: SparkSession, source: str, audience: Audience, target: str | None = None) -> DataFrame:
@@ -36,41 +45,53 @@ def publish_audience(spark: SparkSession, source: str, audience: Audience, targe
     The old table stays if the draws did not keep every row. The figures for signing the audience
     off are stored beside it as findings.
     """
-    target, table = output_location(spark, target), f"{audience.campaign_id}_audience"
-    # A consent column that went missing would read as null, and a null excludes nobody.
-    candidates, _ = side_by_side(
-        spark,
-        lambda: materialize(list_candidates(segmented_accounts(spark, source, audience), audience)),
-        lambda: verify_schemas(spark, source, "account_eligibility"),
-    )
-    offered, members = with_an_offer(candidates), draw_members(candidates, audience)
+    target, table = output_location(spark, target), audience.campaign_id + AUDIENCE_SUFFIX
+    washed, candidates = candidates_of(spark, source, audience)
+    members = materialize(draw_members(candidates, audience))
+    rows = published_rows(members, audience)
 
     def kept_every_row(written: DataFrame) -> None:
-        require_same_row_count(offered, written.where(~is_seed()), "the control split")
+        require_same_row_count(with_an_offer(candidates), written.where(~is_seed()), "the control split")
 
     stored, _ = side_by_side(
         spark,
-        lambda: output_table(spark, target, table).replace(published_rows(members, audience), check=kept_every_row),
-        lambda: record_findings(spark, target, table, _findings(spark, source, audience, offered, members)),
+        lambda: output_table(spark, target, table).replace(rows, check=kept_every_row),
+        lambda: record_findings(spark, target, table, _findings(washed, members)),
     )
     return stored.where(~is_seed())
 
 
-def _findings(
-    spark: SparkSession, source: str, audience: Audience, offered: DataFrame, members: DataFrame
-) -> dict[str, DataFrame]:
+def _findings(washed: DataFrame, members: DataFrame) -> dict[str, DataFrame]:
     findings = {
-        "waterfall": waterfall(spark, source, audience.wash).drop("running_total"),
+        "waterfall": count_waterfall(washed).drop("running_total"),
         "members": frequencies(members, "crm_product", "subseg", "seg", "control_group"),
         "treated by opt-in": frequencies(members.where("control_group = 'N'"), *OPT_INS),
-        "repeated customer": repeated_keys(offered, ACCOUNT),
+        "repeated customer": repeated_keys(members, ACCOUNT),
     }
-    if "creditlimit_flag" in offered.columns:
-        too_high = offered.where("creditlimit_flag IS NOT NULL")
+    if "creditlimit_flag" in members.columns:
+        too_high = members.where("creditlimit_flag IS NOT NULL")
         findings["threshold too high"] = frequencies(too_high, "subseg", "creditlimit_flag")
     return findings
 
 
+def _of_products(products: Sequence[str], known: Mapping[str, Any], what: str) -> list:
+    if not products or not set(products) <= set(known):
+        raise ValueError(f"the products {list(products)} cannot be used: only {list(known)} have {what}")
+    return [known[product] for product in products]
+
+
+def _own_purchases(purchases: Purchases, products: Sequence[str], start: date | str, end: date | str) -> Purchases:
+    """The same kind of purchases, on these products' ledgers and days."""
+    ledgers = sum(_of_products(products, PRODUCT_LEDGERS, "ledgers"), ())
+    return replace(purchases.during(start, end), ledgers=ledgers)
+
+
+def _own_models(products: Sequence[str]) -> dict[str, tuple[str, ...]]:
+    """The products' score models, each with those of them that it scores."""
+    models = _of_products(products, SCORE_MODELS, "a score model")
+    return {model: tuple(product for product in products if SCORE_MODELS[product] == model) for model in models}
+
+
 def golden_audience(
     spark: SparkSession,
     source: str,
@@ -79,7 +100,7 @@ def golden_audience(
     products: Sequence[str] = GOLDEN.wash.products,
     start: date | str = GOLDEN.period.start,
     end: date | str = GOLDEN.period.end,
-    expiry: date | str = GOLDEN.expiry,
+    expiry: date | str | None = None,
     spend_start: date | str = GOLDEN.segments.purchases.period.start,
     spend_end: date | str = GOLDEN.segments.purchases.period.end,
     score_month: str = GOLDEN.segments.scores.month,
@@ -90,13 +111,14 @@ def golden_audience(
 ) -> DataFrame:
     """Publish the shopping-card spend-and-get audience, with personal thresholds and a control group per tier.
 
-    Tiers follow the spend from `spend_start` to `spend_end` and the scores of `score_month`.
-    `arm_share` of each product is drawn for the general offer; the rest get their retail partner's.
+    Tiers follow the spend on the products' ledgers from `spend_start` to `spend_end`, and their models' scores
+    of `score_month`. `arm_share` of each product is drawn for the general offer; the rest get their retail
+    partner's. `expiry` is by default the day after `start`.
     """
     offers = replace(
         GOLDEN.segments,
-        purchases=GOLDEN.segments.purchases.during(spend_start, spend_end),
-        scores=replace(GOLDEN.segments.scores, month=score_month),
+        purchases=_own_purchases(GOLDEN.segments.purchases, products, spend_start, spend_end),
+        scores=replace(GOLDEN.segments.scores, models=_own_models(products), month=score_month),
         cap_at_limit=cap_at_limit,
     )
     audience = replace(
@@ -120,7 +142,7 @@ def travel_audience(
     product: str = TRAVEL.wash.products[0],
     start: date | str = TRAVEL.period.start,
     end: date | str = TRAVEL.period.end,
-    expiry: date | str = TRAVEL.expiry,
+    expiry: date | str | None = None,
     spend_start: date | str = TRAVEL.segments.purchases.period.start,
     spend_end: date | str = TRAVEL.segments.purchases.period.end,
     cap_at_limit: bool = TRAVEL.segments.cap_at_limit,
@@ -129,15 +151,17 @@ def travel_audience(
 ) -> DataFrame:
     """Publish the travel-card audience, with thresholds on spend abroad and a control group per tier.
 
-    Tiers follow the spend abroad from `spend_start` to `spend_end`, and the travel model's scores.
+    Tiers follow the spend abroad on the product's ledgers from `spend_start` to `spend_end`, and its
+    model's scores. `expiry` is by default the day after `start`.
     """
-    purchases = TRAVEL.segments.purchases.during(spend_start, spend_end)
+    purchases = _own_purchases(TRAVEL.segments.purchases, [product], spend_start, spend_end)
+    scores = replace(TRAVEL.segments.scores, models=dict.fromkeys(_own_models([product]), ()))
     audience = replace(
         TRAVEL,
         period=Period(start, end),
         expiry=expiry,
         wash=replace(TRAVEL.wash, products=(product,)),
-        segments=replace(TRAVEL.segments, purchases=purchases, cap_at_limit=cap_at_limit),
+        segments=replace(TRAVEL.segments, purchases=purchases, scores=scores, cap_at_limit=cap_at_limit),
         control_share=control_share,
         seed=seed,
     )
@@ -152,7 +176,7 @@ def rate_audience(
     product: str = RATE.wash.products[0],
     start: date | str = RATE.period.start,
     end: date | str = RATE.period.end,
-    expiry: date | str = RATE.expiry,
+    expiry: date | str | None = None,
     spend_start: date | str = RATE.wash.activity.period.start,
     spend_end: date | str = RATE.wash.activity.period.end,
     low_rate_share: Share = RATE.arms.drawn["IR"],
@@ -162,15 +186,16 @@ def rate_audience(
 ) -> DataFrame:
     """Publish the interest-rate audience of low-risk transactors, in three arms with a control group each.
 
-    A transactor made a purchase from `spend_start` to `spend_end`. `low_rate_share` of them get the
-    low rate. A second draw over everyone picks `three_month_share`; of the others, those get three
-    interest-free months and the rest six.
+    A transactor made a purchase on the product's ledgers from `spend_start` to `spend_end`. `low_rate_share`
+    of them get the low rate. A second draw over everyone picks `three_month_share`; of the others, those get
+    three interest-free months and the rest six. `expiry` is by default the day after `start`.
     """
+    activity = _own_purchases(RATE.wash.activity, [product], spend_start, spend_end)
     audience = replace(
         RATE,
         period=Period(start, end),
         expiry=expiry,
-        wash=replace(RATE.wash, products=(product,), activity=RATE.wash.activity.during(spend_start, spend_end)),
+        wash=replace(RATE.wash, products=(product,), activity=activity),
         arms=replace(RATE.arms, drawn={"IR": low_rate_share, "IF3": three_month_share}),
         control_share=control_share,
         seed=seed,
@@ -178,9 +203,14 @@ def rate_audience(
     return publish_audience(spark, source, audience, target)
 
 
+def read_specification(path: str | None) -> Audience:
+    """The audience of a TOML file, or of the bundled example."""
+    file = Path(path) if path else resources.files(__package__) / EXAMPLE_SPECIFICATION
+    return parse_audience(file.read_text(encoding="utf-8"))
+
+
 def configured_campaign_audience(
     spark: SparkSession, source: str, target: str | None = None, *, specification: str | None = None
 ) -> DataFrame:
     """Publish a new campaign's audience from the TOML file `specification`, by default the bundled example."""
-    file = Path(specification) if specification else resources.files(__package__) / EXAMPLE_SPECIFICATION
-    return publish_audience(spark, source, parse_audience(file.read_text(encoding="utf-8")), target)
+    return publish_audience(spark, source, read_specification(specification), target)

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from offerloom.campaigns import GOLDEN, RATE
-from offerloom.functions.rules import yes_no
+from offerloom.campaigns import CAMPAIGN_AUDIENCES, GOLDEN, RATE
+from offerloom.functions.rules import flag, yes_no
 from offerloom.functions.text import is_member
 from offerloom.operators.audience import CELL, Arms, Audience
 from offerloom.operators.sampling import DEFAULT_SEED, Share, holdout_bucket, with_control_group
@@ -17,7 +17,7 @@ from offerloom.operators.summaries import flat_table, require_same_row_count
 from offerloom.plans.audiences.targeting import segmented_accounts
 from offerloom.sources.schemas import ACCOUNT, CUSTOMER
 from offerloom.sources.scratch import materialize
-from offerloom.sources.tables import StoredTable, stored_table
+from offerloom.sources.tables import ADD_FILES, PartitionedTable, partitioned_table
 from offerloom.sources.warehouse import read_table
 
 # Late joiners are too few for independent draws to come out near the planned sizes.
@@ -49,22 +49,30 @@ def hash_control_group(spark: SparkSession, source: str, *, percent: int = 10) -
 def seed_rows(
     spark: SparkSession, source: str, *, campaign: str = GOLDEN.campaign_id, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """Test recipients for a published audience: every cell in every state that changes the email's wording."""
+    """Test recipients for a published audience: every cell in every state that changes the email's wording.
+
+    Cells and states are those of the campaign, or of the spend-and-get one if it is not a standing campaign.
+    """
+    rules = CAMPAIGN_AUDIENCES.get(campaign, GOLDEN)
     members = (
         read_table(spark, source, "campaign_attribute")
         .where((F.col("campaign_code") == campaign) & F.col("control_group").isin("Y", "N") & is_member())
         .select(CUSTOMER, *CELL, "control_group", "threshold", "offer")
     )
-    return make_seeds(members, CELL, seed=seed).selectExpr(CUSTOMER, "seed_set", f"* EXCEPT ({CUSTOMER}, seed_set)")
+    seeds = make_seeds(members, rules.seed_cell, rules.seed_sets, seed)
+    return seeds.selectExpr(CUSTOMER, "seed_set", f"* EXCEPT ({CUSTOMER}, seed_set)")
 
 
 def seed_coverage(spark: SparkSession, source: str, *, campaign: str = GOLDEN.campaign_id) -> DataFrame:
     """Test recipients by control group and by the two flags that change an email, to see that none goes unproofed."""
     seeds = seed_rows(spark, source, campaign=campaign)
+    if "spend_qualified_flag" not in seeds.columns:
+        # Nobody qualifies for an offer without a threshold.
+        seeds = seeds.withColumn("spend_qualified_flag", F.lit("N"))
     return flat_table(seeds, ["control_group", "offer_activated_flag"], "spend_qualified_flag", ["N", "Y"])
 
 
-def add_newcomers(table: StoredTable, eligible: DataFrame, audience: Audience, arms: Arms, seed: int) -> None:
+def add_newcomers(table: PartitionedTable, eligible: DataFrame, audience: Audience, arms: Arms, seed: int) -> None:
     """Insert the `eligible` customers that the table lacks, with arms and controls drawn among themselves.
 
     Beside the id, `eligible` has only the columns of the strata, with one value per customer.
@@ -75,7 +83,7 @@ def add_newcomers(table: StoredTable, eligible: DataFrame, audience: Audience, a
     added = with_control_group(
         in_arms, audience.control_share, strata=audience.control_strata, identity=[CUSTOMER], seed=seed
     )
-    table.upsert(added.select(*stored.columns), [CUSTOMER])
+    table.write(added.select(*stored.columns), change=ADD_FILES)
 
 
 def audience_top_up(
@@ -85,9 +93,9 @@ def audience_top_up(
 
     The first run starts the stored audience from the members that the campaign system reports.
     """
-    table = stored_table(spark, target, f"{RATE.campaign_id}_members")
+    table = partitioned_table(spark, target, f"{RATE.campaign_id}_members", flag("origin = 'added'"))
     if not table.exists():
-        table.replace(
+        table.write(
             read_table(spark, source, "campaign_attribute")
             .where((F.col("campaign_code") == RATE.campaign_id) & F.col(CUSTOMER).isNotNull())
             .select(CUSTOMER, F.lit("kept").alias("origin"), "seg", "control_group")

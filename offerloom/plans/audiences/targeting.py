@@ -20,8 +20,12 @@ SCORES_BEST_FIRST = ("y_sch_more_over_500", "y_sch_more_under_500", "y_sch_less"
 
 
 def segmented_accounts(spark: SparkSession, source: str, audience: Audience) -> DataFrame:
-    """The audience's marketable accounts with their `subseg` and, if it has tiers, threshold and offer."""
-    accounts = marketable_accounts(spark, source, audience.wash)
+    """The audience's marketable accounts `with_segments`."""
+    return with_segments(spark, source, marketable_accounts(spark, source, audience.wash), audience)
+
+
+def with_segments(spark: SparkSession, source: str, accounts: DataFrame, audience: Audience) -> DataFrame:
+    """The accounts with their `subseg` and, if the audience has tiers, threshold and offer."""
     if isinstance(audience.segments, Grades):
         return audience.segments.assign(accounts)
     return assign_offers(accounts, *read_tables(spark, source, "card_txn", "propensity_score"), audience.segments)

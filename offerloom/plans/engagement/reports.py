@@ -24,7 +24,9 @@ from offerloom.operators.engagement import (
 )
 from offerloom.operators.summaries import frequencies, repeated_keys
 from offerloom.plans.findings import publish
+from offerloom.session import side_by_side
 from offerloom.sources.schemas import CUSTOMER
+from offerloom.sources.scratch import materialize
 from offerloom.sources.warehouse import read_table, read_tables
 
 
@@ -46,8 +48,14 @@ def segment_labels(spark: SparkSession, source: str) -> DataFrame:
 
 def publish_report(spark: SparkSession, source: str, report: Report, target: str | None = None) -> DataFrame:
     """Replace the table `<campaign_code>_campaign_report`. Its findings name what repeats or loses rows in it."""
-    members, contacts = read_tables(spark, source, "campaign_attribute", "contact_history")
+    attributes, contacts = read_tables(spark, source, "campaign_attribute", "contact_history")
     launches = read_table(spark, source, "launch_state") if report.launch_group else None
+    # The campaign is a small part of both tables, and is needed several times.
+    members, actions = side_by_side(
+        spark,
+        lambda: materialize(attributes.where(F.col("campaign_code") == report.campaign_code)),
+        lambda: materialize(report_actions(contacts, launches, report)),
+    )
     reversed_windows = report_members(members, report).where("campaign_end_date < campaign_start_date")
     findings = {
         "sub-segment with several offers": repeated_keys(label_segments(members, [report]), "subsegment"),
@@ -55,7 +63,7 @@ def publish_report(spark: SparkSession, source: str, report: Report, target: str
     }
     if report.launch_group:
         findings["campaign with several names"] = repeated_keys(report_launches(launches, report), "campaign_id")
-    rows = attribute_actions(members, report_actions(contacts, launches, report), report)
+    rows = attribute_actions(members, actions, report)
     return publish(spark, target, f"{report.campaign_code}_campaign_report", rows, findings)
 
 

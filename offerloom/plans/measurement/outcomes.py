@@ -9,10 +9,9 @@ from offerloom.campaigns import CAMPAIGN_PERIODS, REPORTS
 from offerloom.functions.money import or_zero
 from offerloom.functions.rules import first_match, named, translate, yes_no
 from offerloom.operators.experiments import member_arms
-from offerloom.operators.joins import stack
 from offerloom.operators.spend import campaign_spend
+from offerloom.sources.audiences import listed_members
 from offerloom.sources.schemas import ACCOUNT, CUSTOMER
-from offerloom.sources.tables import output_table
 from offerloom.sources.warehouse import read_table, read_tables
 
 BASELINE_DAYS = 90
@@ -26,17 +25,8 @@ def _with_spend(members: DataFrame, transactions: DataFrame) -> DataFrame:
     return members.join(spend.withColumnRenamed(ACCOUNT, CUSTOMER), MEMBER, "left").withColumns(amounts)
 
 
-def _reported_members(spark: SparkSession, source: str) -> DataFrame:
-    return read_table(spark, source, "campaign_attribute").where(F.col("campaign_code").isin(*CAMPAIGN_PERIODS))
-
-
-def _published_members(spark: SparkSession, published: str) -> DataFrame:
-    tables = [output_table(spark, published, f"{code}_audience") for code in CAMPAIGN_PERIODS]
-    columns = ["campaign_id AS campaign_code", CUSTOMER, "control_group", "try_cast(threshold AS int) AS threshold"]
-    audiences = [table.read().selectExpr(*columns) for table in tables if table.exists()]
-    if not audiences:
-        raise FileNotFoundError(f"no audience has been published to {published}")
-    return stack(audiences)
+def _standing_members(spark: SparkSession, source: str, published: str | None = None) -> DataFrame:
+    return listed_members(spark, source, published).where(F.col("campaign_code").isin(*CAMPAIGN_PERIODS))
 
 
 def _responses(contacts: DataFrame) -> DataFrame:
@@ -57,7 +47,7 @@ def _responses(contacts: DataFrame) -> DataFrame:
 
 def member_spend_windows(spark: SparkSession, source: str) -> DataFrame:
     """Each member's purchases according to the ledger: before, during and after their campaign."""
-    return _with_spend(member_arms(_reported_members(spark, source)), read_table(spark, source, "card_txn"))
+    return _with_spend(member_arms(_standing_members(spark, source)), read_table(spark, source, "card_txn"))
 
 
 def member_outcomes(spark: SparkSession, source: str, *, published: str | None = None) -> DataFrame:
@@ -66,7 +56,7 @@ def member_outcomes(spark: SparkSession, source: str, *, published: str | None =
     A reward is due to a treated member who activated the offer and reached their lowest threshold.
     The members are those that the outside system reports, or those of the audiences in `published`.
     """
-    listed = _published_members(spark, published) if published else _reported_members(spark, source)
+    listed = _standing_members(spark, source, published)
     transactions, contacts = read_tables(spark, source, "card_txn", "contact_history")
     members = _with_spend(member_arms(listed, threshold=F.min("threshold")), transactions)
     return members.join(_responses(contacts), MEMBER, "left").select(

@@ -21,7 +21,7 @@ from offerloom.operators.summaries import repeated_keys
 from offerloom.plans.findings import publish
 from offerloom.sources.schemas import ACCOUNT, CUSTOMER
 from offerloom.sources.scratch import output_location
-from offerloom.sources.tables import no_rows, output_folder, output_table, stored_table
+from offerloom.sources.tables import key_bucket, no_rows, output_folder, output_table, partitioned_table, stored_table
 from offerloom.sources.warehouse import read_table, read_tables
 
 AUDIENCE_TABLE = "onboarding_audience"
@@ -156,11 +156,11 @@ def onboarding_flag_changes(
     run date's changes are kept as a table of their own, and a rerun returns them again.
     """
     run_date, target = as_date(run_date), output_folder(spark, target)
-    state = stored_table(spark, target, "onboarding_state")
+    state = partitioned_table(spark, target, "onboarding_state", key_bucket(ACCOUNT))
     changes = stored_table(spark, target, f"onboarding_changes_{run_date:%Y%m%d}")
     if not state.exists() and first_run_date:
         first = as_date(first_run_date)
-        state.replace(_usage_state(spark, source, first), {"run_date": first.isoformat()})
+        state.write(_usage_state(spark, source, first), {"run_date": first.isoformat()})
     stored_date = as_date(state.notes().get("run_date", date.min))
     if run_date < stored_date:
         raise ValueError(f"the stored state is of {stored_date} and cannot go back to {run_date}")

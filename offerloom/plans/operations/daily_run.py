@@ -5,9 +5,12 @@ from __future__ import annotations
 import functools
 import graphlib
 import logging
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+import tomllib
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import date
+from importlib import resources
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +18,8 @@ from pyspark.sql import functions as F
 from offerloom.campaigns import RUN_DATE
 from offerloom.functions.rules import named
 from offerloom.operators.joins import stack
+from offerloom.plans.audiences.publication import configured_campaign_audience
+from offerloom.plans.engagement.configured import ConfiguredReport, publish_configured_report
 from offerloom.plans.engagement.reports import golden_campaign_report, rate_campaign_report, travel_campaign_report
 from offerloom.plans.onboarding.daily import onboarding_audience, onboarding_email_log, onboarding_milestones
 from offerloom.session import side_by_side
@@ -23,6 +28,7 @@ from offerloom.sources.scratch import output_location
 from offerloom.sources.tables import no_rows, output_table
 
 ARCHIVE = "archive"
+EXAMPLE_REPORT = "boost_report.toml"
 SUMMARY = columns(model=TEXT, row_count=BIGINT, customers=BIGINT)
 
 log = logging.getLogger(__name__)
@@ -30,17 +36,19 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Model:
-    """A job that replaces the table of its own name. It is given the run date if it is `dated`."""
+    """A job that replaces `table`, by default that of its own name. It gets `settings`, and the run date if `dated`."""
 
     job: Callable[..., DataFrame]
     id_column: str = CUSTOMER
     needs: tuple[str, ...] = ()
     dated: bool = False
-    tags: tuple[str, ...] = ("daily",)
+    tags: Sequence[str] = ("daily",)
+    table: str | None = None
+    settings: Mapping[str, Any] = field(default_factory=dict)
 
     @property
     def name(self) -> str:
-        return self.job.__name__
+        return self.table or self.job.__name__
 
 
 DAILY_MODELS = (
@@ -64,15 +72,42 @@ def daily_model_run(
     *,
     run_date: date | str = RUN_DATE,
     archive: Sequence[str] = (),
+    reports: Sequence[Mapping[str, Any] | str] = (),
 ) -> DataFrame:
-    """Rebuild the six daily tables, and return each one's rows and customers.
+    """Rebuild the six daily tables and any further `reports`, and return each one's rows and customers.
 
-    The models named in `archive` are tagged so for this run: they are skipped and keep their tables.
+    A report is given as its settings or as a TOML file of them; one that is incomplete or lacks its
+    audience stops the run before any table is replaced. The models named in `archive` are tagged so
+    for this run: they are skipped and keep their tables.
     """
-    if unknown := set(archive) - {model.name for model in DAILY_MODELS}:
+    target, models = output_location(spark, target), list(DAILY_MODELS)
+    for report in map(ConfiguredReport.of, reports):
+        if any(model.name == report.name for model in models):
+            raise ValueError(f"there already is a model {report.name}")
+        if ARCHIVE not in report.tags and report.name not in archive:
+            report.members(spark, target)
+        settings = {"report": report}
+        models.append(Model(publish_configured_report, tags=report.tags, table=report.name, settings=settings))
+    if unknown := set(archive) - {model.name for model in models}:
         raise ValueError(f"there are no such models to archive: {sorted(unknown)}")
-    models = [replace(model, tags=(ARCHIVE,)) if model.name in archive else model for model in DAILY_MODELS]
-    return run_models(spark, source, output_location(spark, target), models, run_date)
+    models = [replace(model, tags=(ARCHIVE,)) if model.name in archive else model for model in models]
+    return run_models(spark, source, target, models, run_date)
+
+
+def configured_campaign_report(
+    spark: SparkSession, source: str, target: str | None = None, *, report: Mapping[str, Any] | str | None = None
+) -> DataFrame:
+    """Build one configured `report` in a daily run that archives all other models, and return its rows with an action.
+
+    By default it is the bundled example, whose audience is published first unless the target has it.
+    """
+    target = output_location(spark, target)
+    if report is None:
+        report = tomllib.loads((resources.files(__package__) / EXAMPLE_REPORT).read_text(encoding="utf-8"))
+        if not output_table(spark, target, report["audience"]).exists():
+            configured_campaign_audience(spark, source, target)
+    daily_model_run(spark, source, target, archive=[model.name for model in DAILY_MODELS], reports=[report])
+    return output_table(spark, target, ConfiguredReport.of(report).name).read().where("table_from IS NOT NULL")
 
 
 def run_models(
@@ -92,7 +127,7 @@ def run_models(
         try:
             if failed := [name for name in model.needs if name in failures]:
                 raise ModelNotStarted(f"{model.name} needs {', '.join(failed)}")
-            model.job(spark, source, target, **({"run_date": run_date} if model.dated else {}))
+            model.job(spark, source, target, **model.settings, **({"run_date": run_date} if model.dated else {}))
         except Exception as failure:
             log.error("%s was not rebuilt: %s", model.name, failure)
             failures[model.name] = failure

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,18 +11,19 @@ from pyspark.sql.types import StructField, StructType
 
 from offerloom.functions.dates import month_number, month_text, time_literal
 from offerloom.functions.money import sum_where
-from offerloom.functions.rules import first_match, holds, named
+from offerloom.functions.rules import first_match, flag, holds, named
 from offerloom.operators.engagement import ACTION_TIMES
 from offerloom.operators.joins import broadcast_if_small, join_on, stack
 from offerloom.operators.merging import Totals
-from offerloom.operators.spend import INTERNATIONAL, Purchases, each_once
+from offerloom.operators.spend import INTERNATIONAL, Purchases
 from offerloom.operators.summaries import frequencies
 from offerloom.sources.csv import stream_csv
 from offerloom.sources.files import Files
 from offerloom.sources.schemas import ACCOUNT, CUSTOMER, SCHEMAS, TEXT
-from offerloom.sources.tables import AppendedTable, StoredTable, output_folder, stored_table
-from offerloom.sources.warehouse import read_table
-from offerloom.streaming.batches import for_each_batch
+from offerloom.sources.scratch import materialized
+from offerloom.sources.tables import AppendedTable, key_bucket, output_folder, partitioned_table, stored_table
+from offerloom.sources.warehouse import read_table, stream_table
+from offerloom.streaming.batches import BATCH, EventLog, for_each_batch, keep_current
 
 EVENT_TYPES = ("sent", "open", "click", "bounce", "opt_out", "skipped")
 QUARANTINE = "quarantine"
@@ -78,33 +79,14 @@ def load_email_feed(
     return frequencies(stack(table.read() for table in tables.values()), "event_type", "outcome")
 
 
-def apply_spend_load(table: StoredTable, transactions: DataFrame, until: datetime) -> None:
-    """Add the purchases that were loaded after the table's last load, up to and including `until`.
-
-    The table records its loads in the same step as their rows, so none is ever added twice. A
-    redelivered row has the load time of its original, which puts both in the same load.
-    """
-    loads = table.notes().get("loads", [])
-    if loads:
-        since = datetime.fromisoformat(loads[-1])
-        if until <= since:
-            return
-        transactions = transactions.where(F.col("load_dt") > time_literal(since))
-    loaded = transactions.where((F.col("load_dt") <= time_literal(until)) & F.col("trandate").isNotNull())
-    months = (
-        each_once(Purchases().of(loaded), "trandate", "crm_amt_net", "crm_intl_flag", "load_dt")
-        .groupBy(ACCOUNT, month_number("trandate").alias("tran_year_mth"))
-        .agg(
-            *named(
-                txn_amt="sum(crm_amt_net)",
-                txn_cnt="count(*)",
-                intl_amt=sum_where(INTERNATIONAL),
-                last_load_dt="max(load_dt)",
-            )
-        )
-        .withColumn("tran_year_mth", month_text("tran_year_mth"))
+def _spend_by_load(purchases: DataFrame, cuts: Sequence[date | str]) -> DataFrame:
+    """The monthly figures of each `load`, which is the number of `cuts` that a purchase's load time has reached."""
+    load = sum((flag(F.col("load_dt") >= time_literal(cut)) for cut in cuts), F.lit(0))
+    figures = named(
+        txn_amt="sum(crm_amt_net)", txn_cnt="count(*)", intl_amt=sum_where(INTERNATIONAL), last_load_dt="max(load_dt)"
     )
-    table.merge(months, MONTHLY_SPEND.key, MONTHLY_SPEND, {"loads": [*loads, until.isoformat()]})
+    months = purchases.groupBy(load.alias("load"), ACCOUNT, month_number("trandate").alias("tran_year_mth"))
+    return months.agg(*figures).withColumn("tran_year_mth", month_text("tran_year_mth"))
 
 
 def monthly_spend_upsert(
@@ -116,21 +98,24 @@ def monthly_spend_upsert(
 ) -> DataFrame:
     """Bring the table of monthly purchases per account up to date; a late posting restates its own month.
 
-    What has arrived since the last run is merged in loads that end before each of the `cuts`, then the rest.
-    The next run starts after the latest load time seen, so run this only once a load is complete.
+    Only the ledger files that have arrived since the last run are read, once, whatever their load times,
+    and a redelivered posting counts once. They are merged in loads that end before each of the `cuts`,
+    then the rest. The table records each load in the same step as its rows, so none is added twice.
     """
-    table = stored_table(spark, target, "monthly_spend", sorted_by="tran_year_mth")
-    transactions = read_table(spark, source, "card_txn")
-    latest = transactions.agg(F.max("load_dt")).first()[0] or datetime(1970, 1, 1)
-    ends = [datetime.fromisoformat(str(cut)) - timedelta(microseconds=1) for cut in cuts]
-    for until in [*sorted(end for end in ends if end < latest), latest]:
-        apply_spend_load(table, transactions, until)
-    return table.read()
+    table = partitioned_table(spark, target, "monthly_spend", F.col("tran_year_mth").try_cast("int"))
+    postings = stream_table(spark, source, "card_txn").dropna(subset=[ACCOUNT, "trandate"])
+    columns = ["txn_id", ACCOUNT, "trandate", "crm_amt_net", "crm_intl_flag", "load_dt"]
+    purchases = Purchases().of(postings).select(*columns)
+    log = EventLog(table, "load_dt", days_per_partition=30)
 
+    def apply(batch: DataFrame, number: int) -> None:
+        with log.new_rows(batch, number) as fresh, materialized(_spend_by_load(fresh, cuts)) as months:
+            loads = sorted(load for (load,) in months.select("load").distinct().collect()) or [0]
+            for load in (load for load in loads if [number, load] > table.notes().get("last_load", [])):
+                notes = {BATCH: number if load == loads[-1] else number - 1, "last_load": [number, load]}
+                table.merge(months.where(F.col("load") == load).drop("load"), MONTHLY_SPEND, notes)
 
-def merge_contacts(table: StoredTable, delivery: DataFrame) -> None:
-    """Merge a delivery's keyed contacts, keeping each action's earliest time. Doing it twice changes nothing."""
-    table.merge(FIRST_ACTIONS(delivery.where(HAS_CONTACT_KEY)), FIRST_ACTIONS.key, FIRST_ACTIONS)
+    return keep_current(purchases, table, apply)
 
 
 def contact_history_upsert(
@@ -139,12 +124,13 @@ def contact_history_upsert(
     """Merge repeated and resent contacts into one stored row per customer, campaign and channel.
 
     The history comes in two deliveries: what was sent before `cut`, then all else. Contacts without
-    a customer or campaign go to the table `contacts_set_aside`.
+    a customer or campaign go to the table `contacts_set_aside`. Each action keeps its earliest time,
+    so merging a delivery twice changes nothing.
     """
     target, contacts = output_folder(spark, target), read_table(spark, source, "contact_history")
     stored_table(spark, target, "contacts_set_aside").replace(contacts.where(~F.expr(HAS_CONTACT_KEY)))
-    table = stored_table(spark, target, "contacts", sorted_by="campaign_id")
+    table = partitioned_table(spark, target, "contacts", key_bucket("campaign_id"))
     early = holds(F.col("sent_dt") < time_literal(cut))
     for delivery in (contacts.where(early), contacts.where(~early)):
-        merge_contacts(table, delivery)
+        table.merge(FIRST_ACTIONS(delivery.where(HAS_CONTACT_KEY)), FIRST_ACTIONS)
     return table.read()

@@ -1,4 +1,7 @@
-"""Checks that a published audience is sound: its values, its control shares and who is in it twice."""
+"""Checks that a published audience is sound: its values, its control shares and who is in it twice.
+
+Given `published`, a job reads the audiences in that target instead of those that the outside system reports.
+"""
 
 from __future__ import annotations
 
@@ -14,23 +17,24 @@ from offerloom.operators.joins import join_on
 from offerloom.operators.offers import THRESHOLD_CAP, THRESHOLD_STEP
 from offerloom.operators.sampling import quota
 from offerloom.operators.summaries import overlap_table, repeated_rows, value_range
+from offerloom.sources.audiences import listed_members
 from offerloom.sources.schemas import ACCOUNT, CUSTOMER
 from offerloom.sources.warehouse import read_table, read_tables
 
 IN_BOTH_GROUPS = "bool_or(control_group <=> 'Y') AND bool_or(control_group <=> 'N')"
 
 
-def duplicate_customers(spark: SparkSession, source: str) -> DataFrame:
+def duplicate_customers(spark: SparkSession, source: str, *, published: str | None = None) -> DataFrame:
     """Every audience row whose customer is in that campaign more than once, perhaps both treated and held out."""
     key, details = ["campaign_code", CUSTOMER], ["seg", "subseg", "threshold", "offer", "control_group"]
-    members = read_table(spark, source, "campaign_attribute")
+    members = listed_members(spark, source, published)
     repeated = repeated_rows(members, *key, in_both_groups=F.expr(IN_BOTH_GROUPS))
     return repeated.select(*key, "dupe_count", "in_both_groups", *details)
 
 
-def audience_value_checks(spark: SparkSession, source: str) -> DataFrame:
+def audience_value_checks(spark: SparkSession, source: str, *, published: str | None = None) -> DataFrame:
     """Per audience: its size, unassigned rows, implausible thresholds and dates, and the range of open-to-buy."""
-    members, card = read_tables(spark, source, "campaign_attribute", "account_card")
+    members, card = listed_members(spark, source, published), read_table(spark, source, "account_card")
     open_to_buy = card.select(F.col(ACCOUNT).alias(CUSTOMER), "crm_otb_amt")
     dated = members.withColumn("dated", holds(strict_date("campaign_start_date") <= strict_date("campaign_end_date")))
     lowest, highest, missing = value_range("threshold", "threshold")
@@ -52,12 +56,12 @@ def audience_value_checks(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def control_share_check(spark: SparkSession, source: str) -> DataFrame:
+def control_share_check(spark: SparkSession, source: str, *, published: str | None = None) -> DataFrame:
     """Compare the control group of every stratum of the published audiences with its planned size."""
     strata = {audience.campaign_id: F.col(*audience.control_strata) for audience in AUDIENCES}
     quotas = {audience.campaign_id: quota("n", audience.control_share) for audience in AUDIENCES}
     return (
-        read_table(spark, source, "campaign_attribute")
+        listed_members(spark, source, published)
         .where(F.col("campaign_code").isin(*strata) & is_member())
         .groupBy("campaign_code", translate("campaign_code", strata).alias("stratum"))
         .agg(
@@ -72,9 +76,9 @@ def control_share_check(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def audience_overlap(spark: SparkSession, source: str) -> DataFrame:
+def audience_overlap(spark: SparkSession, source: str, *, published: str | None = None) -> DataFrame:
     """Customers shared by the groups of two campaigns. A control who is treated elsewhere is no clean control."""
-    members = read_table(spark, source, "campaign_attribute").where(F.col("control_group").isin("Y", "N") & is_member())
+    members = listed_members(spark, source, published).where(F.col("control_group").isin("Y", "N") & is_member())
     return (
         overlap_table(members, CUSTOMER, ["campaign_code", "control_group"])
         .where("a.campaign_code < b.campaign_code")

@@ -1,4 +1,7 @@
-"""Frequency tables and chart data of the published audiences."""
+"""Frequency tables and chart data of audiences.
+
+Each job reads the members that the outside system reports, or the audiences in the target `published`.
+"""
 
 from __future__ import annotations
 
@@ -11,65 +14,72 @@ from offerloom.functions.text import with_thousands
 from offerloom.operators.offers import THRESHOLD_BANDS, threshold_band
 from offerloom.operators.summaries import contingency_table, frequencies, share_within
 from offerloom.operators.wash import BOTH_OPT_INS, CONSENT_FLAGS, OPT_INS, flagged_consent
+from offerloom.sources.audiences import listed_members
 from offerloom.sources.schemas import ACCOUNT, CUSTOMER
-from offerloom.sources.warehouse import read_table, read_tables
+from offerloom.sources.warehouse import read_table
 
 
-def audience_contingency(spark: SparkSession, source: str) -> DataFrame:
-    """Members by sub-segment, arm and control group per campaign. An empty cell shows a split that went wrong."""
-    members = read_table(spark, source, "campaign_attribute")
+def count_cells(members: DataFrame) -> DataFrame:
     return contingency_table(members, ["subseg", "seg", "control_group"], within=["campaign_code"])
 
 
-def threshold_band_table(spark: SparkSession, source: str) -> DataFrame:
+def count_leads(members: DataFrame) -> DataFrame:
+    groups = named(treated_num="count_if(control_group = 'N')", control_num="count_if(control_group = 'Y')")
+    return (
+        members.groupBy("campaign_code", "crm_product", "seg", "subseg", "offer")
+        .agg(F.count("*").alias("num"), *groups)
+        .withColumn("num_leads", with_thousands("treated_num"))
+        .withColumn("product_share", share_within("num", "campaign_code", "crm_product"))
+    )
+
+
+def count_optins(members: DataFrame, eligibility: DataFrame) -> DataFrame:
+    """Each campaign's treated rows by their two opt-ins. A row counts once for each of its consent rows."""
+    treated = members.where("control_group = 'N'").withColumnRenamed(CUSTOMER, ACCOUNT)
+    # Either side may repeat a customer, so their rows are counted and the counts multiplied.
+    listings = frequencies(treated, "campaign_code", ACCOUNT, into="listings")
+    consents = frequencies(eligibility, ACCOUNT, *OPT_INS, into="consents")
+    return (
+        listings.join(consents, ACCOUNT, "left")
+        .groupBy("campaign_code", *OPT_INS)
+        .agg(F.expr("sum(listings * coalesce(consents, 1))").alias("num"))
+        .withColumns({"num_leads": with_thousands("num"), "optin_eligible": flag(BOTH_OPT_INS)})
+    )
+
+
+def audience_contingency(spark: SparkSession, source: str, *, published: str | None = None) -> DataFrame:
+    """Members by sub-segment, arm and control group per campaign. An empty cell shows a split that went wrong."""
+    return count_cells(listed_members(spark, source, published))
+
+
+def threshold_band_table(spark: SparkSession, source: str, *, published: str | None = None) -> DataFrame:
     """Members by sub-segment and offer, with a column for each band of spend thresholds."""
-    members = read_table(spark, source, "campaign_attribute").where("threshold IS NOT NULL")
+    members = listed_members(spark, source, published).where("threshold IS NOT NULL")
     per_band = {band.column: F.count_if(F.col("band") == band.label) for band in THRESHOLD_BANDS}
     banded = members.withColumn("band", threshold_band())
     return contingency_table(banded, ["subseg", "offer"], within=["campaign_code"], counts=per_band)
 
 
-def threshold_band_shares(spark: SparkSession, source: str) -> DataFrame:
+def threshold_band_shares(spark: SparkSession, source: str, *, published: str | None = None) -> DataFrame:
     """Chart data: each threshold band's share of its sub-segment, for bars stacked to 100%."""
-    banded = (
-        read_table(spark, source, "campaign_attribute")
-        .where(F.col("campaign_code").isin(GOLDEN.campaign_id, TRAVEL.campaign_id))
-        .withColumn("threshold_range", threshold_band())
-    )
+    members = listed_members(spark, source, published)
+    with_thresholds = F.col("campaign_code").isin(GOLDEN.campaign_id, TRAVEL.campaign_id)
+    banded = (members if published else members.where(with_thresholds)).withColumn("threshold_range", threshold_band())
     counts = frequencies(banded, "campaign_code", "subseg", "threshold_range", into="num")
     return counts.withColumn("share", share_within("num", "campaign_code", "subseg"))
 
 
-def lead_counts(spark: SparkSession, source: str) -> DataFrame:
+def lead_counts(spark: SparkSession, source: str, *, published: str | None = None) -> DataFrame:
     """Chart data: members by product, arm, sub-segment and offer, with the number to be mailed as a label."""
-    return (
-        read_table(spark, source, "campaign_attribute")
-        .groupBy("campaign_code", "crm_product", "seg", "subseg", "offer")
-        .agg(
-            *named(
-                num="count(*)",
-                treated_num="count_if(control_group = 'N')",
-                control_num="count_if(control_group = 'Y')",
-            )
-        )
-        .withColumn("num_leads", with_thousands("treated_num"))
-        .withColumn("product_share", share_within("num", "campaign_code", "crm_product"))
-    )
+    return count_leads(listed_members(spark, source, published))
 
 
-def optin_reconciliation(spark: SparkSession, source: str, *, campaign: str = TRAVEL.campaign_id) -> DataFrame:
+def optin_reconciliation(
+    spark: SparkSession, source: str, *, campaign: str = TRAVEL.campaign_id, published: str | None = None
+) -> DataFrame:
     """Treated members by their two opt-ins. The mailer sends only to those who gave both."""
-    members, eligibility = read_tables(spark, source, "campaign_attribute", "account_eligibility")
-    treated = members.where((F.col("campaign_code") == campaign) & (F.col("control_group") == "N"))
-    # Either side may repeat a customer, so their rows are counted and the counts multiplied.
-    listings = frequencies(treated.withColumnRenamed(CUSTOMER, ACCOUNT), ACCOUNT, into="listings")
-    consents = frequencies(eligibility, ACCOUNT, *OPT_INS, into="consents")
-    return (
-        listings.join(consents, ACCOUNT, "left")
-        .groupBy(*OPT_INS)
-        .agg(F.expr("sum(listings * coalesce(consents, 1))").alias("num"))
-        .withColumns({"num_leads": with_thousands("num"), "optin_eligible": flag(BOTH_OPT_INS)})
-    )
+    members = listed_members(spark, source, published).where(F.col("campaign_code") == campaign)
+    return count_optins(members, read_table(spark, source, "account_eligibility")).drop("campaign_code")
 
 
 def consent_flag_check(spark: SparkSession, source: str) -> DataFrame:

@@ -13,7 +13,8 @@ from offerloom.operators.joins import stack
 from offerloom.sources.csv import read_csv, write_csv
 from offerloom.sources.files import Files
 
-SUPERSEDED = "_superseded"
+# Drafts and replaced extracts lie beside the outbox, under its name and this, where nothing is collected.
+WORK_SUFFIX = "_work"
 
 
 class ExtractMismatch(Exception):
@@ -28,18 +29,16 @@ def write_extract(rows: DataFrame, outbox: str, path: str) -> int:
     """Write `rows` as the folder of CSV files `<outbox>/<path>`, and return their number.
 
     The extract gets its name only after it was read back and found complete, so a stop never leaves
-    part of one. An earlier extract of that name may have been collected already; it is kept under
-    `_superseded` as the record of what was sent.
+    part of one, and a failure leaves the earlier extract of that name. That one may have been collected
+    already; once replaced, it is kept in the outbox's work folder as the record of what was sent.
     """
-    spark, destination = rows.sparkSession, f"{outbox}/{path}"
+    spark, work = rows.sparkSession, outbox.rstrip("/") + WORK_SUFFIX
     files = Files(spark, outbox)
-    with files.staging_folder(outbox) as staging:
+    with files.staging_folder(work) as staging:
         draft = f"{staging}/extract"
         write_csv(rows, draft)
         row_count = _verify(rows, read_csv(spark, draft, rows.schema), path)
-        if files.exists(destination):
-            files.rename(destination, f"{outbox}/{SUPERSEDED}/{path}/{uuid.uuid4().hex}")
-        files.rename(draft, destination)
+        files.swap(draft, f"{outbox}/{path}", f"{work}/superseded/{path}/{uuid.uuid4().hex}")
     return row_count
 
 

@@ -51,6 +51,17 @@ class Files:
         if not self._fs.rename(self._path(old), destination):
             raise OSError(f"could not rename {old} to {new}")
 
+    def swap(self, new: str, path: str, retired: str) -> None:
+        """Rename `new` to `path`. What was there is kept as `retired`, or put back if the rename fails."""
+        occupied = self.exists(path)
+        if occupied:
+            self.rename(path, retired)
+        try:
+            self.rename(new, path)
+        finally:
+            if occupied and not self.exists(path):
+                self.rename(retired, path)
+
     def application_folder(self, parent: str) -> str:
         """Make a new folder that goes when the application ends."""
         folder = self._new_folder(f"{parent}/offerloom")

@@ -1,150 +1,165 @@
-"""Output tables that a stopped job never leaves half written.
+"""Output tables that a stopped job never leaves half written. Each is a plain Parquet folder that any tool reads.
 
-Spark's own overwrite removes the old files before the new ones exist, and its append can be
-repeated by a restart. Here rows go to a new Parquet folder, and one rename makes them visible.
-Nothing that was once visible is deleted. A table has one writer at a time.
+Spark's own overwrite removes the old files before the new ones exist, and its append can be repeated
+by a restart. Here a change is first written in full to the table's work folder, `_work/<table>` beside
+it. One rename there marks it as pending, and it is then moved in; after a stop, the next writer finishes
+that. Files that were once visible are never deleted. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
+import contextlib
 import json
+import posixpath
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from offerloom.operators.joins import join_on, scan_filter, stack
-from offerloom.operators.summaries import first_per_key
+from offerloom.operators.joins import join_on
 from offerloom.sources.files import Files
 from offerloom.sources.scratch import materialized, output_location
 from offerloom.sources.warehouse import catalog_name
 
-MAX_PENDING_UPSERTS = 16
+KEY_BUCKETS = 32
+# The partition column, and the file with a table's columns and notes, which readers of Parquet pass over.
+PART, STATE = "part", "_table.json"
+# What a change does with the table's files.
+REPLACE_TABLE, REPLACE_PARTITIONS, ADD_FILES = "replace table", "replace partitions", "add files"
 
 Check = Callable[[DataFrame], None]
 Notes = Mapping[str, Any]
 
 
 class StoredTable:
-    """A Parquet table that is replaced as a whole or upserted by key.
+    """A Parquet table that is replaced as a whole."""
 
-    Its rows are in the folders under `data` that the last numbered file under `versions` names.
-    `sorted_by` is a key column of which a merge brings few values, such as a month. Files are sorted
-    by it, and a merge reads only the stored rows that have those values.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, sorted_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = str(path)
-        self._sorted_by = sorted_by
-        self._version: dict[str, Any] = {}
+        self.path = str(path).rstrip("/")
+        self.work = posixpath.join(posixpath.dirname(self.path), "_work", posixpath.basename(self.path))
+        self._pending = f"{self.work}/pending"
         self._files = Files(spark, self.path)
 
     def exists(self) -> bool:
-        return bool(self._current())
+        return bool(self._state())
 
     def notes(self) -> Notes:
         """What the latest write recorded about itself, in the same step as its rows."""
-        return self._current().get("notes", {})
+        return self._state().get("notes", {})
 
     def read(self) -> DataFrame:
-        version = self._current()
-        if not version:
-            raise FileNotFoundError(f"no table has been written to {self.path}")
-        base, *layers = self._folders(version)
-        if not layers:
-            return base
-        changes = _newest(layers, version["key"])
-        untouched = join_on(base, stack(layers).select(*version["key"]), version["key"], "left_anti", match_nulls=True)
-        return untouched.unionByName(changes)
+        replaced = self._state_in(f"{self._pending}/rows").get("change") == REPLACE_TABLE
+        return self._rows_in([f"{self._pending}/rows" if replaced else self.path])
 
     def replace(self, rows: DataFrame, notes: Notes | None = None, check: Check | None = None) -> DataFrame:
         """Make `rows` the whole table and return them as stored.
 
         `check` sees the written rows before anyone else does, and keeps the old table by raising.
         """
-        return self._write(rows, [], [], notes, check)
+        with self._changing(REPLACE_TABLE, rows.schema, notes) as draft:
+            rows.write.parquet(draft)
+            if check:
+                check(self.spark.read.schema(rows.schema).parquet(draft))
+        return self.read()
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], notes: Notes | None = None) -> DataFrame:
-        """Insert or overwrite `rows`, which are unique on `key`, and return them as stored.
+    def obsolete_folders(self) -> list[str]:
+        """The folders that hold replaced files, for a retention job."""
+        changes = self._files.names(f"{self.work}/superseded")
+        return list(filter(self._files.exists, (f"{self.work}/superseded/{change}/replaced" for change in changes)))
 
-        Only `rows` are written; readers lay them over the older ones. Once `MAX_PENDING_UPSERTS`
-        such layers have piled up they are folded into one.
-        """
-        older = self._current().get("folders", [])
-        written = self._write(rows, older, key, notes, None)
-        if len(older) >= MAX_PENDING_UPSERTS:
-            self.replace(self.read(), notes)
-        return written
-
-    def merge(
-        self, rows: DataFrame, key: Sequence[str], combine: Callable[[DataFrame], DataFrame], notes: Notes | None = None
-    ) -> DataFrame:
-        """Upsert `rows`, each combined with the stored row of its key, and return what was written.
-
-        `combine` reduces a frame of stored and new rows to one row per key.
-        """
+    def _state_in(self, folder: str) -> dict[str, Any]:
+        file = f"{folder}/{STATE}"
+        return json.loads(self._files.read_text(file)) if self._files.exists(file) else {}
+
+    def _state(self) -> dict[str, Any]:
+        return self._state_in(f"{self._pending}/rows") or self._state_in(self.path)
+
+    def _rows_in(self, folders: Sequence[str]) -> DataFrame:
+        if not (state := self._state()):
+            raise FileNotFoundError(f"no table has been written to {self.path}")
+        schema = StructType.fromJson(state["schema"])
+        return self.spark.read.schema(schema).parquet(*folders).to(schema) if folders else no_rows(self.spark, schema)
+
+    @contextlib.contextmanager
+    def _changing(self, change: str, schema: StructType, notes: Notes | None) -> Iterator[str]:
+        """Give the folder to write a change to, and apply the change unless the block fails."""
+        with self._files.staging_folder(self.work) as staging:
+            yield f"{staging}/rows"
+            state = {"change": change, "notes": dict(notes or {}), "schema": schema.toNullable().jsonValue()}
+            self._files.write_text(f"{staging}/rows/{STATE}", json.dumps(state))
+            self._apply_pending()
+            self._files.rename(staging, self._pending)
+        self._apply_pending()
+
+    def _apply_pending(self) -> None:
+        """Move in what is left of a pending change. Stopped at any point, this can be run again."""
+        files, new, old = self._files, f"{self._pending}/rows", f"{self._pending}/replaced"
+        change = self._state_in(new).get("change")
+        if change == REPLACE_TABLE or (change and not files.exists(self.path)):
+            files.swap(new, self.path, old)
+        elif change:
+            for name in (name for name in files.names(new) if name.startswith(f"{PART}=")):
+                moves = [f"{name}/{file}" for file in files.names(f"{new}/{name}")] if change == ADD_FILES else [name]
+                for move in moves:
+                    files.swap(f"{new}/{move}", f"{self.path}/{move}", f"{old}/{move}")
+            files.swap(f"{new}/{STATE}", f"{self.path}/{STATE}", f"{old}/{STATE}")
+        if files.exists(self._pending):
+            files.rename(self._pending, f"{self.work}/superseded/{uuid.uuid4().hex}")
+
+
+class PartitionedTable(StoredTable):
+    """A table of which a change reads and writes only the partitions that its rows fall into.
+
+    `part` gives each row's partition as a whole number that depends on its key alone and has a bounded
+    range, such as a month or a `key_bucket`. Only the table's writer may open it in this way.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, part: Column):
+        super().__init__(spark, path)
+        self._part = F.zeroifnull(part.cast("int"))
+        self._apply_pending()
+
+    def partitions(self, parts: Iterable[int]) -> DataFrame:
+        """The stored rows of these partitions. No other folder is listed."""
+        return self._rows_in([folder for part in parts if self._files.exists(folder := f"{self.path}/{PART}={part}")])
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions that these rows fall into."""
+        return self.partitions(part for (part,) in rows.select(self._part).distinct().collect())
+
+    def write(self, rows: DataFrame, notes: Notes | None = None, change: str = REPLACE_PARTITIONS) -> None:
+        """Replace the partitions that `rows` fall into, or with `ADD_FILES` add to them."""
+        with self._changing(change, rows.schema, notes) as draft:
+            # Unlike a repartition, this gives a large partition many tasks.
+            rows.withColumn(PART, self._part).hint("rebalance", PART).write.partitionBy(PART).parquet(draft)
+
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], notes: Notes | None = None) -> None:
+        """Bring in `rows`, which have one row per key. `combine` reduces stored and new rows to that again."""
+        self._update(rows, lambda stored, new: combine(stored.unionByName(new)).to(new.schema), notes)
+
+    def upsert(self, rows: DataFrame, key: Sequence[str], notes: Notes | None = None) -> None:
+        """Insert `rows`, in place of the stored ones with the same `key`."""
+
+        def overwrite(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return join_on(stored, new.select(*key), key, "left_anti", match_nulls=True).unionByName(new)
+
+        self._update(rows, overwrite, notes)
+
+    def _update(self, rows: DataFrame, join: Callable[[DataFrame, DataFrame], DataFrame], notes: Notes | None) -> None:
         if not self.exists():
-            return self.upsert(rows, key, notes)
+            self.write(rows, notes)
+            return
         with materialized(rows) as new:
-            nearby = scan_filter(new, self._sorted_by) if self._sorted_by else F.lit(True)
-            stored = _newest([folder.where(nearby) for folder in self._folders(self._current())], key, among=new)
-            return self.upsert(combine(stored.unionByName(new)).to(new.schema), key, notes)
+            self.write(join(self.near(new), new), notes)
 
-    def obsolete_folders(self) -> list[str]:
-        """Folders of older versions and stopped writes, for a retention job. Ask while nothing is writing."""
-        in_use = self._current().get("folders", [])
-        return [f"{self.path}/data/{name}" for name in self._files.names(f"{self.path}/data") if name not in in_use]
-
-    def _current(self) -> dict[str, Any]:
-        """The latest version. A stream makes very many, so they are listed once and then followed by number."""
-        if not self._version:
-            names = [name for name in self._files.names(f"{self.path}/versions") if name.endswith(".json")]
-            self._version = json.loads(self._files.read_text(f"{self.path}/versions/{names[-1]}")) if names else {}
-        while self._version and self._files.exists(newer := self._version_file(self._version["number"] + 1)):
-            self._version = json.loads(self._files.read_text(newer))
-        return self._version
-
-    def _version_file(self, number: int) -> str:
-        return f"{self.path}/versions/{number:012d}.json"
-
-    def _write(
-        self, rows: DataFrame, older: Sequence[str], key: Sequence[str], notes: Notes | None, check: Check | None
-    ) -> DataFrame:
-        number, folder = self._current().get("number", 0) + 1, uuid.uuid4().hex
-        ordered = rows.sortWithinPartitions(self._sorted_by) if self._sorted_by else rows
-        ordered.write.parquet(f"{self.path}/data/{folder}")
-        written = self._folder(folder, rows.schema)
-        if check:
-            check(written)
-        version = {
-            "number": number,
-            "folders": [*older, folder],
-            "key": list(key),
-            "notes": dict(notes or {}),
-            "schema": written.schema.jsonValue(),
-        }
-        draft = f"{self.path}/versions/{folder}.draft"
-        self._files.write_text(draft, json.dumps(version))
-        self._files.rename(draft, self._version_file(number))
-        return written
-
-    def _folder(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.path}/data/{name}")
-
-    def _folders(self, version: Mapping[str, Any]) -> list[DataFrame]:
-        return [self._folder(name, StructType.fromJson(version["schema"])) for name in version["folders"]]
-
-
-def _newest(layers: Sequence[DataFrame], key: Sequence[str], among: DataFrame | None = None) -> DataFrame:
-    """For each key, or only for those `among` the given rows, its row in the last layer that has it."""
-    rows = stack(layer.withColumn("_layer", F.lit(number)) for number, layer in enumerate(layers))
-    if among is not None:
-        rows = join_on(rows, among.select(*key), key, "left_semi", match_nulls=True)
-    return (first_per_key(rows, key, [F.desc("_layer")]) if len(layers) > 1 else rows).drop("_layer")
+
+def key_bucket(column: str) -> Column:
+    """The partition of a table whose key has no date."""
+    return F.pmod(F.xxhash64(column), F.lit(KEY_BUCKETS))
 
 
 class AppendedTable:
@@ -211,9 +226,14 @@ def output_folder(spark: SparkSession, target: str | None) -> str:
     return output_location(spark, target)
 
 
-def stored_table(spark: SparkSession, target: str | None, name: str, sorted_by: str | None = None) -> StoredTable:
+def stored_table(spark: SparkSession, target: str | None, name: str) -> StoredTable:
     """The table `name` in the folder `target`."""
-    return StoredTable(spark, f"{output_folder(spark, target)}/{name}", sorted_by)
+    return StoredTable(spark, f"{output_folder(spark, target)}/{name}")
+
+
+def partitioned_table(spark: SparkSession, target: str | None, name: str, part: Column) -> PartitionedTable:
+    """The table `name` in the folder `target`, for the job that keeps it up to date."""
+    return PartitionedTable(spark, f"{output_folder(spark, target)}/{name}", part)
 
 
 def output_table(spark: SparkSession, target: str | None, name: str) -> StoredTable | CatalogTable:

@@ -6,13 +6,10 @@ table, or `catalog:<database>` for tables registered in Spark's catalog.
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from offerloom.session import side_by_side
 from offerloom.sources.files import Files
 from offerloom.sources.schemas import SCHEMAS
 
@@ -36,6 +33,7 @@ def catalog_name(location: str, table: str) -> str | None:
 
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     """One warehouse table, with its declared columns in their order however it is partitioned."""
+    verify_schema(spark, source, table)
     name, schema = catalog_name(source, table), SCHEMAS[table]
     rows = spark.table(name) if name else spark.read.schema(schema).parquet(f"{source}/{table}.parquet")
     return rows.to(schema)
@@ -58,6 +56,7 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
 
 def stream_table(spark: SparkSession, source: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """One warehouse table as a stream that delivers each of its files once, oldest first."""
+    verify_schema(spark, source, table)
     reader, schema, path = file_stream(spark, files_per_batch), SCHEMAS[table], f"{source}/{table}.parquet"
     if name := catalog_name(source, table):
         return reader.table(name).to(schema)
@@ -67,27 +66,30 @@ def stream_table(spark: SparkSession, source: str, table: str, files_per_batch:
     return reader.schema(schema).parquet(path).to(schema)
 
 
-def verify_schemas(spark: SparkSession, source: str, *tables: str) -> None:
-    """Raise `SchemaMismatch` unless each table has all its declared columns and types, or no files yet.
+def verify_schema(spark: SparkSession, source: str, table: str) -> None:
+    """Raise `SchemaMismatch` unless the table has all its declared columns and types, or no files yet.
 
-    Reading alone would not notice a missing column: Parquet gives null for it.
+    Reading alone would not notice a missing column: Parquet gives null for it, and a null excludes
+    nobody from a mailing. As elsewhere in Spark, one file speaks for all files of a folder.
     """
-    found = side_by_side(spark, *[functools.partial(_schema_problems, spark, source, table) for table in tables])
-    if problems := [problem for of_table in found for problem in of_table]:
-        raise SchemaMismatch("; ".join(problems))
-
-
-def _schema_problems(spark: SparkSession, source: str, table: str) -> list[str]:
-    name = catalog_name(source, table)
+    name, path = catalog_name(source, table), f"{source}/{table}.parquet"
+    declared = {field.name: field.dataType.simpleString() for field in SCHEMAS[table]}
     try:
-        stored = spark.table(name) if name else spark.read.parquet(f"{source}/{table}.parquet")
+        found = _types(spark.table(name) if name else spark.read.parquet(path))
     except AnalysisException as failure:
         if failure.getCondition() == "UNABLE_TO_INFER_SCHEMA":
-            return []
+            return
         raise
-    found = {column.lower(): kind for column, kind in stored.dtypes}
-    return [
-        f"{table}.{field.name} is {found.get(field.name, 'missing')}, declared {field.dataType.simpleString()}"
-        for field in SCHEMAS[table]
-        if found.get(field.name) != field.dataType.simpleString()
-    ]
+    wrong = [column for column, kind in declared.items() if found.get(column) != kind]
+    if wrong and not name:
+        # The type of a partition column is only guessed from the folders' names.
+        in_files = _types(spark.read.parquet(path, recursiveFileLookup=True))
+        wrong = [column for column in wrong if column in in_files or column not in found]
+    if wrong:
+        raise SchemaMismatch(
+            "; ".join(f"{table}.{each} is {found.get(each, 'missing')}, declared {declared[each]}" for each in wrong)
+        )
+
+
+def _types(rows: DataFrame) -> dict[str, str]:
+    return {column.lower(): kind for column, kind in rows.dtypes}

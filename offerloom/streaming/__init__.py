@@ -4,8 +4,7 @@ Each job takes in what has arrived since its last run and returns its table. Giv
 '5 minutes', it keeps running instead. `files_per_batch` bounds the size of a batch.
 
 The feeds deliver rows twice and weeks late, and no figure may lose such a row, so no job has a
-watermark. Spark's state store therefore holds only what ends with one campaign. Totals that go on
-for ever are merged into their table, and events that must be remembered go to a Parquet log
-(`batches.EventLog`). A batch reads only the days or campaigns that it touches, and writes only
-the rows that it changed.
+watermark and none could ever drop state. Totals are instead merged into partitioned tables, and
+events that must be remembered go to a Parquet log (`batches.EventLog`). A batch reads and writes
+only the partitions that it touches.
 """

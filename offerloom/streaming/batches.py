@@ -2,88 +2,87 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import contextlib
+from collections.abc import Callable, Iterator
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from offerloom.functions.dates import day_of
-from offerloom.operators.joins import join_on, scan_filter
+from offerloom.functions.dates import day_number
+from offerloom.operators.joins import join_on
 from offerloom.sources.scratch import materialized
-from offerloom.sources.tables import AppendedTable, StoredTable, no_rows
+from offerloom.sources.tables import ADD_FILES, PartitionedTable, StoredTable, no_rows
 
 Store = Callable[[DataFrame, int], None]
 
+# The note in which a table records, in the same step as its rows, the last batch that it holds.
+BATCH = "batch"
 # Spark numbers its batches from 0. This one has no rows, and makes a table exist before any have arrived.
 OPENING_BATCH = -1
 
 
 def for_each_batch(stream: DataFrame, store: Store, folder: str, every: str | None = None) -> None:
-    """Call `store` with each batch's new or changed rows and its number, resuming from `<folder>/checkpoint`.
+    """Call `store` with each batch's rows and its number, resuming from `<folder>/checkpoint`.
 
     Returns when all that has arrived is stored, or with `every` when the stream is stopped.
     """
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
+    writer = stream.writeStream.option("checkpointLocation", f"{folder}/checkpoint")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     writer.foreachBatch(store).start().awaitTermination()
 
 
-def keep_current(stream: DataFrame, table: StoredTable, store: Store, every: str | None = None) -> DataFrame:
-    """Let `store` bring the table up to date with each batch, and return the table."""
-    for_each_batch(stream, store, table.path, every)
-    if not table.exists():
-        store(no_rows(table.spark, stream.schema), OPENING_BATCH)
-    return table.read()
+def holds_batch(table: StoredTable, number: int) -> bool:
+    return table.notes().get(BATCH, OPENING_BATCH - 1) >= number
 
 
-def merge_batches(
-    stream: DataFrame,
-    table: StoredTable,
-    key: Sequence[str],
-    summarise: Callable[[DataFrame, int], DataFrame],
-    combine: Callable[[DataFrame], DataFrame],
-    every: str | None = None,
-) -> DataFrame:
-    """Merge the summary of each batch into the table exactly once, and return the table.
+def keep_current(stream: DataFrame, table: StoredTable, store: Store, every: str | None = None) -> DataFrame:
+    """Call `store` with each batch that the table does not hold yet, and return the table.
 
-    The table records the batch's number in the same step as its rows, and a replayed one is skipped.
+    `store` must write the table last, with the batch's number as the note `BATCH`.
     """
 
-    def store(batch: DataFrame, number: int) -> None:
-        if not table.exists() or number > table.notes()["batch"]:
-            table.merge(summarise(batch, number), key, combine, {"batch": number})
+    def store_once(batch: DataFrame, number: int) -> None:
+        if not holds_batch(table, number):
+            store(batch, number)
 
-    return keep_current(stream, table, store, every)
+    for_each_batch(stream, store_once, table.work, every)
+    store_once(no_rows(table.spark, stream.schema), OPENING_BATCH)
+    return table.read()
 
 
 class EventLog:
-    """Every different row that a stream has delivered, so that a redelivered one can be recognised.
+    """Every different row that the stream of a table has delivered, so that a redelivered one can be recognised.
 
-    `time` is a column that is never null and roughly follows arrival. The log is sorted by its day,
-    so a batch reads only the days that it can match. The day is stored as a column of its own
-    because Spark does not push filters on zoneless times down to Parquet.
+    `time` is a column that is never null and roughly follows arrival. The log is partitioned by runs of
+    its days. A batch lists only the partitions, and asks Parquet only for the days, that it can match.
     """
 
-    def __init__(self, stream: DataFrame, folder: str, time: str):
-        self._time = F.col(time)
-        self._table = AppendedTable(stream.sparkSession, f"{folder}/events", self._dated(stream).schema)
-
-    def add(self, batch: DataFrame, number: int) -> DataFrame:
-        """Log the rows that no earlier batch had, and return them. A replayed batch gets the same ones."""
-        if number <= 0:
-            return self._append(batch.distinct(), number)
-        with materialized(batch.distinct()) as rows:
-            return self._append(join_on(rows, self.around(rows), rows.columns, "left_anti", match_nulls=True), number)
+    def __init__(self, table: StoredTable, time: str, days_per_partition: int = 7):
+        self._time, self._days = F.col(time), days_per_partition
+        self._table = PartitionedTable(table.spark, f"{table.work}/events", F.floor(F.col("log_day") / self._days))
+
+    @contextlib.contextmanager
+    def new_rows(self, batch: DataFrame, number: int) -> Iterator[DataFrame]:
+        """Log the rows that no earlier batch had, and give them to the block. A replayed batch gets the same ones."""
+        with contextlib.ExitStack() as scratch:
+            rows = scratch.enter_context(materialized(batch.distinct()))
+            if number > 0:
+                earlier = self._logged(rows, timedelta()).where(F.col("log_batch") < number)
+                rows = join_on(rows, earlier, rows.columns, "left_anti", match_nulls=True)
+                rows = scratch.enter_context(materialized(rows))
+            if not holds_batch(self._table, number):
+                entries = rows.withColumns({"log_day": day_number(self._time), "log_batch": F.lit(number)})
+                self._table.write(entries, {BATCH: number}, ADD_FILES)
+            yield rows
 
     def around(self, rows: DataFrame, margin: timedelta = timedelta()) -> DataFrame:
-        """A part of the log that holds everything within `margin` of any of these rows."""
-        days = F.sequence(day_of(self._time - margin), day_of(self._time + margin))
-        wanted = scan_filter(rows.select(F.explode(days).alias("log_day")), "log_day")
-        return self._table.read().where(wanted).drop("log_day")
-
-    def _dated(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("log_day", day_of(self._time))
-
-    def _append(self, rows: DataFrame, number: int) -> DataFrame:
-        return self._table.append(self._dated(rows).sortWithinPartitions("log_day"), number).drop("log_day")
+        """What is logged for the days that lie within `margin` of any of these rows."""
+        return self._logged(rows, margin).drop("log_day", "log_batch")
+
+    def _logged(self, rows: DataFrame, margin: timedelta) -> DataFrame:
+        span = F.sequence(day_number(self._time - margin), day_number(self._time + margin))
+        # However many the rows, the calendar bounds their days.
+        days = [day for (day,) in rows.select(F.explode(span)).distinct().collect()]
+        wanted = f"log_day IN ({', '.join(map(str, days))})" if days else "false"
+        return self._table.partitions({day // self._days for day in days}).where(wanted)

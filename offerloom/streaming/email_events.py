@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from offerloom.functions.dates import day_of, seconds_between
+from offerloom.functions.dates import day_number, day_of, month_number, seconds_between
 from offerloom.functions.rules import named
 from offerloom.functions.text import is_recipient
 from offerloom.operators.asof import with_next_time
@@ -15,9 +15,9 @@ from offerloom.operators.joins import join_on
 from offerloom.operators.merging import Totals
 from offerloom.operators.summaries import frequencies
 from offerloom.sources.schemas import CUSTOMER
-from offerloom.sources.tables import AppendedTable, output_folder, stored_table
+from offerloom.sources.tables import AppendedTable, key_bucket, output_folder, partitioned_table
 from offerloom.sources.warehouse import stream_table
-from offerloom.streaming.batches import EventLog, keep_current, merge_batches
+from offerloom.streaming.batches import BATCH, EventLog, keep_current
 
 CAPTURED = "event_captured_dt"
 RECIPIENT = [CUSTOMER, "campaign_id"]
@@ -35,14 +35,18 @@ def stream_first_touch(
     every: str | None = None,
 ) -> DataFrame:
     """Keep the first and the latest time of each customer's every kind of event per campaign."""
-    table = stored_table(spark, target, "first_touch", sorted_by="campaign_id")
+    table = partitioned_table(spark, target, "first_touch", key_bucket("campaign_id"))
     touches = (
         stream_table(spark, source, "email_event", files_per_batch)
         .dropna(subset=["campaign_id", CAPTURED])
         .where(is_recipient())
         .select(*TOUCHES.key, *named(first_dt=CAPTURED, last_dt=CAPTURED))
     )
-    return merge_batches(touches, table, TOUCHES.key, lambda batch, _: TOUCHES(batch), TOUCHES, every)
+
+    def merge(batch: DataFrame, number: int) -> None:
+        table.merge(TOUCHES(batch), TOUCHES, {BATCH: number})
+
+    return keep_current(touches, table, merge, every)
 
 
 def stream_daily_email_counts(
@@ -60,19 +64,20 @@ def stream_daily_email_counts(
     It goes to the table `late_email_events` instead.
     """
     target = output_folder(spark, target)
-    table = stored_table(spark, target, "daily_email_counts", sorted_by="event_dt")
+    table = partitioned_table(spark, target, "daily_email_counts", month_number("event_dt"))
     events = stream_table(spark, source, "email_event", files_per_batch).dropna(subset=["campaign_id", CAPTURED])
     identity = [*RECIPIENT, "event_type", CAPTURED, "offer_name"]
-    seen = EventLog(events.select(*identity), table.path, CAPTURED)
+    seen = EventLog(table, CAPTURED)
     late_events = AppendedTable(spark, f"{target}/late_email_events", events.schema)
     is_late = F.col("event_stored_dt") > F.col(CAPTURED) + timedelta(hours=late_after_hours)
 
-    def count(batch: DataFrame, number: int) -> DataFrame:
+    def count(batch: DataFrame, number: int) -> None:
         late_events.append(batch.where(is_late), number)
-        fresh = seen.add(batch.where(~is_late).select(*identity), number)
-        return frequencies(fresh.withColumn("event_dt", day_of(CAPTURED)), *DAILY_COUNTS.key)
+        with seen.new_rows(batch.where(~is_late).select(*identity), number) as fresh:
+            counts = frequencies(fresh.withColumn("event_dt", day_of(CAPTURED)), *DAILY_COUNTS.key)
+            table.merge(counts, DAILY_COUNTS, {BATCH: number})
 
-    return merge_batches(events, table, DAILY_COUNTS.key, count, DAILY_COUNTS, every)
+    return keep_current(events, table, count, every)
 
 
 def stream_send_to_open(
@@ -89,21 +94,19 @@ def stream_send_to_open(
     An open may arrive before its send or long after it, so a batch pairs anew the nearby sends of
     every recipient that it has an event for.
     """
-    table, reach = stored_table(spark, target, "send_to_open"), timedelta(hours=within_hours)
+    table = partitioned_table(spark, target, "send_to_open", F.floor(day_number("sent_dt") / 7))
     events = (
         stream_table(spark, source, "email_event", files_per_batch)
         .where("event_type IN ('sent', 'open')")
         .select(*RECIPIENT, "event_type", CAPTURED)
         .dropna()
     )
-    log = EventLog(events, table.path, CAPTURED)
-
-    def pair(batch: DataFrame, number: int) -> None:
-        fresh = log.add(batch, number)
+    log, reach = EventLog(table, CAPTURED), timedelta(hours=within_hours)
 
+    def pairs_near(fresh: DataFrame, is_first_batch: bool) -> DataFrame:
         def nearby(event_type: str, margin: timedelta, time: str) -> DataFrame:
             rows = fresh
-            if number > 0:
+            if not is_first_batch:
                 rows = join_on(log.around(fresh, margin), fresh.select(*RECIPIENT).distinct(), RECIPIENT, "left_semi")
             return rows.where(F.col("event_type") == event_type).select(*RECIPIENT, F.col(CAPTURED).alias(time))
 
@@ -111,8 +114,11 @@ def stream_send_to_open(
         # The log is read by whole days, so those sends can lie up to a day further out.
         opens = nearby("open", 2 * reach + timedelta(days=1), "opened_dt")
         pairs = with_next_time(sends, "sent_dt", opens, "opened_dt", RECIPIENT, reach)
-        timed = pairs.withColumn("seconds_to_open", seconds_between(F.col("sent_dt"), F.col("opened_dt")))
-        table.upsert(timed, [*RECIPIENT, "sent_dt"])
+        return pairs.withColumn("seconds_to_open", seconds_between(F.col("sent_dt"), F.col("opened_dt")))
+
+    def pair(batch: DataFrame, number: int) -> None:
+        with log.new_rows(batch, number) as fresh:
+            table.upsert(pairs_near(fresh, number <= 0), [*RECIPIENT, "sent_dt"], {BATCH: number})
 
     return keep_current(events, table, pair, every)
 
@@ -141,7 +147,8 @@ def stream_suppression_list(
 ) -> DataFrame:
     """Keep the do-not-mail list: customers from their first opt-out or their second bounce, whichever is earlier."""
     target = output_folder(spark, target)
-    table, watched = stored_table(spark, target, "suppression_list"), stored_table(spark, target, "suppression_strikes")
+    table = partitioned_table(spark, target, "suppression_list", key_bucket(CUSTOMER))
+    watched = partitioned_table(spark, target, "suppression_strikes", key_bucket(CUSTOMER))
     events = (
         stream_table(spark, source, "email_event", files_per_batch)
         .where("event_type IN ('opt_out', 'bounce')")
@@ -155,9 +162,11 @@ def stream_suppression_list(
     def earliest(rows: DataFrame) -> DataFrame:
         return _earliest_strikes(rows, bounces)
 
-    def suppress(batch: DataFrame, _: int) -> None:
-        changed = watched.merge(earliest(batch), [CUSTOMER], earliest)
+    def suppress(batch: DataFrame, number: int) -> None:
+        watched.merge(earliest(batch), earliest)
+        changed = watched.near(batch).join(batch.select(CUSTOMER).distinct(), CUSTOMER)
         reason = F.when(since == opted_out, "opt_out").otherwise("bounce")
-        table.upsert(changed.select(CUSTOMER, *named(suppressed_dt=since, reason=reason)).dropna(), [CUSTOMER])
+        listed = changed.select(CUSTOMER, *named(suppressed_dt=since, reason=reason)).dropna()
+        table.upsert(listed, [CUSTOMER], {BATCH: number})
 
     return keep_current(events, table, suppress, every)

@@ -1,61 +1,61 @@
-"""Streams that follow the members of a running campaign or journey."""
+"""Streams that follow the members of a running campaign or journey.
+
+An account may be listed only after its first postings have arrived, as when a card is opened at the
+till. So totals are stored for every account, and the lists are applied when the result is read.
+"""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offerloom.campaigns import CAMPAIGN_PERIODS, CAMPAIGN_REPORTS, GOLDEN, ONBOARDING, RUN_DATE
-from offerloom.functions.dates import day_of
+from offerloom.functions.dates import day_number, day_of, month_number
 from offerloom.functions.money import sum_where
 from offerloom.functions.rules import named
 from offerloom.operators.engagement import report_members
-from offerloom.operators.joins import join_on
+from offerloom.operators.joins import stack
 from offerloom.operators.merging import Totals
 from offerloom.operators.onboarding import first_transaction, new_accounts
 from offerloom.operators.spend import FINANCED_PURCHASE, PURCHASE, REPAYMENT, Purchases, is_type
-from offerloom.operators.summaries import frequencies
 from offerloom.sources.schemas import ACCOUNT, CUSTOMER, MONEY_TOTAL
-from offerloom.sources.tables import output_folder, stored_table
+from offerloom.sources.scratch import materialized
+from offerloom.sources.tables import key_bucket, no_rows, output_folder, partitioned_table, stored_table
 from offerloom.sources.warehouse import read_table, stream_table
-from offerloom.streaming.batches import EventLog, keep_current, merge_batches
+from offerloom.streaming.batches import BATCH, EventLog, keep_current
 
 POSTING = ("txn_id", ACCOUNT, "trandate", "crm_amt_net", "load_dt")
 
+DAILY_SPEND = Totals([CUSTOMER, "trandate"], {"spend": F.sum, "txn_cnt": F.sum})
 FIRST_SPEND = Totals(
-    [ACCOUNT],
-    {
-        "first_sch_dt": F.min,
-        "sch_day": F.min,
-        "freq_sch": F.sum,
-        "amount_sch": F.sum,
-        "first_rf_dt": F.min,
-        "first_repay_dt": F.min,
-    },
+    [ACCOUNT, "load_month"],
+    {"first_sch_dt": F.min, "freq_sch": F.sum, "amount_sch": F.sum, "first_rf_dt": F.min, "first_repay_dt": F.min},
 )
+FIRST_ACTIVATION = Totals([CUSTOMER], {"first": F.min})
+ACTIVATIONS = Totals(["activation_dt", "channel", "subseg"], {"customers": F.sum})
 
 
-def _progress(days: DataFrame) -> DataFrame:
-    """From members' spend per day to their progress, which keeps the campaign's few `days` for the next batch."""
-    member = [CUSTOMER, "threshold"]
-    totals = named(spend=F.sum("spend").cast(MONEY_TOTAL), txn_cnt="sum(txn_cnt)")
+def offer_progress(days: DataFrame, attributes: DataFrame, campaign: str) -> DataFrame:
+    """From the stored spend per account and day to the progress of the campaign's treated members."""
+    thresholds = (
+        attributes.where((F.col("campaign_code") == campaign) & (F.col("control_group") == "N"))
+        .groupBy(CUSTOMER)
+        .agg(F.min("threshold").alias("threshold"))
+        .dropna()
+    )
     return (
-        days.groupBy(CUSTOMER, "trandate")
-        .agg(F.min("threshold").alias("threshold"), *totals)
-        .withColumns(
-            {
-                "threshold": F.min("threshold").over(Window.partitionBy(CUSTOMER)),
-                "so_far": F.sum("spend").over(Window.partitionBy(CUSTOMER).orderBy("trandate")),
-            }
-        )
-        .groupBy(*member)
+        days.join(thresholds, CUSTOMER)
+        .withColumn("so_far", F.sum("spend").over(Window.partitionBy(CUSTOMER).orderBy("trandate")))
+        .groupBy(CUSTOMER, "threshold")
         .agg(
-            *totals,
             *named(
+                spend=F.sum("spend").cast(MONEY_TOTAL),
+                txn_cnt="sum(txn_cnt)",
                 remaining=F.expr("greatest(threshold - sum(spend), 0)").cast(MONEY_TOTAL),
                 qualified_dt="min(if(so_far >= threshold, trandate, NULL))",
-                days="collect_list(struct(trandate, spend, txn_cnt))",
-            ),
+            )
         )
     )
 
@@ -71,32 +71,35 @@ def stream_offer_progress(
 ) -> DataFrame:
     """Keep each treated member's spend against their threshold, and the day on which it was reached.
 
-    Purchases count on the day they were made, so a late posting can move that day back.
+    Purchases count on the day they were made, so a late posting can move that day back. The stored
+    table has every account's spend per day; `offer_progress` reads it, also while the stream runs.
     """
-    table = stored_table(spark, target, f"{campaign}_offer_progress")
-    postings = stream_table(spark, source, "card_txn", files_per_batch)
-    purchases = Purchases(CAMPAIGN_PERIODS[campaign]).of(postings).select(*POSTING)
-    log = EventLog(purchases, table.path, "load_dt")
-
-    def summarise(batch: DataFrame, number: int) -> DataFrame:
-        thresholds = (
-            read_table(spark, source, "campaign_attribute")
-            .where((F.col("campaign_code") == campaign) & (F.col("control_group") == "N"))
-            .groupBy(CUSTOMER)
-            .agg(F.min("threshold").alias("threshold"))
-            .dropna()
-        )
-        days = (
-            log.add(batch, number)
-            .groupBy(F.col(ACCOUNT).alias(CUSTOMER), "trandate")
-            .agg(*named(spend="sum(crm_amt_net)", txn_cnt="count(*)"))
-        )
-        return _progress(days.join(thresholds, CUSTOMER))
-
-    def combine(rows: DataFrame) -> DataFrame:
-        return _progress(rows.select(CUSTOMER, "threshold", F.inline("days")))
-
-    return merge_batches(purchases, table, [CUSTOMER], summarise, combine, every).drop("days")
+    table = partitioned_table(spark, target, f"{campaign}_offer_progress", day_number("trandate"))
+    postings = stream_table(spark, source, "card_txn", files_per_batch).dropna(subset=ACCOUNT)
+    purchases, log = Purchases(CAMPAIGN_PERIODS[campaign]).of(postings).select(*POSTING), EventLog(table, "load_dt")
+
+    def add(batch: DataFrame, number: int) -> None:
+        with log.new_rows(batch, number) as fresh:
+            figures = named(spend="sum(crm_amt_net)", txn_cnt="count(*)")
+            days = fresh.groupBy(F.col(ACCOUNT).alias(CUSTOMER), "trandate").agg(*figures)
+            table.merge(days, DAILY_SPEND, {BATCH: number})
+
+    stored = keep_current(purchases, table, add, every)
+    return offer_progress(stored, read_table(spark, source, "campaign_attribute"), campaign)
+
+
+def onboarding_spend(months: DataFrame, card: DataFrame) -> DataFrame:
+    """From the stored figures per account and month of loading to those of the new accounts."""
+    accounts = new_accounts(card, ONBOARDING, RUN_DATE).select(ACCOUNT, "open_dt")
+    return Totals([ACCOUNT, "open_dt"], FIRST_SPEND.figures)(months.join(accounts, ACCOUNT)).select(
+        ACCOUNT,
+        "first_sch_dt",
+        F.datediff("first_sch_dt", "open_dt").alias("sch_day"),
+        "freq_sch",
+        F.col("amount_sch").cast(MONEY_TOTAL),
+        "first_rf_dt",
+        "first_repay_dt",
+    )
 
 
 def stream_onboarding_spend(
@@ -109,37 +112,31 @@ def stream_onboarding_spend(
 ) -> DataFrame:
     """Keep each new account's purchases so far, and the days of its first purchase, financing and repayment.
 
-    Refresh the card snapshot first: postings of an account that it lacks when they arrive are not counted.
+    The stored table has them for every account and month of loading, so that a batch rewrites only
+    its own month; `onboarding_spend` reads it, also while the stream runs.
     """
-    table = stored_table(spark, target, "onboarding_spend")
+    table = partitioned_table(spark, target, "onboarding_spend", F.col("load_month"))
     postings = (
         stream_table(spark, source, "card_txn", files_per_batch)
-        .where(is_type(PURCHASE, FINANCED_PURCHASE, REPAYMENT))
+        .where(is_type(PURCHASE, FINANCED_PURCHASE, REPAYMENT) & F.isnotnull(ACCOUNT))
         .select(*POSTING, "crm_tran_type")
     )
-    log = EventLog(postings, table.path, "load_dt")
-
-    def summarise(batch: DataFrame, number: int) -> DataFrame:
-        card = read_table(spark, source, "account_card")
-        accounts = new_accounts(card, ONBOARDING, RUN_DATE).select(ACCOUNT, "open_dt")
-        return (
-            log.add(join_on(batch, accounts, [ACCOUNT], "left_semi"), number)
-            .groupBy(ACCOUNT)
-            .agg(
-                *named(
-                    first_sch_dt=first_transaction(PURCHASE),
-                    freq_sch=F.count_if(is_type(PURCHASE)),
-                    amount_sch=sum_where(is_type(PURCHASE)),
-                    first_rf_dt=first_transaction(FINANCED_PURCHASE),
-                    first_repay_dt=first_transaction(REPAYMENT),
-                )
-            )
-            .join(accounts, ACCOUNT)
-            .withColumn("sch_day", F.datediff("first_sch_dt", "open_dt"))
-            .select(ACCOUNT, *FIRST_SPEND.figures)
-        )
+    log = EventLog(table, "load_dt")
+    figures = named(
+        first_sch_dt=first_transaction(PURCHASE),
+        freq_sch=F.count_if(is_type(PURCHASE)),
+        amount_sch=sum_where(is_type(PURCHASE)),
+        first_rf_dt=first_transaction(FINANCED_PURCHASE),
+        first_repay_dt=first_transaction(REPAYMENT),
+    )
 
-    return merge_batches(postings, table, FIRST_SPEND.key, summarise, FIRST_SPEND, every)
+    def add(batch: DataFrame, number: int) -> None:
+        with log.new_rows(batch, number) as fresh:
+            months = fresh.groupBy(ACCOUNT, month_number("load_dt").alias("load_month")).agg(*figures)
+            table.merge(months, FIRST_SPEND, {BATCH: number})
+
+    stored = keep_current(postings, table, add, every)
+    return onboarding_spend(stored, read_table(spark, source, "account_card"))
 
 
 def stream_campaign_activations(
@@ -153,24 +150,39 @@ def stream_campaign_activations(
 ) -> DataFrame:
     """Keep the number of treated members who first activated the offer, per day, channel and sub-segment.
 
-    An earlier activation that arrives late moves its customer to another day. So each customer's
-    first activation is stored, and the few counts are taken anew from that table.
+    An earlier activation that arrives late moves its customer to another day. So each customer's first
+    activation is stored, and a batch takes its customers' old ones off the counts and adds their new
+    ones. Everyone is counted anew only when the files of the members' table have changed.
     """
     report, period, target = CAMPAIGN_REPORTS[campaign], CAMPAIGN_PERIODS[campaign], output_folder(spark, target)
-    table, firsts = (stored_table(spark, target, f"{campaign}_{kind}_activations") for kind in ("daily", "first"))
+    counts = stored_table(spark, target, f"{campaign}_daily_activations")
+    firsts = partitioned_table(spark, target, f"{campaign}_first_activations", key_bucket(CUSTOMER))
     activations = (
         stream_table(spark, source, "contact_history", files_per_batch)
         .where((F.col("marketing_program") == report.program.name) & period.has_time("first_activated_dt"))
-        .groupBy(CUSTOMER)
-        .agg(F.min(F.struct("first_activated_dt", "channel")).alias("first"))
-        .select(CUSTOMER, day_of("first.first_activated_dt").alias("activation_dt"), "first.channel")
+        .select(CUSTOMER, F.struct("first_activated_dt", "channel").alias("first"))
     )
-
-    def recount(changed: DataFrame, _: int) -> None:
-        firsts.upsert(changed, [CUSTOMER])
-        members = report_members(read_table(spark, source, "campaign_attribute"), report)
-        treated = members.where("control_group = 'N'").select(CUSTOMER, "subseg").distinct()
-        activated = firsts.read().join(treated, CUSTOMER)
-        table.replace(frequencies(activated, "activation_dt", "channel", "subseg", into="customers"))
-
-    return keep_current(activations, table, recount, every)
+    nobody = no_rows(spark, activations.schema)
+
+    def update_counts(removed: DataFrame, added: DataFrame, number: int) -> None:
+        attributes = read_table(spark, source, "campaign_attribute")
+        listing = hashlib.sha256("\n".join(sorted(attributes.inputFiles())).encode()).hexdigest()
+        if counts.notes() == (notes := {BATCH: number, "members": listing}):
+            return
+        in_step = counts.notes() == {**notes, BATCH: firsts.notes().get(BATCH)}
+        uncounted = firsts.read() if firsts.exists() and not in_step else nobody
+        changes = stack([uncounted, added]).selectExpr("*", "1 AS customers").union(removed.selectExpr("*", "-1"))
+        treated = report_members(attributes, report).where("control_group = 'N'").select(CUSTOMER, "subseg").distinct()
+        day = day_of("first.first_activated_dt").alias("activation_dt")
+        moves = changes.join(treated, CUSTOMER).select(day, "first.channel", "subseg", "customers")
+        counts.replace(ACTIVATIONS(moves.union(counts.read()) if in_step else moves).where("customers > 0"), notes)
+
+    def activate(batch: DataFrame, number: int) -> None:
+        with materialized(FIRST_ACTIVATION(batch)) as new:
+            old = firsts.near(new).join(new, CUSTOMER, "left_semi") if firsts.exists() else nobody
+            update_counts(old, FIRST_ACTIVATION(old.union(new)), number)
+            firsts.merge(new, FIRST_ACTIVATION, {BATCH: number})
+
+    keep_current(activations, firsts, activate, every)
+    update_counts(nobody, nobody, firsts.notes()[BATCH])
+    return counts.read()

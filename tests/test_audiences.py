@@ -1,5 +1,6 @@
 """Published audiences. Who is in them is stated in SQL; the draws are held to their exact sizes."""
 
+import functools
 from collections import Counter
 from importlib import resources
 
@@ -7,11 +8,11 @@ import pyarrow.parquet as pq
 import pytest
 
 from offerloom.campaigns import INACTIVE
+from offerloom.jobs import JOBS
 from offerloom.operators.audience import CELL, published_rows
 from offerloom.operators.summaries import RowCountChanged
-from offerloom.plans.audiences import publication
+from offerloom.plans.audiences import marketable, publication, targeting
 from offerloom.plans.audiences.publication import (
-    EXAMPLE_SPECIFICATION,
     configured_campaign_audience,
     golden_audience,
     rate_audience,
@@ -22,21 +23,23 @@ from offerloom.plans.audiences.splits import audience_top_up, seed_rows
 from offerloom.plans.measurement.outcomes import member_outcomes
 from offerloom.session import side_by_side
 from offerloom.sources.schemas import ACCOUNT, CUSTOMER
-from offerloom.sources.tables import StoredTable, output_table
-from offerloom.sources.warehouse import SchemaMismatch
+from offerloom.sources.tables import PartitionedTable, output_table
+from offerloom.sources.warehouse import SchemaMismatch, read_table
 from tests.messy import ACCOUNTS, messy_tables
-from tests.support import findings, sql_result, stated, stopping_at, tally, tuples
+from tests.support import findings, records, sql_result, stated, stopping_at, tally, tuples
 
 FLAGS = ("offer_activated_flag", "spend_qualified_flag")
 DATES = ("expiry_date", "campaign_start_date", "campaign_end_date")
 OFFER = ("subseg", "threshold", "offer")
-EXAMPLE = (resources.files("offerloom.plans.audiences") / EXAMPLE_SPECIFICATION).read_text(encoding="utf-8")
+WINTER = resources.files("offerloom.plans.audiences") / "winter_campaign.toml"
+EXAMPLE = WINTER.read_text(encoding="utf-8")
 
 
 @pytest.fixture(scope="module")
 def published(spark, messy, tmp_path_factory):
     target = str(tmp_path_factory.mktemp("published"))
-    jobs = (golden_audience, travel_audience, rate_audience, configured_campaign_audience)
+    winter = functools.partial(configured_campaign_audience, specification=str(WINTER))
+    jobs = (golden_audience, travel_audience, rate_audience, winter)
     side_by_side(spark, *[lambda job=job: job(spark, messy, target) for job in jobs])
     return target
 
@@ -169,17 +172,110 @@ def test_an_empty_warehouse_gives_an_empty_audience(spark, empty):
     assert golden_audience(spark, empty).isEmpty()
 
 
-def test_nothing_is_published_without_a_consent_column(spark, warehouse, messy, target):
-    consents = pq.read_table(f"{messy}/account_eligibility.parquet").drop_columns("marketable_cards_flag")
-    pq.write_table(consents, f"{warehouse.path}/account_eligibility.parquet/rows.parquet")
-    with pytest.raises(SchemaMismatch, match="marketable_cards_flag is missing"):
-        rate_audience(spark, warehouse.path, target)
-    assert not output_table(spark, target, "rate_audience").exists()
+@pytest.mark.parametrize(
+    "table, column",
+    [
+        ("account_eligibility", "marketable_cards_flag"),
+        ("account_eligibility", "dns_digital_flag"),
+        ("account_details", "crm_account_active_flag"),
+        ("account_card", "beco_grade"),
+    ],
+)
+def test_a_missing_column_stops_every_job_that_excludes_by_it(spark, warehouse, messy, target, table, column):
+    rows = pq.read_table(f"{messy}/{table}.parquet").drop_columns(column)
+    pq.write_table(rows, f"{warehouse.path}/{table}.parquet/rows.parquet")
+    output_table(spark, target, "rate_audience").replace(spark.range(3))
+    jobs = [functools.partial(job, target=target) for job in (marketable.golden_wash, golden_audience, rate_audience)]
+    for job in [*jobs, marketable.marketable_base, audience_top_up, JOBS["onboarding_audience"]]:
+        with pytest.raises(SchemaMismatch, match=f"{column} is missing"):
+            job(spark, warehouse.path)
+    assert spark.read.parquet(f"{target}/rate_audience").count() == 3
+
+
+@pytest.mark.parametrize(
+    "job, settings, reason",
+    [
+        (rate_audience, {"end": "2023-03-25"}, "end date .* precedes"),
+        (golden_audience, {"expiry": "2023-10-31"}, "expiry date .* precedes"),
+        (golden_audience, {"products": ["SHOP", "STORE"]}, "have a score model"),
+        (golden_audience, {"products": []}, "have ledgers"),
+        (travel_audience, {"product": "STORE"}, "have a score model"),
+        (rate_audience, {"product": "shop"}, "have ledgers"),
+    ],
+)
+def test_impossible_settings_are_refused_before_anything_is_read(spark, job, settings, reason):
+    with pytest.raises(ValueError, match=reason):
+        job(spark, "no such warehouse", **settings)
+
+
+def test_ledgers_scores_arms_and_expiry_follow_the_product_and_the_dates(spark, warehouse):
+    holders = [("shopper", "SHOP"), ("scored shopper", "SHOP"), ("roamer", "ROAM"), ("scored roamer", "ROAM")]
+    ids, dates = [holder[:1] for holder in holders], {"start": "2024-11-01", "end": "2024-11-30"}
+    abroad = {"crm_tran_type": "SCH", "crm_amt_net": 1600, "crm_intl_flag": 1, "trandate": "2024-05-05"}
+    scores = [("scored shopper", "SHOP", "shop"), ("scored roamer", "ROAM", "roam")]
+    source = warehouse.add(
+        account_details=records(f"{ACCOUNT} crm_product", *holders, first_name="A", emailaddress="a@example.com"),
+        account_eligibility=records(ACCOUNT, *ids, dns_digital_flag="I", email_optout="I"),
+        account_card=records(ACCOUNT, *ids, beco_grade="CR1"),
+        card_txn=records(f"{ACCOUNT} orgnbr", ("shopper", 161), ("roamer", 330), **abroad),
+        propensity_score=records(
+            f"{ACCOUNT} crm_product score_model", *scores, year_month="2022Nov", y_sch_more_over_500=0.9
+        ),
+    )
+    dates.update(spend_start="2024-04-01", spend_end="2024-06-30")
+    golden, travel, rate = side_by_side(
+        spark,
+        lambda: golden_audience(spark, source, products=["SHOP", "ROAM"], arm_share=0, **dates),
+        lambda: travel_audience(spark, source, product="SHOP", **dates),
+        lambda: rate_audience(spark, source, product="SHOP", **dates),
+    )
+    assert tuples(golden, CUSTOMER, "seg", "threshold") == [
+        ("roamer", "RP_ROAM", 2600),
+        ("scored roamer", "RP_ROAM", 2000),
+        ("scored shopper", "RP_SHOP", 2000),
+        ("shopper", "RP_SHOP", 2600),
+    ]
+    assert tuples(travel, CUSTOMER, "threshold") == [("scored shopper", 2000), ("shopper", 3100)]
+    assert tuples(rate, CUSTOMER, "crm_product") == [("shopper", "SHOP")]
+    for members in (golden, travel, rate):
+        assert set(tuples(members, *DATES)) == {("2024-11-02", "2024-11-01", "2024-11-30")}
+
+
+@pytest.mark.parametrize("job", [golden_audience, rate_audience])
+def test_an_audience_scans_each_source_table_once(spark, messy, monkeypatch, job):
+    scanned = {table: spark.sparkContext.accumulator(0) for table in messy_tables()}
+
+    def counting(session, source, table):
+        def count(batches):
+            for batch in batches:
+                scanned[table].add(len(batch))
+                yield batch
+
+        rows = read_table(session, source, table)
+        return rows.mapInArrow(count, rows.schema)
+
+    for module in (marketable, targeting):
+        monkeypatch.setattr(module, "read_table", counting)
+    monkeypatch.setattr("offerloom.sources.warehouse.read_table", counting)
+    job(spark, messy)
+    for table in ("card_txn", "account_details", "account_eligibility", "account_card"):
+        assert scanned[table].value == len(messy_tables()[table])
+
+
+def test_a_misspelt_layout_column_is_refused(spark, empty, target, tmp_path):
+    (tmp_path / "typo.toml").write_text(f'layout = ["customer_id", "treshold"]\n{EXAMPLE}')
+    with pytest.raises(ValueError, match="treshold"):
+        configured_campaign_audience(spark, empty, target, specification=str(tmp_path / "typo.toml"))
+    assert not output_table(spark, target, "winter_audience").exists()
 
 
-def test_a_campaign_that_ends_before_it_starts_is_refused(spark, messy):
-    with pytest.raises(ValueError, match="precedes"):
-        rate_audience(spark, messy, end="2023-03-25")
+def test_each_campaign_gets_its_own_test_rows(spark, warehouse):
+    listed = [(code, arm, grade) for code in ("rate", "travel") for arm in ("IR", "IF3") for grade in ("a", "b", "c")]
+    rows = records("campaign_code seg subseg", *listed, customer_id="1", control_group="N")
+    source = warehouse.add(campaign_attribute=rows)
+    expected = [("IF3", "N"), ("IF3", "Y"), ("IR", "N"), ("IR", "Y")]
+    assert tuples(seed_rows(spark, source, campaign="rate"), "seg", FLAGS[0]) == expected
+    assert tally(seed_rows(spark, source, campaign="travel"), "subseg") == {"a": 4, "b": 4, "c": 4}
 
 
 def test_a_campaign_can_be_built_from_its_specification_alone(spark, published):
@@ -257,7 +353,7 @@ def test_seeds_cover_every_cell_of_a_reported_audience(spark, messy, reordered):
 
 
 def test_a_top_up_adds_each_newcomer_once_and_moves_nobody(spark, messy, reordered, target):
-    with stopping_at(StoredTable, "upsert"):
+    with stopping_at(PartitionedTable, "write", call=2):
         audience_top_up(spark, messy, target)
     rows = audience_top_up(spark, messy, target).toArrow().to_pylist()
     kept, added = ([row for row in rows if row["origin"] == origin] for origin in ("kept", "added"))

@@ -47,9 +47,10 @@ def test_a_job_that_writes_its_own_table_logs_its_findings(run, messy, target, c
 
 
 def test_the_folders_of_replaced_versions_are_listed_for_retention(spark, run, target):
-    first, _ = (output_table(spark, target, "numbers").replace(spark.range(size)) for size in (1, 2))
+    for size in (1, 2):
+        output_table(spark, target, "numbers").replace(spark.range(size))
     (folder,) = run("obsolete", "--target", target).split()
-    assert folder in first.inputFiles()[0]
+    assert spark.read.parquet(folder).count() == 1
 
 
 def test_settings_are_json_or_plain_text():

@@ -15,7 +15,7 @@ from offerloom.plans.onboarding.daily import (
 )
 from offerloom.plans.operations.daily_run import DAILY_MODELS, Model, ModelNotStarted, daily_model_run, run_models
 from offerloom.sources.schemas import ACCOUNT, CUSTOMER
-from offerloom.sources.tables import StoredTable, output_table
+from offerloom.sources.tables import PartitionedTable, output_table
 from tests.support import Stopped, assert_as_stated, findings, lookup, records, stopping_at, tally, tuples
 
 NEW_CARD = {ACCOUNT: "a", "open_dt": "2024-05-01", "crm_product": "SHOP"}
@@ -166,7 +166,7 @@ def test_flag_changes_are_the_same_after_a_stop_and_leave_the_later_state(spark,
         account_card=records(f"{ACCOUNT} open_dt", *openings, crm_product="SHOP"),
         card_txn=records(f"{ACCOUNT} crm_tran_type load_dt", *postings),
     )
-    with stopping_at(StoredTable, "upsert"):
+    with stopping_at(PartitionedTable, "upsert"):
         onboarding_flag_changes(spark, source, target)
     for _ in range(2):
         changes = tuples(onboarding_flag_changes(spark, source, target))

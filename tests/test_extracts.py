@@ -70,11 +70,12 @@ def test_a_resend_replaces_one_extract_and_leaves_the_others_byte_for_byte(spark
     assert contents(target) == before
     with stopping_at(Files, "rename", call=2):
         resend_extract(spark, source, target, table="cards_customer", run_date="2024-06-30")
+    assert contents(target) == before
     for _ in range(2):
         resent = resend_extract(spark, source, target, table="cards_customer", run_date="2024-06-30")
         assert tuples(resent, ACCOUNT) == [("007",), ("008",)]
     after = contents(target)
-    assert len(after) == 4
+    assert len(after) == 4 and [entry.name for entry in Path(target).iterdir()] == ["campaign"]
     assert [name for name in after if after[name] != before[name]] == ["cards_customer_20240630.csv"]
 
 
@@ -82,7 +83,7 @@ def test_an_extract_that_reads_back_differently_is_not_sent(spark, target, monke
     monkeypatch.setattr(extracts, "write_csv", lambda rows, folder: write_csv(rows.fillna(""), folder))
     with pytest.raises(ExtractMismatch):
         write_extract(spark.createDataFrame([(1, None)], "id int, name string"), target, "campaign/names.csv")
-    assert list(Path(target).iterdir()) == []
+    assert not Path(target).exists()
 
 
 def test_a_published_table_can_be_registered(spark, empty, target, tmp_path):

@@ -3,6 +3,7 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -17,10 +18,10 @@ from offerloom.plans.operations.loads import (
 )
 from offerloom.sources.csv import write_csv
 from offerloom.sources.schemas import ACCOUNT, CUSTOMER, SCHEMAS
-from offerloom.sources.tables import AppendedTable, StoredTable, stored_table
+from offerloom.sources.tables import AppendedTable, PartitionedTable, stored_table
 from offerloom.sources.warehouse import read_table
 from offerloom.streaming.email_events import stream_daily_email_counts, stream_first_touch, stream_send_to_open
-from offerloom.streaming.members import stream_campaign_activations, stream_offer_progress
+from offerloom.streaming.members import stream_campaign_activations, stream_offer_progress, stream_onboarding_spend
 from tests.messy import messy_tables
 from tests.support import assert_as_stated, records, stopping_at, tally, tuples
 
@@ -35,9 +36,9 @@ def test_a_stream_survives_disorder_redelivery_and_stops_on_either_side_of_a_wri
     assert job(spark, source, target).isEmpty()
     for third in (0, 1):
         warehouse.add(**{name: tables[name][third::3] for name in FEEDS})
-    with stopping_at(StoredTable, "upsert"):
+    with stopping_at(PartitionedTable, "write"):
         job(spark, source, target, files_per_batch=1)
-    with stopping_at(StoredTable, "upsert", call=2, after=True):
+    with stopping_at(PartitionedTable, "write", call=2, after=True):
         job(spark, source, target, files_per_batch=1)
     warehouse.add(**{name: tables[name][2::3] + tables[name][:300] for name in FEEDS})
     assert_as_stated(job(spark, source, target), source, job.__name__)
@@ -49,12 +50,15 @@ def test_a_stream_with_an_interval_takes_in_files_while_it_runs(spark, warehouse
     with ThreadPoolExecutor(1) as pool:
         running = pool.submit(stream_first_touch, spark, warehouse.path, target, every="200 milliseconds")
         try:
-            for batch, day in enumerate(["2024-01-05", "2024-01-02"]):
+            for day in ("2024-01-05", "2024-01-02"):
                 warehouse.add(email_event=[{**event, "event_captured_dt": day}])
                 deadline = time.monotonic() + 120
-                while table.notes().get("batch") != batch:
+                while not spark.streams.active:
                     assert time.monotonic() < deadline and not running.done()
                     time.sleep(0.1)
+                # The first wait may end with a look at the folder that began before the file was there.
+                for _ in range(2):
+                    spark.streams.active[0].processAllAvailable()
         finally:
             for query in spark.streams.active:
                 query.stop()
@@ -117,17 +121,50 @@ def test_events_stored_over_a_week_late_are_set_aside(spark, messy, target):
 def test_monthly_spend_counts_each_load_once_across_stops_and_runs(spark, warehouse, target):
     postings, today = messy_tables()["card_txn"], datetime(2024, 6, 25)
     source = warehouse.add(card_txn=[row for row in postings if row["load_dt"] < today])
-    with stopping_at(StoredTable, "upsert", call=2, after=True):
+    with stopping_at(PartitionedTable, "write", call=2, after=True):
         monthly_spend_upsert(spark, source, target)
     assert_as_stated(monthly_spend_upsert(spark, source, target), source, "monthly_spend_upsert")
     warehouse.add(card_txn=[row for row in postings if row["load_dt"] >= today])
     for _ in range(2):
         assert_as_stated(monthly_spend_upsert(spark, source, target), source, "monthly_spend_upsert")
-    assert len(stored_table(spark, target, "monthly_spend").notes()["loads"]) == 4
+    assert stored_table(spark, target, "monthly_spend").notes() == {"batch": 1, "last_load": [1, 2]}
+
+
+def test_monthly_spend_reads_only_new_files_and_takes_any_load_time(spark, warehouse, target):
+    def count_after(*postings):
+        purchase = {ACCOUNT: "a", "crm_tran_type": "SCH", "crm_amt_net": 1, "trandate": "2024-06-01"}
+        source = warehouse.add(card_txn=records("txn_id load_dt", *postings, **purchase))
+        return tuples(monthly_spend_upsert(spark, source, target), "txn_cnt")
+
+    assert count_after((1, "2024-06-10")) == [(1,)]
+    assert count_after((1, "2024-06-10"), (2, "2024-06-10"), (3, "2024-04-01"), (4, "9999-01-01")) == [(4,)]
+    # Corrupted on purpose: a file that has been applied is never opened again.
+    max(Path(warehouse.path, "card_txn.parquet").iterdir()).write_bytes(b"not Parquet")
+    assert count_after((5, "2024-06-11"), (3, "2024-04-01")) == [(5,)]
+
+
+def test_an_account_that_is_listed_after_its_postings_keeps_them(spark, warehouse, target):
+    def results_after(number, day, amount, **lists):
+        posting = {ACCOUNT: "a", "txn_id": number, "trandate": day, "crm_amt_net": amount, "load_dt": day}
+        source = warehouse.add(card_txn=[{**posting, "crm_tran_type": "SCH"}], **lists)
+        progress = tuples(stream_offer_progress(spark, source, target), "spend", "qualified_dt")
+        return progress, tuples(stream_onboarding_spend(spark, source, target), "sch_day", "freq_sch")
+
+    assert results_after(1, "2023-11-10", 90) == ([], [])
+    card = {ACCOUNT: "a", "open_dt": "2023-11-10", "crm_product": "SHOP"}
+    later = results_after(2, "2023-11-20", 20, campaign_attribute=[MEMBER], account_card=[card])
+    assert later == ([(110, date(2023, 11, 20))], [(0, 2)])
+
+
+def test_a_member_who_is_listed_after_activating_is_counted(spark, warehouse, target):
+    contact = {CUSTOMER: "a", "marketing_program": "Golden23", "channel": "sms", "first_activated_dt": "2023-11-03"}
+    assert stream_campaign_activations(spark, warehouse.add(contact_history=[contact]), target).isEmpty()
+    counts = stream_campaign_activations(spark, warehouse.add(campaign_attribute=[MEMBER]), target)
+    assert tuples(counts) == [(date(2023, 11, 3), "sms", "top", 1)]
 
 
 def test_contacts_merge_to_the_same_table_when_deliveries_are_repeated(spark, messy, target):
-    with stopping_at(StoredTable, "upsert", call=2, after=True):
+    with stopping_at(PartitionedTable, "write", call=2, after=True):
         contact_history_upsert(spark, messy, target)
     assert_as_stated(contact_history_upsert(spark, messy, target), messy, "contact_history_upsert")
     keyless = [row for row in messy_tables()["contact_history"] if None in (row[CUSTOMER], row["campaign_id"])]

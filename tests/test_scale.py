@@ -16,10 +16,11 @@ from offerloom.plans.engagement.reports import engagement_long
 from offerloom.plans.onboarding.daily import milestones_of, onboarding_accounts
 from offerloom.plans.signoff.volumes import audience_contingency
 from offerloom.plans.spend.measures import quarterly_international_spend
+from offerloom.session import configured
 from offerloom.sources.tables import StoredTable
 from offerloom.sources.warehouse import read_table
 from offerloom.streaming.batches import EventLog
-from tests.support import configured, executed_plan, tally, tuples
+from tests.support import executed_plan, tally, tuples
 
 # Nothing is small enough to broadcast by itself, and kilobytes count as hundreds of megabytes do on a cluster.
 MINIATURE_CLUSTER = {
@@ -94,10 +95,11 @@ def test_copies_of_one_row_are_written_out_by_many_tasks(cluster):
 
 def test_a_batch_asks_parquet_only_for_its_own_days_of_the_event_log(spark, target):
     events = spark.createDataFrame([(datetime(2024, 1, day),) for day in (1, 9, 20)], "at timestamp_ntz")
-    log = EventLog(events, target, "at")
-    log.add(events, 0)
-    nearby = log.around(events.where("day(at) != 9"))
-    assert nearby.count() == 2 and re.search(r"PushedFilters: .*In\(log_day", executed_plan(nearby))
+    log = EventLog(StoredTable(spark, target), "at")
+    with log.new_rows(events, 0):
+        nearby = log.around(events.where("day(at) != 9"))
+    assert nearby.count() == len(nearby.inputFiles()) == 2
+    assert re.search(r"PushedFilters: .*In\(log_day", executed_plan(nearby))
 
 
 def test_a_draw_is_stored_unchanged_when_every_task_dies_on_its_first_attempt(spark, target):

@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from offerloom.operators.merging import Totals
 from offerloom.plans.engagement.reports import travel_campaign_report
 from offerloom.plans.operations.release import release_checks
-from offerloom.sources import tables
 from offerloom.sources.files import Files
 from offerloom.sources.scratch import CHECKPOINT_SETTING, materialize, materialized, shared_folder
-from offerloom.sources.tables import AppendedTable, StoredTable, output_table, stored_table
+from offerloom.sources.tables import ADD_FILES, AppendedTable, PartitionedTable, StoredTable, output_table, stored_table
 from offerloom.sources.warehouse import SchemaMismatch, read_table, stream_table
 from offerloom.streaming.email_events import stream_first_touch
 from tests.support import Stopped, assert_as_stated, assert_same_rows, lookup, stopping_at, tuples
@@ -40,24 +39,55 @@ def test_a_stop_while_replacing_leaves_the_old_table(spark, rows, target):
     assert tuples(StoredTable(spark, target).read()) == [("new", 3)]
 
 
-def test_a_reader_keeps_its_version_and_old_folders_are_only_listed(spark, rows, target):
+def test_plain_spark_reads_a_whole_table_whichever_rename_fails(spark, rows, target):
     table = StoredTable(spark, target)
-    first, second = table.replace(rows({"a": 1})), table.replace(rows({"a": 2}))
-    assert (tuples(first), tuples(second)) == ([("a", 1)], [("a", 2)])
-    (obsolete,) = table.obsolete_folders()
-    assert all(obsolete in file for file in first.inputFiles())
-
-
-@pytest.mark.parametrize("sorted_by", [None, "key"])
-def test_merges_equal_one_total_also_when_their_layers_are_folded(spark, rows, target, sorted_by, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 3)
-    table, expected = StoredTable(spark, target, sorted_by), {}
-    for number, batch in enumerate([{"a": 1, "b": 2, None: 3}, {"a": 10, None: 30}, {"a": 100, "": 4}, {"b": 20}, {}]):
-        table.merge(rows(batch), SUMS.key, SUMS, {"batch": number})
-        expected.update((key, expected.get(key, 0) + n) for key, n in batch.items())
-        assert lookup(table.read(), "key", "n") == expected
-        assert table.notes() == {"batch": number}
-    assert len(table.obsolete_folders()) == 4
+    for call in range(1, 5):
+        table.replace(rows({"old": 1}))
+        with stopping_at(Files, "rename", call):
+            table.replace(rows({"new": 2}))
+        assert tuples(spark.read.parquet(target)) == [("new", 2) if call == 4 else ("old", 1)]
+
+
+def test_a_table_outlives_a_kill_between_two_renames(spark, rows, target):
+    def half_a_swap(files, new, path, retired):
+        files.rename(path, retired)
+        raise Stopped
+
+    StoredTable(spark, target).replace(rows({"old": 1}))
+    with mock.patch.object(Files, "swap", half_a_swap), pytest.raises(Stopped):
+        StoredTable(spark, target).replace(rows({"new": 2}))
+    assert tuples(StoredTable(spark, target).read()) == [("new", 2)]
+    assert tuples(StoredTable(spark, target).replace(rows({"newer": 3}))) == [("newer", 3)]
+
+
+def test_a_merge_reads_and_writes_only_its_own_partitions_however_many_came_before(spark, rows, target):
+    table, expected = PartitionedTable(spark, target, F.length("key")), {"a": 0, "bb": 0, "ccc": 0, None: 0}
+    table.merge(rows(expected), SUMS)
+    for number, key in enumerate(["a", None, "bb"] * 6):
+        before, batch, own = set(Path(target).glob("*/*.parquet")), rows({key: number}), f"part={len(key or '')}"
+        assert {Path(file).parent.name for file in table.near(batch).inputFiles()} == {own}
+        table.merge(batch, SUMS, {"batch": number})
+        assert {file.parent.name for file in before ^ set(Path(target).glob("*/*.parquet"))} == {own}
+        expected[key] += number
+    assert lookup(table.read(), "key", "n") == lookup(spark.read.parquet(target), "key", "n") == expected
+    assert table.notes() == {"batch": 17}
+
+
+@pytest.mark.parametrize("call", range(1, 7))
+@pytest.mark.parametrize("adding", [False, True])
+def test_a_change_of_several_partitions_counts_once_whichever_rename_fails(spark, rows, target, adding, call):
+    def apply(number, batch):
+        table = PartitionedTable(spark, target, F.length("key"))
+        if table.notes().get("batch") != number and adding:
+            table.write(rows(batch), {"batch": number}, ADD_FILES)
+        elif table.notes().get("batch") != number:
+            table.merge(rows(batch), SUMS, {"batch": number})
+        return table
+
+    apply(0, {"a": 1, "bb": 2})
+    with stopping_at(Files, "rename", call):
+        apply(1, {"a": 10, "ccc": 30})
+    assert lookup(SUMS(apply(1, {"a": 10, "ccc": 30}).read()), "key", "n") == {"a": 11, "bb": 2, "ccc": 30}
 
 
 def test_a_load_is_appended_once_even_after_a_stop(spark, rows, target):
