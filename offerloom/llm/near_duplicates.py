@@ -23,15 +23,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerloom.functions.rules import named
+from offerloom.functions.rules import condition, named
 from offerloom.llm.batches import Batches, bounded_slices, offsets_of
 from offerloom.llm.bloom import BloomFilter
-from offerloom.llm.expressions import document_id, text_of
+from offerloom.llm.expressions import document_id, quotient, text_of
 from offerloom.llm.frames import stored, stored_briefly
 from offerloom.llm.order_minhash import Sketcher, aligns, occurrence_labelled, shingles_of
 from offerloom.operators.identity import connected_components, replace_by_root
 from offerloom.operators.joins import join_on
 
+# Texts in one band of lengths differ by at most this factor.
+_LENGTH_BAND = 1.02
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -56,8 +59,10 @@ class Similarity:
         threshold = Fraction(self.threshold).limit_denominator(10**6)
         return threshold / (1 + threshold)
 
-    def within_reach(self, matches: Column, shingles: Column) -> Column:
-        return matches.cast("long") * self.matched_share.denominator >= shingles * self.matched_share.numerator
+    def longest_partner(self, matches: Column | str) -> Column:
+        """The most shingles that a text may have to be linked, by so many matches, to one of `size` shingles."""
+        matched, of_all = self.matched_share.as_integer_ratio()
+        return quotient(condition(matches).cast("long") * of_all, matched) - F.col("size")
 
 
 def _fingerprint() -> Column:
@@ -159,7 +164,8 @@ def _prefixes(shingles: DataFrame, similarity: Similarity) -> DataFrame:
     spread = shingles.groupBy("shingle").agg(*named(texts="count(*)", mixed="min(root) != max(root)")).where("mixed")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("texts"), "shingle")
     ranked = join_on(shingles, spread, ["shingle"]).withColumn("reach", F.row_number().over(commonest_first))
-    hopeful = similarity.within_reach(F.col("reach"), F.col("size") + F.col("reach"))
+    # A partner has at least as many shingles as it matches.
+    hopeful = similarity.longest_partner("reach") >= F.col("reach")
     return ranked.where(hopeful).select("shingle", "node", "root", "size", "reach")
 
 
@@ -167,13 +173,24 @@ def _pairs_across_classes(prefixes: DataFrame, similarity: Similarity) -> DataFr
     """Every pair `a`, `b` of different classes that shares enough shingles to be linked, and some more.
 
     Only texts outside a shingle's largest class look for partners, so that class never meets itself.
+    They look only in the bands of lengths that their reach allows.
     """
-    per_class = prefixes.groupBy("shingle", "root").agg(*named(texts="count(*)", shortest="min(size)"))
-    summary = per_class.groupBy("shingle").agg(*named(main="max(struct(texts, root)).root", shortest="min(shortest)"))
-    hopeful = similarity.within_reach(F.col("reach"), F.col("size") + F.col("shortest"))
-    outsiders = join_on(prefixes, summary, ["shingle"]).where(hopeful & (F.col("root") != F.col("main")))
-    met = join_on(outsiders, prefixes.select("shingle", F.struct("*").alias("other")), ["shingle"])
-    possible = similarity.within_reach(F.least("reach", "other.reach"), F.col("size") + F.col("other.size"))
+
+    def band(size: Column) -> Column:
+        return F.floor(F.log(_LENGTH_BAND, size))
+
+    per_class = prefixes.groupBy("shingle", "root").agg(*named(texts="count(*)", low="min(size)", high="max(size)"))
+    extremes = named(main="max(struct(texts, root)).root", low="min(low)", high="max(high)")
+    shortest = F.greatest("low", F.floor(F.col("size") * similarity.threshold))
+    longest = F.least("high", similarity.longest_partner("reach"))
+    outsiders = (
+        join_on(prefixes, per_class.groupBy("shingle").agg(*extremes), ["shingle"])
+        .where((F.col("root") != F.col("main")) & (shortest <= longest))
+        .withColumn("band", F.explode(F.sequence(band(shortest), band(longest))))
+    )
+    others = prefixes.select("shingle", band(F.col("size")).alias("band"), F.struct("*").alias("other"))
+    met = join_on(outsiders, others, ["shingle", "band"])
+    possible = F.col("other.size") <= similarity.longest_partner("least(reach, other.reach)")
     pairs = met.where(possible & (F.col("root") != F.col("other.root")))
     return pairs.selectExpr("least(node, other.node) AS a", "greatest(node, other.node) AS b").distinct()
 

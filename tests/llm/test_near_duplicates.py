@@ -70,7 +70,8 @@ def test_the_sample_agrees_with_aligning_all_pairs(spark, sample):
 def test_links_that_bypass_the_leaders_are_found(spark, monkeypatch):
     base = prose(0, 120)
     chain = list(itertools.accumulate(range(25), lambda text, seed: edited(text, seed, 2), initial=base))
-    texts = dict(enumerate([*chain, *(edited(base, 100 + seed, seed % 7) for seed in range(80))]))
+    shortened = [" ".join(base.split()[:length]) for length in (98, 97, 80, 79, 78)]
+    texts = dict(enumerate([*chain, *shortened, *(edited(base, 100 + seed, seed % 7) for seed in range(80))]))
     expected = plain_classes(texts)
     assert lookup(near_duplicate_classes(documents(spark, texts.items())), "doc_id", "class_id") == expected
     # Even if no leader is like any member, the exact filter finds every link.

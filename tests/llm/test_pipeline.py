@@ -1,11 +1,13 @@
 from collections import Counter, defaultdict
 
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from offerloom.llm.frames import stored
 from offerloom.llm.queries import read_corpus, token_pieces
 from offerloom.llm.secret_scan import MASK, with_secrets
+from offerloom.sources import scratch
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, words
 from tests.support import lookup, tally, tuples
 
@@ -53,3 +55,15 @@ def test_odd_rows_pass_through(spark, tmp_path):
 
 def test_an_empty_corpus(spark, tmp_path):
     assert run_on(spark, tmp_path, []).collect() == []
+
+
+def test_the_result_is_the_same_when_every_writing_task_dies_once(spark, samples, monkeypatch):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    corpus, write = str(samples / "sf0.001"), scratch._written
+    expected = tuples(corpus_pipeline.run(spark, corpus))
+    monkeypatch.setattr(scratch, "_written", lambda rows, *to: write(rows.mapInArrow(die_once, rows.schema), *to))
+    assert tuples(corpus_pipeline.run(spark, corpus)) == expected
