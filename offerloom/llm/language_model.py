@@ -52,10 +52,12 @@ class Layout:
     def file(self, shard: int) -> str:
         return f"{self.folder}/shards/{shard:08d}.arrow"
 
-    def route(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct n-grams, sorted, under a first row with their shard; and which of them each given one is."""
-        key = scramble(grams[0] + 1) + np.where(grams[0] < self.spread_words, grams[1], 0).view(np.uint64)
-        return _distinct([(scramble(key) % self.shards).view(np.int64), *grams])
+    def route(self, ids: np.ndarray, grams: np.ndarray) -> list[np.ndarray]:
+        """The rows of n-grams that are given as places in `ids`, under a first row with the shard of each."""
+        is_spread = grams[0] < np.searchsorted(ids, self.spread_words)
+        hashes = scramble(ids + 1)
+        as_first, as_second = (((half & 2**32 - 1) % self.shards).astype(np.int32) for half in (hashes, hashes >> 32))
+        return [(as_first.take(grams[0]) + as_second.take(grams[1]) * is_spread) % self.shards, *grams]
 
 
 @dataclass(frozen=True)
@@ -84,8 +86,8 @@ def _keep(model: LanguageModel, folder: str) -> None:
     Files(model.vocabulary.sparkSession, folder).write_text(f"{folder}/model.json", json.dumps(settings))
 
 
-def _distinct(rows: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct columns in ascending order, and which of them each given column is."""
+def _ranks(rows: Sequence[np.ndarray]) -> np.ndarray:
+    """For each column, its place among the distinct columns in ascending order."""
     key, span = np.zeros(len(rows[0]), np.int64), 1
     for row in rows:
         width = int(row.max(initial=0)) + 1
@@ -93,17 +95,24 @@ def _distinct(rows: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
             seen, key = np.unique(key, return_inverse=True)
             span = len(seen)
         key, span = key * width + row, span * width
-    seen, which = np.unique(key, return_inverse=True)
-    example = np.empty(len(seen), np.int64)
-    example[which] = np.arange(len(which))
-    return np.stack([row[example] for row in rows]), which
+    return np.unique(key, return_inverse=True)[1]
 
 
-def _parcels(routed: np.ndarray) -> dict[str, pa.Array]:
-    """Cut columns that are sorted by their first row, the shard, into one packed parcel for each shard."""
-    starts = np.flatnonzero(run_starts(routed[0]))
-    parcels = [pack(routed[1:, start:end]) for start, end in itertools.pairwise([*starts, routed.shape[1]])]
-    return {"shard": pa.array(routed[0, starts]), "parcel": pa.array(parcels, pa.binary())}
+def _distinct(rows: Sequence[np.ndarray], counts: np.ndarray | None = None) -> list[np.ndarray]:
+    """The distinct columns in ascending order, over a last row that sums their `counts`, by default 1 each."""
+    ranks = _ranks(rows)
+    totals = np.bincount(ranks, counts).astype(np.int64)
+    example = np.empty(len(totals), np.int64)
+    example[ranks] = np.arange(len(ranks))
+    return [*(row.take(example) for row in rows), totals]
+
+
+def _parcels(shards: np.ndarray, rows: Sequence[np.ndarray]) -> dict[str, pa.Array]:
+    """Cut columns that are sorted by their shard into one packed parcel for each shard."""
+    starts = np.flatnonzero(run_starts(shards))
+    spans = itertools.pairwise([*starts, len(shards)])
+    parcels = [pack(np.stack([row[start:end] for row in rows])) for start, end in spans]
+    return {"shard": pa.array(shards[starts], pa.int64()), "parcel": pa.array(parcels, pa.binary())}
 
 
 def _by_shard(batches: Batches) -> Iterator[tuple[int, Iterator[dict]]]:
@@ -116,8 +125,7 @@ def _summed(parts: Iterable[np.ndarray], order: int) -> np.ndarray:
     def fold(held: list[np.ndarray]) -> np.ndarray:
         *grams, counts = np.concatenate(held, axis=1)
         held.clear()
-        distinct, which = _distinct(grams)
-        return np.vstack([distinct, np.bincount(which, counts).astype(np.int64)])
+        return np.stack(_distinct(grams, counts))
 
     held, waiting = [np.empty((order + 1, 0), np.int64)], 0
     for part in parts:
@@ -135,8 +143,9 @@ def _write_shards(blocks: DataFrame, layout: Layout, frequencies: Frequencies) -
 
     def count(batches: Batches) -> Batches:
         for block in map(Block.of, each_row(batches)):
-            routed, which = layout.route(block.ngrams(layout.order)[:, np.repeat(block.learn, block.lengths)])
-            yield pa.record_batch(_parcels(np.vstack([routed, np.bincount(which)])))
+            learnt = block.ngrams(layout.order).compress(np.repeat(block.learn, block.lengths), axis=1)
+            shards, *grams, totals = _distinct(layout.route(block.ids, learnt))
+            yield pa.record_batch(_parcels(shards, [*map(block.ids.take, grams), totals]))
 
     def build(batches: Batches) -> Batches:
         for shard, rows in _by_shard(batches):
@@ -174,7 +183,9 @@ def _scores(blocks: DataFrame, model: LanguageModel) -> DataFrame:
 
     def ask(batches: Batches) -> Batches:
         for row in each_row(batches):
-            parcels = _parcels(layout.route(Block.of(row).ngrams(layout.order))[0])
+            block = Block.of(row)
+            shards, *grams, _ = _distinct(layout.route(block.ids, block.ngrams(layout.order)))
+            parcels = _parcels(shards, list(map(block.ids.take, grams)))
             yield pa.record_batch({"asker": np.full(len(parcels["shard"]), row["block"]), **parcels})
 
     def answer(batches: Batches) -> Batches:
@@ -189,9 +200,10 @@ def _scores(blocks: DataFrame, model: LanguageModel) -> DataFrame:
         block, parcels = Block.of(row), replies.sort_by("shard")["parcel"].to_pylist()
         grams, starts = block.ngrams(layout.order), offsets_of(block.lengths)[:-1]
         codes = np.concatenate([unpack(parcel, 2 * layout.order - 2, np.uint8) for parcel in parcels], axis=1)
-        codes, spread = codes.take(layout.route(grams)[1], axis=1), grams[0] < layout.spread_words
-        codes[0, spread] = spread_backoffs[grams[0, spread]]
-        counts = Frequencies(*frequencies).count_of(block.tokens)
+        codes = codes.take(_ranks(layout.route(block.ids, grams)), axis=1)
+        spread = np.flatnonzero(grams[0] < np.searchsorted(block.ids, layout.spread_words))
+        codes[0, spread] = spread_backoffs[block.ids[grams[0, spread]]]
+        counts = Frequencies(*frequencies).count_of(block.ids).take(block.codes)
         unigram = (counts + 1) / add_one_total
         chance = _interpolated(unigram, codes, np.arange(len(counts)) - np.repeat(starts, block.lengths))
         per_token = {"n_known": np.sign(counts), "unigram_score": np.log10(unigram), "score": np.log10(chance)}

@@ -49,21 +49,26 @@ def unpack(packed: bytes, rows: int = 1, dtype: type = np.int64) -> np.ndarray:
 
 
 class Block(NamedTuple):
-    """The `tokens` of some texts in a row, how many each text has, and which texts are learnt from."""
+    """The tokens `ids[codes]` of some texts in a row, how many each text has, and which texts are learnt from.
 
-    tokens: np.ndarray
+    The `ids` ascend, so codes sort as their ids do, but are small enough for an n-gram to fit in one number.
+    """
+
+    ids: np.ndarray
+    codes: np.ndarray
     lengths: np.ndarray
     learn: np.ndarray
 
     @classmethod
     def of(cls, row: Mapping[str, Any]) -> Block:
-        ids, codes = unpack(row["ids"])[0], unpack(row["codes"])[0]
-        return cls(ids[codes], np.array(row["lengths"], np.int64), np.array(row["learn"], bool))
+        ids, places = np.unique(unpack(row["ids"])[0], return_inverse=True)
+        codes = places.astype(np.int32).take(unpack(row["codes"], dtype=np.int32)[0])
+        return cls(ids, codes, np.array(row["lengths"], np.int64), np.array(row["learn"], bool))
 
     def ngrams(self, order: int) -> np.ndarray:
-        """For each token, the n-gram in which it comes second. END stands before a text and fills up after it."""
-        places, last = np.arange(len(self.tokens)), np.repeat(np.cumsum(self.lengths) - 1, self.lengths)
-        return np.stack([self.tokens[np.minimum(places + shift, last)] for shift in range(-1, order - 1)])
+        """For each token, the codes of the n-gram in which it comes second. END precedes a text and pads its end."""
+        places, last = np.arange(len(self.codes)), np.repeat(np.cumsum(self.lengths) - 1, self.lengths)
+        return np.stack([self.codes.take(np.minimum(places + shift, last)) for shift in range(-1, order - 1)])
 
 
 class Frequencies(NamedTuple):
