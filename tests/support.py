@@ -8,6 +8,7 @@ import itertools
 import json
 import math
 import os
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import date, datetime
@@ -114,9 +115,17 @@ def _same(ours: Any, theirs: Any) -> bool:
     return ours == theirs
 
 
+def _kinds(table: pa.Table) -> list[tuple[str, str]]:
+    """Each column's name and type, but not its width, which DuckDB chooses otherwise. It sums integers as decimals."""
+    whole = [pa.types.is_integer(kind) or (pa.types.is_decimal(kind) and not kind.scale) for kind in table.schema.types]
+    names = [re.sub(r"large_|[0-9(\[].*", "", str(kind)) for kind in table.schema.types]
+    return [(column, "int" if is_whole else name) for column, is_whole, name in zip(table.schema.names, whole, names)]
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Equal column names and equal rows, repeats included. Only floating-point values may differ, by 1e-9."""
-    assert actual.schema.names == expected.schema.names
+    """Equal column names, kinds of type and rows, repeats included. Only floating-point values may differ, by 1e-9."""
+    actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
+    assert _kinds(actual) == _kinds(expected)
     found, wanted = tuples(actual), tuples(expected)
     assert len(found) == len(wanted)
     for ours, theirs in zip(found, wanted):

@@ -2,7 +2,6 @@
 
 import itertools
 import json
-from datetime import date
 from decimal import Decimal
 
 import pytest

@@ -34,8 +34,9 @@ def campaign(spark, tmp_path_factory):
     mailing = {"channel": "email", "marketing_strategy": "SpendGet", "marketing_program": "Golden23"}
     events = [("a", 1, "sent", "2023-11-06"), ("a", 2, "sent", "2023-11-12"), ("a", 1, "opt_out", "2023-11-09")]
     events += [("b", 1, "sent", "2023-11-01"), ("a", 1, "click", "2023-11-07"), ("b", 1, "click", "2023-11-02")]
+    reported = records(f"{CUSTOMER} control_group spend_up_to_date offer_qualified_flag", *members, **offer)
     source = Warehouse(tmp_path_factory.mktemp("campaign")).add(
-        campaign_attribute=records(f"{CUSTOMER} control_group spend_up_to_date offer_qualified_flag", *members, **offer),
+        campaign_attribute=reported,
         card_txn=records(f"txn_id {ACCOUNT} trandate crm_amt_net", *postings, crm_tran_type="SCH"),
         contact_history=records(
             f"{CUSTOMER} first_opened_dt first_activated_dt", *contacts, sent_dt="2023-11-01", **mailing
@@ -58,7 +59,8 @@ def test_earlier_spend_explains_all_of_that_lift(campaign):
 
 
 def test_rewards_and_what_they_earned(campaign):
-    assert_result(campaign("reward_cost"), "members:bigint max_cost:bigint rewarded:bigint cost:bigint", (2, 100, 1, 50))
+    costs = "members:bigint max_cost:bigint rewarded:bigint cost:bigint"
+    assert_result(campaign("reward_cost"), costs, (2, 100, 1, 50))
     assert_result(campaign("reward_return"), "incremental_spend:double spend_per_cost:double", (200.0, 4.0))
     attained = "threshold_range:string treated_rate:double control_rate:double"
     assert_result(campaign("threshold_attainment"), attained, ("$1000", 0.5, 0.0))
