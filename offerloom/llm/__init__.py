@@ -7,5 +7,6 @@ import sys
 
 from pyspark import cloudpickle
 
-# Tasks carry this package's code with them, so it need not be installed on the executors.
+# Tasks carry this package's code with them, so it need not be installed on the executors. Whatever runs in a
+# task must therefore use nothing from the rest of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

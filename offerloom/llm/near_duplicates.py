@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from offerloom.functions.rules import condition, named
+from offerloom.functions.rules import named
 from offerloom.llm.batches import Batches, bounded_slices, offsets_of
 from offerloom.llm.bloom import BloomFilter
 from offerloom.llm.expressions import document_id, quotient, text_of
@@ -59,10 +59,10 @@ class Similarity:
         threshold = Fraction(self.threshold).limit_denominator(10**6)
         return threshold / (1 + threshold)
 
-    def longest_partner(self, matches: Column | str) -> Column:
-        """The most shingles that a text may have to be linked, by so many matches, to one of `size` shingles."""
+    def longest_partner(self, matches: str) -> Column:
+        """The most shingles that a text may have to be linked to one of `size` by `matches`, an SQL expression."""
         matched, of_all = self.matched_share.as_integer_ratio()
-        return quotient(condition(matches).cast("long") * of_all, matched) - F.col("size")
+        return quotient(F.expr(matches).cast("long") * of_all, matched) - F.col("size")
 
 
 def _fingerprint() -> Column:
