@@ -10,7 +10,9 @@ A class is a connected component of links.
    an exact prefix filter (Xiao et al., "Efficient similarity joins for near duplicate detection",
    2008), which pairs neither texts of one class nor texts that only share boilerplate.
 
-So no bucket is capped or expanded into all its pairs, and no link inside a bucket is lost.
+So no bucket is capped or expanded into all its pairs, and no link inside a bucket is lost. The price
+of that is paid by very large families of looser copies, whose members happen to share edits: about one
+pair in five hundred of such a family is aligned.
 """
 
 from __future__ import annotations

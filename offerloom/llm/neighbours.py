@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from offerloom.llm.batches import Batches, each_row, offsets_of, rank_in_run
 from offerloom.llm.frames import stored
 from offerloom.llm.neighbour_graph import Graph, GraphSettings, build_graph
+from offerloom.operators.joins import broadcast_if_small
 
 SHARD_ROWS = 8192
 BLOCK_QUERIES = 1024
@@ -118,7 +119,7 @@ def _top(index: DataFrame, queries: DataFrame, k: int, propose: Callable, block_
                 yield shard.best(np.frombuffer(row["ids"], np.int64), matrix, propose(shard, matrix), k)
 
     blocks = stored(_in_groups(queries, block_queries, _arrays, "ids", "vectors").drop("shard"))
-    visits = blocks.join(index.select("dimensions", "shard"), "dimensions")
+    visits = blocks.join(broadcast_if_small(index.select("dimensions", "shard")), "dimensions")
     # Each shard's graph comes first, and then the blocks of queries for it, one at a time.
     work = index.unionByName(visits, allowMissingColumns=True).repartition("dimensions", "shard")
     work = work.sortWithinPartitions("dimensions", "shard", F.isnull("edges"))
