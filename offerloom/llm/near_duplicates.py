@@ -8,11 +8,13 @@ A class is a connected component of links.
 2. Nodes that agree in a signature share a bucket. Each is aligned with its bucket's most central member.
 3. Where a bucket still holds several classes, links between them may remain. Those texts go through
    an exact prefix filter (Xiao et al., "Efficient similarity joins for near duplicate detection",
-   2008), which pairs neither texts of one class nor texts that only share boilerplate.
+   2008), which pairs neither texts of one class nor texts that only share boilerplate. A bitmap of each
+   text's shingles then bounds a pair's matches (Sandes et al., "Bitmap filter", 2020).
+4. Each text's most promising pair is aligned first, and the others only if their classes are still apart.
 
 So no bucket is capped or expanded into all its pairs, and no link inside a bucket is lost. The price
-of that is paid by very large families of looser copies, whose members happen to share edits: about one
-pair in five hundred of such a family is aligned.
+of that is paid by very large families of looser copies: members that happen to share an edit have
+their bitmaps compared, and beyond some hundred words a bitmap rules out few of them.
 """
 
 from __future__ import annotations
@@ -36,6 +38,7 @@ from offerloom.operators.joins import join_on
 
 # Texts in one band of lengths differ by at most this factor.
 _LENGTH_BAND = 1.02
+_BITMAP_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -161,21 +164,27 @@ def _prefixes(shingles: DataFrame, similarity: Similarity) -> DataFrame:
     """The shingles that could be the rarest one that a text shares with a near copy in another class.
 
     `reach` counts the text's shingles that occur in several classes and are at least as common. It
-    bounds the matches of any pair whose rarest common shingle this is.
+    bounds the matches of any pair whose rarest common shingle this is. `matchable` counts all that occur
+    in several classes, and each of those flips one bit of the text's `bitmap`.
     """
     spread = shingles.groupBy("shingle").agg(*named(texts="count(*)", mixed="min(root) != max(root)")).where("mixed")
     commonest_first = Window.partitionBy("node").orderBy(F.desc("texts"), "shingle")
     ranked = join_on(shingles, spread, ["shingle"]).withColumn("reach", F.row_number().over(commonest_first))
+    whole_text = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    word, bit = F.expr(f"pmod(shingle >> 6, {_BITMAP_WORDS})"), F.expr("shiftleft(1L, int(shingle & 63))")
+    bitmap = F.array(*(F.bit_xor(F.when(word == n, bit).otherwise(0)).over(whole_text) for n in range(_BITMAP_WORDS)))
+    summary = named(matchable=F.count("*").over(whole_text), bitmap=bitmap)
     # A partner has at least as many shingles as it matches.
     hopeful = similarity.longest_partner("reach") >= F.col("reach")
-    return ranked.where(hopeful).select("shingle", "node", "root", "size", "reach")
+    return ranked.select("shingle", "node", "root", "size", "reach", *summary).where(hopeful)
 
 
 def _pairs_across_classes(prefixes: DataFrame, similarity: Similarity) -> DataFrame:
     """Every pair `a`, `b` of different classes that shares enough shingles to be linked, and some more.
 
     Only texts outside a shingle's largest class look for partners, so that class never meets itself.
-    They look only in the bands of lengths that their reach allows.
+    They look only in the bands of lengths that their reach allows. A pair's `promise` is the largest
+    share of its shingles that the bitmaps allow to match.
     """
 
     def band(size: Column) -> Column:
@@ -191,10 +200,36 @@ def _pairs_across_classes(prefixes: DataFrame, similarity: Similarity) -> DataFr
         .withColumn("band", F.explode(F.sequence(band(shortest), band(longest))))
     )
     others = prefixes.select("shingle", band(F.col("size")).alias("band"), F.struct("*").alias("other"))
-    met = join_on(outsiders, others, ["shingle", "band"])
-    possible = F.col("other.size") <= similarity.longest_partner("least(reach, other.reach)")
-    pairs = met.where(possible & (F.col("root") != F.col("other.root")))
-    return pairs.selectExpr("least(node, other.node) AS a", "greatest(node, other.node) AS b").distinct()
+    # Every bit in which two bitmaps differ takes a shingle that only one of the texts has.
+    unmatched = sum(F.expr(f"bit_count(bitmap[{n}] ^ other.bitmap[{n}])") for n in range(_BITMAP_WORDS))
+    most = quotient(F.col("matchable") + F.col("other.matchable") - unmatched, 2)
+    met = join_on(outsiders, others, ["shingle", "band"]).withColumn("most", most)
+    possible = F.col("other.size") <= similarity.longest_partner("least(reach, other.reach, most)")
+    pair = named(a="least(node, other.node)", b="greatest(node, other.node)", promise="most / (size + other.size)")
+    return met.where(possible & (F.col("root") != F.col("other.root"))).select(*pair).distinct()
+
+
+def _most_promising(pairs: DataFrame) -> DataFrame:
+    """The pairs `a`, `b` that are the best of either of their texts."""
+    ends = pairs.withColumn("node", F.explode(F.array("a", "b")))
+    best = ends.groupBy("node").agg(F.max(F.struct("promise", "a", "b")).alias("pair"))
+    return best.select("pair.a", "pair.b").distinct()
+
+
+def _still_apart(pairs: DataFrame, classes: DataFrame) -> DataFrame:
+    for end in ("a", "b"):
+        pairs = join_on(pairs, classes.selectExpr(f"node AS {end}", f"root AS root_{end}"), [end])
+    return pairs.where("root_a != root_b").select("a", "b")
+
+
+def _settled(classes: DataFrame, pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The classes once every link among the stored `pairs` has joined two of them."""
+    if pairs.isEmpty():
+        return classes
+    first = _most_promising(pairs)
+    classes = _merged(classes, _verified(first, texts, similarity))
+    with stored_briefly(_still_apart(pairs, classes).join(first, ["a", "b"], "left_anti")) as rest:
+        return classes if rest.isEmpty() else _merged(classes, _verified(rest, texts, similarity))
 
 
 def _linked_classes(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -210,8 +245,9 @@ def _linked_classes(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -
         with (
             stored_briefly(_labelled_shingles(texts.join(_unsettled(buckets, classes), "node"), similarity)) as rest,
             stored_briefly(_prefixes(rest, similarity)) as prefixes,
+            stored_briefly(_pairs_across_classes(prefixes, similarity)) as pairs,
         ):
-            return _merged(classes, _verified(_pairs_across_classes(prefixes, similarity), texts, similarity))
+            return _settled(classes, pairs, texts, similarity)
 
 
 def _keepers(docs: DataFrame, sketches: DataFrame, similarity: Similarity) -> DataFrame:

@@ -80,20 +80,34 @@ def test_links_that_bypass_the_leaders_are_found(spark, monkeypatch):
     assert lookup(near_duplicate_classes(documents(spark, texts.items())), "doc_id", "class_id") == expected
 
 
-def test_large_families_and_boilerplate_cost_few_alignments(spark, monkeypatch):
-    base, passage, aligned, verified = prose(0, 200), prose(1, 70), [], near_duplicates._verified
-    texts = [base] * 300 + [edited(base, seed, 1) for seed in range(600)]
-    texts += [f"{prose(seed, 30)} {passage}" for seed in range(2, 602)]
+@pytest.fixture
+def aligned(monkeypatch):
+    """How many pairs each step of verification was given."""
+    counts, verified = [], near_duplicates._verified
 
     def counting(pairs, *others):
-        aligned.append(pairs.count())
+        counts.append(pairs.count())
         return verified(pairs, *others)
 
     monkeypatch.setattr(near_duplicates, "_verified", counting)
+    return counts
+
+
+def test_large_families_and_boilerplate_cost_few_alignments(spark, aligned):
+    base, passage = prose(0, 200), prose(1, 70)
+    texts = [base] * 300 + [edited(base, seed, 1) for seed in range(600)]
+    texts += [f"{prose(seed, 30)} {passage}" for seed in range(2, 602)]
     classes = lookup(near_duplicate_classes(documents(spark, enumerate(texts))), "doc_id", "class_id")
     assert classes == {n: 0 if n < 900 else n for n in range(1500)} and sum(aligned) < 3 * len(texts)
 
 
+def test_a_family_of_loose_copies_costs_under_one_more_alignment_a_text(spark, aligned):
+    base = prose(0, 200)
+    texts = [edited(base, seed, seed % 15) for seed in range(5000)]
+    assert near_duplicate_classes(documents(spark, enumerate(texts))).count() == len(texts)
+    assert 0 < sum(aligned[1:]) < len(texts)
+
+
 def test_odd_rows(spark):
     long, halves = prose(5, 60_000), [prose(6, 50), prose(7, 50)]
     rows = [(1, None), (2, ""), (3, " \n"), (4, "Two words"), (5, "two\twords"), (6, "two words more")]
