@@ -10,9 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offerloom.llm.expressions import scan
+from offerloom.operators.copies import COPY, number_copies
 from offerloom.session import configured
 from offerloom.sources.scratch import materialize, materialized
 
+# A crowd is a repeated value that is held by more than one row in so many. There are thus fewer crowds than this.
+CROWD_ONE_IN = 10_000
+
 # Once a step is written, nothing reads its shuffle files again. They can be as large as the corpus.
 _SPARING_DISK = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -37,6 +41,19 @@ def stored_briefly(frame: DataFrame) -> Iterator[DataFrame]:
         yield rows
 
 
+def in_crowd(rows: DataFrame, digest: Column) -> Column:
+    """Whether a row's `digest`, a hash, is so frequent among `rows` that its holders must not meet in one task."""
+    counts = rows.groupBy(digest.alias("digest")).count()
+    crowds = counts.where(F.col("count") > max(1, rows.count() // CROWD_ONE_IN))
+    return digest.isin([crowd.digest for crowd in crowds.collect()])
+
+
+def number_crowds(rows: DataFrame, digest: Column) -> DataFrame:
+    """Add `_copy`, which counts the identical rows of a crowd from 1. All other rows get 1 and are not shuffled."""
+    crowded = in_crowd(rows, digest)
+    return rows.where(~crowded).withColumn(COPY, F.lit(1).cast("long")).unionByName(number_copies(rows.where(crowded)))
+
+
 def with_total_before(
     rows: DataFrame,
     into: str,

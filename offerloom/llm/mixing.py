@@ -6,7 +6,7 @@ lies. Every stretch of the mix is therefore within O(log n) blocks of the weight
 draws would stray by the square root. A source's k-th slot gets the k-th block of its shuffled
 documents, which are shuffled anew for each pass over them.
 
-No step holds a source in one task, and the sources may be as many as the documents.
+No step holds a source or a much repeated row in one task, and the sources may be as many as the documents.
 """
 
 from __future__ import annotations
@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from offerloom.functions.rules import named
 from offerloom.llm.expressions import document_id, quotient, text_of, uniform, words_of
-from offerloom.llm.frames import shuffle_partitions, stored, with_total_before
+from offerloom.llm.frames import in_crowd, shuffle_partitions, stored, with_total_before
+from offerloom.operators.copies import COPY, number_copies
 from offerloom.operators.joins import join_on
 
 BLOCK_WORDS = 1024
@@ -27,7 +28,7 @@ MAX_EPOCHS = 3
 
 
 def _identity() -> Column:
-    """What tells one row from another."""
+    """What tells a row from all but its repeats."""
     return F.struct(document_id(), F.xxhash64("source", "text").alias("digest")).alias("identity")
 
 
@@ -60,7 +61,11 @@ class Mix:
         places = self.spans.where((middle >= 0) & (middle < F.col("length")))
         places = places.select("identity", "slot", (F.col("offset") + middle).alias("offset"))
         rows = self.docs.select(_identity(), F.struct("*").alias("document"))
-        return rows.dropDuplicates(["identity"]).join(places, "identity").select("document", "slot", "offset")
+        crowded = in_crowd(self.sizes, F.xxhash64("identity"))
+        usual, frequent = (rows.where(kind).dropDuplicates(["identity"]) for kind in (~crowded, crowded))
+        # A join that can be split shuffles the texts once more, so only much repeated rows take it.
+        repeats = join_on(places.where(crowded), frequent, ["identity"])
+        return usual.join(places.where(~crowded), "identity").unionByName(repeats).select("document", "slot", "offset")
 
 
 def cyclic_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
@@ -117,9 +122,9 @@ def _shuffled_blocks(sizes: DataFrame, sources: DataFrame, block_words: int, see
     """Lay each source's documents end to end, pass after pass up to its quota, and cut that line into blocks."""
     epochs = F.explode(F.sequence(F.lit(0), quotient(F.col("quota") - 1, F.col("source_size"))))
     copies = join_on(sizes.where("size > 0"), sources, ["source"], match_nulls=True).withColumn("epoch", epochs)
-    ticket = uniform(F.lit(seed), "epoch", "identity")
+    ticket = uniform(F.lit(seed), "epoch", "identity", COPY)
     lined = with_total_before(
-        copies, "before", ticket=ticket, within=["first", "epoch"], ties=["identity", "row"], weight="size"
+        copies, "before", ticket=ticket, within=["first", "epoch"], ties=["identity", COPY], weight="size"
     )
     begin = F.col("epoch") * F.col("source_size") + F.col("before")
     end = F.least(begin + F.col("size"), F.col("quota"))
@@ -154,8 +159,8 @@ def mix_sources(
     """
     if share < 0 or max_epochs <= 0 or block_words < 1:
         raise ValueError("share must not be negative, and max_epochs and block_words must be positive")
-    size = F.size(words_of(text_of())).cast("long")
-    sizes = stored(docs.select(_identity(), "source", *named(size=size, row=F.monotonically_increasing_id())))
+    measured = docs.select(_identity(), "source", F.size(words_of(text_of())).cast("long").alias("size"))
+    sizes = stored(number_copies(measured).withColumn("row", F.monotonically_increasing_id()))
     weight = F.col("weight").cast("double")
     usable = weights.where((weight > 0) & (weight < float("inf"))).select("source", weight.alias("weight"))
     weighed = (

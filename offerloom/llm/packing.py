@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 
 from offerloom.llm.batches import Batches, bounded_slices
 from offerloom.llm.expressions import document_id, quotient, text_of, uniform
-from offerloom.llm.frames import stored, with_total_before
+from offerloom.llm.frames import number_crowds, stored, with_total_before
 from offerloom.llm.tokenizing import Encoder, merge_ranks
+from offerloom.operators.copies import COPY
 
 SEQUENCE_TOKENS = 2048
 BROADCAST_PLACEMENTS = 500_000
@@ -130,18 +131,20 @@ def plan_best_fit(counts: Mapping[int, int], capacity: int) -> list[Placement]:
 def pack_best_fit(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     """Give every row, a piece of some `length`, a `sequence_id` from 0 and its `offset` there, without gaps.
 
-    Pieces of equal length are ordered by a hash of their columns, so reruns agree; repeated rows each
-    get a place. Only the histogram of at most `capacity` lengths is collected. A length that is null,
-    0 or over `capacity` is refused. No rows give no rows. Columns with the added names are replaced.
+    Pieces of equal length are ordered by a hash of their columns, so reruns agree. Repeated rows each
+    get a place, and a very frequent one is dealt to all tasks. The plan is made from the histogram of at
+    most `capacity` lengths. A length that is null, 0 or over `capacity` is refused. No rows give no rows.
+    Columns with the added names are replaced.
     """
     pieces = pieces.drop("sequence_id", "offset")
     rows = pieces.select(F.col("length").cast("long"), F.struct("*").alias("piece"))
-    rows = stored(rows.withColumn("ticket", uniform("piece")))
+    rows = stored(rows.withColumn("digest", F.xxhash64("piece")))
     fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
     plan = plan_best_fit(dict(rows.groupBy(fitting).count().collect()), capacity)
     columns = np.array(plan, np.int64).reshape(-1, len(Placement._fields)).T
     placements = pieces.sparkSession.createDataFrame(pa.table(dict(zip(Placement._fields, columns))))
-    ranked = with_total_before(rows, "rank", ticket=F.col("ticket"), within=["length"])
+    numbered = number_crowds(rows, F.col("digest"))
+    ranked = with_total_before(numbered, "rank", ticket=uniform("digest", COPY), within=["length"])
     placed = ranked.join(F.broadcast(placements) if len(plan) <= BROADCAST_PLACEMENTS else placements, "length")
     nth = F.col("rank") - F.col("first_rank")
     return placed.where((nth >= 0) & (F.col("rank") < F.col("end_rank"))).select(

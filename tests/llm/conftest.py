@@ -1,5 +1,22 @@
 import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
+
+from offerloom.llm import frames, mixing, packing
+
+
+@pytest.fixture
+def largest_slices(monkeypatch):
+    """For each running total of a mix or packing, the most rows that one of a hundred tasks would have to sort."""
+    largest = []
+
+    def watched(rows, into, *, ticket, **order):
+        largest.append(rows.groupBy(F.floor(ticket * 100)).count().agg(F.max("count")).first()[0])
+        return frames.with_total_before(rows, into, ticket=ticket, **order)
+
+    for module in (mixing, packing):
+        monkeypatch.setattr(module, "with_total_before", watched)
+    return largest
 
 
 @pytest.fixture(autouse=True)

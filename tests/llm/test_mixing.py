@@ -89,6 +89,13 @@ def test_whole_documents_are_repeated_or_left_out(spark):
     assert times.pop(rows[17]) == 6 and list(times.values()) == [1] * 14
 
 
+def test_a_document_that_is_a_third_of_all_rows_is_dealt_to_all_tasks(spark, largest_slices):
+    rows = [(None, "the same words", "a")] * 1000 + [(n, prose(n, 3), "a") for n in range(2000)]
+    mixed = mix_sources(documents(spark, rows), weights(spark, ("a", 1)))
+    assert Counter(tuples(mixed.documents().select("document.*"), "doc_id", "text", "source")) == Counter(rows)
+    assert max(largest_slices) < 60
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None, None)]])
 def test_nothing_to_mix(spark, rows):
     mixed = weighted_mix(documents(spark, rows))

@@ -103,6 +103,14 @@ def test_repeated_pieces_each_get_a_place_whatever_the_partitioning(spark):
         assert tuples(pack_best_fit(pieces.repartition(5), 10), "sequence_id", "offset", "length", "doc_id") == places
 
 
+def test_a_piece_that_is_a_third_of_all_rows_is_dealt_to_all_tasks(spark, largest_slices):
+    rows = [(None, 3)] * 1000 + [(n, n % 10 + 1) for n in range(2000)]
+    packed = pack_best_fit(frame(spark, rows, doc_id=pa.int64(), length=pa.int64()), 10).toArrow()
+    assert Counter(tuples(packed, "doc_id", "length")) == Counter(rows) and max(largest_slices) < 60
+    fills = gapless_fills(tuples(packed, "sequence_id", "offset", "length"))
+    assert fills == plain_best_fit([length for _, length in rows], 10)
+
+
 @pytest.mark.parametrize("length", [None, 0, 11])
 def test_an_impossible_length_is_refused(spark, length):
     with pytest.raises(ValueError, match="from 1 to 10"):
