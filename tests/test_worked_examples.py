@@ -166,3 +166,32 @@ def test_there_is_no_holdout_lift_until_a_control_goes_unmailed(spark, warehouse
     spoilt = app_links(("a", "N", day), ("b", "N", None), ("c", "Y", day), ("e", "N", day), ("e", "Y", None))
     assert_result(spoilt, f"{columns} lift:double", (2, 1, 1, 1, None))
     assert_result(app_links(("d", "Y", None)), f"{columns} lift:double", (2, 2, 1, 1, 0.5))
+
+
+def test_email_rates_count_only_recipients_and_take_the_latest_name(spark, warehouse):
+    events = [("a", "sent"), ("b", "sent"), ("a", "open"), ("a", "open"), ("stranger", "click"), ("TEST1", "sent")]
+    names = [("old", "2024-01-01"), ("new", "2024-02-01"), ("undated", None)]
+    source = warehouse.add(
+        launch_state=records("campaign_name launch_completed_dt", *names, campaign_id=1),
+        email_event=records(f"{CUSTOMER} event_type", *events, campaign_id=1),
+    )
+    columns = "campaign_name:string sent:bigint opened:bigint clicked:bigint open_rate:double"
+    assert_result(JOBS["email_campaign_rates"](spark, source), columns, ("new", 2, 1, 0, 0.5))
+
+
+def test_a_control_of_one_campaign_who_is_treated_in_another(spark, warehouse):
+    members = [("golden", "a", "Y"), ("golden", "b", "N"), ("golden", "TEST1", "N"), ("travel", "d", None)]
+    members += [("travel", "a", "N"), ("travel", "a", "N"), ("travel", "c", "N"), ("travel", "TEST1", "N")]
+    source = warehouse.add(campaign_attribute=records(f"campaign_code {CUSTOMER} control_group", *members))
+    sides = "control_a:string control_b:string size_a:bigint size_b:bigint shared:bigint jaccard:double"
+    assert_result(JOBS["audience_overlap"](spark, source), sides, ("N", "N", 1, 2, 0, 0.0), ("Y", "N", 1, 2, 1, 0.5))
+    sizes = "campaign_code:string n:bigint controls:bigint invalid:bigint gap:bigint"
+    assert_result(JOBS["control_share_check"](spark, source), sizes, ("golden", 2, 1, 0, 1), ("travel", 4, 0, 1, -1))
+
+
+def test_a_campaign_relaunched_after_its_quarter_drops_out_unless_that_was_a_test(spark, warehouse):
+    launches = [(1, "S", "2023-07-04"), (1, "T", "2023-10-01"), (2, "S", "2023-07-04"), (2, "S", "2023-10-01")]
+    program = {"marketing_strategy": "SpendGet", "marketing_program": "Travel23", "launch_status": "C"}
+    rows = records("campaign_id launch_type launch_completed_dt", *launches, campaign_name="SG_ROAM23_Offer", **program)
+    launched = JOBS["travel_launches"](spark, warehouse.add(launch_state=rows))
+    assert_result(launched, "campaign_id:bigint campaign_type:string campaign_group:string", (1, "offer", "SG-ROAM23"))
