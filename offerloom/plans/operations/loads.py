monthly_spend_upsert: stop copying and re-reading intermediate results

Symptom: A run over a ledger of 5.0 million rows read 21.0 million, mostly from scratch files that it had just written.
Evidence: The distinct postings (3.5 million) were copied aside and read twice. The monthly figures (1.6 million) were scanned whole to list the loads and again for each of three loads, and two loads were copied once more before merging.
Fix: The first batch goes straight to the event log and is read back from there. The monthly figures are written once with a folder per load; the folder names list the loads, and each merge reads its own folder without another copy.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 746 -> 615 s, shuffle 3.63 -> 3.30 GB, spill 0.00 -> 0.00 GB, read 3.01 -> 1.71 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 436 -> 503 MB; at 6 GB of input CPU 3068 -> 2672 s, shuffle 22.15 -> 20.97 GB, spill 5.11 -> 0.58 GB, read 17.98 -> 10.44 GB, longest task 27 -> 18 s, peak JVM execution memory of a task 1107 -> 940 MB; with hot keys, at 1 GB of input CPU 622 -> 543 s, shuffle 3.33 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 2.79 -> 1.59 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 436 -> 503 MB.

@@ -20,7 +20,7 @@ from offerloom.operators.summaries import frequencies
 from offerloom.sources.csv import stream_csv
 from offerloom.sources.files import Files
 from offerloom.sources.schemas import ACCOUNT, CUSTOMER, SCHEMAS, TEXT
-from offerloom.sources.scratch import materialized
+from offerloom.sources.scratch import materialized, split_values
 from offerloom.sources.tables import AppendedTable, key_bucket, output_folder, partitioned_table, stored_table
 from offerloom.sources.warehouse import read_table, stream_table
 from offerloom.streaming.batches import BATCH, EventLog, for_each_batch, keep_current
@@ -109,11 +109,12 @@ def monthly_spend_upsert(
     log = EventLog(table, "load_dt", days_per_partition=30)
 
     def apply(batch: DataFrame, number: int) -> None:
-        with log.new_rows(batch, number) as fresh, materialized(_spend_by_load(fresh, cuts)) as months:
-            loads = sorted(load for (load,) in months.select("load").distinct().collect()) or [0]
+        with log.new_rows(batch, number) as fresh, materialized(_spend_by_load(fresh, cuts), split_by="load") as months:
+            loads = split_values(months) or [0]
             for load in (load for load in loads if [number, load] > table.notes().get("last_load", [])):
                 notes = {BATCH: number if load == loads[-1] else number - 1, "last_load": [number, load]}
-                table.merge(months.where(F.col("load") == load).drop("load"), MONTHLY_SPEND, notes)
+                figures = months.where(F.col("load") == load).drop("load")
+                table.merge(figures, MONTHLY_SPEND, notes, is_materialized=True)
 
     return keep_current(purchases, table, apply)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextlib
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -57,13 +58,27 @@ def materialize(frame: DataFrame, read_as: StructType | None = None) -> DataFram
 
 
 @contextlib.contextmanager
-def materialized(frame: DataFrame) -> Iterator[DataFrame]:
-    """`materialize` for the length of a `with` block, so that a stream's batches leave nothing behind."""
+def materialized(frame: DataFrame, split_by: str | None = None) -> Iterator[DataFrame]:
+    """`materialize` for the length of a `with` block, so that a stream's batches leave nothing behind.
+
+    `split_by` is a column of a few whole numbers, never null. Each gets a folder, and a filter on it reads no other.
+    """
     folder = _application_folder(frame.sparkSession)
     with Files(frame.sparkSession, folder).staging_folder(folder) as staging:
-        yield _written(frame, f"{staging}/rows")
+        path = f"{staging}/rows"
+        yield _written_split(frame, path, split_by) if split_by else _written(frame, path)
+
+
+def split_values(frame: DataFrame) -> list[int]:
+    """The values that a `materialized` frame was split by, in order. They come from its folders' names."""
+    return sorted({int(posixpath.dirname(file).rpartition("=")[2]) for file in frame.inputFiles()})
 
 
 def _written(frame: DataFrame, path: str, read_as: StructType | None = None) -> DataFrame:
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(read_as or frame.schema).parquet(path)
+
+
+def _written_split(frame: DataFrame, path: str, column: str) -> DataFrame:
+    frame.write.partitionBy(column).parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -137,9 +137,19 @@ class PartitionedTable(StoredTable):
             # Unlike a repartition, this gives a large partition many tasks.
             rows.withColumn(PART, self._part).hint("rebalance", PART).write.partitionBy(PART).parquet(draft)
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], notes: Notes | None = None) -> None:
-        """Bring in `rows`, which have one row per key. `combine` reduces stored and new rows to that again."""
-        self._update(rows, lambda stored, new: combine(stored.unionByName(new)).to(new.schema), notes)
+    def merge(
+        self,
+        rows: DataFrame,
+        combine: Callable[[DataFrame], DataFrame],
+        notes: Notes | None = None,
+        *,
+        is_materialized: bool = False,
+    ) -> None:
+        """Bring in `rows`, which have one row per key. `combine` reduces stored and new rows to that again.
+
+        The rows are read twice, and so are materialized first unless the caller has done that.
+        """
+        self._update(rows, lambda stored, new: combine(stored.unionByName(new)).to(new.schema), notes, is_materialized)
 
     def upsert(self, rows: DataFrame, key: Sequence[str], notes: Notes | None = None) -> None:
         """Insert `rows`, in place of the stored ones with the same `key`."""
@@ -149,11 +159,17 @@ class PartitionedTable(StoredTable):
 
         self._update(rows, overwrite, notes)
 
-    def _update(self, rows: DataFrame, join: Callable[[DataFrame, DataFrame], DataFrame], notes: Notes | None) -> None:
+    def _update(
+        self,
+        rows: DataFrame,
+        join: Callable[[DataFrame, DataFrame], DataFrame],
+        notes: Notes | None,
+        is_materialized: bool = False,
+    ) -> None:
         if not self.exists():
             self.write(rows, notes)
             return
-        with materialized(rows) as new:
+        with contextlib.nullcontext(rows) if is_materialized else materialized(rows) as new:
             self.write(join(self.near(new), new), notes)
 
 

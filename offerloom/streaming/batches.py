@@ -66,14 +66,18 @@ class EventLog:
     def new_rows(self, batch: DataFrame, number: int) -> Iterator[DataFrame]:
         """Log the rows that no earlier batch had, and give them to the block. A replayed batch gets the same ones."""
         with contextlib.ExitStack() as scratch:
-            rows = scratch.enter_context(materialized(batch.distinct()))
+            rows = batch.distinct()
             if number > 0:
+                rows = scratch.enter_context(materialized(rows))
                 earlier = self._logged(rows, timedelta()).where(F.col("log_batch") < number)
                 rows = join_on(rows, earlier, rows.columns, "left_anti", match_nulls=True)
                 rows = scratch.enter_context(materialized(rows))
             if not holds_batch(self._table, number):
                 entries = rows.withColumns({"log_day": day_number(self._time), "log_batch": F.lit(number)})
                 self._table.write(entries, {BATCH: number}, ADD_FILES)
+            if number <= 0:
+                # The first batch brings the whole backlog and has the log to itself, so it needs no other copy.
+                rows = self._table.read().where(F.col("log_batch") == number).select(*batch.columns)
             yield rows
 
     def around(self, rows: DataFrame, margin: timedelta = timedelta()) -> DataFrame:

@@ -1,11 +1,14 @@
 """Streams and loads end with the result of one computation over all rows, however those arrive."""
 
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from offerloom.jobs import SUBJECTS
 from offerloom.plans.operations.loads import (
@@ -23,7 +26,7 @@ from offerloom.sources.warehouse import read_table
 from offerloom.streaming.email_events import stream_daily_email_counts, stream_first_touch, stream_send_to_open
 from offerloom.streaming.members import stream_campaign_activations, stream_offer_progress, stream_onboarding_spend
 from tests.messy import messy_tables
-from tests.support import assert_as_stated, records, stopping_at, tally, tuples
+from tests.support import assert_as_stated, executed_plan, records, stopping_at, tally, tuples
 
 FEEDS = ("card_txn", "email_event", "contact_history")
 MEMBER = {CUSTOMER: "a", "campaign_code": "golden", "control_group": "N", "threshold": 100, "subseg": "top"}
@@ -143,6 +146,45 @@ def test_monthly_spend_reads_only_new_files_and_takes_any_load_time(spark, wareh
     assert count_after((5, "2024-06-11"), (3, "2024-04-01")) == [(5,)]
 
 
+def test_a_first_run_of_monthly_spend_writes_only_the_monthly_figures_aside(spark, messy, target):
+    with mock.patch.object(DataFrameWriter, "parquet", autospec=True, side_effect=DataFrameWriter.parquet) as write:
+        monthly_spend_upsert(spark, messy, target)
+    assert sum(not call.args[1].startswith(target) for call in write.call_args_list) == 1
+
+
+def test_each_load_of_monthly_spend_reads_only_its_own_figures(spark, messy, target):
+    merge, scanned = PartitionedTable.merge, []
+
+    def watched(table, rows, *arguments, **settings):
+        scanned.append(re.findall(r"PartitionFilters: [^\]]*load#\d+ = (\d+)", executed_plan(rows)))
+        merge(table, rows, *arguments, **settings)
+
+    with mock.patch.object(PartitionedTable, "merge", watched):
+        monthly_spend_upsert(spark, messy, target)
+    assert scanned == [["0"], ["1"], ["2"]]
+
+
+def test_monthly_spend_replays_odd_postings_after_a_stop_behind_the_log(spark, warehouse, target):
+    postings = [(1, "a", "2024-03-01", 1, "2024-03-02")] * 2 + [
+        (1, "a", "2024-03-01", 2, "2024-06-02"),
+        (2, "b", "2024-03-01", 4, None),
+        (3, None, "2024-03-01", 8, "2024-03-02"),
+        (4, "a", None, 16, "2024-03-02"),
+    ]
+    columns = f"txn_id {ACCOUNT} trandate crm_amt_net load_dt"
+    source = warehouse.add(card_txn=records(columns, *postings, crm_tran_type="SCH"))
+    with stopping_at(PartitionedTable, "write", after=True):
+        monthly_spend_upsert(spark, source, target)
+    expected = [("a", "202403", 3, 2, 0, datetime(2024, 6, 2)), ("b", "202403", 4, 1, 0, None)]
+    assert tuples(monthly_spend_upsert(spark, source, target)) == expected
+
+
+def test_monthly_spend_records_a_first_batch_without_purchases(spark, warehouse, target):
+    source = warehouse.add(card_txn=[{"txn_id": 1, "crm_tran_type": "FEE", "load_dt": "2024-06-10"}])
+    assert monthly_spend_upsert(spark, source, target).isEmpty()
+    assert stored_table(spark, target, "monthly_spend").notes() == {"batch": 0, "last_load": [0, 0]}
+
+
 def test_an_account_that_is_listed_after_its_postings_keeps_them(spark, warehouse, target):
     def results_after(number, day, amount, **lists):
         posting = {ACCOUNT: "a", "txn_id": number, "trandate": day, "crm_amt_net": amount, "load_dt": day}

@@ -13,7 +13,7 @@ from offerloom.operators.merging import Totals
 from offerloom.plans.engagement.reports import travel_campaign_report
 from offerloom.plans.operations.release import release_checks
 from offerloom.sources.files import Files
-from offerloom.sources.scratch import CHECKPOINT_SETTING, materialize, materialized, shared_folder
+from offerloom.sources.scratch import CHECKPOINT_SETTING, materialize, materialized, shared_folder, split_values
 from offerloom.sources.tables import ADD_FILES, AppendedTable, PartitionedTable, StoredTable, output_table, stored_table
 from offerloom.sources.warehouse import SchemaMismatch, read_table, stream_table
 from offerloom.streaming.email_events import stream_first_touch
@@ -146,6 +146,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert not any(file.exists() for file in files)
 
 
+@pytest.mark.parametrize("values", [[], [3], [-1, 0, 2, 7, 10, 11]])
+def test_a_split_intermediate_result_keeps_its_rows_and_names_its_values(spark, values):
+    given = spark.createDataFrame([(value, key) for key in "ab" for value in values], "load int, key string")
+    with materialized(given, split_by="load") as split:
+        assert split_values(split) == values and tuples(split, *given.columns) == tuples(given)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = mock.Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
     cluster.sparkContext.master = "yarn"
