click_purchase_attribution: shuffle purchases twice, not three times

Symptom: The job shuffled 201 MB for 0.08 GB of input.
Evidence: Purchases were shuffled to drop copies (66 MB), to sum them by account and day (64 MB) and to sort them among the clicks (69 MB). The daily sums only cut 3.5 million rows to 3.0 million.
Fix: Turn the clicks into spans of days that never overlap, and stream the purchases past them in a shuffled hash join on account and 365-day block. Only totals are shuffled after it. Nothing is broadcast, and Spark can split a busy account.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 414 -> 344 s, shuffle 2.17 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 738 -> 369 MB; at 6 GB of input CPU 1886 -> 1293 s, shuffle 13.35 -> 9.15 GB, spill 0.00 -> 0.00 GB, read 4.28 -> 4.28 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 805 -> 403 MB; with hot keys, at 1 GB of input CPU 416 -> 379 s, shuffle 1.91 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 10 -> 16 s, peak JVM execution memory of a task 705 -> 369 MB.

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from offerloom.campaigns import GOLDEN, REPORTS, TRAVEL
-from offerloom.functions.dates import day_of
+from offerloom.functions.dates import day_number, day_of
 from offerloom.functions.rules import holds, named, translate
 from offerloom.functions.text import is_member, is_recipient
 from offerloom.operators.joins import broadcast_if_small, join_on, stack
@@ -17,6 +17,8 @@ from offerloom.sources.warehouse import read_table, read_tables
 
 # Service messages may be sent after an opt-out.
 EXEMPT_STRATEGY = "Service"
+# A purchase is compared with its account's clicks of one block of the calendar, however long the history.
+BLOCK_DAYS = 365
 
 
 def reward_cost(spark: SparkSession, source: str) -> DataFrame:
@@ -77,36 +79,47 @@ def sends_after_optout(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def _with_last_click(purchases: DataFrame, click_days: DataFrame, days: int) -> DataFrame:
+    """Add the `campaign_id` of the account's latest click that is at most so many `days` old, or null.
+
+    A click counts until it is too old or the next one comes, so a purchase falls into one span at most.
+    """
+
+    def block(day: Column) -> Column:
+        return F.floor(day / max(BLOCK_DAYS, days))
+
+    clicked, bought = day_number("day").cast("bigint"), day_number("trandate")
+    next_click = F.lead(clicked).over(Window.partitionBy(ACCOUNT).orderBy("day"))
+    spans = click_days.select(
+        "campaign_id", *named(clicker=ACCOUNT, first_day=clicked, last_day=F.least(clicked + days, next_click - 1))
+    )
+    first, last = F.col("first_day"), F.col("last_day")
+    running_on = spans.where(block(last) > block(first))
+    by_block = stack([spans.withColumn("block", block(first)), running_on.withColumn("block", block(last))])
+    in_span = (F.col(ACCOUNT) == F.col("clicker")) & (block(bought) == F.col("block")) & bought.between(first, last)
+    # Only the spans are held in memory; a busy account's purchases are not sorted, and can be split among tasks.
+    return purchases.join(by_block.hint("shuffle_hash"), in_span, "left").select(*purchases.columns, "campaign_id")
+
+
 def click_purchase_attribution(spark: SparkSession, source: str, *, days: int = 7) -> DataFrame:
     """Credit each purchase to the campaign that the customer last clicked in the week before, or to none.
 
-    Purchases and clicks are reduced to one row per account and day, and the latest click is carried
-    forward along those days. No account has more rows than the calendar, however active it is.
+    Clicks are reduced to one row per account and day, so no account has more than the calendar. The join
+    with them also brings an account's purchases together, and only their totals are shuffled after it.
     """
     transactions, events = read_tables(spark, source, "card_txn", "email_event")
     dated = Purchases().of(transactions).where("trandate IS NOT NULL")
-    purchase_days = (
-        each_once(dated, "trandate", "crm_amt_net")
-        .groupBy(ACCOUNT, F.col("trandate").alias("day"))
-        .agg(*named(purchases="count(*)", amount="sum(crm_amt_net)"))
-    )
+    purchases = each_once(dated, "trandate", "crm_amt_net")
     clicks = (
         events.where("event_type = 'click'")
         .dropna(subset=[CUSTOMER, "campaign_id", "event_captured_dt"])
         .withColumns({ACCOUNT: F.col(CUSTOMER), "day": day_of("event_captured_dt")})
     )
-    click_days = first_per_key(clicks, [ACCOUNT, "day"], [F.desc("event_captured_dt"), "campaign_id"]).select(
-        ACCOUNT, "day", F.struct("day", "campaign_id").alias("click")
-    )
-    clicks_first = Window.partitionBy(ACCOUNT).orderBy("day", F.isnull("click"))
-    last_click = F.last("click", ignorenulls=True).over(clicks_first.rowsBetween(Window.unboundedPreceding, 0))
-    credited = F.when(F.datediff("day", "click.day") <= days, F.col("click.campaign_id"))
+    click_days = first_per_key(clicks, [ACCOUNT, "day"], [F.desc("event_captured_dt"), "campaign_id"])
     return (
-        stack([purchase_days, click_days])
-        .withColumn("click", last_click)
-        .where("purchases IS NOT NULL")
-        .groupBy(credited.alias("campaign_id"), ACCOUNT)
-        .agg(*named(purchases="sum(purchases)", amount="sum(amount)"))
+        _with_last_click(purchases, click_days, days)
+        .groupBy("campaign_id", ACCOUNT)
+        .agg(*named(purchases="count(*)", amount="sum(crm_amt_net)"))
         .groupBy("campaign_id")
         .agg(*named(purchases="sum(purchases)", amount=F.sum("amount").cast(MONEY_TOTAL), customers="count(*)"))
     )

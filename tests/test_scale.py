@@ -1,7 +1,7 @@
 """What makes the jobs hold up on a cluster: pruned scans, split hot keys, and tasks that can be run again."""
 
 import re
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark import TaskContext
@@ -13,14 +13,16 @@ from offerloom.operators.engagement import first_touches
 from offerloom.operators.joins import broadcast_if_small, join_on, left_join_repeating
 from offerloom.operators.sampling import with_control_group
 from offerloom.plans.engagement.reports import engagement_long
+from offerloom.plans.measurement.accounting import click_purchase_attribution
 from offerloom.plans.onboarding.daily import milestones_of, onboarding_accounts
 from offerloom.plans.signoff.volumes import audience_contingency
 from offerloom.plans.spend.measures import quarterly_international_spend
 from offerloom.session import configured
+from offerloom.sources.schemas import ACCOUNT, CUSTOMER
 from offerloom.sources.tables import StoredTable
 from offerloom.sources.warehouse import read_table
 from offerloom.streaming.batches import EventLog
-from tests.support import executed_plan, tally, tuples
+from tests.support import assert_as_stated, executed_plan, records, tally, tuples
 
 # Nothing is small enough to broadcast by itself, and kilobytes count as hundreds of megabytes do on a cluster.
 MINIATURE_CLUSTER = {
@@ -45,6 +47,20 @@ def skewed(spark):
     return numbers.selectExpr("if(id % 3 = 0, 0, nullif(id, 1)) AS key", "hash(id) AS v")
 
 
+@pytest.fixture
+def busy_account(warehouse):
+    """A warehouse of 600 accounts, of which one made a third of the purchases."""
+    accounts = [str(number) for number in range(600)]
+    days = [date(2023, 9, 1) + timedelta(days=number) for number in range(101)]
+    buyers = accounts * 40 + ["0"] * 12_000
+    postings = [(number, buyer, days[number % 101], 1 + number % 997) for number, buyer in enumerate(buyers)]
+    clicks = [(account, number, days[number]) for account in accounts for number in (10, 14, 50)]
+    return warehouse.add(
+        card_txn=records(f"txn_id {ACCOUNT} trandate crm_amt_net", *postings, crm_tran_type="SCH"),
+        email_event=records(f"{CUSTOMER} campaign_id event_captured_dt", *clicks, event_type="click"),
+    )
+
+
 def test_six_averages_take_one_pruned_scan_and_one_shuffle(spark, sample):
     plan = executed_plan(quarterly_international_spend(spark, sample))
     assert plan.count("FileScan") == 1 and plan.count("Exchange") == 1 and "Expand" not in plan
@@ -75,6 +91,15 @@ def test_a_hot_key_on_the_right_of_a_left_join_is_split_and_the_left_is_shuffled
     assert "skew=true" in plan and "ReusedExchange" in plan
 
 
+def test_attribution_splits_a_busy_account_and_sorts_no_purchases(cluster, busy_account):
+    credited = click_purchase_attribution(cluster, busy_account)
+    plan = executed_plan(credited)
+    above_ledger = plan.split("/card_txn.parquet")[0]
+    assert "ShuffledHashJoin(skew=true)" in above_ledger and not re.search(r"\b(Sort|Window)\b", above_ledger)
+    assert plan.count("FileScan") == 2 and "Broadcast" not in plan
+    assert_as_stated(credited, busy_account, "click_purchase_attribution")
+
+
 def test_a_lookup_table_is_broadcast_only_once_it_has_proved_small(cluster):
     def plan(max_rows):
         return executed_plan(cluster.range(100).join(broadcast_if_small(cluster.range(10), max_rows), "id"))

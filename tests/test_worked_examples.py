@@ -1,7 +1,7 @@
 """Measurement and analysis jobs on a few rows whose results were worked out by hand."""
 
 import math
-from datetime import datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -94,6 +94,36 @@ def test_a_click_earns_the_purchases_of_the_next_seven_days(campaign):
     assert_result(campaign("click_purchase_attribution"), columns, (1, 1, 300, 1), (None, 7, 600, 4))
 
 
+def test_only_the_latest_click_earns_a_purchase_among_repeated_and_incomplete_rows(spark, warehouse):
+    clicks = [("a", 1, "2024-01-01 09:00"), ("a", 5, "2024-01-01 10:00"), ("a", 4, "2024-01-01 10:00")] * 2
+    clicks += [("a", 6, "2024-01-04 23:59"), ("a", None, "2024-01-05"), ("a", 7, None), (None, 8, "2024-01-01")]
+    clicks += [("b", 9, "0001-01-01"), ("b", 9, "9999-12-31"), ("c", 10, "2024-01-01")]
+    postings = [(1, "a", "2023-12-31", 1), (2, "a", "2024-01-03", 2), (3, "a", "2024-01-04", 4)] * 2
+    postings += [(3, "a", "2024-01-11", 8), (4, "a", "2024-01-12", 16), (5, None, "2024-01-02", 32), (6, "a", None, 64)]
+    postings += [(7, "a", "2024-01-02", None), (8, "b", "0001-01-02", 128), (9, "b", "9999-12-31", 256)]
+    source = warehouse.add(
+        card_txn=records(f"txn_id {ACCOUNT} trandate crm_amt_net", *postings, crm_tran_type="SCH"),
+        email_event=records(f"{CUSTOMER} campaign_id event_captured_dt", *clicks, event_type="click"),
+    )
+    expected = [(4, 1, 2, 1), (6, 2, 12, 1), (9, 2, 384, 1), (None, 2, 17, 1)]
+    assert tuples(JOBS["click_purchase_attribution"](spark, source)) == expected
+
+
+@pytest.mark.parametrize("days", [-1, 0, 7, 365, 800, 2**31 - 1])
+def test_a_click_reaches_equally_far_from_any_day_of_the_year(spark, warehouse, days):
+    clicks = [(str(number), date(2021, 1, 1) + timedelta(days=number)) for number in range(800)]
+    ages = (-1, 0, 1, 7, 8, 365, 366, 800, 801)
+    bought = [(account, day + timedelta(days=age)) for account, day in clicks for age in ages]
+    postings = [(number, *purchase) for number, purchase in enumerate(bought)]
+    source = warehouse.add(
+        card_txn=records(f"txn_id {ACCOUNT} trandate", *postings, crm_tran_type="SCH", crm_amt_net=1),
+        email_event=records(f"{CUSTOMER} event_captured_dt", *clicks, campaign_id=1, event_type="click"),
+    )
+    found = dict(tuples(JOBS["click_purchase_attribution"](spark, source, days=days), "campaign_id", "purchases"))
+    earned = len(clicks) * sum(0 <= age <= days for age in ages)
+    assert (found.get(1, 0), found[None]) == (earned, len(postings) - earned)
+
+
 def test_every_wording_has_a_test_row(campaign):
     counts = "spend_qualified_flag_n:bigint spend_qualified_flag_y:bigint"
     expected = [("N", "N", 1, 1), ("N", "Y", 1, 1), ("Y", "N", 1, 0), ("Y", "Y", 0, 0)]
