member_spend_windows: match purchases to members before summing them

Symptom: The job shuffled 107 MB for 0.07 GB of input.
Evidence: Dropping copies scatters an account's purchases, so the partial sums hardly combined: 1.5 million rows of five sums (66 MB) were shuffled for all accounts and campaigns, although only 137,825 members are returned.
Fix: campaign_spend can be given the members, and joins the narrow purchase rows with them first. That gathers each account's purchases and leaves one row of sums per member, which is joined back without a sort. Nothing is broadcast, and Spark can split a busy account.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 345 -> 307 s, shuffle 1.31 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.41 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 638 -> 369 MB; at 6 GB of input CPU 1882 -> 973 s, shuffle 9.46 -> 5.43 GB, spill 6.18 -> 0.00 GB, read 2.41 -> 2.51 GB, longest task 30 -> 13 s, peak JVM execution memory of a task 1288 -> 369 MB; with hot keys, at 1 GB of input CPU 318 -> 273 s, shuffle 1.18 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.40 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 604 -> 369 MB.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from offerloom.functions.dates import Period, date_literal, month_key, months_since
 from offerloom.functions.money import average, sum_where
 from offerloom.functions.rules import first_match, flag, named, translate
+from offerloom.operators.joins import join_on
 from offerloom.sources.schemas import ACCOUNT
 
 # Transaction types of the card ledger.
@@ -134,9 +135,17 @@ def quarterly_spend(
 
 
 def campaign_spend(
-    transactions: DataFrame, periods: Mapping[str, Period], days_before: int, days_after: Sequence[int]
+    transactions: DataFrame,
+    periods: Mapping[str, Period],
+    days_before: int,
+    days_after: Sequence[int],
+    members: DataFrame | None = None,
 ) -> DataFrame:
-    """Per `campaign_code` and account, the purchases before its period, during it and up to so many days after."""
+    """Per `campaign_code` and account, the purchases before its period, during it and up to so many days after.
+
+    `members` limits the result to its own pairs of `campaign_code` and account. The join with them also brings
+    an account's purchases together, so that the sums are nearly complete before they are shuffled.
+    """
     spans = {
         code: Period(period.days_before(days_before).start, period.days_after(max(days_after)).end)
         for code, period in periods.items()
@@ -149,8 +158,15 @@ def campaign_spend(
         "during_amt": started & (days_left >= 0),
         **{f"after{days}_amt": days_left.between(-days, -1) for days in days_after},
     }
+    wanted = F.lit(True)
+    if members is not None:
+        listed = members.select(ACCOUNT, F.col("campaign_code").alias("listed_in")).distinct()
+        # Only the members are held in memory; a busy account's purchases are not sorted.
+        purchases = join_on(purchases, listed.hint("shuffle_hash"), [ACCOUNT])
+        wanted = F.col("campaign_code") == F.col("listed_in")
     return (
         in_periods(purchases, "trandate", spans, "campaign_code")
+        .where(wanted)
         .groupBy("campaign_code", ACCOUNT)
         .agg(*[sum_where(window).alias(name) for name, window in windows.items()])
     )

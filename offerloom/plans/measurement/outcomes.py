@@ -20,9 +20,12 @@ MEMBER = ["campaign_code", CUSTOMER]
 
 
 def _with_spend(members: DataFrame, transactions: DataFrame) -> DataFrame:
-    spend = campaign_spend(transactions, CAMPAIGN_PERIODS, BASELINE_DAYS, FOLLOW_UP_DAYS)
+    accounts = members.withColumnRenamed(CUSTOMER, ACCOUNT)
+    spend = campaign_spend(transactions, CAMPAIGN_PERIODS, BASELINE_DAYS, FOLLOW_UP_DAYS, members=accounts)
     amounts = {column: or_zero(column) for column in spend.drop("campaign_code", ACCOUNT).columns}
-    return members.join(spend.withColumnRenamed(ACCOUNT, CUSTOMER), MEMBER, "left").withColumns(amounts)
+    # With at most one row per member, the totals are cheaper to hold than both sides are to sort.
+    totals = spend.withColumnRenamed(ACCOUNT, CUSTOMER).hint("shuffle_hash")
+    return members.join(totals, MEMBER, "left").withColumns(amounts)
 
 
 def _standing_members(spark: SparkSession, source: str, published: str | None = None) -> DataFrame:

@@ -14,6 +14,7 @@ from offerloom.operators.joins import broadcast_if_small, join_on, left_join_rep
 from offerloom.operators.sampling import with_control_group
 from offerloom.plans.engagement.reports import engagement_long
 from offerloom.plans.measurement.accounting import click_purchase_attribution
+from offerloom.plans.measurement.outcomes import member_spend_windows
 from offerloom.plans.onboarding.daily import milestones_of, onboarding_accounts
 from offerloom.plans.signoff.volumes import audience_contingency
 from offerloom.plans.spend.measures import quarterly_international_spend
@@ -58,6 +59,7 @@ def busy_account(warehouse):
     return warehouse.add(
         card_txn=records(f"txn_id {ACCOUNT} trandate crm_amt_net", *postings, crm_tran_type="SCH"),
         email_event=records(f"{CUSTOMER} campaign_id event_captured_dt", *clicks, event_type="click"),
+        campaign_attribute=[{CUSTOMER: account, "campaign_code": "golden"} for account in accounts[::2]],
     )
 
 
@@ -100,6 +102,14 @@ def test_attribution_splits_a_busy_account_and_sorts_no_purchases(cluster, busy_
     assert_as_stated(credited, busy_account, "click_purchase_attribution")
 
 
+def test_purchases_meet_their_members_before_they_are_summed_and_a_busy_account_is_split(cluster, busy_account):
+    windows = member_spend_windows(cluster, busy_account)
+    plan = executed_plan(windows)
+    assert re.search(r"partial_sum.*ShuffledHashJoin\(skew=true\).*/card_txn.parquet", plan, re.DOTALL)
+    assert plan.count("/card_txn.parquet") == 1 and "Broadcast" not in plan
+    assert_as_stated(windows, busy_account, "member_spend_windows")
+
+
 def test_a_lookup_table_is_broadcast_only_once_it_has_proved_small(cluster):
     def plan(max_rows):
         return executed_plan(cluster.range(100).join(broadcast_if_small(cluster.range(10), max_rows), "id"))

@@ -5,9 +5,11 @@ from datetime import date, datetime, timedelta
 
 import pytest
 
-from offerloom.campaigns import HIGH, INACTIVE
+from offerloom.campaigns import CAMPAIGN_PERIODS, HIGH, INACTIVE
 from offerloom.jobs import JOBS
+from offerloom.operators.spend import campaign_spend
 from offerloom.sources.schemas import ACCOUNT, CUSTOMER
+from offerloom.sources.warehouse import read_table
 from tests.support import Warehouse, records, tuples
 
 ONBOARDING_LAUNCH = {"marketing_strategy": "Onboarding", "marketing_program": "Lifecycle", "launch_status": "C"}
@@ -81,6 +83,31 @@ def test_outcomes_from_the_ledger_and_the_contacts(campaign):
     assert_result(windows, "before_amt:decimal(28,2) during_amt:decimal(28,2)", (25, 50), (75, 150))
 
 
+def test_a_purchase_counts_once_in_each_of_its_members_campaigns_among_repeated_and_incomplete_rows(spark, warehouse):
+    members = [("a", "golden", "N"), ("a", "travel", "Y"), ("b", "golden", "N")] * 2
+    members += [("b", "golden", None), (None, "golden", "N"), ("c", None, "N"), ("TEST1", "golden", "N")]
+    postings = [(1, "a", "2023-11-10", 1), (2, "b", "2023-07-10", 2), (3, "c", "2023-11-10", 4)] * 2
+    postings += [(1, "a", "2023-09-30", 8), (4, None, "2023-11-10", 16), (5, "a", None, 32)]
+    source = warehouse.add(
+        campaign_attribute=records(f"{CUSTOMER} campaign_code control_group", *members),
+        card_txn=records(f"txn_id {ACCOUNT} trandate crm_amt_net", *postings, crm_tran_type="SCH"),
+    )
+    assert tuples(JOBS["member_spend_windows"](spark, source)) == [
+        ("golden", "a", "treated", 8, 1, 0, 0, 0),
+        ("golden", "b", "unclear", 0, 0, 0, 0, 0),
+        ("travel", "a", "control", 0, 8, 0, 1, 1),
+    ]
+
+
+def test_campaign_spend_covers_every_account_unless_members_are_given(spark, warehouse):
+    purchase = {"crm_tran_type": "SCH", "trandate": "2023-11-10", "crm_amt_net": 5}
+    source = warehouse.add(card_txn=records(f"txn_id {ACCOUNT}", (1, "a"), (2, "b"), **purchase))
+    arguments = read_table(spark, source, "card_txn"), {"golden": CAMPAIGN_PERIODS["golden"]}, 90, [30]
+    twice = spark.createDataFrame([("golden", "a")] * 2, ["campaign_code", ACCOUNT])
+    assert tuples(campaign_spend(*arguments), ACCOUNT, "during_amt") == [("a", 5), ("b", 5)]
+    assert tuples(campaign_spend(*arguments, members=twice), ACCOUNT, "during_amt") == [("a", 5)]
+
+
 def test_mail_that_should_not_have_gone_out(campaign):
     contaminated = f"{CUSTOMER}:string sends:bigint first_sent_dt:timestamp_ntz activated:boolean"
     assert_result(campaign("control_contamination"), contaminated, ("c", 1, datetime(2023, 11, 1), False))
